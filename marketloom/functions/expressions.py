@@ -8,9 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def aliased(**expressions: str) -> list[str]:
+    """Named expressions for ``selectExpr``."""
+    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
+
+
 def named(**expressions: str) -> list[Column]:
-    """Aliased columns for ``select`` and ``agg``."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+    """Named columns for ``groupBy`` and ``agg``."""
+    return [F.expr(expression) for expression in aliased(**expressions)]
 
 
 def derived(**expressions: str) -> dict[str, Column]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import named
+from marketloom.functions.expressions import aliased, named
 from marketloom.operators.reshaping import fan_out
 from marketloom.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(
         edges.toDF("a", "b")
         .where("a <> b")
-        .select(*named(node="greatest(a, b)", parent="least(a, b)"))
+        .selectExpr(*aliased(node="greatest(a, b)", parent="least(a, b)"))
         .distinct()
     )
     while not _are_stars(links):
@@ -36,14 +36,14 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from a parent on to that parent's least parent."""
     onward = _least_parents(links).withColumnRenamed("node", "parent")
-    return links.join(onward, "parent", "left").select("node", *named(parent="coalesce(least_parent, parent)"))
+    return links.join(onward, "parent", "left").selectExpr("node", *aliased(parent="coalesce(least_parent, parent)"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node, and all its other parents, to its least parent."""
     return (
         links.join(_least_parents(links), "node")
-        .select(*named(node="IF(parent = least_parent, node, parent)", parent="least_parent"))
+        .selectExpr(*aliased(node="IF(parent = least_parent, node, parent)", parent="least_parent"))
         .distinct()
     )
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import named
+from marketloom.functions.expressions import aliased
 from marketloom.operators.reshaping import fan_out
 
 
@@ -32,8 +32,8 @@ def one_edit_links(frame: DataFrame, column: str) -> DataFrame:
     # Even spots are gaps and odd spots are characters.
     pattern = "concat(left(text, int(spot div 2)), '?', substring(text, int((spot + 3) div 2)))"
     return (
-        spots.select("node", *named(pattern=fingerprint(pattern)))
-        .select("node", *named(partner="min(node) OVER (PARTITION BY pattern)"))
+        spots.selectExpr("node", *aliased(pattern=fingerprint(pattern)))
+        .selectExpr("node", *aliased(partner="min(node) OVER (PARTITION BY pattern)"))
         .where("node <> partner")
     )
 
@@ -57,7 +57,7 @@ def near_matches(probes: DataFrame, targets: DataFrame, keys: Sequence[str], max
         targets.select(*keys, "target")
         .distinct()
         .selectExpr("*", "length(target) AS target_length", f"explode(sequence(0, {max_edits})) AS piece")
-        .select("*", *named(text=cut("target", "0")))
+        .selectExpr("*", *aliased(text=cut("target", "0")))
     )
 
     # The edits before a piece explain its shift, and those after it the rest of the length difference.
@@ -72,11 +72,11 @@ def near_matches(probes: DataFrame, targets: DataFrame, keys: Sequence[str], max
     lookups = (
         fan_out(probes.select(*keys, "probe").distinct(), placements, keep=[*keys, "probe"])
         .where(f"target_length >= 0 AND {start('piece')} + shift >= 0")
-        .select("*", *named(text=cut("probe", "shift")))
+        .selectExpr("*", *aliased(text=cut("probe", "shift")))
     )
     return (
         lookups.join(indexed, [*keys, "target_length", "piece", "text"])
-        .select(*keys, "probe", "target", *named(distance=f"levenshtein(probe, target, {max_edits})"))
+        .selectExpr(*keys, "probe", "target", *aliased(distance=f"levenshtein(probe, target, {max_edits})"))
         .where("distance >= 0")
         .distinct()
     )

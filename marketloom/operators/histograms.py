@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.expressions import literal, named
+from marketloom.functions.expressions import aliased, literal, named
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,10 @@ def histograms(frame: DataFrame, wanted: Sequence[Histogram]) -> DataFrame:
         .agg(*named(counts="map_from_entries(collect_list(struct(bin_no, count)))"))
     )
     labels = {name: _per_histogram([histogram.labels[name] for histogram in wanted]) for name in wanted[0].labels}
-    return counts.selectExpr("*", "explode(sequence(1, bins)) AS bin_no").select(
-        *named(**labels),
+    return counts.selectExpr("*", "explode(sequence(1, bins)) AS bin_no").selectExpr(
+        *aliased(**labels),
         "bin_no",
-        *named(
+        *aliased(
             bin_low=_edge("(bin_no - 1)"),
             bin_high=_edge("bin_no"),
             row_count="coalesce(try_element_at(counts, bin_no), 0)",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from marketloom.errors import LayoutError
 from marketloom.functions.delimited import csv_fields, null_for, unquoted
-from marketloom.functions.expressions import literal, literals, named
+from marketloom.functions.expressions import aliased, literal, literals, named
 from marketloom.operators.joins import broadcast_if_small
 from marketloom.sources.lines import HeadedFiles
 from marketloom.sources.scratch import materialize
@@ -54,10 +54,10 @@ def read_by_header(files: HeadedFiles, layout: Layout) -> DataFrame:
 
     picked = (
         files.lines.join(broadcast_if_small(positions.drop("lacking", "example_file")), "header")
-        .select("*", *named(fields=layout.fields("line")))
-        .select(
+        .selectExpr("*", *aliased(fields=layout.fields("line")))
+        .selectExpr(
             *files.lines.columns,
-            *named(
+            *aliased(
                 surplus_fields="size(fields) - header_width",
                 # As a generator it runs once per line: filters on its columns cannot be pushed into it.
                 picked=f"explode(array(transform(positions, p -> {layout.value('get(fields, p)')})))",
@@ -65,7 +65,7 @@ def read_by_header(files: HeadedFiles, layout: Layout) -> DataFrame:
         )
     )
     columns = {column: f"picked[{number}]" for number, column in enumerate(layout.columns)}
-    return picked.select("*", *named(**columns)).drop("picked")
+    return picked.selectExpr("*", *aliased(**columns)).drop("picked")
 
 
 def _positions(headers: DataFrame, layout: Layout) -> DataFrame:
@@ -80,14 +80,14 @@ def _positions(headers: DataFrame, layout: Layout) -> DataFrame:
         .count()
         .groupBy("header")
         .agg(*named(example_file="min(file_name)"))
-        .select("*", *named(names=f"transform({header_fields}, field -> {layout.header_name('field')})"))
-        .select(
+        .selectExpr("*", *aliased(names=f"transform({header_fields}, field -> {layout.header_name('field')})"))
+        .selectExpr(
             "header",
             "example_file",
-            *named(
+            *aliased(
                 header_width="size(names)",
                 positions=f"transform(array({aliases}), wanted -> int(array_position(names, {first_present})) - 1)",
             ),
         )
-        .select("*", *named(lacking=f"array_compact(array({', '.join(['string(NULL)', *lacking])}))"))
+        .selectExpr("*", *aliased(lacking=f"array_compact(array({', '.join(['string(NULL)', *lacking])}))"))
     )

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.expressions import derived, named
+from marketloom.functions.expressions import aliased, derived, named
 from marketloom.operators.joins import broadcast_if_small, join_null_safe
 from marketloom.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def with_running_totals(
     ``order`` should leave no ties within a group. Nulls add nothing.
     """
     ranged = materialize(
-        frame.select("*", *named(**{name: f"coalesce({value}, 0)" for name, value in totals.items()}))
+        frame.selectExpr("*", *aliased(**{name: f"coalesce({value}, 0)" for name, value in totals.items()}))
         .repartitionByRange(*groups, *order)
         .withColumn("range_no", F.spark_partition_id())
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import named
+from marketloom.functions.expressions import aliased
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,10 @@ class Peers:
         """``aggregate`` over the whole group."""
         return self._over(aggregate)
 
+    def rivals(self) -> str:
+        """How many other rows the group has; 1 for a lone row, so that its percent rank comes out as 0."""
+        return f"greatest({self.overall('count(*)')} - 1, 1)"
+
     def smaller(self, value: str) -> str:
         """How many peers have a strictly smaller ``value``."""
         return f"({self._over('rank()', value)} - 1)"
@@ -50,8 +54,8 @@ class Peers:
             missing = f"{column}_cuts[1]" if fill_with_median else "NULL"
             clamped[f"{column}_clamped"] = f"IF({column} IS NULL, {missing}, {held})"
         return (
-            frame.select("*", *named(**statistics))
-            .select("*", *named(**clamped))
+            frame.selectExpr("*", *aliased(**statistics))
+            .selectExpr("*", *aliased(**clamped))
             .drop(*(f"{column}_cuts" for column in columns))
         )
 

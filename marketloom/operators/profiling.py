@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from marketloom.functions.expressions import literal, named
+from marketloom.functions.expressions import aliased, literal, named
 from marketloom.functions.text import matches
 from marketloom.operators.reshaping import fan_out
 
@@ -50,7 +50,7 @@ def commonest_values(frame: DataFrame, columns: Sequence[str], count: int) -> Da
         frame.unpivot([], list(columns), "column_name", "code_value")
         .groupBy("column_name", "code_value")
         .agg(*named(row_count="count(*)"))
-        .select("column_name", *named(list_position=position), "code_value", "row_count")
+        .selectExpr("column_name", *aliased(list_position=position), "code_value", "row_count")
         .where(f"list_position <= {count:d}")
     )
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import named
+from marketloom.functions.expressions import aliased, named
 from marketloom.operators.joins import broadcast_if_small, join_null_safe
 from marketloom.operators.reshaping import melt
 from marketloom.sources.scratch import materialize
@@ -45,10 +45,10 @@ def exact_percentiles(
     values = (
         melt(frame, metrics, keys)
         .where("value IS NOT NULL AND NOT isnan(value)")
-        .select("*", *named(skipped="0L", value_count="bigint(NULL)"))
+        .selectExpr("*", *aliased(skipped="0L", value_count="bigint(NULL)"))
     )
     for grid in GRIDS:
-        placed = values.select("*", *named(cell=_cell("value", grid)))
+        placed = values.selectExpr("*", *aliased(cell=_cell("value", grid)))
         cells = materialize(_wanted_cells(placed, groups, percents))
         values = join_null_safe(
             placed.drop("skipped", "value_count"), broadcast_if_small(cells), [*groups, "cell"]
@@ -73,7 +73,7 @@ def _positions(percent: int) -> tuple[str, str]:
 
 
 def _holds(position: str) -> str:
-    return f"({position} - skipped BETWEEN 0 AND held - 1)"
+    return f"({position} >= skipped AND {position} < skipped + held)"
 
 
 def _wanted_cells(values: DataFrame, groups: Sequence[str], percents: Sequence[int]) -> DataFrame:
@@ -84,11 +84,11 @@ def _wanted_cells(values: DataFrame, groups: Sequence[str], percents: Sequence[i
     parent = f"PARTITION BY {', '.join(groups)}, skipped ORDER BY cell"
     whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     counts = values.groupBy(*groups, "skipped", "value_count", "cell").agg(*named(held="count(*)"))
-    located = counts.select(
+    located = counts.selectExpr(
         *groups,
         "cell",
         "held",
-        *named(
+        *aliased(
             skipped=f"skipped + sum(held) OVER ({parent}) - held",
             value_count=f"coalesce(value_count, sum(held) OVER ({parent} {whole}))",
         ),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.arithmetic import exact_sum
-from marketloom.functions.expressions import literal, named
+from marketloom.functions.expressions import aliased, literal, named
 from marketloom.grain import TARGET_SECTORS
 from marketloom.operators.ordering import with_running_totals
 from marketloom.operators.reshaping import melt
@@ -62,10 +62,10 @@ def concentration_curve(quarter_panel: DataFrame) -> DataFrame:
     running = with_running_totals(
         counties, [F.desc("establishments"), "county_fips"], {"place": "1", "covered": "establishments"}
     )
-    return running.select(
-        *named(list_position="int(place)"),
+    return running.selectExpr(
+        *aliased(list_position="int(place)"),
         *counties.columns,
-        *named(
+        *aliased(
             establishment_share="try_divide(establishments, covered_overall)",
             cumulative_establishment_share="try_divide(covered, covered_overall)",
         ),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 
 from marketloom.functions import codes
-from marketloom.functions.expressions import literal, named
+from marketloom.functions.expressions import aliased, literal, named
 from marketloom.operators.histograms import Histogram, histograms
 from marketloom.operators.joins import side_by_side
 from marketloom.operators.quantiles import exact_percentiles, percentile_name
@@ -38,7 +38,7 @@ def peer_percentiles(panel: DataFrame) -> DataFrame:
     """Exact percentiles per industry and quarter. Such a group has at most one value per county."""
     keys = ["qcew_industry_code", "period_id", "period_label"]
     metrics = [measure for measure in PANEL_MEASURES if measure != "avg_wkly_wage"]
-    groups = panel.select("*", *named(period_label=codes.period_label())).groupBy(*keys)
+    groups = panel.selectExpr("*", *aliased(period_label=codes.period_label())).groupBy(*keys)
     return _percentile_rows(groups, keys, metrics, "percentile({metric}, {fractions})")
 
 
@@ -46,9 +46,9 @@ def sketched_percentiles(staged: DataFrame, rank_error: float = 0.001) -> DataFr
     """Percentiles per industry and overall from mergeable sketches: one scan, and no value is shuffled."""
     groups = staged.where("qcew_industry_code IS NOT NULL").rollup("qcew_industry_code")
     sketch = f"percentile_approx(double({{metric}}), {{fractions}}, {round(1 / rank_error)})"
-    return _percentile_rows(groups, ["qcew_industry_code"], PANEL_MEASURES, sketch).select(
+    return _percentile_rows(groups, ["qcew_industry_code"], PANEL_MEASURES, sketch).selectExpr(
         "metric",
-        *named(is_total="qcew_industry_code IS NULL", qcew_industry_code="coalesce(qcew_industry_code, 'all')"),
+        *aliased(is_total="qcew_industry_code IS NULL", qcew_industry_code="coalesce(qcew_industry_code, 'all')"),
         "value_count",
         *map(percentile_name, PERCENTS),
     )
@@ -74,7 +74,7 @@ def panel_histograms(panel: DataFrame) -> DataFrame:
 def reconcile_yearly_growth(metrics: DataFrame) -> DataFrame:
     """One row describing the published minus the computed yearly establishment growth."""
     gaps = materialize(
-        metrics.select(*named(gap="oty_qtrly_estabs_pct_chg - estabs_yoy_pct_chg")).where("gap IS NOT NULL")
+        metrics.selectExpr(*aliased(gap="oty_qtrly_estabs_pct_chg - estabs_yoy_pct_chg")).where("gap IS NOT NULL")
     )
     percents = (1, 5, 50, 95, 99)
     names = [percentile_name(percent) for percent in percents]
@@ -90,7 +90,7 @@ def seasonality(metrics: DataFrame) -> DataFrame:
     """The spread of quarter-on-quarter growth per industry and quarter of the year."""
     keys = ["qcew_industry_code", "quarter"]
     changes = {measure: f"{measure}_qoq_pct_chg" for measure in ("estabs", "employment", "wages")}
-    rows = materialize(metrics.select(*keys, *named(**changes)))
+    rows = materialize(metrics.selectExpr(*keys, *aliased(**changes)))
 
     def percentile_of(measure: str, percent: int) -> str:
         return f"max(IF(metric = {literal(measure)}, {percentile_name(percent)}, NULL))"

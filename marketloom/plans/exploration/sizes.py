@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marketloom.functions.arithmetic import per
-from marketloom.functions.expressions import banded, named
+from marketloom.functions.expressions import aliased, banded
 
 # The least number of establishments for each level of confidence in a score.
 CONFIDENCE_FLOORS = {"high": 25, "medium": 10, "low": 5}
@@ -34,4 +34,4 @@ def with_size_features(panel: DataFrame) -> DataFrame:
     """Add the ``SIZE_FEATURES``. Flags are never null."""
     flags = {name: f"({condition}) IS TRUE" for name, condition in _FLAGS.items()}
     confidence = banded("qtrly_estabs", CONFIDENCE_FLOORS, "very_low")
-    return panel.select("*", *named(**SIZE_RATIOS, **flags, score_confidence=confidence))
+    return panel.selectExpr("*", *aliased(**SIZE_RATIOS, **flags, score_confidence=confidence))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marketloom.functions import codes
-from marketloom.functions.expressions import derived, literal, named
+from marketloom.functions.expressions import aliased, derived, literal, named
 from marketloom.functions.text import clean_name, county_base_key, county_exact_key, stripped, unless_blank
 from marketloom.operators.fuzzy import near_matches
 from marketloom.operators.joins import broadcast_if_small
@@ -33,10 +33,10 @@ def read_gazetteer(files: HeadedFiles) -> DataFrame:
     return (
         read_by_header(files, _GAZETTEER)
         .where("geoid IS NOT NULL AND name IS NOT NULL")
-        .select(
+        .selectExpr(
             "file_name",
             "name",
-            *named(county_fips=county_fips, state_fips=codes.state_of(county_fips), clean_name=clean_name("name")),
+            *aliased(county_fips=county_fips, state_fips=codes.state_of(county_fips), clean_name=clean_name("name")),
         )
     )
 
@@ -64,13 +64,13 @@ def with_project_place(loans: DataFrame) -> DataFrame:
             project_county=unless_blank("project_county", "borrower_county"),
         )
     )
-    return placed.select("*", *named(project_county_clean=f"nullif({clean_name('project_county')}, '')"))
+    return placed.selectExpr("*", *aliased(project_county_clean=f"nullif({clean_name('project_county')}, '')"))
 
 
 def with_county_codes(places: DataFrame, lookup: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add ``state_fips``, ``county_fips`` and ``match_kind``. ``lookup`` should be a stored table."""
     keys = {f"{kind}_key": key("project_county_clean") for kind, key in _KEYS.items()}
-    matched = places.select("*", *named(state_spelling=clean_name("project_state"), **keys))
+    matched = places.selectExpr("*", *aliased(state_spelling=clean_name("project_state"), **keys))
     matched = dimensions.with_state_code(matched, "state_spelling", "state_fips")
     for kind in _KEYS:
         entries = lookup.where(f"key_kind = {literal(kind)}").selectExpr(
@@ -81,8 +81,8 @@ def with_county_codes(places: DataFrame, lookup: DataFrame, dimensions: Dimensio
         CASE WHEN state_fips IS NULL THEN 'no_state' WHEN exact_fips IS NOT NULL THEN 'exact'
         WHEN base_fips IS NOT NULL THEN 'base' ELSE 'no_county' END
     """
-    return matched.select(
-        *places.columns, "state_fips", *named(county_fips="coalesce(exact_fips, base_fips)", match_kind=match_kind)
+    return matched.selectExpr(
+        *places.columns, "state_fips", *aliased(county_fips="coalesce(exact_fips, base_fips)", match_kind=match_kind)
     )
 
 
@@ -101,9 +101,9 @@ def suggest_counties(spellings: DataFrame, gazetteer: DataFrame, max_edits: int
         spellings.where("match_kind = 'no_county' AND project_county_clean IS NOT NULL")
         .groupBy("state_fips", "project_county_clean")
         .agg(*named(loans="sum(loans)"))
-        .select("*", *named(probe=county_base_key("project_county_clean")))
+        .selectExpr("*", *aliased(probe=county_base_key("project_county_clean")))
     )
-    known = gazetteer.select("state_fips", "county_fips", *named(target=county_base_key("clean_name")))
+    known = gazetteer.selectExpr("state_fips", "county_fips", *aliased(target=county_base_key("clean_name")))
     known = known.where("target <> ''").distinct()
     closest = (
         near_matches(unmatched.where("probe <> ''"), known, ["state_fips"], max_edits)
@@ -113,11 +113,11 @@ def suggest_counties(spellings: DataFrame, gazetteer: DataFrame, max_edits: int
         .groupBy("state_fips", "probe")
         .agg(*named(best="min(struct(distance, counties, county_fips))"))
     )
-    return unmatched.join(closest, ["state_fips", "probe"], "left").select(
+    return unmatched.join(closest, ["state_fips", "probe"], "left").selectExpr(
         "state_fips",
         "project_county_clean",
         "loans",
-        *named(
+        *aliased(
             edit_distance="best.distance",
             candidate_counties="coalesce(best.counties, 0)",
             suggested_county_fips="IF(best.counties = 1, best.county_fips, NULL)",

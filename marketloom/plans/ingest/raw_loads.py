@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from marketloom.errors import LayoutError
 from marketloom.functions import codes, parsing
 from marketloom.functions.delimited import csv_fields, csv_width, has_open_quote, null_for, unquoted
-from marketloom.functions.expressions import derived, literal, named
+from marketloom.functions.expressions import aliased, derived, literal, named
 from marketloom.functions.text import matches, stripped
 from marketloom.operators.joins import stacked
 from marketloom.sources.schemas import CENSUS_RAW, LOANS_RAW, MONTHLY_EMPLOYMENT
@@ -72,12 +72,12 @@ def typed_rows(lines: DataFrame, load: RawLoad) -> DataFrame:
     value = null_for(unquoted("trim(field)" if load.strict else "field"), load.null_words)
     texts = (
         lines.where(load.takes_file())
-        .select("file_name", "line", *named(fields=csv_fields("line")))
+        .selectExpr("file_name", "line", *aliased(fields=csv_fields("line")))
         # As a generator it runs once per line, whatever later filters and projections need of it.
-        .select(*named(texts=f"explode(array(CASE {faults} ELSE transform(fields, field -> {value}) END))"))
+        .selectExpr(*aliased(texts=f"explode(array(CASE {faults} ELSE transform(fields, field -> {value}) END))"))
     )
     columns = {field.name: parsing.typed(f"get(texts, {at})", field.dataType) for at, field in enumerate(load.schema)}
-    return texts.select(*named(**columns))
+    return texts.selectExpr(*aliased(**columns))
 
 
 def reload_table(lines: DataFrame, load: RawLoad, warehouse: Warehouse) -> DataFrame:
@@ -98,7 +98,7 @@ def audit_files(lines: DataFrame, file_names: DataFrame) -> DataFrame:
         f"IF(unbalanced_lines > 0 OR {load.strict} AND short_lines + long_lines > 0, 'aborts', 'loads')"
         for load in LOADS
     )
-    shapes = lines.select("file_name", *named(width=csv_width("line"), unbalanced=has_open_quote("line")))
+    shapes = lines.selectExpr("file_name", *aliased(width=csv_width("line"), unbalanced=has_open_quote("line")))
     return (
         stacked(shapes, file_names)
         .groupBy("file_name", *named(expected_fields=f"CASE {' '.join(widths)} END"), "width", "unbalanced")
@@ -112,7 +112,7 @@ def audit_files(lines: DataFrame, file_names: DataFrame) -> DataFrame:
                 unbalanced_lines="sum(IF(unbalanced, lines, 0))",
             )
         )
-        .select("*", *named(verdict=f"CASE {' '.join(verdicts)} ELSE 'ignored' END"))
+        .selectExpr("*", *aliased(verdict=f"CASE {' '.join(verdicts)} ELSE 'ignored' END"))
     )
 
 
@@ -123,9 +123,9 @@ def stage_for_exploration(raw_census: DataFrame) -> DataFrame:
     return (
         raw_census.withColumns(derived(county_fips=codes.zero_filled(stripped("area_fips"), 5)))
         .where(codes.is_private_county_row(stripped("own_code"), stripped("size_code"), "county_fips"))
-        .select(
+        .selectExpr(
             "county_fips",
-            *named(
+            *aliased(
                 state_fips=codes.state_of("county_fips"),
                 qcew_industry_code=stripped("industry_code"),
                 year="year",

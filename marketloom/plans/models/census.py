@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from marketloom.functions import codes
 from marketloom.functions.arithmetic import finite
-from marketloom.functions.expressions import derived, named
+from marketloom.functions.expressions import aliased, derived, named
 from marketloom.grain import MARKET_PERIOD
 from marketloom.plans.models.dimensions import Dimensions
 from marketloom.sources.schemas import MONTHLY_EMPLOYMENT
@@ -64,7 +64,7 @@ def stage_census(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
             )
         )
     )
-    return dimensions.with_names(rows).select(*STAGED_COLUMNS)
+    return dimensions.with_names(rows).selectExpr(*STAGED_COLUMNS)
 
 
 def settle_panel(staged: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -77,16 +77,16 @@ def settle_panel(staged: DataFrame, dimensions: Dimensions) -> DataFrame:
         staged.where("year IS NOT NULL AND qcew_industry_code IS NOT NULL")
         .groupBy(*MARKET_PERIOD)
         .agg(*named(winner=f"max({PRECEDENCE})", staged_rows="count(*)"))
-        .select(*MARKET_PERIOD, "winner.*", "staged_rows", *named(state_fips=codes.state_of("county_fips")))
+        .selectExpr(*MARKET_PERIOD, "winner.*", "staged_rows", *aliased(state_fips=codes.state_of("county_fips")))
     )
-    return dimensions.with_names(settled).select(*PANEL_COLUMNS, "staged_rows")
+    return dimensions.with_names(settled).selectExpr(*PANEL_COLUMNS, "staged_rows")
 
 
 def superseding(arrivals: DataFrame, panel: DataFrame) -> DataFrame:
     """The settled ``arrivals`` that are new to ``panel`` or take precedence over its row."""
-    stored = panel.select(*MARKET_PERIOD, *named(stored=PRECEDENCE))
+    stored = panel.selectExpr(*MARKET_PERIOD, *aliased(stored=PRECEDENCE))
     return (
         arrivals.join(stored, list(MARKET_PERIOD), "left")
         .where(f"stored IS NULL OR {PRECEDENCE} > stored")
-        .select(*PANEL_COLUMNS)
+        .selectExpr(*PANEL_COLUMNS)
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marketloom.functions.arithmetic import difference, percent_change, rounded_wide_ratio, whole_units
-from marketloom.functions.expressions import named
+from marketloom.functions.expressions import aliased
 from marketloom.grain import MARKET_QUARTER, SERIES
 from marketloom.plans.models.census import MARKET_COLUMNS, PANEL_MEASURES
 
@@ -86,9 +86,9 @@ def with_growth(panel: DataFrame) -> DataFrame:
         changes[f"{measure.name}_qoq_pct_chg"] = percent_change(measure.column, previous, 2, measure.places)
     return (
         panel.where("sector_code IS NOT NULL")
-        .select("*", *named(**history))
-        .select("*", *named(**changes))
-        .select("*", *named(growth_signal_flag=_GROWTH_SIGNAL))
+        .selectExpr("*", *aliased(**history))
+        .selectExpr("*", *aliased(**changes))
+        .selectExpr("*", *aliased(growth_signal_flag=_GROWTH_SIGNAL))
     )
 
 
@@ -101,7 +101,7 @@ def with_features(growth: DataFrame) -> DataFrame:
         "earlier_employment_avg": SERIES.earlier("employment_4q_avg"),
         "volatility": quarterly_change.trailing_deviation(FEATURE_PLACES),
     }
-    features = named(
+    features = aliased(
         estabs_yoy=f"round(oty_qtrly_estabs_pct_chg, {FEATURE_PLACES})",
         estabs_qoq="estabs_qoq_pct_chg",
         employment_qoq="employment_qoq_pct_chg",
@@ -112,7 +112,7 @@ def with_features(growth: DataFrame) -> DataFrame:
         employment_4q_trend=percent_change("employment_4q_avg", "earlier_employment_avg", FEATURE_PLACES, 2),
         estabs_stability="0 - volatility",
     )
-    return growth.select("*", *named(**history)).select("*", *features).drop(*history)
+    return growth.selectExpr("*", *aliased(**history)).selectExpr("*", *features).drop(*history)
 
 
 def calendar_growth(growth: DataFrame) -> DataFrame:
@@ -123,6 +123,6 @@ def calendar_growth(growth: DataFrame) -> DataFrame:
             earlier = f"{measure.name}_{span}_base"
             history[earlier] = SERIES.periods_back(f"max({measure.column})", periods, periods)
             changes[f"{measure.name}_calendar_{span}_pct"] = percent_change(measure.column, earlier, 2, measure.places)
-    return growth.select("*", *named(**history)).select(
-        *MARKET_QUARTER, *named(missing_quarters_before="period_id - previous_period - 1", **changes)
+    return growth.selectExpr("*", *aliased(**history)).selectExpr(
+        *MARKET_QUARTER, *aliased(missing_quarters_before="period_id - previous_period - 1", **changes)
     )

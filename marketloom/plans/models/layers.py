@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,21 +10,16 @@ from pyspark.sql import functions as F
 
 from marketloom.plans.models.census import settle_panel, stage_census
 from marketloom.plans.models.dimensions import Dimensions, read_dimension
-from marketloom.plans.models.growth import with_growth
+from marketloom.plans.models.growth import with_features, with_growth
 from marketloom.plans.models.lending import lender_totals, market_lending
 from marketloom.plans.models.loans import stage_loans
-from marketloom.plans.models.mart import score_opportunities, with_lending
+from marketloom.plans.models.mart import build_mart, complete_mart
 from marketloom.plans.models.scores import with_growth_scores
 from marketloom.sources.scratch import materialize
 from marketloom.sources.tables import read_table
 from marketloom.sources.warehouse import Warehouse
 
 
-def build_mart(growth: DataFrame, lending: DataFrame) -> DataFrame:
-    """The mart from the two panels. Lending joins before scoring, so all peer ranks share one shuffle."""
-    return score_opportunities(with_growth_scores(with_lending(growth, lending)))
-
-
 def latest_period(frame: DataFrame) -> int | None:
     """The greatest ``period_id``; none without rows."""
     return frame.agg(F.max("period_id")).first()[0]
@@ -38,9 +33,7 @@ def in_period(frame: DataFrame, period_id: int | None) -> DataFrame:
 def _layer(build: Callable[[Layers], DataFrame]) -> cached_property:
     def stored_or_built(layers: Layers) -> DataFrame:
         name = build.__name__
-        if name in layers.stored:
-            return layers.warehouse.read(name)
-        return materialize(build(layers)) if name in layers.reused else build(layers)
+        return layers.warehouse.read(name) if name in layers.stored else build(layers)
 
     return cached_property(stored_or_built)
 
@@ -49,14 +42,12 @@ class Layers:
     """Each model as a DataFrame.
 
     Where ``data_dir`` is a warehouse that a refresh has filled, a model is read from its stored
-    table. Otherwise it is a lazy plan over the layers below, down to the input tables. Models named
-    in ``reused`` are computed once, for callers that read them several times.
+    table. Otherwise it is a lazy plan over the layers below, down to the input tables.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, reused: Iterable[str] = ()):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.reused = set(reused)
         self.warehouse = Warehouse(spark, data_dir)
         self.stored = set(self.warehouse.tables())
 
@@ -98,7 +89,7 @@ class Layers:
 
     @_layer
     def growth_scores(self) -> DataFrame:
-        return with_growth_scores(self.growth_panel)
+        return with_growth_scores(with_features(self.growth_panel))
 
     @_layer
     def lender_totals(self) -> DataFrame:
@@ -110,9 +101,9 @@ class Layers:
 
     @_layer
     def opportunity_mart(self) -> DataFrame:
-        if "growth_scores" in self.stored | self.reused:
-            return score_opportunities(with_lending(self.growth_scores, self.lending_panel))
-        return build_mart(self.growth_panel, self.lending_panel)
+        if "growth_scores" in self.stored:
+            return complete_mart(self.growth_scores, self.lending_panel)
+        return build_mart(self.growth_panel, self.lending_panel, whole=False)
 
     @cached_property
     def latest_panel_period(self) -> int | None:
@@ -129,6 +120,11 @@ class Layers:
     def latest_mart(self) -> DataFrame:
         return in_period(self.opportunity_mart, self.latest_scored_period)
 
+    def scannable(self, name: str, columns: Sequence[str]) -> DataFrame:
+        """Some columns of a model as a table, for callers that read them several times."""
+        model = getattr(self, name).selectExpr(*columns)
+        return model if name in self.stored else materialize(model)
+
     def _nearest(self, *names: str) -> DataFrame:
         """The first of these models that can be scanned, else the staged census that they come from."""
-        return getattr(self, next((name for name in names if name in self.stored | self.reused), "qcew_staged"))
+        return getattr(self, next((name for name in names if name in self.stored), "qcew_staged"))

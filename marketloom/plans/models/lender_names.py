@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import derived, named
+from marketloom.functions.expressions import aliased, derived, named
 from marketloom.functions.text import name_key
 from marketloom.grain import MARKET_PERIOD, MARKET_QUARTER
 from marketloom.operators.components import connected_components
@@ -28,15 +28,15 @@ def cluster_lender_names(staged_loans: DataFrame, min_fuzzy_length: int = MIN_FU
         staged_loans.where("lender_name IS NOT NULL")
         .groupBy("lender_name")
         .agg(*named(loans="count(*)"))
-        .select("*", *named(match_key=name_key("lender_name")))
+        .selectExpr("*", *aliased(match_key=name_key("lender_name")))
     )
     roots = connected_components(one_edit_links(names.where(f"length(match_key) >= {min_fuzzy_length}"), "match_key"))
 
     # A name without letters or digits has an empty key and stands for itself.
     members = (
-        names.select("*", *named(node=fingerprint("IF(match_key = '', lender_name, match_key)")))
+        names.selectExpr("*", *aliased(node=fingerprint("IF(match_key = '', lender_name, match_key)")))
         .join(broadcast_if_small(roots), "node", "left")
-        .select("lender_name", "loans", *named(cluster="coalesce(root, node)"))
+        .selectExpr("lender_name", "loans", *aliased(cluster="coalesce(root, node)"))
     )
     clusters = members.groupBy("cluster").agg(
         *named(
@@ -62,9 +62,9 @@ def compare_concentration(totals: DataFrame, clusters: DataFrame, dimensions: Di
     as_spelled = market_lending(totals, dimensions).select(
         *MARKET_PERIOD, "active_lender_count", "lender_hhi_by_amount", "lender_concentration_tier"
     )
-    resolved = market_lending(combine_lender_totals(renamed), dimensions).select(
+    resolved = market_lending(combine_lender_totals(renamed), dimensions).selectExpr(
         *MARKET_PERIOD,
-        *named(
+        *aliased(
             resolved_lender_count="active_lender_count",
             resolved_top_lender_name="top_lender_name",
             resolved_hhi_by_amount="lender_hhi_by_amount",
@@ -73,6 +73,6 @@ def compare_concentration(totals: DataFrame, clusters: DataFrame, dimensions: Di
     )
     return (
         as_spelled.join(resolved, [*MARKET_QUARTER, "period_id"])
-        .select("*", *named(tier_changed="lender_concentration_tier <> resolved_tier"))
+        .selectExpr("*", *aliased(tier_changed="lender_concentration_tier <> resolved_tier"))
         .drop("period_id")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import codes
 from marketloom.functions.arithmetic import rounded_ratio, truncated_ratio
-from marketloom.functions.expressions import banded, literal, named
+from marketloom.functions.expressions import aliased, banded, literal, named
 from marketloom.grain import MARKET_PERIOD, MARKET_QUARTER
 from marketloom.operators.ordering import with_running_totals
 from marketloom.plans.models.census import MARKET_COLUMNS
@@ -55,7 +55,7 @@ def lender_totals(staged_loans: DataFrame, **further_counts: str) -> DataFrame:
 
     ``further_counts`` are more totals to carry along, each as what one loan adds.
     """
-    loans = staged_loans.where(IS_USABLE).select(*LENDER_KEY, *named(**_CONTRIBUTIONS, **further_counts))
+    loans = staged_loans.where(IS_USABLE).selectExpr(*LENDER_KEY, *aliased(**_CONTRIBUTIONS, **further_counts))
     return combine_lender_totals(loans)
 
 
@@ -74,16 +74,16 @@ def market_lending(totals: DataFrame, dimensions: Dimensions) -> DataFrame:
             active_lender_count="count(lender_name)",
             loans_missing_lender_name=f"sum(IF(lender_name IS NULL, {count}, 0))",
             leader=f"min({_if_named(standing)})",
-            amount_hhi=_hhi(amount),
-            count_hhi=_hhi(f"CAST({count} AS DECIMAL(18, 0))"),
+            amount_hhi=_hhi(amount, largest_exact="1E28"),
+            count_hhi=_hhi(count, largest_exact="1E18"),
         ),
     )
     leader_amount = "(-leader.minus_amount)"
     leader_share = truncated_ratio(leader_amount, amount, 5, f"try_divide(double({leader_amount}), {amount})")
     tier = banded("amount_hhi", CONCENTRATION_TIERS, "fragmented")
-    panel = markets.select(
+    panel = markets.selectExpr(
         "*",
-        *named(
+        *aliased(
             model_version=literal(LENDING_VERSION),
             modeled_at="localtimestamp()",
             state_fips=codes.state_of("county_fips"),
@@ -99,15 +99,15 @@ def market_lending(totals: DataFrame, dimensions: Dimensions) -> DataFrame:
         ),
     )
     further_counts = [column for column in totals.columns if column not in (*LENDER_KEY, *_CONTRIBUTIONS)]
-    return dimensions.with_names(panel).select(*LENDING_COLUMNS, *further_counts, "modeled_at")
+    return dimensions.with_names(panel).selectExpr(*LENDING_COLUMNS, *further_counts, "modeled_at")
 
 
 def lender_shares(totals: DataFrame) -> DataFrame:
     """Each named lender's loans, dollars, shares and position in its market-quarter."""
-    lenders = totals.select(
+    lenders = totals.selectExpr(
         *MARKET_QUARTER,
         "lender_name",
-        *named(lender_loan_count="sba_loan_count", lender_gross_approval_amount="sba_gross_approval_amount"),
+        *aliased(lender_loan_count="sba_loan_count", lender_gross_approval_amount="sba_gross_approval_amount"),
     )
     placed = with_running_totals(
         lenders,
@@ -115,9 +115,9 @@ def lender_shares(totals: DataFrame) -> DataFrame:
         totals={"lenders": _if_named("1"), "loans": "lender_loan_count", "dollars": "lender_gross_approval_amount"},
         groups=MARKET_QUARTER,
     )
-    return placed.where("lender_name IS NOT NULL").select(
+    return placed.where("lender_name IS NOT NULL").selectExpr(
         *lenders.columns,
-        *named(
+        *aliased(
             lender_share_by_count="lender_loan_count / loans_overall",
             lender_share_by_amount="try_divide(double(lender_gross_approval_amount), dollars_overall) + 0D",
             lender_position="int(lenders)",
@@ -138,9 +138,13 @@ def _if_named(value: str) -> str:
     return f"IF(lender_name IS NULL, NULL, {value})"
 
 
-def _hhi(size: str) -> str:
-    """The sum of the named lenders' squared shares of all ``size``, cut off after five decimals."""
-    rough_squares = f"sum({_if_named(f'double({size}) * double({size})')})"
-    squares = f"IF({rough_squares} < 1E28, try_sum({_if_named(f'try_multiply({size}, {size})')}), NULL)"
+def _hhi(size: str, largest_exact: str) -> str:
+    """The sum of the named lenders' squared shares of all ``size``, cut off after five decimals.
+
+    ``largest_exact`` is the largest sum of squares that the column's type can hold.
+    """
+    rough_squares = f"sum({_if_named(f'pow({size}, 2)')})"
+    squares = f"IF({rough_squares} < {largest_exact}, try_sum({_if_named(f'try_multiply({size}, {size})')}), NULL)"
+    total = f"try_cast(sum({size}) AS DECIMAL(18, 2))"
     estimate = f"try_divide({rough_squares}, pow(sum({size}), 2))"
-    return truncated_ratio(squares, f"try_multiply(sum({size}), sum({size}))", 5, estimate)
+    return truncated_ratio(f"CAST({squares} AS DECIMAL(33, 4))", f"{total} * {total}", 5, estimate)

@@ -52,7 +52,7 @@ def place_loans(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
         county_state_fips_match=f"coalesce({county_state} = state_fips, false)",
         has_sector_mapping="sector_code IS NOT NULL",
     )
-    return dimensions.with_names(loans).withColumns(flags).select(*STAGED_COLUMNS)
+    return dimensions.with_names(loans).withColumns(flags).selectExpr(*STAGED_COLUMNS)
 
 
 def stage_loans(raw: DataFrame, dimensions: Dimensions) -> DataFrame:

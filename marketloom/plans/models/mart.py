@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marketloom.functions.arithmetic import blended_score, per, weighted_ratio, whole_weights
-from marketloom.functions.expressions import banded, derived, literal, named, translated
+from marketloom.functions.expressions import aliased, banded, derived, literal, translated
 from marketloom.grain import MARKET_PERIOD, PEERS
-from marketloom.plans.models.growth import GROWTH_COLUMNS
+from marketloom.operators.reshaping import carrying
+from marketloom.plans.models.growth import FEATURES, GROWTH_COLUMNS, with_features
 from marketloom.plans.models.lending import LENDING_MEASURES
-from marketloom.plans.models.scores import GROWTH_RESULTS
+from marketloom.plans.models.scores import GROWTH_RESULTS, with_growth_scores
 
 SCORES = (
     "ongoing_growth_score",
@@ -93,10 +94,15 @@ _ZERO_WITHOUT_LOANS = """
     top_lender_gross_approval_amount
 """.split()
 
+_PENETRATION_INPUTS = (
+    *PEERS.keys,
+    *"qtrly_estabs sba_loan_count sba_gross_approval_amount lender_hhi_by_amount".split(),
+)
+
 
 def with_lending(markets: DataFrame, lending: DataFrame) -> DataFrame:
     """Add each market-quarter's lending. Markets without loans stay; loans without a market add nothing."""
-    return markets.join(lending.select(*MARKET_PERIOD, *LENDING_MEASURES), list(MARKET_PERIOD), "left").withColumns(
+    return markets.join(lending.selectExpr(*MARKET_PERIOD, *LENDING_MEASURES), list(MARKET_PERIOD), "left").withColumns(
         derived(
             **{column: f"coalesce({column}, 0)" for column in _ZERO_WITHOUT_LOANS},
             lender_concentration_tier=f"coalesce(lender_concentration_tier, {literal(NO_LENDING)})",
@@ -107,7 +113,7 @@ def with_lending(markets: DataFrame, lending: DataFrame) -> DataFrame:
 def with_penetration(markets: DataFrame) -> DataFrame:
     """Add lending per establishment, its standing among peers, and how fragmented the lenders are."""
     # Dividing whole numbers gives mathematically equal ratios the same double, so that they tie.
-    ratios = named(
+    ratios = aliased(
         sba_loans_per_100_establishments=per("100 * sba_loan_count", "qtrly_estabs"),
         sba_dollars_per_establishment=per("100 * sba_gross_approval_amount", "100D * qtrly_estabs"),
     )
@@ -115,16 +121,15 @@ def with_penetration(markets: DataFrame) -> DataFrame:
     weights = dict(zip(ranks, PENETRATION_WEIGHTS.values(), strict=True))
     unbeaten = {f"rivals - {rank}": weight for rank, weight in weights.items()}
     fragmentation = "rint((1 - least(lender_hhi_by_amount, 1)) * 10000) / 100"
-    scores = named(
+    scores = aliased(
         lending_penetration_score=weighted_ratio(weights, "rivals", 2, factor=100),
         low_lending_penetration_score=weighted_ratio(unbeaten, "rivals", 2, factor=100),
         lender_fragmentation_score=f"IF(lender_hhi_by_amount IS NULL, {NEUTRAL_SCORE}, {fragmentation})",
     )
     return (
-        markets.select("*", *ratios)
-        .select("*", *named(**ranks, rivals=f"greatest({PEERS.overall('count(*)')} - 1, 1)"))
-        .select("*", *scores)
-        .drop(*ranks, "rivals")
+        markets.selectExpr("*", *ratios)
+        .selectExpr("*", *aliased(**ranks, rivals=PEERS.rivals()))
+        .selectExpr(f"* EXCEPT (rivals, {', '.join(ranks)})", *scores)
     )
 
 
@@ -142,9 +147,29 @@ def with_final_score(markets: DataFrame, scoring: Scoring) -> DataFrame:
     ).withColumns(derived(recommendation=translated("opportunity_tier", RECOMMENDATIONS)))
 
 
-def score_opportunities(markets: DataFrame, scoring: Scoring = SCORING_V1) -> DataFrame:
-    """The mart, from markets that have their growth scores and their lending."""
-    components = with_penetration(markets).select(
-        "*", *named(underserved_score=blended_score(UNDERSERVED_WEIGHTS), lending_momentum_score=NEUTRAL_SCORE)
+def with_opportunity(markets: DataFrame, scoring: Scoring = SCORING_V1) -> DataFrame:
+    """Add all remaining scores to markets that have their growth scores and their lending."""
+    components = with_penetration(markets).selectExpr(
+        "*", *aliased(underserved_score=blended_score(UNDERSERVED_WEIGHTS), lending_momentum_score=NEUTRAL_SCORE)
     )
-    return with_final_score(components, scoring).select(*MART_COLUMNS, "scored_at")
+    return with_final_score(components, scoring)
+
+
+def build_mart(growth: DataFrame, lending: DataFrame, whole: bool = True) -> DataFrame:
+    """The mart from the two panels. Lending joins before scoring, so all eleven peer ranks share one shuffle.
+
+    The rows are the same either way: ``whole`` is faster for storing them, and without it Spark
+    computes only the columns that a report reads.
+    """
+
+    def score(markets: DataFrame) -> DataFrame:
+        return with_opportunity(with_growth_scores(markets))
+
+    markets = with_lending(with_features(growth), lending)
+    scored = carrying(markets, (*_PENETRATION_INPUTS, *FEATURES), score) if whole else score(markets)
+    return scored.selectExpr(*MART_COLUMNS, "scored_at")
+
+
+def complete_mart(growth_scores: DataFrame, lending: DataFrame) -> DataFrame:
+    """The mart from growth scores that are already stored."""
+    return with_opportunity(with_lending(growth_scores, lending)).selectExpr(*MART_COLUMNS, "scored_at")

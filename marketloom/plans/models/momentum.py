@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marketloom.functions.arithmetic import percent_change, weighted_ratio
-from marketloom.functions.expressions import derived, named
+from marketloom.functions.expressions import aliased, derived
 from marketloom.grain import MARKET_PERIOD, PEERS, SERIES
 from marketloom.operators.joins import stacked
 from marketloom.plans.models.lending import MONEY
@@ -27,7 +27,7 @@ def with_lending_trend(markets: DataFrame, lending: DataFrame) -> DataFrame:
     """
     timeline = stacked(
         markets,
-        lending.select(*MARKET_PERIOD, *named(new_loans="sba_loan_count", new_amount="sba_gross_approval_amount")),
+        lending.selectExpr(*MARKET_PERIOD, *aliased(new_loans="sba_loan_count", new_amount="sba_gross_approval_amount")),
     )
     totals = {}
     for measure, data_type in (("loans", "BIGINT"), ("amount", MONEY)):
@@ -35,13 +35,13 @@ def with_lending_trend(markets: DataFrame, lending: DataFrame) -> DataFrame:
             total = SERIES.periods_back(f"sum(new_{measure})", oldest, newest)
             totals[f"{measure}_{span}"] = f"CAST(coalesce({total}, 0) AS {data_type})"
     cents = [f"try_cast({amount} * 100 AS BIGINT)" for amount in ("amount_4q", "amount_prior_4q")]
-    changes = named(
+    changes = aliased(
         loans_trend_pct=percent_change("loans_4q", "loans_prior_4q", 2), amount_trend_pct=percent_change(*cents, 2)
     )
     return (
-        timeline.select("*", *named(**totals))
+        timeline.selectExpr("*", *aliased(**totals))
         .where("new_loans IS NULL")
-        .select(*markets.columns, *totals, *changes)
+        .selectExpr(*markets.columns, *totals, *changes)
     )
 
 
@@ -77,8 +77,8 @@ def with_momentum_score(trends: DataFrame) -> DataFrame:
     }
     score = weighted_ratio(terms, "loans_steps * amount_steps", 2, factor=50)
     return (
-        trends.select("*", *named(**changes))
-        .select("*", *named(**standings))
+        trends.selectExpr("*", *aliased(**changes))
+        .selectExpr("*", *aliased(**standings))
         .withColumns(derived(lending_momentum_score=f"coalesce({score}, {NEUTRAL_SCORE})"))
         .drop(*changes, *standings)
     )
@@ -86,8 +86,8 @@ def with_momentum_score(trends: DataFrame) -> DataFrame:
 
 def rescore_with_momentum(mart: DataFrame, lending: DataFrame, scoring: Scoring = SCORING_WITH_MOMENTUM) -> DataFrame:
     """Each mart row's real momentum, and the final score and tier with it, beside the baseline ones."""
-    baseline = mart.select("*", *named(baseline_score="final_opportunity_score", baseline_tier="opportunity_tier"))
-    return with_final_score(with_momentum_score(with_lending_trend(baseline, lending)), scoring).select(
+    baseline = mart.selectExpr("*", *aliased(baseline_score="final_opportunity_score", baseline_tier="opportunity_tier"))
+    return with_final_score(with_momentum_score(with_lending_trend(baseline, lending)), scoring).selectExpr(
         "scoring_version",
         *MARKET_PERIOD,
         *TREND_MEASURES,

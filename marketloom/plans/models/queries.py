@@ -91,7 +91,8 @@ def lending_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opportunity_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build and store the scored opportunity table: one row per county, industry and quarter."""
-    scored = Layers(spark, data_dir).opportunity_mart
+    layers = Layers(spark, data_dir)
+    scored = mart.build_mart(layers.growth_panel, layers.lending_panel)
     stored = Warehouse(spark, warehouse_dir).replace("opportunity_mart", scored, partition_by="period_id")
     stored.createOrReplaceTempView("opportunity_mart")
     return stored.drop("scored_at")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marketloom.functions.arithmetic import rounded_ratio, weighted_ratio
-from marketloom.functions.expressions import banded, literal, named
+from marketloom.functions.expressions import aliased, banded, literal
 from marketloom.grain import MARKET_PERIOD, PEERS
-from marketloom.plans.models.growth import FEATURES, with_features
+from marketloom.plans.models.growth import FEATURES
 
 GROWTH_VERSION = "qcew_growth_v1"
 
@@ -39,28 +39,22 @@ SCORE_COLUMNS = (
 )
 
 
-def with_growth_scores(growth: DataFrame) -> DataFrame:
-    """Add the component scores, both growth scores and their tiers, the version and ``scored_at``.
+def with_growth_scores(featured: DataFrame) -> DataFrame:
+    """Replace the ``FEATURES`` by component scores, both growth scores, their tiers, the version and ``scored_at``.
 
     A missing feature counts as the peers' median, and the outer 5% on each side tie, so that neither
     gaps nor the wild rates of tiny markets decide a score. Ranks stay whole numbers until the last step.
     """
-    ranked = PEERS.winsorize(with_features(growth), FEATURES, tail_percent=5, fill_with_median=True).select(
-        "*",
-        *named(
-            rivals=f"greatest({PEERS.overall('count(*)')} - 1, 1)",
-            **{f"{feature}_beaten": PEERS.smaller(f"{feature}_clamped") for feature in FEATURES},
-        ),
-    )
-    scores = {
-        f"{feature}_component_score": rounded_ratio(f"{feature}_beaten", "rivals", 2, factor=100)
-        for feature in FEATURES
-    }
+    beaten = {feature: PEERS.smaller(f"{feature}_clamped") for feature in FEATURES}
+    scores = {f"{feature}_component_score": rounded_ratio(feature, "rivals", 2, factor=100) for feature in FEATURES}
     tiers = {}
     for outlook, weights in GROWTH_WEIGHTS.items():
-        beaten = {f"{feature}_beaten": weight for feature, weight in weights.items()}
-        scores[f"{outlook}_growth_score"] = weighted_ratio(beaten, "rivals", 2, factor=100)
+        scores[f"{outlook}_growth_score"] = weighted_ratio(weights, "rivals", 2, factor=100)
         tiers[f"{outlook}_growth_tier"] = banded(f"{outlook}_growth_score", GROWTH_TIERS, "very_low")
-    return ranked.select(*growth.columns, *named(**scores)).select(
-        "*", *named(**tiers, scoring_version=literal(GROWTH_VERSION), scored_at="localtimestamp()")
+    kept = [column for column in featured.columns if column not in FEATURES]
+    return (
+        PEERS.winsorize(featured, FEATURES, tail_percent=5, fill_with_median=True)
+        .selectExpr(*kept, *aliased(rivals=PEERS.rivals(), **beaten))
+        .selectExpr(*kept, *aliased(**scores))
+        .selectExpr("*", *aliased(**tiers, scoring_version=literal(GROWTH_VERSION), scored_at="localtimestamp()"))
     )

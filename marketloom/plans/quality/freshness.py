@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from marketloom.functions import codes
-from marketloom.functions.expressions import literal, named
+from marketloom.functions.expressions import aliased, literal, named
 from marketloom.grain import REACH
 from marketloom.operators.joins import side_by_side
 from marketloom.sources.scratch import materialize
@@ -53,7 +53,7 @@ def measure_freshness(source: Source, today: datetime.date | None = None) -> Dat
         source.model.agg(*named(model_rows="count(*)", **REACH)),
     )
     status = f"CASE latest_period_id >= {due_period} WHEN true THEN 'CURRENT' WHEN false THEN 'STALE' ELSE 'EMPTY' END"
-    return figures.select("*", *named(source_name=literal(source.name), freshness_status=status)).select(
+    return figures.selectExpr("*", *aliased(source_name=literal(source.name), freshness_status=status)).select(
         *FRESHNESS_COLUMNS
     )
 
@@ -61,6 +61,6 @@ def measure_freshness(source: Source, today: datetime.date | None = None) -> Dat
 def record_freshness(figures: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the figures to the freshness log under one check id, and return them."""
     figures = materialize(figures)
-    stamps = named(check_id=literal(uuid4().hex), checked_at="localtimestamp()")
-    warehouse.append(FRESHNESS_LOG, figures.select(*stamps, "*"))
+    stamps = aliased(check_id=literal(uuid4().hex), checked_at="localtimestamp()")
+    warehouse.append(FRESHNESS_LOG, figures.selectExpr(*stamps, "*"))
     return figures

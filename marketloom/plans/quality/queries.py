@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,28 +12,34 @@ from marketloom.plans.models.layers import Layers
 from marketloom.plans.models.loans import MATCH_FLAGS
 from marketloom.plans.quality import freshness, status, suites, validation
 from marketloom.plans.quality.suites import Coverage
+from marketloom.session import concurrently
 from marketloom.sources.warehouse import Warehouse
 
 
+def _checked(layers: Layers, name: str) -> DataFrame:
+    return layers.scannable(name, suites.CHECKED_COLUMNS[name])
+
+
 def _all_checks(spark: SparkSession, data_dir: str, coverage: Coverage) -> DataFrame:
-    layers = Layers(spark, data_dir, reused=["growth_scores", "lending_panel", "opportunity_mart"])
-    return status.all_checks(layers.growth_scores, layers.lending_panel, layers.opportunity_mart, coverage)
+    layers = Layers(spark, data_dir)
+    models = concurrently(spark, [partial(_checked, layers, name) for name in suites.CHECKED_COLUMNS])
+    return status.all_checks(*models, coverage)
 
 
 def dq_growth_checks(spark: SparkSession, data_dir: str, coverage: Coverage = Coverage()) -> DataFrame:
     """Ten checks on the scored census panel: grain, nulls, signs, score range and coverage."""
-    return suites.check_growth(Layers(spark, data_dir, reused=["growth_scores"]).growth_scores, coverage)
+    return suites.check_growth(_checked(Layers(spark, data_dir), "growth_scores"), coverage)
 
 
 def dq_lending_checks(spark: SparkSession, data_dir: str, coverage: Coverage = Coverage()) -> DataFrame:
     """Eleven checks on the lending panel: grain, totals, signs, share ranges and coverage."""
-    return suites.check_lending(Layers(spark, data_dir, reused=["lending_panel"]).lending_panel, coverage)
+    return suites.check_lending(_checked(Layers(spark, data_dir), "lending_panel"), coverage)
 
 
 def dq_mart_checks(spark: SparkSession, data_dir: str, coverage: Coverage = Coverage()) -> DataFrame:
     """Eleven checks on the mart: no market lost or doubled, ranges, labels and coverage."""
-    layers = Layers(spark, data_dir, reused=["opportunity_mart"])
-    return suites.check_mart(layers.opportunity_mart, layers.growth_scores, coverage)
+    layers = Layers(spark, data_dir)
+    return suites.check_mart(_checked(layers, "opportunity_mart"), layers.growth_scores, coverage)
 
 
 def dq_current_status(

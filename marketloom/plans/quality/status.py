@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.expressions import literal, literals, named
+from marketloom.functions.expressions import aliased, literal, literals, named
 from marketloom.operators.joins import stacked
 from marketloom.plans.quality.suites import Coverage, check_growth, check_lending, check_mart
 from marketloom.sources.warehouse import Warehouse
@@ -23,16 +23,16 @@ def all_checks(scores: DataFrame, lending: DataFrame, mart: DataFrame, coverage:
     """The 32 results with their ``review_order``: failures first, the most severe on top."""
     results = stacked(check_growth(scores, coverage), check_lending(lending, coverage), check_mart(mart, scores, coverage))
     order = f"status = 'PASS', array_position(array({literals(SEVERITIES)}), severity), check_group, check_name"
-    return results.select(*named(review_order=f"row_number() OVER (ORDER BY {order})"), "*")
+    return results.selectExpr(*aliased(review_order=f"row_number() OVER (ORDER BY {order})"), "*")
 
 
 def record_status(results: DataFrame, warehouse: Warehouse, run_id: str) -> DataFrame:
     """Store ``results`` as the current status, add them to the history, and log the failures."""
     current = warehouse.replace(STATUS_TABLE, results)
-    stamps = named(
+    stamps = aliased(
         check_id=f"concat({literal(run_id)}, '/', check_name)", run_id=literal(run_id), checked_at="localtimestamp()"
     )
-    warehouse.append(HISTORY_TABLE, current.select(*stamps, "*"))
+    warehouse.append(HISTORY_TABLE, current.selectExpr(*stamps, "*"))
     failed = failing(current).agg(F.sort_array(F.collect_list("check_name"))).first()[0]
     if failed:
         log.warning("%d quality checks failed: %s", len(failed), ", ".join(failed))

@@ -18,6 +18,7 @@ from marketloom.operators.checks import (
     run_checks,
     values_where,
 )
+from marketloom.plans.models.growth import MEASURES
 from marketloom.plans.models.layers import in_period, latest_period
 from marketloom.plans.models.mart import PENETRATION_WEIGHTS, RECOMMENDATIONS, SCORES
 
@@ -25,6 +26,20 @@ _IDENTITY = ("state_fips", "state_abbr", "state_name", *MARKET_PERIOD)
 _OFF_SCALE = "NOT BETWEEN 0 AND 100"
 _NO_SHARE = "NOT BETWEEN 0 AND 1"
 
+_GROWTH_SCORES = ("ongoing_growth_score", "expected_growth_score")
+_AMOUNTS = ("sba_gross_approval_amount", "sba_initial_approval_amount", "sba_current_approval_amount")
+_COUNTS = ("sba_loan_count", "active_lender_count", "sba_jobs_supported")
+_HHIS = ("lender_hhi_by_amount", "lender_hhi_by_count")
+_TOP_SHARES = ("top_lender_share_by_amount", "top_lender_share_by_count")
+_MARKET_VALUES = ("qtrly_estabs", "sba_loan_count", "sba_gross_approval_amount", *PENETRATION_WEIGHTS)
+
+# The columns that the checks read, by model.
+CHECKED_COLUMNS = {
+    "growth_scores": (*_IDENTITY, *(measure.column for measure in MEASURES), *_GROWTH_SCORES, "staged_rows"),
+    "lending_panel": (*_IDENTITY, *_AMOUNTS, *_COUNTS, *_HHIS, *_TOP_SHARES),
+    "opportunity_mart": (*_IDENTITY, *SCORES, *_MARKET_VALUES, "scoring_version", "opportunity_tier", "recommendation"),
+}
+
 
 @dataclass(frozen=True)
 class Coverage:
@@ -58,7 +73,8 @@ def _is_not_negative(name: str, severity: str, *columns: str) -> Check:
 
 
 def _are_shares(name: str, *columns: str) -> Check:
-    return Check(name, "ERROR", values_where(_NO_SHARE, columns), NONE, f"Values beyond 0 to 1 in {', '.join(columns)}.")
+    details = f"Values beyond 0 to 1 in {', '.join(columns)}."
+    return Check(name, "ERROR", values_where(_NO_SHARE, columns), NONE, details)
 
 
 def _are_scores(name: str, *columns: str) -> Check:
@@ -80,7 +96,7 @@ def check_growth(scores: DataFrame, coverage: Coverage = Coverage()) -> DataFram
         _is_not_negative("qcew_establishments_non_negative", "ERROR", "qtrly_estabs"),
         _is_not_negative("qcew_employment_non_negative", "WARN", "avg_monthly_employment"),
         _is_not_negative("qcew_wages_non_negative", "WARN", "total_qtrly_wages"),
-        _are_scores("qcew_growth_scores_between_0_and_100", "ongoing_growth_score", "expected_growth_score"),
+        _are_scores("qcew_growth_scores_between_0_and_100", *_GROWTH_SCORES),
         coverage.check("qcew_latest_period_state_coverage", "states", "latest"),
         coverage.check("qcew_latest_period_county_coverage", "counties", "latest"),
         coverage.check("qcew_latest_period_target_sector_coverage", "sectors", "latest"),
@@ -91,18 +107,16 @@ def check_growth(scores: DataFrame, coverage: Coverage = Coverage()) -> DataFram
 
 def check_lending(lending: DataFrame, coverage: Coverage = Coverage()) -> DataFrame:
     """Eleven checks on the lending panel, which should be a stored table."""
-    amounts = [f"sba_{kind}_approval_amount" for kind in ("gross", "initial", "current")]
-    counts = ["sba_loan_count", "active_lender_count", "sba_jobs_supported"]
     checks = [
         _has_rows("sba_lending_intermediate_row_count_positive"),
         _is_identified("sba_key_fields_not_null"),
         _is_unique("sba_unique_county_industry_quarter_key"),
         Check("sba_loan_count_positive_total", "ERROR", "sum(sba_loan_count)", SOME, "Loans in all markets."),
-        Check("sba_gross_approval_amount_positive_total", "ERROR", f"sum({amounts[0]})", SOME, "Dollars in all markets."),
-        _is_not_negative("sba_amounts_non_negative", "ERROR", *amounts),
-        _is_not_negative("sba_counts_non_negative", "ERROR", *counts),
-        _are_shares("sba_lender_hhi_between_0_and_1", "lender_hhi_by_amount", "lender_hhi_by_count"),
-        _are_shares("sba_top_lender_shares_between_0_and_1", "top_lender_share_by_amount", "top_lender_share_by_count"),
+        Check("sba_gross_approval_amount_positive_total", "ERROR", f"sum({_AMOUNTS[0]})", SOME, "All dollars lent."),
+        _is_not_negative("sba_amounts_non_negative", "ERROR", *_AMOUNTS),
+        _is_not_negative("sba_counts_non_negative", "ERROR", *_COUNTS),
+        _are_shares("sba_lender_hhi_between_0_and_1", *_HHIS),
+        _are_shares("sba_top_lender_shares_between_0_and_1", *_TOP_SHARES),
         coverage.check("sba_state_coverage_national", "states", "rows"),
         coverage.check("sba_target_sector_coverage", "sectors", "rows"),
     ]
@@ -114,7 +128,6 @@ def check_mart(mart: DataFrame, scores: DataFrame, coverage: Coverage = Coverage
     """Eleven checks on the mart, which should be a stored table; ``scores`` is what it was built from."""
     # Monitoring pages match on this wording.
     same_rows = Expectation("= score_rows", "concat('equals INT.INT_QCEW_GROWTH_SCORES row count: ', score_rows)")
-    market_values = ["qtrly_estabs", "sba_loan_count", "sba_gross_approval_amount", *PENETRATION_WEIGHTS]
     unknown_tiers = f"count_if(opportunity_tier NOT IN ({literals(RECOMMENDATIONS)}))"
     blank_advice = "count_if(recommendation IS NULL OR trim(recommendation) = '')"
     checks = [
@@ -131,7 +144,7 @@ def check_mart(mart: DataFrame, scores: DataFrame, coverage: Coverage = Coverage
         _are_scores("opportunity_scores_between_0_and_100", *SCORES),
         Check("opportunity_tier_valid_values", "ERROR", unknown_tiers, NONE, "Rows with an unknown tier."),
         Check("opportunity_recommendation_present", "WARN", blank_advice, NONE, "Rows without a recommendation."),
-        _is_not_negative("opportunity_mart_non_negative_market_values", "ERROR", *market_values),
+        _is_not_negative("opportunity_mart_non_negative_market_values", "ERROR", *_MARKET_VALUES),
         coverage.check("opportunity_mart_latest_period_state_coverage", "states", "latest"),
         coverage.check("opportunity_mart_latest_period_county_coverage", "counties", "latest"),
         Check(

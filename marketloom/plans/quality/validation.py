@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from marketloom.functions import codes
 from marketloom.functions.arithmetic import exact_mean, exact_sum
-from marketloom.functions.expressions import literal, named
+from marketloom.functions.expressions import aliased, literal, named
 from marketloom.grain import MARKET_PERIOD, MARKET_QUARTER, REACH
 from marketloom.operators.joins import side_by_side, stacked
 from marketloom.operators.ordering import top
@@ -37,7 +37,7 @@ def coverage_by_period(growth: DataFrame) -> DataFrame:
 def unmapped_codes(**staged_by_source: DataFrame) -> DataFrame:
     """Per source, the industry codes without a sector and how many rows carry them."""
     lost = (
-        staged.where("sector_code IS NULL").select(*named(source_name=literal(name)), "qcew_industry_code")
+        staged.where("sector_code IS NULL").selectExpr(*aliased(source_name=literal(name)), "qcew_industry_code")
         for name, staged in staged_by_source.items()
     )
     return count_by(stacked(*lost), "source_name", "qcew_industry_code")

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.expressions import named
+from marketloom.functions.expressions import aliased
 from marketloom.grain import MARKET, MARKET_PERIOD, MARKET_QUARTER, SERIES
 from marketloom.operators.joins import stacked
 from marketloom.operators.upsert import overlaid, same_partitions, upsert
 from marketloom.plans.models.census import PANEL_COLUMNS, PANEL_MEASURES, settle_panel, stage_census, superseding
 from marketloom.plans.models.dimensions import Dimensions
 from marketloom.plans.models.growth import FEATURE_LOOKBACK, with_growth
-from marketloom.plans.models.layers import build_mart
 from marketloom.plans.models.lending import lender_totals, market_lending
 from marketloom.plans.models.loans import IS_USABLE
+from marketloom.plans.models.mart import build_mart
 from marketloom.sources.scratch import materialize
 from marketloom.sources.warehouse import Warehouse
 
@@ -59,27 +59,27 @@ def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The later panel, each row marked ``inserted``, ``updated`` in a measure, or ``unchanged``."""
     measures = f"struct({', '.join(PANEL_MEASURES)})"
     kind = f"CASE WHEN earlier IS NULL THEN 'inserted' WHEN earlier <=> {measures} THEN 'unchanged' ELSE 'updated' END"
-    return after.join(before.select(*MARKET_QUARTER, *named(earlier=measures)), list(MARKET_QUARTER), "left").select(
-        *PANEL_COLUMNS, *named(change_kind=kind)
+    return after.join(before.selectExpr(*MARKET_QUARTER, *aliased(earlier=measures)), list(MARKET_QUARTER), "left").selectExpr(
+        *PANEL_COLUMNS, *aliased(change_kind=kind)
     )
 
 
 def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The later mart's main figures, each row marked ``inserted``, ``rescored`` or ``same_score``."""
-    earlier = before.select(
-        *MARKET_QUARTER, *named(previous_final_score="final_opportunity_score", previous_tier="opportunity_tier")
+    earlier = before.selectExpr(
+        *MARKET_QUARTER, *aliased(previous_final_score="final_opportunity_score", previous_tier="opportunity_tier")
     )
     kind = """
         CASE WHEN previous_tier IS NULL THEN 'inserted'
         WHEN previous_final_score = final_opportunity_score THEN 'same_score' ELSE 'rescored' END
     """
-    return after.join(earlier, list(MARKET_QUARTER), "left").select(
+    return after.join(earlier, list(MARKET_QUARTER), "left").selectExpr(
         *MARKET_QUARTER,
         *"""
         qtrly_estabs sba_loan_count sba_gross_approval_amount ongoing_growth_score expected_growth_score
         underserved_score final_opportunity_score opportunity_tier previous_final_score previous_tier
         """.split(),
-        *named(change_kind=kind),
+        *aliased(change_kind=kind),
     )
 
 
@@ -97,7 +97,7 @@ def _reached_by(changes: DataFrame, panel: DataFrame) -> DataFrame:
     series = panel.join(changed, list(MARKET), "left_semi").selectExpr(*MARKET, "period_id", "false AS changed")
     return (
         overlaid(series, changed, [*MARKET, "period_id"])
-        .select("period_id", *named(reached=SERIES.trailing("bool_or(changed)", FEATURE_LOOKBACK + 1)))
+        .selectExpr("period_id", *aliased(reached=SERIES.trailing("bool_or(changed)", FEATURE_LOOKBACK + 1)))
         .where("reached")
         .select("period_id")
     )

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.functions.expressions import literals, named
+from marketloom.functions.expressions import aliased, literals
 from marketloom.grain import MARKET_QUARTER
 from marketloom.plans.ingest.census_slices import SliceSelection
 from marketloom.plans.ingest.loan_exports import LoanSelection
@@ -58,8 +58,8 @@ def warehouse_refresh_resume(
         run = refresh.run(options)
         run.raise_for_failures()
         run_ids.append(run.run_id)
-    run_no = named(run_no=f"int(array_position(array({literals(run_ids)}), run_id))")
-    entries = warehouse.read(RUN_LOG).select(*run_no, "run_id", "layer", "object_name", "status", "rows_processed")
+    run_no = aliased(run_no=f"int(array_position(array({literals(run_ids)}), run_id))")
+    entries = warehouse.read(RUN_LOG).selectExpr(*run_no, "run_id", "layer", "object_name", "status", "rows_processed")
     return entries.where("run_no > 0")
 
 

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from itertools import groupby
-from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from marketloom.errors import RefreshError
 from marketloom.operators.reshaping import listed
+from marketloom.session import concurrently
 from marketloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -75,8 +74,10 @@ class Outcome:
 
 @dataclass
 class Run:
+    """One refresh: the steps selected for it, and how those that ran ended."""
+
+    run_id: str
     planned: list[Step]
-    run_id: str = field(default_factory=lambda: uuid4().hex)
     started_at: datetime = field(default_factory=_now)
     finished_at: datetime | None = None
     outcomes: list[Outcome] = field(default_factory=list)
@@ -91,28 +92,22 @@ class Run:
             raise RefreshError(f"run {self.run_id} failed at " + "; ".join(faults))
 
 
-def run_steps(
-    plan: Callable[[str], Sequence[Step]], warehouse: Warehouse, options: RunOptions = RunOptions()
-) -> Run:
-    """Run the selected steps of ``plan``, which is given the run id.
+def run_steps(run_id: str, steps: Sequence[Step], warehouse: Warehouse, options: RunOptions = RunOptions()) -> Run:
+    """Run the selected steps in order; a dry run only lists them.
 
     The run log grows layer by layer, so that it tells where to resume even if the application is killed.
-    A dry run only lists the steps.
     """
-    run = Run(planned=[])
-    run.planned = [step for step in plan(run.run_id) if options.selects(step)]
-    log.info("run %s started at %s with %d steps", run.run_id, run.started_at, len(run.planned))
-    attempt = inheritable_thread_target(warehouse.spark)(_attempt)
-    with ThreadPoolExecutor() as threads:
-        for _, steps in groupby([] if options.dry_run else run.planned, lambda step: (step.layer, step.phase)):
-            outcomes = list(threads.map(attempt, steps))
-            run.outcomes += outcomes
-            rows = [(run.run_id, *astuple(outcome)) for outcome in outcomes]
-            warehouse.append(RUN_LOG, listed(warehouse.spark, rows, _RUN_LOG_SCHEMA))
-            if run.failures and not options.keep_going:
-                break
+    run = Run(run_id, planned=[step for step in steps if options.selects(step)])
+    log.info("run %s started at %s with %d steps", run_id, run.started_at, len(run.planned))
+    for _, independent in groupby([] if options.dry_run else run.planned, lambda step: (step.layer, step.phase)):
+        outcomes = concurrently(warehouse.spark, [partial(_attempt, step) for step in independent])
+        run.outcomes += outcomes
+        entries = [(run_id, *astuple(outcome)) for outcome in outcomes]
+        warehouse.append(RUN_LOG, listed(warehouse.spark, entries, _RUN_LOG_SCHEMA))
+        if run.failures and not options.keep_going:
+            break
     run.finished_at = _now()
-    log.info("run %s finished at %s with %d failures", run.run_id, run.finished_at, len(run.failures))
+    log.info("run %s finished at %s with %d failures", run_id, run.finished_at, len(run.failures))
     return run
 
 

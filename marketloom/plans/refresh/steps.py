@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from marketloom.grain import PEERS
+from marketloom.operators.reshaping import carrying
 from marketloom.plans.ingest.census_slices import SliceSelection, prepare_census
 from marketloom.plans.ingest.counties import build_lookup, read_gazetteer
 from marketloom.plans.ingest.loan_exports import LoanSelection, prepare_loans
@@ -14,10 +17,10 @@ from marketloom.plans.ingest.raw_loads import CENSUS_LOAD, LOADS, LOAN_LOAD, Raw
 from marketloom.plans.ingest.seeding import seed_dimension
 from marketloom.plans.models.census import settle_panel, stage_census
 from marketloom.plans.models.dimensions import KEYS, Dimensions, read_dimension
-from marketloom.plans.models.growth import with_growth
+from marketloom.plans.models.growth import FEATURES, with_features, with_growth
 from marketloom.plans.models.lending import lender_totals, market_lending
 from marketloom.plans.models.loans import stage_loans
-from marketloom.plans.models.mart import score_opportunities, with_lending
+from marketloom.plans.models.mart import complete_mart
 from marketloom.plans.models.scores import with_growth_scores
 from marketloom.plans.quality.status import STATUS_TABLE, all_checks, record_status
 from marketloom.plans.quality.suites import Coverage
@@ -44,7 +47,8 @@ class Refresh:
 
     def run(self, options: RunOptions = RunOptions()) -> Run:
         """Failed steps are listed in the result. Failed quality checks are data, not failed steps."""
-        return run_steps(self._plan, self.warehouse, options)
+        run_id = uuid4().hex
+        return run_steps(run_id, self._plan(run_id), self.warehouse, options)
 
     def _plan(self, run_id: str) -> list[Step]:
         if self.from_raw_tables:
@@ -103,15 +107,16 @@ class Refresh:
         return self.warehouse.replace("growth_panel", with_growth(panel))
 
     def _growth_scores(self) -> DataFrame:
-        return self.warehouse.replace("growth_scores", with_growth_scores(self.warehouse.read("growth_panel")))
+        featured = with_features(self.warehouse.read("growth_panel"))
+        return self.warehouse.replace("growth_scores", carrying(featured, (*PEERS.keys, *FEATURES), with_growth_scores))
 
     def _lending_panel(self) -> DataFrame:
         totals = lender_totals(self.warehouse.read("loans_staged"))
         return self.warehouse.replace("lending_panel", market_lending(totals, self._dimensions()))
 
     def _mart(self) -> DataFrame:
-        markets = with_lending(self.warehouse.read("growth_scores"), self.warehouse.read("lending_panel"))
-        return self.warehouse.replace("opportunity_mart", score_opportunities(markets), partition_by="period_id")
+        mart = complete_mart(self.warehouse.read("growth_scores"), self.warehouse.read("lending_panel"))
+        return self.warehouse.replace("opportunity_mart", mart, partition_by="period_id")
 
     def _check(self, run_id: str) -> DataFrame:
         models = map(self.warehouse.read, ("growth_scores", "lending_panel", "opportunity_mart"))

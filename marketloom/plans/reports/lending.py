@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.arithmetic import exact_mean
-from marketloom.functions.expressions import named
+from marketloom.functions.expressions import aliased, named
 from marketloom.grain import REACH
 from marketloom.operators.ordering import top
 from marketloom.plans.models.lending import MONEY
@@ -81,4 +81,4 @@ def estimated_reach(staged_loans: DataFrame) -> DataFrame:
     )
     # A sketch that was never merged estimates from the order of its input. Merging it with itself ends that.
     estimates = {name: f"hll_sketch_estimate(hll_union({name}, {name}))" for name in counted}
-    return merged.select("rollup_level", "qcew_industry_code", "period_id", "loans", *named(**estimates))
+    return merged.selectExpr("rollup_level", "qcew_industry_code", "period_id", "loans", *aliased(**estimates))

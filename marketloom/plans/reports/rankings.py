@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.arithmetic import exact_mean, exact_sum, rounded_ratio, whole_units
-from marketloom.functions.expressions import named
+from marketloom.functions.expressions import aliased, named
 from marketloom.grain import MARKET, MARKET_QUARTER
 from marketloom.operators.joins import stacked
 from marketloom.operators.ordering import numbered, top, with_dense_rank
@@ -94,7 +94,7 @@ def rank_markets(mart: DataFrame) -> DataFrame:
     )
     # A state has at most 999 county codes, and a quarter at most 10,001 different scores.
     state_peers = "PARTITION BY qcew_industry_code, period_id, state_fips ORDER BY final_opportunity_score DESC"
-    local = materialize(mart.select(*shown, "period_id", *named(state_sector_rank=f"dense_rank() OVER ({state_peers})")))
+    local = materialize(mart.selectExpr(*shown, "period_id", *aliased(state_sector_rank=f"dense_rank() OVER ({state_peers})")))
     national = with_dense_rank(local, "final_opportunity_score", ["period_id"], "opportunity_rank")
     return national.select(*shown, "opportunity_rank", "state_sector_rank")
 
@@ -107,11 +107,11 @@ def unserved(quarter_mart: DataFrame, earlier_lending: DataFrame, min_estabs: in
     return (
         quarter_mart.where(f"qtrly_estabs >= {min_estabs:d} AND sba_loan_count = 0")
         .join(last_loans, list(MARKET), "left")
-        .select(
+        .selectExpr(
             "state_abbr",
             *MARKET_QUARTER,
             *"sector_name qtrly_estabs underserved_score final_opportunity_score opportunity_tier".split(),
             "last_loan_date",
-            *named(quarters_since_loan="period_id - last_loan_period"),
+            *aliased(quarters_since_loan="period_id - last_loan_period"),
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marketloom.functions.arithmetic import exact_mean
-from marketloom.functions.expressions import literal, named
+from marketloom.functions.expressions import aliased, literal, named
 from marketloom.grain import MARKET, SERIES
 from marketloom.operators.histograms import Histogram, histograms
 from marketloom.operators.joins import stacked
@@ -67,9 +67,9 @@ def tier_moves(mart: DataFrame) -> DataFrame:
     def last_quarter(column: str) -> str:
         return f"IF({SERIES.earlier('period_id')} = period_id - 1, {SERIES.earlier(column)}, NULL)"
 
-    moves = mart.select(
+    moves = mart.selectExpr(
         "period_id",
-        *named(
+        *aliased(
             from_tier=f"coalesce({last_quarter('opportunity_tier')}, 'None')",
             to_tier="opportunity_tier",
             change=f"final_opportunity_score - {last_quarter('final_opportunity_score')}",
@@ -84,9 +84,9 @@ def score_stability(mart: DataFrame) -> DataFrame:
     """Per market: how often and how long in a row it ranked high, and how much its score swings."""
     continues_streak = f"{SERIES.earlier('IF(is_high, period_id, NULL)')} <=> period_id - 1"
     quarters = (
-        mart.select(*MARKET, "period_id", *named(score="final_opportunity_score", is_high=IS_HIGH_OPPORTUNITY))
-        .select("*", *named(streak_start=f"IF({continues_streak}, NULL, period_id)"))
-        .select("*", *named(streak=f"IF(is_high, period_id - {SERIES.so_far('max(streak_start)')} + 1L, 0L)"))
+        mart.selectExpr(*MARKET, "period_id", *aliased(score="final_opportunity_score", is_high=IS_HIGH_OPPORTUNITY))
+        .selectExpr("*", *aliased(streak_start=f"IF({continues_streak}, NULL, period_id)"))
+        .selectExpr("*", *aliased(streak=f"IF(is_high, period_id - {SERIES.so_far('max(streak_start)')} + 1L, 0L)"))
     )
     return quarters.groupBy(*MARKET).agg(
         *named(

@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.expressions import named
+from marketloom.functions.expressions import aliased, named
 from marketloom.operators.quantiles import exact_percentiles
 from marketloom.plans.studies.targets import GREW, GROWTH, PREDICTORS, split_period, with_split
 
@@ -75,7 +75,7 @@ def evaluate_growth_model(labelled: DataFrame) -> DataFrame:
     first_test_period = split_period(labelled)
     rows = with_split(labelled, first_test_period)
     if rows.where(_IS_TRAINING).isEmpty():
-        rows = rows.select("*", *named(predicted_growth_pct="double(NULL)"))
+        rows = rows.selectExpr("*", *aliased(predicted_growth_pct="double(NULL)"))
     else:
         rows = FeatureScaling.fit(rows.where(_IS_TRAINING)).apply(rows)
         rows = fit_growth_model(rows.where(_IS_TRAINING)).transform(rows)
@@ -96,7 +96,7 @@ def evaluate_direction_model(labelled: DataFrame) -> DataFrame:
     training_rows, outcomes = rows.selectExpr(f"count_if({_IS_TRAINING})", f"count(DISTINCT split_name, {GREW})").first()
     roc_auc = None
     if outcomes < 4:
-        rows = rows.select("*", *named(prediction="double(NULL)"))
+        rows = rows.selectExpr("*", *aliased(prediction="double(NULL)"))
     else:
         rows = FeatureScaling.fit(rows.where(_IS_TRAINING)).apply(rows)
         rows = fit_direction_model(rows.where(_IS_TRAINING), training_rows).transform(rows)

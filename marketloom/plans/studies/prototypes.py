@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import codes
 from marketloom.functions.arithmetic import difference, growth_percent, rounded_ratio, whole_weights
-from marketloom.functions.expressions import literal, named
+from marketloom.functions.expressions import aliased, literal, named
 from marketloom.grain import MARKET, MARKET_QUARTER, PEERS, SERIES
 from marketloom.operators.joins import stacked
 from marketloom.operators.ordering import numbered, top
@@ -80,7 +80,7 @@ def with_prototype_metrics(panel: DataFrame) -> DataFrame:
             history[base] = SERIES.earlier(measure.column, rows)
             changes[f"{name}_{span}_pct_chg"] = growth_percent(measure.column, base, PLACES, measure.places)
     accelerations = {name: difference(change, SERIES.earlier(change), PLACES) for name, change in ACCELERATIONS.items()}
-    return panel.select("*", *named(**history)).select("*", *named(**changes)).select("*", *named(**accelerations))
+    return panel.selectExpr("*", *aliased(**history)).selectExpr("*", *aliased(**changes)).selectExpr("*", *aliased(**accelerations))
 
 
 def with_prototype_scores(metrics: DataFrame) -> DataFrame:
@@ -90,16 +90,16 @@ def with_prototype_scores(metrics: DataFrame) -> DataFrame:
     scores = {score: _exact_blend(weights) for score, weights in CANDIDATE_SCORES.items()}
     return (
         PEERS.winsorize(metrics, list(RANKS.values()), tail_percent=1)
-        .select("*", *named(**positions))
-        .select(*metrics.columns, *named(**ranks, **scores))
+        .selectExpr("*", *aliased(**positions))
+        .selectExpr(*metrics.columns, *aliased(**ranks, **scores))
     )
 
 
 def ranked_list(quarter_scores: DataFrame) -> DataFrame:
     """All of one quarter's markets, numbered by the lead score, with the figures behind it."""
-    shown = with_size_features(quarter_scores).select(
+    shown = with_size_features(quarter_scores).selectExpr(
         *MARKET,
-        *named(period_label=codes.period_label()),
+        *aliased(period_label=codes.period_label()),
         "qtrly_estabs",
         *YEARLY_GROWTH,
         *CANDIDATE_SCORES,
@@ -114,7 +114,7 @@ def growth_extremes(metrics: DataFrame, count: int = 50) -> DataFrame:
         *MARKET_QUARTER, "qtrly_estabs", "estabs_prev_year", *YEARLY_GROWTH, "small_market_flag"
     )
     lists = (
-        top(shown, [direction("estabs_yoy_pct_chg"), *MARKET_QUARTER], count).select(*named(list_name=literal(name)), "*")
+        top(shown, [direction("estabs_yoy_pct_chg"), *MARKET_QUARTER], count).selectExpr(*aliased(list_name=literal(name)), "*")
         for name, direction in (("top", F.desc_nulls_last), ("bottom", F.asc_nulls_last))
     )
     return stacked(*lists)
@@ -122,7 +122,7 @@ def growth_extremes(metrics: DataFrame, count: int = 50) -> DataFrame:
 
 def threshold_sensitivity(metrics: DataFrame, thresholds: Sequence[int] = SIZE_THRESHOLDS) -> DataFrame:
     """Per minimum number of establishments: the rows that remain and how wild their growth still is."""
-    rows = materialize(metrics.select("qtrly_estabs", *named(growth="estabs_yoy_pct_chg", extreme=IS_EXTREME_GROWTH)))
+    rows = materialize(metrics.selectExpr("qtrly_estabs", *aliased(growth="estabs_yoy_pct_chg", extreme=IS_EXTREME_GROWTH)))
     figures, shares = {"all_rows": "count(*)"}, []
     for least in thresholds:
         figures[f"rows_{least}"] = f"count_if(qtrly_estabs >= {least})"
@@ -135,8 +135,8 @@ def threshold_sensitivity(metrics: DataFrame, thresholds: Sequence[int] = SIZE_T
                 "extreme_source_yoy_share": f"try_divide(extremes_{least}, rows_{least})",
             }
         )
-    qualifying = rows.select(
-        "*", *named(swing="abs(growth)", min_estabs=f"explode(array({', '.join(map(str, thresholds))}))")
+    qualifying = rows.selectExpr(
+        "*", *aliased(swing="abs(growth)", min_estabs=f"explode(array({', '.join(map(str, thresholds))}))")
     ).where("qtrly_estabs >= min_estabs")
     spread = {
         "median_estabs_yoy_pct_chg": "max(IF(metric = 'growth', p50, NULL))",

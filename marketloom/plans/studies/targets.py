@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.arithmetic import growth_percent
-from marketloom.functions.expressions import named
+from marketloom.functions.expressions import aliased, named
 from marketloom.grain import SERIES
 from marketloom.operators.quantiles import exact_percentiles, percentile_name
 from marketloom.plans.studies.prototypes import ACCELERATIONS, CANDIDATE_SCORES, LEAD_SCORE, PLACES, YEARLY_GROWTH
@@ -36,7 +36,7 @@ def with_targets(panel: DataFrame) -> DataFrame:
     """Add the establishments one and four rows later, the growth up to them, and whether the next is higher."""
     later = named(next_qtr_estabs=SERIES.later("qtrly_estabs"), next_4q_estabs=SERIES.later("qtrly_estabs", 4))
     changes = {target: growth_percent(target.removesuffix("_pct_chg"), "qtrly_estabs", PLACES) for target in TARGETS}
-    return panel.select("*", *later).select("*", *named(**changes)).select("*", *named(**{GREW: f"int({GROWTH} > 0)"}))
+    return panel.select("*", *later).selectExpr("*", *aliased(**changes)).selectExpr("*", *aliased(**{GREW: f"int({GROWTH} > 0)"}))
 
 
 def split_period(labelled: DataFrame) -> int | None:
@@ -51,11 +51,11 @@ def with_split(labelled: DataFrame, first_test_period: int | None) -> DataFrame:
 
 def decile_lift(labelled: DataFrame, score: str = LEAD_SCORE) -> DataFrame:
     """Next quarter's growth per decile of a score. Equal scores share a decile, so there may be fewer than ten."""
-    rows = materialize(labelled.where(f"{score} IS NOT NULL").select(*named(score=score, growth=GROWTH)))
+    rows = materialize(labelled.where(f"{score} IS NOT NULL").selectExpr(*aliased(score=score, growth=GROWTH)))
     percents = range(0, 101, 10)
     found = exact_percentiles(rows, ["score"], percents).select(*map(percentile_name, percents)).first()
     inner_edges = sorted(set(found or ()))[1:-1]
-    binned = rows.select("*", *named(score_decile=" + ".join(["1", *(f"int(score > {edge!r}D)" for edge in inner_edges)])))
+    binned = rows.selectExpr("*", *aliased(score_decile=" + ".join(["1", *(f"int(score > {edge!r}D)" for edge in inner_edges)])))
     figures = binned.groupBy("score_decile").agg(
         *named(
             row_count="count(*)",

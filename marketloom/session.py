@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +20,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows already partitioned by market join their lending without moving again.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # The mart alone generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods; wide stages are then better off without fusion.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -24,3 +33,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side, so that one fills the cluster while another finishes."""
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
