@@ -28,6 +28,10 @@ def at_least(count: int) -> Expectation:
     return Expectation(f">= {count:d}", f"'>= {count:d}'")
 
 
+def at_most(limit: float) -> Expectation:
+    return Expectation(f"<= {limit:g}", f"'<= {limit:g}'")
+
+
 @dataclass(frozen=True)
 class Check:
     """``observed`` is an aggregate over the frame that ``scope`` names."""

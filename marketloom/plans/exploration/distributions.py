@@ -71,11 +71,18 @@ def panel_histograms(panel: DataFrame) -> DataFrame:
     return histograms(with_size_features(panel), wanted)
 
 
-def reconcile_yearly_growth(metrics: DataFrame) -> DataFrame:
-    """One row describing the published minus the computed yearly establishment growth."""
-    gaps = materialize(
-        metrics.selectExpr(*aliased(gap="oty_qtrly_estabs_pct_chg - estabs_yoy_pct_chg")).where("gap IS NOT NULL")
-    )
+def yearly_growth_gaps(metrics: DataFrame) -> DataFrame:
+    """A stored column ``gap``: the published minus the computed yearly establishment growth, where both exist."""
+    gaps = metrics.selectExpr("oty_qtrly_estabs_pct_chg - estabs_yoy_pct_chg AS gap")
+    return materialize(gaps.where("gap IS NOT NULL"))
+
+
+def bin_gaps(gaps: DataFrame, bins: int = 80) -> DataFrame:
+    return histograms(gaps, [Histogram("gap", bins, labels={})])
+
+
+def describe_gaps(gaps: DataFrame) -> DataFrame:
+    """One row: the count, mean, deviation, extremes and percentiles of the gaps."""
     percents = (1, 5, 50, 95, 99)
     names = [percentile_name(percent) for percent in percents]
     moments = named(

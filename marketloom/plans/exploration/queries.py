@@ -14,6 +14,10 @@ from marketloom.plans.studies.prototypes import with_prototype_metrics
 from marketloom.sources.warehouse import Warehouse
 
 
+def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_prototype_metrics(Layers(spark, data_dir).market_panel)
+
+
 def eda_findings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The headline figures of the census in one row, also written as a findings file."""
     layers = Layers(spark, data_dir)
@@ -46,7 +50,7 @@ def market_size_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine exact percentiles of every size, ratio and growth metric over the whole panel."""
-    return distributions.panel_percentiles(with_prototype_metrics(Layers(spark, data_dir).market_panel))
+    return distributions.panel_percentiles(_metrics(spark, data_dir))
 
 
 def peer_group_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +70,17 @@ def metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yoy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the publisher's yearly establishment growth lies from the growth computed here."""
-    return distributions.reconcile_yearly_growth(with_prototype_metrics(Layers(spark, data_dir).market_panel))
+    return distributions.describe_gaps(distributions.yearly_growth_gaps(_metrics(spark, data_dir)))
+
+
+def yoy_gap_histogram(spark: SparkSession, data_dir: str, bins: int = 80) -> DataFrame:
+    """Bins of the published minus the computed yearly growth, which should pile up at zero."""
+    return distributions.bin_gaps(distributions.yearly_growth_gaps(_metrics(spark, data_dir)), bins)
 
 
 def seasonality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly growth per industry and quarter of the year, to tell momentum from season."""
-    return distributions.seasonality(with_prototype_metrics(Layers(spark, data_dir).market_panel))
+    return distributions.seasonality(_metrics(spark, data_dir))
 
 
 def industry_period_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

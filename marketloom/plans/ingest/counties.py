@@ -54,6 +54,19 @@ def build_lookup(gazetteer: DataFrame) -> DataFrame:
     )
 
 
+def county_names(gazetteer: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """One row per county with its state and its name in the last edition, by file name, that lists it."""
+    counties = gazetteer.groupBy("county_fips", "state_fips").agg(
+        *named(newest="max(struct(substring_index(file_name, '/', -1), name, clean_name))")
+    )
+    return counties.join(dimensions.states, "state_fips", "left").selectExpr(
+        "county_fips",
+        "state_fips",
+        "state_abbr",
+        *aliased(county_name="newest.name", county_name_clean="newest.clean_name"),
+    )
+
+
 def with_project_place(loans: DataFrame) -> DataFrame:
     """Settle where the money is used; the borrower's state and county stand in for blank ones."""
     state = f"nullif({stripped('upper({})')}, '')"

@@ -41,6 +41,12 @@ def qcew_slice_prepare(
     return census_slices.prepare_census(slices, Warehouse(spark, warehouse_dir), selection).drop("loaded_at")
 
 
+def qcew_slice_report(spark: SparkSession, data_dir: str, selection: SliceSelection = SliceSelection()) -> DataFrame:
+    """The rows, states and counties that each landed slice would contribute, to spot a truncated download."""
+    slices = open_headed_files(spark, data_dir, "qcew_slice_lines")
+    return census_slices.slice_report(slices, census_slices.county_rows(slices, selection), selection)
+
+
 def loan_source_scan(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Loan exports of any release as the same twenty text columns; unreadable lines are set aside."""
     exports = open_headed_files(spark, data_dir, "loan_source_lines")
@@ -52,6 +58,12 @@ def county_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return counties.build_lookup(_gazetteer(spark, data_dir))
 
 
+def county_reference(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store one current name per county code, so that reports can show names in place of codes."""
+    names = counties.county_names(_gazetteer(spark, data_dir), Layers(spark, data_dir).dimensions)
+    return Warehouse(spark, warehouse_dir).replace("ref_county", names)
+
+
 def loan_county_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state and county spelling of the loan exports, the codes it resolves to, and how."""
     return _spellings(spark, data_dir, _gazetteer(spark, data_dir))

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators.joins import stacked
+from marketloom.plans.exploration.findings import headline_figures
 from marketloom.plans.models.layers import Layers
 from marketloom.plans.models.loans import MATCH_FLAGS
 from marketloom.plans.quality import freshness, status, suites, validation
@@ -26,6 +27,12 @@ def _all_checks(spark: SparkSession, data_dir: str, coverage: Coverage) -> DataF
     return status.all_checks(*models, coverage)
 
 
+def dq_staging_checks(spark: SparkSession, data_dir: str, coverage: Coverage = Coverage()) -> DataFrame:
+    """Four early checks on a census load: repeated keys, missing counts, industry coverage and wild growth."""
+    layers = Layers(spark, data_dir)
+    return suites.check_staging(headline_figures(layers.qcew_raw, layers.qcew_staged), coverage)
+
+
 def dq_growth_checks(spark: SparkSession, data_dir: str, coverage: Coverage = Coverage()) -> DataFrame:
     """Ten checks on the scored census panel: grain, nulls, signs, score range and coverage."""
     return suites.check_growth(_checked(Layers(spark, data_dir), "growth_scores"), coverage)
@@ -56,6 +63,11 @@ def dq_status_summary(spark: SparkSession, data_dir: str, coverage: Coverage = C
     return status.summarize_status(_all_checks(spark, data_dir, coverage))
 
 
+def dq_failing_checks(spark: SparkSession, data_dir: str, coverage: Coverage = Coverage()) -> DataFrame:
+    """Only the checks that fail, numbered from the most severe: the list to clear before publishing."""
+    return status.failing(_all_checks(spark, data_dir, coverage))
+
+
 def source_freshness(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Latest quarter and load, rows per layer, reach and match rates of each source; also added to a log."""
     layers = Layers(spark, data_dir)

@@ -1,4 +1,4 @@
-"""The 32 checks on the growth scores, the lending panel and the mart."""
+"""The checks on a census load, and the 32 on the growth scores, the lending panel and the mart."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from marketloom.operators.checks import (
     Check,
     Expectation,
     at_least,
+    at_most,
     rows_where_any,
     run_checks,
     values_where,
@@ -81,6 +82,41 @@ def _are_scores(name: str, *columns: str) -> Check:
     return Check(name, "ERROR", rows_where_any(_OFF_SCALE, columns), NONE, "Rows with a score beyond 0 to 100.")
 
 
+def check_staging(figures: DataFrame, coverage: Coverage = Coverage(), max_extreme_share: float = 0.01) -> DataFrame:
+    """Four checks on the headline figures of a census load, for use before anything is scored."""
+    checks = [
+        Check(
+            "qcew_stg_duplicate_grain",
+            "ERROR",
+            "max(duplicate_grain_keys)",
+            NONE,
+            "Market-quarters that were loaded more than once.",
+        ),
+        Check(
+            "qcew_raw_missing_establishments",
+            "ERROR",
+            "max(raw_missing_establishments)",
+            NONE,
+            "Raw rows without an establishment count.",
+        ),
+        Check(
+            "qcew_latest_period_industry_coverage",
+            "WARN",
+            "max(latest_period_industries)",
+            at_least(coverage.sectors),
+            "Industries in the latest quarter, mapped or not.",
+        ),
+        Check(
+            "qcew_extreme_growth_share",
+            "WARN",
+            "CAST(max(extreme_growth_share) AS DECIMAL(7, 6))",
+            at_most(max_extreme_share),
+            "Share of rows whose establishments changed by more than 100% in a year.",
+        ),
+    ]
+    return run_checks("STAGING", "qcew_staged", checks, {"rows": figures})
+
+
 def check_growth(scores: DataFrame, coverage: Coverage = Coverage()) -> DataFrame:
     """Ten checks on the scored census panel, which should be a stored table."""
     checks = [

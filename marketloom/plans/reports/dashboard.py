@@ -9,10 +9,19 @@ from marketloom.errors import PublicationError
 from marketloom.functions.arithmetic import exact_mean, rounded_ratio
 from marketloom.functions.expressions import literal, named
 from marketloom.functions.text import replaced
-from marketloom.grain import REACH
-from marketloom.operators.reshaping import listed
+from marketloom.grain import MARKET, MARKET_QUARTER, REACH
+from marketloom.operators.ordering import numbered
+from marketloom.operators.reshaping import fan_out, listed
 from marketloom.plans.models.census import MARKET_COLUMNS
-from marketloom.plans.models.mart import IS_HIGH_OPPORTUNITY, MART_COLUMNS, NO_LENDING
+from marketloom.plans.models.mart import (
+    IS_HIGH_OPPORTUNITY,
+    MART_COLUMNS,
+    NEUTRAL_SCORE,
+    NO_LENDING,
+    SCORING_V1,
+    UNDERSERVED_WEIGHTS,
+    Scoring,
+)
 from marketloom.sources.warehouse import Warehouse
 
 EXTRACT_TABLE = "dashboard_extract"
@@ -91,3 +100,40 @@ def county_map(mart: DataFrame) -> DataFrame:
             best_top_lender_name=f"{best}.top_lender_name",
         )
     )
+
+
+def score_contributions(mart: DataFrame, scoring: Scoring = SCORING_V1) -> DataFrame:
+    """Per market-quarter and basic score: its share of the final score, and the points above or below neutral.
+
+    The underserved score is itself a blend, so its weight is passed on to the scores it is made of.
+    A market's points add up to its final score, up to rounding.
+    """
+    weights = dict(scoring.weights)
+    passed_on = weights.pop("underserved_score", 0)
+    for component, weight in UNDERSERVED_WEIGHTS.items():
+        weights[component] = round(weights.get(component, 0) + passed_on * weight, 8)
+    parts = [
+        {
+            "component": literal(component),
+            "component_score": component,
+            "weight": f"{weight}D",
+            "points": f"{weight}D * {component}",
+            "points_over_neutral": f"{weight}D * ({component} - {NEUTRAL_SCORE})",
+        }
+        for component, weight in weights.items()
+    ]
+    return fan_out(mart, parts, keep=[*MARKET_QUARTER, "final_opportunity_score"])
+
+
+def competition_detail(quarter_mart: DataFrame) -> DataFrame:
+    """One quarter's markets with loans, numbered by final score and then dollars, with who lends there."""
+    shown = quarter_mart.where("sba_loan_count > 0").select(
+        "state_abbr",
+        *MARKET_QUARTER,
+        *"""
+        sector_name final_opportunity_score sba_loan_count sba_gross_approval_amount active_lender_count
+        top_lender_name top_lender_share_by_count top_lender_share_by_amount lender_hhi_by_amount
+        lender_concentration_tier
+        """.split(),
+    )
+    return numbered(shown, [F.desc("final_opportunity_score"), F.desc("sba_gross_approval_amount"), *MARKET])

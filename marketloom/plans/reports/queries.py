@@ -122,6 +122,16 @@ def county_opportunity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.county_map(Layers(spark, data_dir).opportunity_mart)
 
 
+def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each market of the latest quarter scores as it does: the points that each component contributes."""
+    return dashboard.score_contributions(Layers(spark, data_dir).latest_mart)
+
+
+def lender_concentration_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The competition in each market that got loans in the latest quarter, best opportunities first."""
+    return dashboard.competition_detail(Layers(spark, data_dir).latest_mart)
+
+
 def mart_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the dashboard extract: allow-listed market figures and display labels, nothing on borrowers."""
     layers = Layers(spark, data_dir)

@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods; wide stages are then better off without fusion.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording a Python call site for every column triples the time it takes to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
