@@ -14,7 +14,7 @@ from math import lcm
 
 def finite(value: str) -> str:
     """``value``, with NaN and the infinities as null."""
-    return f"CASE WHEN abs({value}) < double('inf') THEN {value} END"
+    return f"nullif(nullif(nanvl({value}, NULL), double('inf')), double('-inf'))"
 
 
 def whole_units(value: str, places: int) -> str:

@@ -44,6 +44,12 @@ def period_id(year: str, quarter: str) -> str:
     return f"try_cast({year} * 4L + {quarter} AS INT)"
 
 
+def period_start(period: int) -> str:
+    """The first day of the quarter with this ``period_id``; an absurd year counts as the nearest possible one."""
+    year, quarters_passed = divmod(period - 1, 4)
+    return f"make_date({min(max(year, 0), 10_000)}, {3 * quarters_passed + 1}, 1)"
+
+
 def period_label(year: str = "year", quarter: str = "quarter") -> str:
     """A quarter as people write it: ``2025 Q3``."""
     return f"concat(string({year}), ' Q', string({quarter}))"

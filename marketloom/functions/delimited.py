@@ -1,7 +1,7 @@
-"""Splitting of delimited lines.
+"""Reading single CSV lines.
 
-Spark's CSV reader applies one schema to all files of a scan and does not tell how many fields a
-line had. Landed files differ in layout and are judged by their width, so lines are split here.
+Spark's CSV file reader applies one schema to all files of a scan. Landed files differ in layout and
+are judged by their width, so they are read as lines and parsed here.
 """
 
 from __future__ import annotations
@@ -11,32 +11,26 @@ from collections.abc import Iterable
 from marketloom.functions.expressions import literal, literals
 from marketloom.functions.text import replaced
 
-_FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+"|")*+),'
 
+def csv_record(line: str, width: int, **options: str) -> str:
+    """The first ``width`` fields of a line as a struct of texts ``f0``, ``f1`` and so on.
 
-def csv_fields(line: str) -> str:
-    """The fields of a CSV line as written, quotes included. Commas inside quotes do not split."""
-    return (
-        f"IF(contains({line}, '\"'), "
-        f"regexp_extract_all(concat({line}, ','), {literal(_FIELD_AND_COMMA)}, 1), split({line}, ','))"
-    )
+    Empty and missing fields are null. Inner quotes are doubled; ``options`` are Spark's CSV options.
+    """
+    schema = ", ".join(f"f{number} STRING" for number in range(width))
+    settings = (part for option in {"escape": '"', **options}.items() for part in option)
+    return f"from_csv({line}, {literal(schema)}, map({literals(settings)}))"
 
 
-def unquoted(field: str) -> str:
-    """A field without its enclosing double quotes, and with doubled inner quotes made single."""
-    inner = f"replace(substring({field}, 2, length({field}) - 2), '\"\"', '\"')"
-    return f"IF(startswith({field}, '\"') AND endswith({field}, '\"'), {inner}, {field})"
-
-
-def null_for(text: str, tokens: Iterable[str]) -> str:
+def null_for(text: str, words: Iterable[str]) -> str:
     """``text``, or null where it is one of the words that a source writes for a missing value."""
-    return f"IF({text} IN ({literals(tokens)}), NULL, {text})"
+    return f"IF(array_contains(array({literals(words)}), {text}), NULL, {text})"
 
 
 def csv_width(line: str) -> str:
     """One more than the commas outside quotes; a quote left open runs to the end of the line."""
-    commas = replaced(line, r'"[^"]*+"?|[^,"]++')
-    return f"(length({commas}) + 1)"
+    outside_quotes = replaced(line, '"[^"]*+"?')
+    return f"size(split({outside_quotes}, ','))"
 
 
 def has_open_quote(line: str) -> str:

@@ -1,70 +1,70 @@
-"""Reading typed values out of text. What cannot be read becomes null; nothing here raises."""
+"""Reading typed values out of text. What cannot be read becomes null; nothing here raises.
+
+Spark's casts accept more than these sources mean, such as ``1d`` for a number or ``2024`` for a day,
+so a pattern first picks out the valid text.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import types as T
 
 from marketloom.functions.arithmetic import finite
-from marketloom.functions.text import matches, replaced, stripped
+from marketloom.functions.expressions import literal
+from marketloom.functions.text import replaced, stripped
 
 NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,4})?"
-WHOLE_NUMBER = r"[+-]?[0-9]{1,18}"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 US_DATE = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
-TIMESTAMP = ISO_DATE + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?: ?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?))?"
+TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+UTC_OFFSET = r" ?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
 
 def number(text: str, sql_type: str) -> str:
     """A plain decimal number. A decimal type rounds it half away from zero."""
-    return f"CASE WHEN {matches(text, NUMBER)} THEN try_cast({text} AS {sql_type}) END"
-
-
-def integer(text: str, sql_type: str = "BIGINT") -> str:
-    """A plain decimal number, rounded half away from zero to a whole one."""
-    rounded = f"try_cast({number(text, 'DECIMAL(20, 0)')} AS {sql_type})"
-    return f"IF({matches(text, WHOLE_NUMBER)}, try_cast({text} AS {sql_type}), {rounded})"
+    return f"try_cast({_valid(text, NUMBER)} AS {sql_type})"
 
 
 def date(text: str) -> str:
     """A real day, written YYYY-MM-DD or M/D/YYYY."""
-    iso = (
-        f"CASE WHEN {matches(text, ISO_DATE)} THEN {text} "
-        f"WHEN {matches(text, US_DATE)} THEN {replaced(text, US_DATE, '$3-$1-$2')} END"
-    )
-    return f"try_cast({iso} AS DATE)"
+    return f"try_cast({replaced(_valid(text, f'{ISO_DATE}|{US_DATE}'), US_DATE, '$3-$1-$2')} AS DATE)"
 
 
 def timestamp(text: str) -> str:
     """A date and time of day as written; an offset after it is dropped, not applied."""
-    return f"CASE WHEN {matches(text, TIMESTAMP)} THEN try_cast(left({text}, 19) AS TIMESTAMP_NTZ) END"
+    return f"try_cast({_valid(text, f'{ISO_DATE}[T ]{TIME}', ignored=UTC_OFFSET)} AS TIMESTAMP_NTZ)"
 
 
 def typed(text: str, data_type: T.DataType) -> str:
-    """A field of a prepared file as ``data_type``. Spaces around anything but text are ignored."""
-    bare = f"trim({text})"
+    """A field of a prepared file as ``data_type``. Integer types round half away from zero."""
     match data_type:
         case T.StringType():
             return text
         case T.IntegerType() | T.LongType():
-            return integer(bare, data_type.simpleString())
+            return f"try_cast({number(text, 'DECIMAL(20, 0)')} AS {data_type.simpleString()})"
         case T.DecimalType():
-            return number(bare, data_type.simpleString())
+            return number(text, data_type.simpleString())
         case T.DoubleType():
-            return finite(number(bare, "DOUBLE"))
+            return finite(number(text, "DOUBLE"))
         case T.DateType():
-            return date(bare)
+            return date(text)
         case T.TimestampNTZType():
-            return timestamp(bare)
+            return timestamp(text)
     raise TypeError(f"no text form is defined for {data_type.simpleString()}")
 
 
 def money(text: str) -> str:
     """An amount as people type it, such as ``$1,250.00`` or ``(40)`` for -40, to the cent."""
-    signed = replaced(f"translate({text}, '$,', '')", r"\((.*)\)", "-$1")
+    signed = replaced(f"replace(replace({text}, '$', ''), ',', '')", r"\((.*)\)", "-$1")
     return number(stripped(signed), "DECIMAL(18, 2)")
 
 
 def tally(text: str) -> str:
     """A whole number as people type it, such as ``1,050`` or ``3.0``; a fraction is null."""
-    value = number(stripped(f"replace({text}, ',', '')"), "DECIMAL(38, 18)")
-    return f"CASE WHEN {value} = floor({value}) THEN try_cast({value} AS BIGINT) END"
+    digits = _valid(stripped(f"replace({text}, ',', '')"), "[+-]?[0-9]+", ignored=r"\.0*")
+    return f"try_cast({digits} AS BIGINT)"
+
+
+def _valid(text: str, pattern: str, ignored: str = "") -> str:
+    """What matches ``pattern`` if the rest is spaces around it or an ``ignored`` ending; else null."""
+    whole = rf"\A *({pattern})(?:{ignored})? *\z"
+    return f"nullif(regexp_extract({text}, {literal(whole)}, 1), '')"

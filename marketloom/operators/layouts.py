@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marketloom.errors import LayoutError
-from marketloom.functions.delimited import csv_fields, null_for, unquoted
+from marketloom.functions.delimited import csv_record, null_for
 from marketloom.functions.expressions import aliased, literal, literals, named
 from marketloom.operators.joins import broadcast_if_small
 from marketloom.sources.lines import HeadedFiles
@@ -17,77 +17,90 @@ from marketloom.sources.scratch import materialize
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # What publishers write in a CSV field that has no value.
-MISSING_WORDS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
+MISSING_WORDS = ("NA", "N/A", "NULL", "null", "NaN", "nan")
 
-
-def csv_value(field: str) -> str:
-    return null_for(unquoted(field), MISSING_WORDS)
+# Added to each line as a last field, to tell empty fields at its end from absent ones.
+_END_MARK = "\N{SYMBOL FOR END OF TEXT}"
 
 
 @dataclass(frozen=True)
 class Layout:
     """How to find wanted columns in a file.
 
-    ``columns`` gives each output column's header names, the first present one winning. The three
-    functions build expressions: ``header_name`` normalizes a header field, ``fields`` splits a line,
-    and ``value`` turns a field into its value.
+    ``columns`` gives each output column's header names, the first present one winning.
+    ``header_name`` builds the expression that brings a header field into that form.
+    Any of the ``separators`` ends a field.
     """
 
     columns: Mapping[str, Sequence[str]]
     header_name: Callable[[str], str]
     required: Sequence[str] = ()
-    fields: Callable[[str], str] = csv_fields
-    value: Callable[[str], str] = csv_value
+    separators: str = ","
+    quote: str = '"'
+    missing_words: Sequence[str] = MISSING_WORDS
+
+    def marked(self, line: str) -> str:
+        """The line with one kind of separator, and the end mark as a further field."""
+        separator = literal(self.separators[0])
+        for other in self.separators[1:]:
+            line = f"replace({line}, {literal(other)}, {separator})"
+        return f"concat({line}, {separator}, {literal(_END_MARK)})"
 
 
 def read_by_header(files: HeadedFiles, layout: Layout) -> DataFrame:
-    """Add the layout's columns to the lines, and ``surplus_fields``: how much wider than its header a line is.
+    """Add the layout's columns to the lines, and ``fits_header``: false for surplus fields or an open quote.
 
     Positions are worked out once per distinct header, not per line. Absent columns and the missing
     end of a short line are null. A header without a required column raises ``LayoutError``.
     """
-    positions = materialize(_positions(files.headers, layout))
+    headers = materialize(
+        files.headers.select("header", "file_name").distinct().groupBy("header").agg(*named(example="min(file_name)"))
+    )
+    pieces = f"split({layout.marked('header')}, {literal(f'[{layout.separators[0]}]')})"
+    widest = headers.selectExpr(f"coalesce(max(size({pieces})), 1)").first()[0]
+    positions = _positions(headers, layout, widest)
     if layout.required:
-        faulty = positions.where("size(lacking) > 0").first()
-        if faulty:
-            raise LayoutError(f"the header of {faulty.example_file} lacks {', '.join(faulty.lacking)}")
-
-    picked = (
-        files.lines.join(broadcast_if_small(positions.drop("lacking", "example_file")), "header")
-        .selectExpr("*", *aliased(fields=layout.fields("line")))
-        .selectExpr(
-            *files.lines.columns,
-            *aliased(
-                surplus_fields="size(fields) - header_width",
-                # As a generator it runs once per line: filters on its columns cannot be pushed into it.
-                picked=f"explode(array(transform(positions, p -> {layout.value('get(fields, p)')})))",
-            ),
-        )
+        _require_columns(positions, layout)
+
+    lines = files.lines.join(broadcast_if_small(positions.drop("example")), "header")
+    missing = (*layout.missing_words, _END_MARK)
+    columns = {name: null_for(f"get(fields, positions[{at}])", missing) for at, name in enumerate(layout.columns)}
+    fits = f"array_position(slice(fields, 1, header_end), {literal(_END_MARK)}) > 0"
+    return _with_fields(lines, "line", layout, widest).selectExpr(
+        *files.lines.columns, *aliased(fits_header=fits, **columns)
     )
-    columns = {column: f"picked[{number}]" for number, column in enumerate(layout.columns)}
-    return picked.selectExpr("*", *aliased(**columns)).drop("picked")
 
 
-def _positions(headers: DataFrame, layout: Layout) -> DataFrame:
-    """Per distinct header, the zero-based position of each column; null where it is absent."""
-    header_fields = layout.fields(f"replace(header, {literal(BYTE_ORDER_MARK)}, '')")
+def _with_fields(frame: DataFrame, line: str, layout: Layout, widest: int) -> DataFrame:
+    """Add the array ``fields``. It comes out of a generator, so that filters on it never parse a line again."""
+    record = csv_record(layout.marked(line), widest, sep=layout.separators[0], quote=layout.quote)
+    parsed = frame.selectExpr("*", f"{record} AS record")
+    return parsed.selectExpr(*frame.columns, "explode(array(array(record.*))) AS fields")
+
+
+def _positions(headers: DataFrame, layout: Layout, widest: int) -> DataFrame:
+    """Per header, where its end mark is and the zero-based position of each column; null where it is absent."""
     aliases = ", ".join(f"array({literals(names)})" for names in layout.columns.values())
     first_present = "get(filter(wanted, name -> array_contains(names, name)), 0)"
-    numbers = {column: number for number, column in enumerate(layout.columns)}
-    lacking = (f"IF(positions[{numbers[column]}] IS NULL, {literal(column)}, NULL)" for column in layout.required)
     return (
-        headers.groupBy("header", "file_name")
-        .count()
-        .groupBy("header")
-        .agg(*named(example_file="min(file_name)"))
-        .selectExpr("*", *aliased(names=f"transform({header_fields}, field -> {layout.header_name('field')})"))
+        _with_fields(headers, f"replace(header, {literal(BYTE_ORDER_MARK)}, '')", layout, widest)
+        .selectExpr("*", f"transform(fields, field -> {layout.header_name('field')}) AS names")
         .selectExpr(
             "header",
-            "example_file",
-            *aliased(
-                header_width="size(names)",
-                positions=f"transform(array({aliases}), wanted -> int(array_position(names, {first_present})) - 1)",
-            ),
+            "example",
+            f"int(array_position(fields, {literal(_END_MARK)})) AS header_end",
+            f"transform(array({aliases}), wanted -> int(array_position(names, {first_present})) - 1) AS positions",
         )
-        .selectExpr("*", *aliased(lacking=f"array_compact(array({', '.join(['string(NULL)', *lacking])}))"))
     )
+
+
+def _require_columns(positions: DataFrame, layout: Layout) -> None:
+    absent = (
+        f"IF(positions[{at}] IS NULL, {literal(column)}, NULL)"
+        for at, column in enumerate(layout.columns)
+        if column in layout.required
+    )
+    lacking = positions.selectExpr("example", f"concat_ws(', ', {', '.join(absent)}) AS lacking")
+    faulty = lacking.where("lacking <> ''").first()
+    if faulty:
+        raise LayoutError(f"the header of {faulty.example} lacks {faulty.lacking}")

@@ -10,9 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marketloom.functions import codes
-from marketloom.functions.delimited import unquoted
 from marketloom.functions.expressions import derived, literals, named
-from marketloom.functions.text import matches, stripped
+from marketloom.functions.text import matches, replaced, stripped
 from marketloom.grain import TARGET_SECTORS
 from marketloom.operators.joins import stacked
 from marketloom.operators.layouts import Layout, read_by_header
@@ -28,7 +27,7 @@ REPORT_TABLE = "qcew_slice_report"
 _PUBLISHED_COLUMNS = CENSUS_RAW.names[CENSUS_RAW.names.index("area_fips") :]
 _LAYOUT = Layout(
     columns={column: [column] for column in _PUBLISHED_COLUMNS},
-    header_name=lambda field: f"lower({stripped(unquoted(stripped(field)))})",
+    header_name=lambda field: stripped(replaced(f"lower({field})", '"')),
     required=("area_fips", "own_code", "industry_code", "size_code", "year", "qtr"),
 )
 

@@ -19,8 +19,9 @@ _GAZETTEER = Layout(
     columns={"geoid": ["GEOID"], "name": ["NAME"]},
     header_name=lambda field: f"upper({stripped(field)})",
     required=("geoid", "name"),
-    fields=lambda line: f"split({line}, '[\t|]')",
-    value=lambda field: f"nullif({stripped(field)}, '')",
+    separators="|\t",
+    quote="",
+    missing_words=(),
 )
 
 # The kinds of match key, in the order in which they are tried.
@@ -32,7 +33,8 @@ def read_gazetteer(files: HeadedFiles) -> DataFrame:
     county_fips = codes.zero_filled("geoid", 5)
     return (
         read_by_header(files, _GAZETTEER)
-        .where("geoid IS NOT NULL AND name IS NOT NULL")
+        .withColumns(derived(geoid=stripped("geoid"), name=stripped("name")))
+        .where("geoid <> '' AND name <> ''")
         .selectExpr(
             "file_name",
             "name",

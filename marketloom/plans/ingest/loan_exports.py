@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marketloom.functions import codes, parsing
+from marketloom.functions.delimited import csv_width
 from marketloom.functions.expressions import derived, literal, literals
 from marketloom.functions.text import digits_only, replaced, stripped, unless_blank
 from marketloom.grain import TARGET_SECTORS
@@ -63,12 +64,13 @@ class LoanSelection:
 def scan_exports(exports: HeadedFiles) -> tuple[DataFrame, DataFrame]:
     """The readable lines, as ``file_name`` and the twenty text columns, and the dropped lines.
 
-    A line with more fields than its header is dropped, as there is no telling which field is which.
+    A line with more fields than its header, or an open quote, is dropped: there is no telling which field is which.
     """
     lines = read_by_header(exports, _LAYOUT).where("line <> ''")
+    surplus = f"{csv_width('line')} - {csv_width('header')}"
     return (
-        lines.where("surplus_fields <= 0").select("file_name", *EXPORT_COLUMNS),
-        lines.where("surplus_fields > 0").select("file_name", "line", "surplus_fields"),
+        lines.where("fits_header").select("file_name", *EXPORT_COLUMNS),
+        lines.where("NOT fits_header").selectExpr("file_name", "line", f"{surplus} AS surplus_fields"),
     )
 
 
@@ -77,7 +79,7 @@ def scan_and_report(exports: HeadedFiles, warehouse: Warehouse) -> DataFrame:
     readable, dropped = scan_exports(exports)
     count = warehouse.replace(DROPPED_LINES_TABLE, dropped).count()
     if count:
-        log.warning("dropped %d loan lines with surplus fields; see table %s", count, DROPPED_LINES_TABLE)
+        log.warning("dropped %d loan lines that do not fit their header; see table %s", count, DROPPED_LINES_TABLE)
     return readable
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from marketloom.errors import LayoutError
 from marketloom.functions import codes, parsing
-from marketloom.functions.delimited import csv_fields, csv_width, has_open_quote, null_for, unquoted
+from marketloom.functions.delimited import csv_record, csv_width, has_open_quote, null_for
 from marketloom.functions.expressions import aliased, derived, literal, named
 from marketloom.functions.text import matches, stripped
 from marketloom.operators.joins import stacked
@@ -67,17 +67,17 @@ LOADS = (CENSUS_LOAD, LOAN_LOAD)
 def typed_rows(lines: DataFrame, load: RawLoad) -> DataFrame:
     """The load's lines in its schema, by position. A bad value is null; a malformed line fails the job."""
     faults = f"WHEN {has_open_quote('line')} THEN {_failure('broken quoting')}"
+    options = {}
     if load.strict:
-        faults += f" WHEN size(fields) <> {len(load.schema)} THEN {_failure(f'not {len(load.schema)} fields')}"
-    value = null_for(unquoted("trim(field)" if load.strict else "field"), load.null_words)
-    texts = (
-        lines.where(load.takes_file())
-        .selectExpr("file_name", "line", *aliased(fields=csv_fields("line")))
-        # As a generator it runs once per line, whatever later filters and projections need of it.
-        .selectExpr(*aliased(texts=f"explode(array(CASE {faults} ELSE transform(fields, field -> {value}) END))"))
-    )
-    columns = {field.name: parsing.typed(f"get(texts, {at})", field.dataType) for at, field in enumerate(load.schema)}
-    return texts.selectExpr(*aliased(**columns))
+        faults += f" WHEN {csv_width('line')} <> {len(load.schema)} THEN {_failure(f'not {len(load.schema)} fields')}"
+        options = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+    record = csv_record(f"CASE {faults} ELSE line END", len(load.schema), **options)
+    columns = {
+        field.name: parsing.typed(null_for(f"f{at}", load.null_words), field.dataType)
+        for at, field in enumerate(load.schema)
+    }
+    # The fields come out of a generator, so that later filters never parse a line again.
+    return lines.where(load.takes_file()).selectExpr(f"inline(array({record}))").selectExpr(*aliased(**columns))
 
 
 def reload_table(lines: DataFrame, load: RawLoad, warehouse: Warehouse) -> DataFrame:

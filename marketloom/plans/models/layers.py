@@ -12,7 +12,7 @@ from marketloom.plans.models.census import settle_panel, stage_census
 from marketloom.plans.models.dimensions import Dimensions, read_dimension
 from marketloom.plans.models.growth import with_features, with_growth
 from marketloom.plans.models.lending import lender_totals, market_lending
-from marketloom.plans.models.loans import stage_loans
+from marketloom.plans.models.loans import approved_between, stage_loans
 from marketloom.plans.models.mart import build_mart, complete_mart
 from marketloom.plans.models.scores import with_growth_scores
 from marketloom.sources.scratch import materialize
@@ -118,7 +118,12 @@ class Layers:
 
     @cached_property
     def latest_mart(self) -> DataFrame:
-        return in_period(self.opportunity_mart, self.latest_scored_period)
+        """The mart's last quarter. Unless it is stored, only that quarter's loans are read and its peers ranked."""
+        period = self.latest_scored_period
+        if period is None or self.stored & {"opportunity_mart", "growth_scores", "lending_panel"}:
+            return in_period(self.opportunity_mart, period)
+        lending = market_lending(lender_totals(approved_between(self.loans_staged, period, period)), self.dimensions)
+        return in_period(build_mart(self.growth_panel, lending, whole=False), period)
 
     def scannable(self, name: str, columns: Sequence[str]) -> DataFrame:
         """Some columns of a model as a table, for callers that read them several times."""

@@ -66,3 +66,9 @@ def fold_ranged_sectors(staged: DataFrame, dimensions: Dimensions) -> DataFrame:
         derived(was_usable=IS_USABLE, qcew_industry_code=codes.folded_sector("qcew_industry_code"))
     ).drop("sector_code", "sector_name", "is_core_target")
     return dimensions.with_sector(folded).withColumns(derived(has_sector_mapping="sector_code IS NOT NULL"))
+
+
+def approved_between(loans: DataFrame, first_period_id: int, last_period_id: int) -> DataFrame:
+    """The loans of a span of quarters. Unlike ``period_id``, the approval date lets Parquet skip row groups."""
+    start, end = codes.period_start(first_period_id), codes.period_start(last_period_id + 1)
+    return loans.where(f"approval_date >= {start} AND approval_date < {end}")

@@ -31,6 +31,9 @@ FOLDERS = {
 # text reader, it knows which line of a split file is the first, and skips it.
 _WHOLE_LINES = {"header": "true", "quote": "", "sep": "\x1f\x01\x1f", "recursiveFileLookup": "true"}
 
+# A gzip file cannot be split. Beyond this size its one task only unpacks it, and others do the parsing.
+LARGE_ARCHIVE_BYTES = 256 * 2**20
+
 
 @dataclass(frozen=True)
 class HeadedFiles:
@@ -45,7 +48,7 @@ class HeadedFiles:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> HeadedFiles:
-        return cls(lines, lines.select("file_name", "header"))
+        return cls(_spread(lines), lines.select("file_name", "header"))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> HeadedFiles:
@@ -75,7 +78,9 @@ def read_data_lines(spark: SparkSession, folder: str) -> DataFrame:
     if not location.exists():
         raise MissingInputError(f"{folder} does not exist")
     lines = spark.read.schema("line string").options(**_WHOLE_LINES).csv(folder)
-    return lines.select(*_file_columns(location), "line")
+    lines = lines.select(*_file_columns(location), "line")
+    large_archives = _list_files(location).where(f"endswith(path, '.gz') AND length > {LARGE_ARCHIVE_BYTES}")
+    return _spread(lines) if large_archives.isEmpty() else lines.hint("rebalance")
 
 
 def open_headed_files(spark: SparkSession, data_dir: str, table: str) -> HeadedFiles:
@@ -88,7 +93,7 @@ def open_headed_files(spark: SparkSession, data_dir: str, table: str) -> HeadedF
 def open_load_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of the load folder, from ``stage_lines`` or the folder in its place."""
     if has_table(spark, data_dir, "stage_lines"):
-        return read_table(spark, data_dir, "stage_lines").where("line_no <> 1 AND line <> ''")
+        return _spread(read_table(spark, data_dir, "stage_lines")).where("line_no <> 1 AND line <> ''")
     return read_data_lines(spark, f"{data_dir}/{FOLDERS['stage_lines']}")
 
 
@@ -97,8 +102,18 @@ def list_load_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     if has_table(spark, data_dir, "stage_lines"):
         return read_table(spark, data_dir, "stage_lines").select("file_name")
     folder = Location(spark, f"{data_dir}/{FOLDERS['stage_lines']}")
-    files = spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
-    return files.select(*_file_columns(folder)).select("file_name")
+    return _list_files(folder).select(*_file_columns(folder)).select("file_name")
+
+
+def _list_files(folder: Location) -> DataFrame:
+    """One row per file; no file is opened unless its ``content`` is selected."""
+    return folder.spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
+
+
+def _spread(lines: DataFrame) -> DataFrame:
+    """Share out a scan that would leave most cores idle: parsing a line costs far more than moving it."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() <= cores else lines
 
 
 def _file_columns(folder: Location) -> list[Column]:

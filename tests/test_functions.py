@@ -105,12 +105,13 @@ def test_typed_fields(spark, data_type, readable, unreadable):
 
 def test_csv_fields(spark):
     cases = {
-        "a,,b,": ["a", "", "b", ""],
-        '"a,b","say ""hi""",""': ["a,b", 'say "hi"', ""],
-        '6" pipe,x': ['6" pipe', "x"],
-        '"' + 'long "" ' * 5000 + '",end': ['long " ' * 5000, "end"],
+        "a,, b ,surplus": ("a", None, " b "),
+        '"a,b","say ""hi""",""': ("a,b", 'say "hi"', None),
+        '"""Q"" Co","back\\",x': ('"Q" Co', "back\\", "x"),
+        '#6" pipe,8" pipe': ('#6" pipe', '8" pipe', None),
+        '"' + 'long "" ' * 5000 + '",end': ('long " ' * 5000, "end", None),
     }
-    assert_maps(spark, f"transform({delimited.csv_fields('x')}, f -> {delimited.unquoted('f')})", cases)
+    assert_maps(spark, delimited.csv_record("x", 3), cases)
 
 
 def test_width_and_open_quotes(spark):
