@@ -27,6 +27,11 @@ def null_for(text: str, words: Iterable[str]) -> str:
     return f"IF(array_contains(array({literals(words)}), {text}), NULL, {text})"
 
 
+def without_padding(line: str) -> str:
+    """A line without the spaces around its fields; those inside quotes stay."""
+    return replaced(f"trim({line})", '("[^"]*+")| ++(?=,)|(?<=,) ++', "$1")
+
+
 def csv_width(line: str) -> str:
     """One more than the commas outside quotes; a quote left open runs to the end of the line."""
     outside_quotes = replaced(line, '"[^"]*+"?')

@@ -15,6 +15,7 @@ from marketloom.functions.text import replaced, stripped
 NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,4})?"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 US_DATE = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
+PADDED_US_DATE = r"([0-9]{2})/([0-9]{2})/(?!0000)([0-9]{4})"
 TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 UTC_OFFSET = r" ?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
@@ -24,9 +25,9 @@ def number(text: str, sql_type: str) -> str:
     return f"try_cast({_valid(text, NUMBER)} AS {sql_type})"
 
 
-def date(text: str) -> str:
-    """A real day, written YYYY-MM-DD or M/D/YYYY."""
-    return f"try_cast({replaced(_valid(text, f'{ISO_DATE}|{US_DATE}'), US_DATE, '$3-$1-$2')} AS DATE)"
+def date(text: str, us_form: str = US_DATE) -> str:
+    """A real day, written YYYY-MM-DD or as month/day/year."""
+    return f"try_cast({replaced(_valid(text, f'{ISO_DATE}|{us_form}'), us_form, '$3-$1-$2')} AS DATE)"
 
 
 def timestamp(text: str) -> str:
@@ -46,7 +47,7 @@ def typed(text: str, data_type: T.DataType) -> str:
         case T.DoubleType():
             return finite(number(text, "DOUBLE"))
         case T.DateType():
-            return date(text)
+            return date(text, PADDED_US_DATE)
         case T.TimestampNTZType():
             return timestamp(text)
     raise TypeError(f"no text form is defined for {data_type.simpleString()}")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marketloom.functions.expressions import aliased, named
+from marketloom.operators.joins import join_summary
 from marketloom.operators.reshaping import fan_out
 from marketloom.sources.scratch import materialize
 
@@ -36,7 +37,7 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from a parent on to that parent's least parent."""
     onward = _least_parents(links).withColumnRenamed("node", "parent")
-    return links.join(onward, "parent", "left").selectExpr("node", *aliased(parent="coalesce(least_parent, parent)"))
+    return join_summary(links, onward, "parent", "left").selectExpr("node", "coalesce(least_parent, parent) AS parent")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

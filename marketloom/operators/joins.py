@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.expressions import named
 from marketloom.sources.folders import Location
+from marketloom.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 
@@ -29,6 +30,15 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(frame) if files else frame
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate with one row per key, where one key may hold much of ``rows``.
+
+    Adaptive execution cannot split a hot partition while the other side is still being aggregated in
+    it. Written down first, the summary is either broadcast or shuffled afresh, which allows the split.
+    """
+    return rows.join(broadcast_if_small(materialize(summary)), key, how)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null is a key like any other."""
     renamed = {key: f"{key}_right" for key in keys}

@@ -86,7 +86,11 @@ def describe_gaps(gaps: DataFrame) -> DataFrame:
     percents = (1, 5, 50, 95, 99)
     names = [percentile_name(percent) for percent in percents]
     moments = named(
-        value_count="count(*)", mean_value="avg(gap)", std_value="stddev(gap)", min_value="min(gap)", max_value="max(gap)"
+        value_count="count(*)",
+        mean_value="avg(gap)",
+        std_value="stddev(gap)",
+        min_value="min(gap)",
+        max_value="max(gap)",
     )
     return side_by_side(gaps.agg(*moments), exact_percentiles(gaps, ["gap"], percents).select(*names)).select(
         "value_count", "mean_value", "std_value", "min_value", *names, "max_value"

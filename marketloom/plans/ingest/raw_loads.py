@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from marketloom.errors import LayoutError
 from marketloom.functions import codes, parsing
-from marketloom.functions.delimited import csv_record, csv_width, has_open_quote, null_for
+from marketloom.functions.delimited import csv_record, csv_width, has_open_quote, null_for, without_padding
 from marketloom.functions.expressions import aliased, derived, literal, named
 from marketloom.functions.text import matches, stripped
 from marketloom.operators.joins import stacked
@@ -67,11 +67,10 @@ LOADS = (CENSUS_LOAD, LOAN_LOAD)
 def typed_rows(lines: DataFrame, load: RawLoad) -> DataFrame:
     """The load's lines in its schema, by position. A bad value is null; a malformed line fails the job."""
     faults = f"WHEN {has_open_quote('line')} THEN {_failure('broken quoting')}"
-    options = {}
     if load.strict:
         faults += f" WHEN {csv_width('line')} <> {len(load.schema)} THEN {_failure(f'not {len(load.schema)} fields')}"
-        options = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
-    record = csv_record(f"CASE {faults} ELSE line END", len(load.schema), **options)
+    line = without_padding("line") if load.strict else "line"
+    record = csv_record(f"CASE {faults} ELSE {line} END", len(load.schema))
     columns = {
         field.name: parsing.typed(null_for(f"f{at}", load.null_words), field.dataType)
         for at, field in enumerate(load.schema)

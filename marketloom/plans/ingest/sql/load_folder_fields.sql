@@ -13,7 +13,7 @@ SELECT is_loan,
         whole: try_cast(round(try_cast(regexp_extract(x, '^ *([-+.0-9eE]+) *$', 1) AS DECIMAL(38, 10))) AS BIGINT),
         real: list_filter([try_cast(regexp_extract(x, '^ *([-+.0-9eE]+) *$', 1) AS DOUBLE)], lambda r: isfinite(r))[1],
         money: try_cast(regexp_extract(x, '^ *([-+.0-9eE]+) *$', 1) AS DECIMAL(18, 2)),
-        day: try_strptime(trim(x), ['%Y-%m-%d', '%m/%d/%Y'])::DATE,
+        day: try_strptime(if(len(trim(x)) = 10, trim(x), NULL), ['%Y-%m-%d', '%m/%d/%Y'])::DATE,
         moment: try_strptime(replace(trim(x)[1:19], 'T', ' '), '%Y-%m-%d %H:%M:%S')
     } FOR x IN fields] AS f
 FROM lines

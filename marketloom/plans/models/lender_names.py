@@ -9,7 +9,7 @@ from marketloom.functions.text import name_key
 from marketloom.grain import MARKET_PERIOD, MARKET_QUARTER
 from marketloom.operators.components import connected_components
 from marketloom.operators.fuzzy import fingerprint, one_edit_links
-from marketloom.operators.joins import broadcast_if_small
+from marketloom.operators.joins import broadcast_if_small, join_summary
 from marketloom.plans.models.dimensions import Dimensions
 from marketloom.plans.models.lending import combine_lender_totals, market_lending
 from marketloom.sources.scratch import materialize
@@ -45,7 +45,7 @@ def cluster_lender_names(staged_loans: DataFrame, min_fuzzy_length: int = MIN_FU
             cluster_loans="sum(loans)",
         )
     )
-    return members.join(clusters, "cluster").drop("cluster")
+    return join_summary(members, clusters, "cluster").drop("cluster")
 
 
 def compare_concentration(totals: DataFrame, clusters: DataFrame, dimensions: Dimensions) -> DataFrame:

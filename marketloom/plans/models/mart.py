@@ -102,11 +102,10 @@ _PENETRATION_INPUTS = (
 
 def with_lending(markets: DataFrame, lending: DataFrame) -> DataFrame:
     """Add each market-quarter's lending. Markets without loans stay; loans without a market add nothing."""
-    return markets.join(lending.selectExpr(*MARKET_PERIOD, *LENDING_MEASURES), list(MARKET_PERIOD), "left").withColumns(
-        derived(
-            **{column: f"coalesce({column}, 0)" for column in _ZERO_WITHOUT_LOANS},
-            lender_concentration_tier=f"coalesce(lender_concentration_tier, {literal(NO_LENDING)})",
-        )
+    measures = [measure for measure in lending.columns if measure in LENDING_MEASURES]
+    defaults = {**dict.fromkeys(_ZERO_WITHOUT_LOANS, "0"), "lender_concentration_tier": literal(NO_LENDING)}
+    return markets.join(lending.selectExpr(*MARKET_PERIOD, *measures), list(MARKET_PERIOD), "left").withColumns(
+        derived(**{name: f"coalesce({name}, {defaults[name]})" for name in measures if name in defaults})
     )
 
 

@@ -27,7 +27,7 @@ def with_lending_trend(markets: DataFrame, lending: DataFrame) -> DataFrame:
     """
     timeline = stacked(
         markets,
-        lending.selectExpr(*MARKET_PERIOD, *aliased(new_loans="sba_loan_count", new_amount="sba_gross_approval_amount")),
+        lending.selectExpr(*MARKET_PERIOD, "sba_loan_count AS new_loans", "sba_gross_approval_amount AS new_amount"),
     )
     totals = {}
     for measure, data_type in (("loans", "BIGINT"), ("amount", MONEY)):
@@ -86,7 +86,7 @@ def with_momentum_score(trends: DataFrame) -> DataFrame:
 
 def rescore_with_momentum(mart: DataFrame, lending: DataFrame, scoring: Scoring = SCORING_WITH_MOMENTUM) -> DataFrame:
     """Each mart row's real momentum, and the final score and tier with it, beside the baseline ones."""
-    baseline = mart.selectExpr("*", *aliased(baseline_score="final_opportunity_score", baseline_tier="opportunity_tier"))
+    baseline = mart.selectExpr("*", "final_opportunity_score AS baseline_score", "opportunity_tier AS baseline_tier")
     return with_final_score(with_momentum_score(with_lending_trend(baseline, lending)), scoring).selectExpr(
         "scoring_version",
         *MARKET_PERIOD,

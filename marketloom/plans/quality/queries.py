@@ -11,9 +11,11 @@ from marketloom.operators.joins import stacked
 from marketloom.plans.exploration.findings import headline_figures
 from marketloom.plans.models.layers import Layers
 from marketloom.plans.models.loans import MATCH_FLAGS
+from marketloom.plans.models.mart import with_lending, with_opportunity
 from marketloom.plans.quality import freshness, status, suites, validation
 from marketloom.plans.quality.suites import Coverage
 from marketloom.session import concurrently
+from marketloom.sources.scratch import materialize
 from marketloom.sources.warehouse import Warehouse
 
 
@@ -23,8 +25,13 @@ def _checked(layers: Layers, name: str) -> DataFrame:
 
 def _all_checks(spark: SparkSession, data_dir: str, coverage: Coverage) -> DataFrame:
     layers = Layers(spark, data_dir)
-    models = concurrently(spark, [partial(_checked, layers, name) for name in suites.CHECKED_COLUMNS])
-    return status.all_checks(*models, coverage)
+    panels = [partial(_checked, layers, name) for name in ("growth_scores", "lending_panel")]
+    scores, lending = concurrently(spark, panels)
+    if "opportunity_mart" in layers.stored:
+        mart = layers.opportunity_mart
+    else:
+        mart = materialize(with_opportunity(with_lending(scores, lending)))
+    return status.all_checks(scores, lending, mart, coverage)
 
 
 def dq_staging_checks(spark: SparkSession, data_dir: str, coverage: Coverage = Coverage()) -> DataFrame:

@@ -21,7 +21,9 @@ SEVERITIES = ("ERROR", "WARN", "INFO")
 
 def all_checks(scores: DataFrame, lending: DataFrame, mart: DataFrame, coverage: Coverage = Coverage()) -> DataFrame:
     """The 32 results with their ``review_order``: failures first, the most severe on top."""
-    results = stacked(check_growth(scores, coverage), check_lending(lending, coverage), check_mart(mart, scores, coverage))
+    results = stacked(
+        check_growth(scores, coverage), check_lending(lending, coverage), check_mart(mart, scores, coverage)
+    )
     order = f"status = 'PASS', array_position(array({literals(SEVERITIES)}), severity), check_group, check_name"
     return results.selectExpr(*aliased(review_order=f"row_number() OVER (ORDER BY {order})"), "*")
 

@@ -51,7 +51,8 @@ def growth_profile(growth: DataFrame, scores: DataFrame) -> DataFrame:
     of_growth |= {f"{end}_{name}": f"{end}({column})" for name, column in measures.items() for end in ("min", "max")}
     of_scores = {}
     for score in ("ongoing_growth_score", "expected_growth_score"):
-        of_scores |= {f"min_{score}": f"min({score})", f"max_{score}": f"max({score})", f"avg_{score}": exact_mean(score)}
+        of_scores |= {f"{end}_{score}": f"{end}({score})" for end in ("min", "max")}
+        of_scores[f"avg_{score}"] = exact_mean(score)
     return side_by_side(
         growth.agg(*named(row_count="count(*)", **of_growth)), scores.agg(*named(score_rows="count(*)", **of_scores))
     ).select("row_count", "score_rows", *of_growth, *of_scores)
@@ -75,7 +76,7 @@ def join_coverage(growth: DataFrame, lending: DataFrame) -> DataFrame:
     markets = growth.selectExpr(*MARKET_PERIOD, "true AS in_census").join(
         lending.select(*MARKET_PERIOD, "sba_loan_count", "sba_gross_approval_amount"), list(MARKET_PERIOD), "full"
     )
-    presence = "CASE WHEN in_census IS NULL THEN 'lending_only' WHEN sba_loan_count IS NULL THEN 'census_only' ELSE 'both' END"
+    presence = "IF(in_census IS NULL, 'lending_only', IF(sba_loan_count IS NULL, 'census_only', 'both'))"
     return markets.groupBy("year", "quarter", "qcew_industry_code", *named(presence=presence)).agg(
         *named(
             markets="count(*)",

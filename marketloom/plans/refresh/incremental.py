@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.errors import MarketloomError
 from marketloom.functions.expressions import aliased
 from marketloom.grain import MARKET, MARKET_PERIOD, MARKET_QUARTER, SERIES
 from marketloom.operators.joins import stacked
@@ -14,10 +15,19 @@ from marketloom.plans.models.growth import FEATURE_LOOKBACK, with_growth
 from marketloom.plans.models.lending import lender_totals, market_lending
 from marketloom.plans.models.loans import IS_USABLE
 from marketloom.plans.models.mart import build_mart
+from marketloom.plans.refresh.runs import RUN_LOG
 from marketloom.sources.scratch import materialize
 from marketloom.sources.warehouse import Warehouse
 
-PANEL, MART = "market_panel", "opportunity_mart"
+PANEL, MART = "merged_market_panel", "opportunity_mart"
+
+
+def open_warehouse(spark: SparkSession, root: str | None) -> Warehouse:
+    """A warehouse for merges. One that full refreshes fill is refused: its other layers would fall behind."""
+    warehouse = Warehouse(spark, root)
+    if warehouse.has(RUN_LOG):
+        raise MarketloomError(f"{warehouse.root.path} is kept by full refreshes; merge into a warehouse of its own")
+    return warehouse
 
 
 def store_panel(panel: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -59,9 +69,8 @@ def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The later panel, each row marked ``inserted``, ``updated`` in a measure, or ``unchanged``."""
     measures = f"struct({', '.join(PANEL_MEASURES)})"
     kind = f"CASE WHEN earlier IS NULL THEN 'inserted' WHEN earlier <=> {measures} THEN 'unchanged' ELSE 'updated' END"
-    return after.join(before.selectExpr(*MARKET_QUARTER, *aliased(earlier=measures)), list(MARKET_QUARTER), "left").selectExpr(
-        *PANEL_COLUMNS, *aliased(change_kind=kind)
-    )
+    earlier = before.selectExpr(*MARKET_QUARTER, *aliased(earlier=measures))
+    return after.join(earlier, list(MARKET_QUARTER), "left").selectExpr(*PANEL_COLUMNS, *aliased(change_kind=kind))
 
 
 def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:

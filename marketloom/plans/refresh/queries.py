@@ -33,7 +33,11 @@ def warehouse_full_refresh(
 
 
 def warehouse_state_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, census_states: str = "7", loan_state: str = "ba"
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    census_states: str = "7",
+    loan_state: str = "ba",
 ) -> DataFrame:
     """Run the full refresh for one state, so that its markets are scored against each other only."""
     return warehouse_full_refresh(spark, data_dir, warehouse_dir, census_states, loan_state).select(
@@ -65,7 +69,7 @@ def warehouse_refresh_resume(
 
 def panel_revision_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert ``qcew_revisions`` into the stored market panel, which is first built if there is none."""
-    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, warehouse_dir)
+    layers, warehouse = Layers(spark, data_dir), incremental.open_warehouse(spark, warehouse_dir)
     if not warehouse.has(incremental.PANEL):
         incremental.store_panel(layers.market_panel, warehouse)
     before = warehouse.read(incremental.PANEL)
@@ -80,7 +84,7 @@ def mart_incremental_refresh(
 
     Without a stored mart, one is first built as it stood before those arrivals.
     """
-    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, warehouse_dir)
+    layers, warehouse = Layers(spark, data_dir), incremental.open_warehouse(spark, warehouse_dir)
     loans, dimensions = layers.loans_staged, layers.dimensions
     is_new = f"loaded_at >= TIMESTAMP_NTZ '{loans_since.isoformat()}'"
     if not warehouse.has(incremental.PANEL):

@@ -47,8 +47,7 @@ def latest_sector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_growth_markets(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:
     """The markets with the best ongoing growth, and those with the best expected growth."""
-    layers = Layers(spark, data_dir)
-    return rankings.growth_leaders(layers.growth_scores, layers.latest_scored_period, count)
+    return rankings.growth_leaders(Layers(spark, data_dir).growth_scores, count)
 
 
 def top_opportunities(spark: SparkSession, data_dir: str, count: int = 25) -> DataFrame:

@@ -12,7 +12,6 @@ from marketloom.functions.expressions import aliased, named
 from marketloom.grain import MARKET, MARKET_QUARTER
 from marketloom.operators.joins import stacked
 from marketloom.operators.ordering import numbered, top, with_dense_rank
-from marketloom.plans.models.layers import in_period
 from marketloom.plans.models.lending import MONEY
 from marketloom.plans.models.mart import IS_HIGH_OPPORTUNITY
 from marketloom.plans.models.scores import GROWTH_RESULTS, GROWTH_WEIGHTS
@@ -39,16 +38,26 @@ def sector_growth(quarter_scores: DataFrame) -> DataFrame:
     )
 
 
-def growth_leaders(scores: DataFrame, period_id: int | None, count: int = 25) -> DataFrame:
-    """The best ongoing growth, newest quarter first, and the best expected growth in ``period_id``."""
+def growth_leaders(scores: DataFrame, count: int = 25) -> DataFrame:
+    """The best ongoing growth, newest quarter first, and the best expected growth in the latest quarter.
+
+    Only as many quarters are scored as it takes to fill the first list; usually that is one.
+    """
+    periods, rows = [], 0
+    for period, size in scores.groupBy("period_id").count().orderBy(F.desc("period_id")).take(count):
+        if rows < count:
+            periods.append(period)
+            rows += size
+    shown = "sector_name qtrly_estabs avg_monthly_employment oty_qtrly_estabs_pct_chg estabs_qoq_pct_chg".split()
+    columns = ("state_abbr", *MARKET_QUARTER, *shown, *GROWTH_RESULTS)
+    recent = materialize(scores.where(F.col("period_id").isin(periods)).select(*columns, "period_id"))
+
     ongoing, expected = F.desc("ongoing_growth_score"), F.desc("expected_growth_score")
     lists = {
-        "ongoing": top(scores, [F.desc("period_id"), ongoing, *MARKET], count),
-        "expected": top(in_period(scores, period_id), [expected, ongoing, *MARKET], count),
+        "ongoing": top(recent, [F.desc("period_id"), ongoing, *MARKET], count),
+        "expected": top(recent.where(F.col("period_id").isin(periods[:1])), [expected, ongoing, *MARKET], count),
     }
-    shown = "sector_name qtrly_estabs avg_monthly_employment oty_qtrly_estabs_pct_chg estabs_qoq_pct_chg".split()
-    columns = ("list_position", "state_abbr", *MARKET_QUARTER, *shown, *GROWTH_RESULTS)
-    return stacked(*(rows.select(F.lit(name).alias("list_name"), *columns) for name, rows in lists.items()))
+    return stacked(*(best.selectExpr(f"'{name}' AS list_name", "*").drop("period_id") for name, best in lists.items()))
 
 
 def best_markets(quarter_mart: DataFrame, count: int = 25) -> DataFrame:
@@ -94,7 +103,7 @@ def rank_markets(mart: DataFrame) -> DataFrame:
     )
     # A state has at most 999 county codes, and a quarter at most 10,001 different scores.
     state_peers = "PARTITION BY qcew_industry_code, period_id, state_fips ORDER BY final_opportunity_score DESC"
-    local = materialize(mart.selectExpr(*shown, "period_id", *aliased(state_sector_rank=f"dense_rank() OVER ({state_peers})")))
+    local = materialize(mart.selectExpr(*shown, "period_id", f"dense_rank() OVER ({state_peers}) AS state_sector_rank"))
     national = with_dense_rank(local, "final_opportunity_score", ["period_id"], "opportunity_rank")
     return national.select(*shown, "opportunity_rank", "state_sector_rank")
 

@@ -57,7 +57,8 @@ class FeatureScaling:
 
 def fit_growth_model(training: DataFrame) -> LinearRegressionModel:
     """Ordinary least squares for next quarter's growth, from one pass that sums the normal equations."""
-    return LinearRegression(labelCol=GROWTH, predictionCol="predicted_growth_pct", solver="normal", tol=1e-12).fit(training)
+    regression = LinearRegression(labelCol=GROWTH, predictionCol="predicted_growth_pct", solver="normal", tol=1e-12)
+    return regression.fit(training)
 
 
 def fit_direction_model(training: DataFrame, training_rows: int) -> LogisticRegressionModel:
@@ -93,7 +94,8 @@ def evaluate_direction_model(labelled: DataFrame) -> DataFrame:
     """One row: the split, and how well the classifier does on the later quarters against their base rate."""
     first_test_period = split_period(labelled)
     rows = with_split(labelled, first_test_period)
-    training_rows, outcomes = rows.selectExpr(f"count_if({_IS_TRAINING})", f"count(DISTINCT split_name, {GREW})").first()
+    sizes = rows.selectExpr(f"count_if({_IS_TRAINING})", f"count(DISTINCT split_name, {GREW})")
+    training_rows, outcomes = sizes.first()
     roc_auc = None
     if outcomes < 4:
         rows = rows.selectExpr("*", *aliased(prediction="double(NULL)"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions import codes
 from marketloom.functions.arithmetic import difference, growth_percent, rounded_ratio, whole_weights
-from marketloom.functions.expressions import aliased, literal, named
+from marketloom.functions.expressions import aliased, named
 from marketloom.grain import MARKET, MARKET_QUARTER, PEERS, SERIES
 from marketloom.operators.joins import stacked
 from marketloom.operators.ordering import numbered, top
@@ -80,7 +80,11 @@ def with_prototype_metrics(panel: DataFrame) -> DataFrame:
             history[base] = SERIES.earlier(measure.column, rows)
             changes[f"{name}_{span}_pct_chg"] = growth_percent(measure.column, base, PLACES, measure.places)
     accelerations = {name: difference(change, SERIES.earlier(change), PLACES) for name, change in ACCELERATIONS.items()}
-    return panel.selectExpr("*", *aliased(**history)).selectExpr("*", *aliased(**changes)).selectExpr("*", *aliased(**accelerations))
+    return (
+        panel.selectExpr("*", *aliased(**history))
+        .selectExpr("*", *aliased(**changes))
+        .selectExpr("*", *aliased(**accelerations))
+    )
 
 
 def with_prototype_scores(metrics: DataFrame) -> DataFrame:
@@ -114,7 +118,7 @@ def growth_extremes(metrics: DataFrame, count: int = 50) -> DataFrame:
         *MARKET_QUARTER, "qtrly_estabs", "estabs_prev_year", *YEARLY_GROWTH, "small_market_flag"
     )
     lists = (
-        top(shown, [direction("estabs_yoy_pct_chg"), *MARKET_QUARTER], count).selectExpr(*aliased(list_name=literal(name)), "*")
+        top(shown, [direction("estabs_yoy_pct_chg"), *MARKET_QUARTER], count).selectExpr(f"'{name}' AS list_name", "*")
         for name, direction in (("top", F.desc_nulls_last), ("bottom", F.asc_nulls_last))
     )
     return stacked(*lists)
@@ -122,7 +126,8 @@ def growth_extremes(metrics: DataFrame, count: int = 50) -> DataFrame:
 
 def threshold_sensitivity(metrics: DataFrame, thresholds: Sequence[int] = SIZE_THRESHOLDS) -> DataFrame:
     """Per minimum number of establishments: the rows that remain and how wild their growth still is."""
-    rows = materialize(metrics.selectExpr("qtrly_estabs", *aliased(growth="estabs_yoy_pct_chg", extreme=IS_EXTREME_GROWTH)))
+    studied = aliased(growth="estabs_yoy_pct_chg", extreme=IS_EXTREME_GROWTH)
+    rows = materialize(metrics.selectExpr("qtrly_estabs", *studied))
     figures, shares = {"all_rows": "count(*)"}, []
     for least in thresholds:
         figures[f"rows_{least}"] = f"count_if(qtrly_estabs >= {least})"

@@ -34,9 +34,10 @@ TRAINING_PERCENT = 80
 
 def with_targets(panel: DataFrame) -> DataFrame:
     """Add the establishments one and four rows later, the growth up to them, and whether the next is higher."""
-    later = named(next_qtr_estabs=SERIES.later("qtrly_estabs"), next_4q_estabs=SERIES.later("qtrly_estabs", 4))
+    later = aliased(next_qtr_estabs=SERIES.later("qtrly_estabs"), next_4q_estabs=SERIES.later("qtrly_estabs", 4))
     changes = {target: growth_percent(target.removesuffix("_pct_chg"), "qtrly_estabs", PLACES) for target in TARGETS}
-    return panel.select("*", *later).selectExpr("*", *aliased(**changes)).selectExpr("*", *aliased(**{GREW: f"int({GROWTH} > 0)"}))
+    grew = f"int({GROWTH} > 0) AS {GREW}"
+    return panel.selectExpr("*", *later).selectExpr("*", *aliased(**changes)).selectExpr("*", grew)
 
 
 def split_period(labelled: DataFrame) -> int | None:
@@ -55,7 +56,8 @@ def decile_lift(labelled: DataFrame, score: str = LEAD_SCORE) -> DataFrame:
     percents = range(0, 101, 10)
     found = exact_percentiles(rows, ["score"], percents).select(*map(percentile_name, percents)).first()
     inner_edges = sorted(set(found or ()))[1:-1]
-    binned = rows.selectExpr("*", *aliased(score_decile=" + ".join(["1", *(f"int(score > {edge!r}D)" for edge in inner_edges)])))
+    edges_passed = "".join(f" + int(score > {edge!r}D)" for edge in inner_edges)
+    binned = rows.selectExpr("*", f"1{edges_passed} AS score_decile")
     figures = binned.groupBy("score_decile").agg(
         *named(
             row_count="count(*)",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.errors import MissingInputError
 from marketloom.sources.folders import Location
 from marketloom.sources.schemas import TABLES
 
@@ -13,6 +14,8 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if not has_table(spark, data_dir, name):
+        raise MissingInputError(f"{data_dir} has no table {name}")
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

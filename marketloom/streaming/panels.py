@@ -44,7 +44,8 @@ class LiveLending:
                 totals = combine_lender_totals(self.warehouse.read(LENDER_TOTALS).where(quarters).unionByName(arrived))
             self.warehouse.replace_partitions(LENDER_TOTALS, totals, "period_id", batch_id)
         touched = self.warehouse.read(LENDER_TOTALS).where(quarters).join(arrived, list(MARKET_PERIOD), "left_semi")
-        upsert(self.warehouse, LENDING, materialize(market_lending(touched, self.dimensions)), MARKET_PERIOD, "period_id")
+        markets = materialize(market_lending(touched, self.dimensions))
+        upsert(self.warehouse, LENDING, markets, MARKET_PERIOD, "period_id")
 
 
 @dataclass(frozen=True)

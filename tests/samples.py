@@ -134,7 +134,10 @@ def _awkward_census(chance: random.Random, count: int) -> list[dict]:
 def _awkward_loans(chance: random.Random, count: int) -> list[dict]:
     """Amounts that tie and cancel, and lenders one edit apart. A third of the loans share one market-quarter."""
     pick = chance.choice
-    lenders = [None, " ", "Alder Bank", "ALDER BANK ", "Aldar Bank", "Élan", "--", "??", "Long " * 400, "Long " * 400 + "s"]
+    lenders = [None, " ", "Alder Bank", "ALDER BANK ", "Aldar Bank", "Élan", "--", "??"]
+    lenders += ["Long " * 400, "Long " * 400 + "s"]
+    counties = [None, "", "7", *(f"{state}00{number}" for state in ("07", "08", "99") for number in (1, 2, 3))]
+    days = [None, *(date(year, month, 28) for year in (2024, 2025) for month in (2, 6, 12))]
     lenders += ["Harbour Trust Co", "Harbor Trust Co.", "Harbor Trust C", "Arbor Trust C", "harbor, trust co"]
     amounts = [None, "0", "0.01", "100", "100", "-100", "-99.99", "300", "1600", "12345.67"]
     rows = []
@@ -142,13 +145,13 @@ def _awkward_loans(chance: random.Random, count: int) -> list[dict]:
         place = {"county_fips": "07001", "qcew_industry_code": "72", "approval_date": date(2025, 8, 1)}
         if number % 3:
             place = {
-                "county_fips": pick([None, "", "7"] + [f"{state}00{n}" for state in ("07", "08", "99") for n in (1, 2, 3)]),
+                "county_fips": pick(counties),
                 "state_fips": pick([None] * 6 + [" ", "07"]),
                 "project_state": pick([None, "ba", " Bravadia", "ZZ"]),
                 "borrower_state": pick([None, "bn"]),
                 "qcew_industry_code": pick([None, "", "23", "23", "23", "31", "45"]),
                 "naics_code": pick([None, "4", "452110", "23-4629", "unknown", "481000"]),
-                "approval_date": pick([None] + [date(year, month, 28) for year in (2024, 2025) for month in (2, 6, 12)]),
+                "approval_date": pick(days),
             }
         others = {
             "loaded_at": pick([None, datetime(2025, 12, 31, 23, 59, 59), datetime(2026, 1, 1)]),
@@ -167,7 +170,7 @@ def _awkward_exports(chance: random.Random, count: int) -> list[dict]:
         "Borr State": ["bn", " ", "Bravnesh"],
         "Project State": ["BN", " bn", "", "B.N.", "Bravnesh!"],
         "Borr County": ["Elm", ""],
-        "Project County": ["Elm", "Elm Parish", "elm city", "Oak", "Oke", "Ash", "De Kay", "Dekay", "County", " ", "El"],
+        "Project County": "Elm|Elm Parish|elm city|Oak|Oke|Ash|De Kay|Dekay|County| |El".split("|"),
         "Gross Approval": ['"$1,250.00"', "(40)", "100.005", "-0.005", "1e3", "TBD", "", "99999999999999999"],
         "InitialApprovalAmount": ["", " ", "soon", "5"],
         "Approval Date": ["2/3/2024", "02/29/2023", " 2024-02-03", "2024-2-3", "N/A"],

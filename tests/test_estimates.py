@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -116,7 +117,8 @@ def test_sketched_percentiles_stay_within_half_a_percent_of_rank(spark, larger_d
         values = np.sort(group[row.metric].dropna().to_numpy(float))
         assert row.value_count == len(values)
         for percent, estimate in zip(PERCENTS, row[4:], strict=True):
-            lowest, highest = (np.clip(round((percent + slack) / 100 * len(values)), 1, len(values)) for slack in (-0.5, 0.5))
+            ranks = [round((percent + slack) / 100 * len(values)) for slack in (-0.5, 0.5)]
+            lowest, highest = np.clip(ranks, 1, len(values))
             assert values[lowest - 1] <= estimate <= values[min(highest, len(values) - 1)]
 
 
@@ -136,7 +138,7 @@ def test_reach_estimates_are_close_and_ignore_repeats_and_order(spark, dimension
         return set(estimated_reach(stage_loans(frame(spark, "loans_raw", rows), dimensions)).collect())
 
     found = reach(loans)
-    assert sorted(row.rollup_level for row in found) == ["period"] * 3 + ["sector"] * 2 + ["sector_period"] * 6 + ["total"]
+    assert Counter(row.rollup_level for row in found) == {"sector_period": 6, "sector": 2, "period": 3, "total": 1}
     for row in found:
         group = [
             loan

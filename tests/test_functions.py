@@ -50,7 +50,7 @@ def test_a_tiny_fall_rounds_to_an_unsigned_zero(spark):
 
 def test_blended_score_rounds_ties_up(spark):
     pairs = [(a / 100, b / 100) for a in range(0, 10_001, 370) for b in range(0, 10_001, 410)]
-    expected = [rounded(Fraction(35, 100) * Fraction(str(a)) + Fraction(65, 100) * Fraction(str(b)), 2) for a, b in pairs]
+    expected = [rounded((35 * Fraction(str(a)) + 65 * Fraction(str(b))) / 100, 2) for a, b in pairs]
     assert evaluate(spark, arithmetic.blended_score({"a": 0.35, "b": 0.65}), pairs, "a double, b double") == expected
 
 
@@ -75,6 +75,11 @@ def test_money(spark):
     assert_maps(spark, parsing.money("x"), cases)
 
 
+def test_typed_days_may_lack_leading_zeros(spark):
+    cases = {"2/3/2024": date(2024, 2, 3), "02/3/2024": date(2024, 2, 3), "2/30/2024": None, "2/3/24": None}
+    assert_maps(spark, parsing.date("x"), cases)
+
+
 def test_tally(spark):
     cases = {"1,050": 1050, "3.0": 3, " -7 ": -7, **dict.fromkeys(["3.5", "few", "9" * 25, None])}
     assert_maps(spark, parsing.tally("x"), cases)
@@ -89,8 +94,8 @@ def test_tally(spark):
         (T.DecimalType(18, 2), {"2.005": Decimal("2.01")}, ["$900", "1,500.00", "9" * 19]),
         (
             T.DateType(),
-            {"2024-02-29": date(2024, 2, 29), "2/3/2024": date(2024, 2, 3), "02/03/2024 ": date(2024, 2, 3)},
-            ["2023-02-29", "13/1/2024", "2024-2-3", "2024", "0000-01-01", "2024-02-03 10:00"],
+            {"2024-02-29": date(2024, 2, 29), "02/03/2024 ": date(2024, 2, 3)},
+            ["2023-02-29", "13/01/2024", "2/3/2024", "2024-2-3", "2024", "0000-01-01", "2024-02-03 10:00"],
         ),
         (
             T.TimestampNTZType(),

@@ -42,7 +42,8 @@ def test_every_split_of_a_large_file_gets_the_files_header(spark, tmp_path):
         lines = HeadedFiles.from_folder(spark, folder).lines.select("file_name", "header", "line").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert sorted(lines) == sorted([("a+b 1%.csv", "n,letter", line) for line in body] + [("sub/b.csv.gz", "other", "1")])
+    expected = [("a+b 1%.csv", "n,letter", line) for line in body] + [("sub/b.csv.gz", "other", "1")]
+    assert sorted(lines) == sorted(expected)
 
 
 def test_a_missing_landing_folder_says_so(spark, tmp_path):
@@ -54,9 +55,12 @@ def test_slices_are_read_by_their_own_headers_and_reported(spark, tmp_path, ware
     folder = land(
         tmp_path,
         {
-            "qcew_slices/qcew_2020_q1_industry_23.csv": f"{SLICE_HEADER}\n07001,5,23,0,2020,1,N/A\n08001,5,23,0,2020,1,9",
+            "qcew_slices/qcew_2020_q1_industry_23.csv": (
+                f"{SLICE_HEADER}\n07001,5,23,0,2020,1,N/A\n08001,5,23,0,2020,1,9"
+            ),
             "qcew_slices/qcew_2020_q3_industry_44-45.csv": (
-                '﻿"QTR", Year,size_code,note,industry_code,own_code,area_fips,qtrly_estabs\n'
+                '\N{ZERO WIDTH NO-BREAK SPACE}'
+                '"QTR", Year,size_code,note,industry_code,own_code,area_fips,qtrly_estabs\n'
                 '3,2020,0,"a, b",44-45,"5"," 07002 ", 4'
             ),
             "qcew_slices/qcew_2020_q4_industry_23.csv": f"{SLICE_HEADER}\n07000,5,23,0,2020,4,1",
@@ -93,7 +97,8 @@ def test_a_gazetteer_needs_codes_and_names(spark, tmp_path):
 
 def test_loan_exports_are_typed_placed_and_selected(spark, tmp_path, warehouse, caplog):
     export = (
-        b"\xef\xbb\xbfNAICS,Lender Name,Bank Name,BorrState,BorrCounty,GrossApproval,InitialApprovalAmount,ApprovalDate\n"
+        b"\xef\xbb\xbf"
+        b"NAICS,Lender Name,Bank Name,BorrState,BorrCounty,GrossApproval,InitialApprovalAmount,ApprovalDate\n"
         b'45-2110,Servicer,,ba,Elm,"$1,250.00",,2/3/2024\n'
         b"441,x,Bad \xff Byte,BA,Nowhere,(5),soon\n"
         b"441,x,Other State,BN,Elm\n"
@@ -106,13 +111,14 @@ def test_loan_exports_are_typed_placed_and_selected(spark, tmp_path, warehouse,
     shown = ("lender_name", "county_fips", "gross_approval_amount", "initial_approval_amount", "approval_date")
     assert set(loans.select(*shown).collect()) == {
         (None, "07001", Decimal(1250), Decimal(1250), date(2024, 2, 3)),
-        ("Bad � Byte", None, Decimal(-5), None, None),
+        ("Bad \N{REPLACEMENT CHARACTER} Byte", None, Decimal(-5), None, None),
     }
     assert warehouse.read(DROPPED_LINES_TABLE).select("file_name", "surplus_fields").collect() == [("a.csv", 1)]
     assert "dropped 1 loan lines" in caplog.text
 
 
 def test_loads_take_plain_and_gzip_files_by_name_and_replace_the_table(spark, tmp_path, warehouse):
+    padded_loan = loan_line(loan_name=' " kept " ', program=" null ", lender_name="nan\t")
     folder = land(
         tmp_path,
         {
@@ -120,17 +126,18 @@ def test_loads_take_plain_and_gzip_files_by_name_and_replace_the_table(spark, tm
             f"{CENSUS_FILE}_b.csv.gz": "header\n" + ",".join(["long"] + ["12.5"] * 60),
             f"{CENSUS_FILE}_c.csv.tmp": 'header\n"unfinished',
             f"{CENSUS_FILE}_d.csv": "header only",
-            f"{LOAN_FILE}.csv.gz": "header\n" + loan_line(loan_name=' " kept " ', program=" null ", lender_name="nan"),
+            f"{LOAN_FILE}.csv.gz": f"header\n{padded_loan}",
         },
     )
     for _ in range(2):
         census = queries.qcew_raw_load(spark, folder, warehouse.root.path)
-    assert sorted(census.selectExpr("source_file_name", "source_url", "string(loaded_at)", "area_fips", "qtr").collect()) == [
+    shown = census.selectExpr("source_file_name", "source_url", "string(loaded_at)", "area_fips", "qtr")
+    assert sorted(shown.collect()) == [
         ("long", "12.5", None, "12.5", 13),
         ("short", " url ", "2024-01-02 03:04:05", None, None),
     ]
     loans = queries.loan_raw_load(spark, folder, warehouse.root.path)
-    assert loans.select("loan_name", "program", "lender_name").collect() == [(" kept ", None, "nan")]
+    assert loans.select("loan_name", "program", "lender_name").collect() == [(" kept ", None, "nan\t")]
     assert [row[2:] for row in sorted(queries.stage_file_audit(spark, folder).collect())] == [
         (1, 1, 0, 0, "loads"),
         (1, 0, 1, 0, "loads"),

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from marketloom import cli
-from marketloom.errors import RefreshError
+from marketloom.errors import MarketloomError, RefreshError
 from marketloom.plans.models.layers import Layers
 from marketloom.plans.refresh import incremental, queries
 from marketloom.plans.refresh.runs import LAYERS, RUN_LOG, RunOptions, Step, run_steps
@@ -117,6 +117,12 @@ def test_merging_again_changes_nothing(spark, revised_dir, warehouse):
     assert sorted(warehouse.read(incremental.PANEL).inputFiles()) == sorted(files)
 
 
+def test_merges_stay_out_of_a_fully_refreshed_warehouse(spark, steps, revised_dir, warehouse):
+    run_steps("some-run", steps[:1], warehouse)
+    with pytest.raises(MarketloomError, match="warehouse of its own"):
+        queries.mart_incremental_refresh(spark, revised_dir, warehouse.root.path)
+
+
 def test_an_interrupted_mart_refresh_is_completed_by_the_next(spark, revised_dir, warehouse, monkeypatch):
     def lost_connection(*_):
         raise ConnectionError
@@ -128,7 +134,7 @@ def test_an_interrupted_mart_refresh_is_completed_by_the_next(spark, revised_dir
 
     stored = Layers(spark, warehouse.root.path)
     assert_same_rows(rows_of(stored.opportunity_mart.drop("scored_at")), expected_rows("revised_mart", revised_dir))
-    assert stored.market_panel.where("qtrly_estabs = 90").count() == 1
+    assert warehouse.read(incremental.PANEL).where("qtrly_estabs = 90").count() == 1
     untouched = {Path(file).parent.name for file in stored.opportunity_mart.inputFiles() if "version=00000001" in file}
     # The revision reaches its own row and the next four, which pass over the county's missing quarter.
     out_of_reach = [(2023, 1), (2023, 4), (2024, 4), (2025, 1), (2025, 2), (2025, 3)]

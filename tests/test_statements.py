@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from marketloom import statements
 from marketloom.catalog import QUERIES
 from tests.comparing import assert_same_rows, expected_rows, rows_of
+from tests.samples import write_tables
 
 STATED = [name for name in QUERIES if name in statements.available()]
 
@@ -33,3 +34,22 @@ def test_query_returns_what_its_statement_does(name, results, awkward_dir):
 
 def test_only_estimates_and_fitted_models_lack_a_statement():
     assert all(name.startswith(("approx_", "next_quarter_")) for name in set(QUERIES) - set(STATED))
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        ("metric_percentiles", 16),
+        ("yoy_reconciliation", 1),
+        ("size_threshold_sensitivity", 4),
+        ("prototype_score_rank_correlation", 9),
+        ("score_distribution_summary", 8),
+        ("mart_overview_kpis", 2),
+        ("top_opportunities", 0),
+    ],
+)
+def test_fixed_tables_keep_their_rows_without_input(spark, tmp_path, query, rows):
+    result = rows_of(QUERIES[query](spark, write_tables(tmp_path, qcew_raw=[], loans_raw=[])))
+    assert len(result) == rows
+    assert not any(isinstance(value, float) for row in result for value in row.values())
+    assert all(value == 0 for row in result for column, value in row.items() if column.endswith("_count"))
