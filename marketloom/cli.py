@@ -1,4 +1,4 @@
-"""The command line: ``python -m marketloom refresh | query | list``."""
+"""The command line: ``python -m marketloom refresh | query | sql | list``."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from marketloom.catalog import QUERIES
 from marketloom.errors import MarketloomError
 from marketloom.grain import TARGET_SECTORS
@@ -55,7 +57,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="folder with the input tables, or a refreshed warehouse")
     query.add_argument("--warehouse", help="where a query that stores tables keeps them")
-    query.add_argument("--output", help="write the result to this new Parquet folder and do not show it")
+
+    sql = commands.add_parser("sql", help="run a Spark SQL statement on a warehouse's tables")
+    sql.set_defaults(command=_sql)
+    sql.add_argument("statement")
+    sql.add_argument("--warehouse", required=True)
+
+    for command in (query, sql):
+        command.add_argument("--output", help="write the result to this new Parquet folder and do not show it")
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
     return parser
@@ -80,9 +89,18 @@ def _query(arguments: argparse.Namespace) -> None:
     query = QUERIES[arguments.name]
     stores_tables = "warehouse_dir" in inspect.signature(query).parameters
     options = {"warehouse_dir": arguments.warehouse} if stores_tables else {}
-    result = query(build_session(), arguments.data, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    _deliver(query(build_session(), arguments.data, **options), arguments.output)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    Warehouse(spark, arguments.warehouse).register_views()
+    _deliver(spark.sql(arguments.statement), arguments.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(50)
 

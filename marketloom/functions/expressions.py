@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(literal(text) for text in texts)
 
 
+def moment(time: datetime | None) -> str:
+    """``time`` as a constant without time zone, to the second; the start of the query if there is none."""
+    return f"TIMESTAMP_NTZ '{time:%Y-%m-%d %H:%M:%S}'" if time else "localtimestamp()"
+
+
 def banded(value: str, floors: Mapping[str, float], otherwise: str) -> str:
     """The label with the highest floor that ``value`` reaches; ``otherwise`` below all, or for null."""
     bands = sorted(floors.items(), key=lambda band: band[1], reverse=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     files = frame.inputFiles()
     size = 0
     for file in files:
-        size += Location(frame.sparkSession, file).size()
+        size += Location(frame.sparkSession, unquote(file)).size()
         if size > limit_bytes:
             return frame
     return F.broadcast(frame) if files else frame

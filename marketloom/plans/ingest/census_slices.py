@@ -6,11 +6,12 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from marketloom.functions import codes
-from marketloom.functions.expressions import derived, literals, named
+from marketloom.functions.expressions import derived, literals, moment, named
 from marketloom.functions.text import matches, replaced, stripped
 from marketloom.grain import TARGET_SECTORS
 from marketloom.operators.joins import stacked
@@ -55,14 +56,16 @@ class SliceSelection:
         return f"array_contains(array({literals(wanted)}), {codes.state_of('area_fips')})"
 
 
-def county_rows(slices: HeadedFiles, selection: SliceSelection = SliceSelection()) -> DataFrame:
+def county_rows(
+    slices: HeadedFiles, selection: SliceSelection = SliceSelection(), loaded_at: datetime | None = None
+) -> DataFrame:
     """The selected slices' private-sector county rows, as text in the columns of the raw census table."""
     rows = read_by_header(slices.where(selection.file_condition()), _LAYOUT).withColumns(
         derived(
             **{code: stripped(code) for code in ("area_fips", "own_code", "size_code")},
             industry_code=f"replace({stripped('industry_code')}, '-', '_')",
             source_file_name="file_name",
-            loaded_at="localtimestamp()",
+            loaded_at=moment(loaded_at),
         )
     )
     return (
@@ -91,13 +94,16 @@ def slice_report(slices: HeadedFiles, kept: DataFrame, selection: SliceSelection
 
 
 def prepare_census(
-    slices: HeadedFiles, warehouse: Warehouse, selection: SliceSelection = SliceSelection()
+    slices: HeadedFiles,
+    warehouse: Warehouse,
+    selection: SliceSelection = SliceSelection(),
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Write the loadable census data set and the per-slice report; returns the rows as written.
 
     A slice that never landed is simply absent. Keeping no row at all is an error.
     """
-    rows = county_rows(slices, selection)
+    rows = county_rows(slices, selection, loaded_at)
     written = warehouse.export_csv(CENSUS_LOAD.delivery, rows, CENSUS_LOAD.file_name, allow_empty=False)
     report = warehouse.replace(REPORT_TABLE, slice_report(slices, written, selection))
     totals = report.selectExpr("sum(kept_rows)", "count(*)").first()

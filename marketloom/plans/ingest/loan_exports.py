@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from marketloom.functions import codes, parsing
 from marketloom.functions.delimited import csv_width
-from marketloom.functions.expressions import derived, literal, literals
+from marketloom.functions.expressions import derived, literal, literals, moment
 from marketloom.functions.text import digits_only, replaced, stripped, unless_blank
 from marketloom.grain import TARGET_SECTORS
 from marketloom.operators.layouts import Layout, read_by_header
@@ -84,7 +85,11 @@ def scan_and_report(exports: HeadedFiles, warehouse: Warehouse) -> DataFrame:
 
 
 def standardize_loans(
-    scanned: DataFrame, lookup: DataFrame, dimensions: Dimensions, selection: LoanSelection = LoanSelection()
+    scanned: DataFrame,
+    lookup: DataFrame,
+    dimensions: Dimensions,
+    selection: LoanSelection = LoanSelection(),
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """The selected loans in the columns and types of the raw loan table. Unmatched places stay, without codes."""
     selected = (
@@ -95,7 +100,7 @@ def standardize_loans(
     # Only a blank amount falls back to the gross amount. An unreadable one stays unknown.
     typed = derived(
         source_file_name="file_name",
-        loaded_at="localtimestamp()",
+        loaded_at=moment(loaded_at),
         approval_date=parsing.date(stripped("approval_date")),
         fiscal_year=parsing.tally("fiscal_year"),
         jobs_supported=parsing.tally("jobs_supported"),
@@ -110,9 +115,10 @@ def prepare_loans(
     dimensions: Dimensions,
     warehouse: Warehouse,
     selection: LoanSelection = LoanSelection(),
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Write the loadable loan data set; returns the rows as written. Keeping no row is an error."""
-    loans = standardize_loans(scan_and_report(exports, warehouse), lookup, dimensions, selection)
+    loans = standardize_loans(scan_and_report(exports, warehouse), lookup, dimensions, selection, loaded_at)
     written = warehouse.export_csv(LOAN_LOAD.delivery, loans, LOAN_LOAD.file_name, allow_empty=False)
     totals = written.selectExpr("count(*)", "count_if(county_fips IS NULL)").first()
     log.info("prepared %d loans, %d of them without a county code", *totals)

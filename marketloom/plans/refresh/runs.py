@@ -27,7 +27,7 @@ _RUN_LOG_SCHEMA = (
 )
 
 
-def _now() -> datetime:
+def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
@@ -78,7 +78,7 @@ class Run:
 
     run_id: str
     planned: list[Step]
-    started_at: datetime = field(default_factory=_now)
+    started_at: datetime = field(default_factory=utc_now)
     finished_at: datetime | None = None
     outcomes: list[Outcome] = field(default_factory=list)
 
@@ -106,18 +106,18 @@ def run_steps(run_id: str, steps: Sequence[Step], warehouse: Warehouse, options:
         warehouse.append(RUN_LOG, listed(warehouse.spark, entries, _RUN_LOG_SCHEMA))
         if run.failures and not options.keep_going:
             break
-    run.finished_at = _now()
+    run.finished_at = utc_now()
     log.info("run %s finished at %s with %d failures", run_id, run.finished_at, len(run.failures))
     return run
 
 
 def _attempt(step: Step) -> Outcome:
-    started_at = _now()
+    started_at = utc_now()
     try:
         rows = step.build().count()
     except Exception as error:
         log.exception("%s/%s failed", step.layer, step.object_name)
         message = f"{type(error).__name__}: {error}"
-        return Outcome(step.layer, step.object_name, started_at, _now(), "FAILED", message=message)
+        return Outcome(step.layer, step.object_name, started_at, utc_now(), "FAILED", message=message)
     log.info("%s/%s has %d rows", step.layer, step.object_name, rows)
-    return Outcome(step.layer, step.object_name, started_at, _now(), "SUCCESS", rows)
+    return Outcome(step.layer, step.object_name, started_at, utc_now(), "SUCCESS", rows)

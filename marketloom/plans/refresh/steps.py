@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 from uuid import uuid4
 
@@ -24,7 +25,7 @@ from marketloom.plans.models.mart import complete_mart
 from marketloom.plans.models.scores import with_growth_scores
 from marketloom.plans.quality.status import STATUS_TABLE, all_checks, record_status
 from marketloom.plans.quality.suites import Coverage
-from marketloom.plans.refresh.runs import Run, RunOptions, Step, run_steps
+from marketloom.plans.refresh.runs import Run, RunOptions, Step, run_steps, utc_now
 from marketloom.sources.lines import HeadedFiles, open_headed_files, read_data_lines
 from marketloom.sources.tables import read_table
 from marketloom.sources.warehouse import Warehouse
@@ -48,15 +49,15 @@ class Refresh:
     def run(self, options: RunOptions = RunOptions()) -> Run:
         """Failed steps are listed in the result. Failed quality checks are data, not failed steps."""
         run_id = uuid4().hex
-        return run_steps(run_id, self._plan(run_id), self.warehouse, options)
+        return run_steps(run_id, self._plan(run_id, utc_now()), self.warehouse, options)
 
-    def _plan(self, run_id: str) -> list[Step]:
+    def _plan(self, run_id: str, loaded_at: datetime) -> list[Step]:
         if self.from_raw_tables:
             intake = [Step("raw", load.table, partial(self._copy_raw, load)) for load in LOADS]
         else:
             intake = [
-                Step("extract", CENSUS_LOAD.delivery, self._prepare_census),
-                Step("extract", LOAN_LOAD.delivery, self._prepare_loans),
+                Step("extract", CENSUS_LOAD.delivery, partial(self._prepare_census, loaded_at)),
+                Step("extract", LOAN_LOAD.delivery, partial(self._prepare_loans, loaded_at)),
                 # Preparation writes straight into the load folder, so handing over is confirming it is all there.
                 *(Step("upload", load.file_name, partial(self.warehouse.read, load.delivery)) for load in LOADS),
                 *(Step("raw", load.table, partial(self._load_raw, load)) for load in LOADS),
@@ -82,12 +83,13 @@ class Refresh:
     def _seed(self, name: str) -> DataFrame:
         return seed_dimension(read_dimension(self.warehouse.spark, self.data_dir, name), name, self.warehouse)
 
-    def _prepare_census(self) -> DataFrame:
-        return prepare_census(self._landed("qcew_slice_lines"), self.warehouse, self.census)
+    def _prepare_census(self, loaded_at: datetime) -> DataFrame:
+        return prepare_census(self._landed("qcew_slice_lines"), self.warehouse, self.census, loaded_at)
 
-    def _prepare_loans(self) -> DataFrame:
+    def _prepare_loans(self, loaded_at: datetime) -> DataFrame:
         lookup = self.warehouse.replace("county_lookup", build_lookup(read_gazetteer(self._landed("gazetteer_lines"))))
-        return prepare_loans(self._landed("loan_source_lines"), lookup, self._dimensions(), self.warehouse, self.loans)
+        exports = self._landed("loan_source_lines")
+        return prepare_loans(exports, lookup, self._dimensions(), self.warehouse, self.loans, loaded_at)
 
     def _load_raw(self, load: RawLoad) -> DataFrame:
         lines = read_data_lines(self.warehouse.spark, self.warehouse.export_folder(load.delivery))

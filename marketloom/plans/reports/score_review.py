@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marketloom.functions.arithmetic import exact_mean
-from marketloom.functions.expressions import aliased, literal, named
+from marketloom.functions.expressions import aliased, named
 from marketloom.grain import MARKET, SERIES
 from marketloom.operators.histograms import Histogram, histograms
 from marketloom.operators.joins import stacked
-from marketloom.operators.reshaping import fan_out
+from marketloom.operators.reshaping import listed, melt
 from marketloom.plans.models.mart import IS_HIGH_OPPORTUNITY, SCORES
 from marketloom.sources.scratch import materialize
 
@@ -17,27 +17,24 @@ from marketloom.sources.scratch import materialize
 def describe_scores(mart: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of each score.
 
-    A score has at most 10,001 different values, which bounds what the exact percentile gathers.
+    A score has at most 10,001 different values, so everything follows exactly from how often each occurs.
     """
-    figures, rows = {}, []
-    for score in SCORES:
-        figures |= {
-            f"{score}_count": f"count({score})",
-            f"{score}_mean": exact_mean(score),
-            f"{score}_std": f"stddev(rint({score} * 100)) / 100",
-            f"{score}_cuts": f"percentile({score}, array(0D, 0.25D, 0.5D, 0.75D, 1D))",
-        }
-        cuts = {name: f"{score}_cuts[{at}]" for at, name in enumerate(("min_value", "p25", "p50", "p75", "max_value"))}
-        rows.append(
-            {
-                "score_name": literal(score),
-                "value_count": f"{score}_count",
-                "mean_value": f"{score}_mean",
-                "std_value": f"{score}_std * int({cuts['min_value']} < {cuts['max_value']})",
-                **cuts,
-            }
+    frequencies = melt(mart, SCORES).where("value IS NOT NULL").groupBy("metric", "value").agg(*named(n="count(*)"))
+    hundredths = "CAST(rint(value * 100) AS DECIMAL(10, 0))"
+    total, squares = f"sum(n * {hundredths})", f"sum(n * {hundredths} * {hundredths})"
+    variance = f"try_divide(double(sum(n) * {squares} - {total} * {total}), sum(n) * (sum(n) - 1D))"
+    described = frequencies.groupBy(*named(score_name="metric")).agg(
+        *named(
+            value_count="sum(n)",
+            mean_value=f"double({total}) / (100 * sum(n))",
+            std_value=f"sqrt({variance}) / 100",
+            min_value="min(value)",
+            **{f"p{percent}": f"percentile(value, {percent / 100}D, n)" for percent in (25, 50, 75)},
+            max_value="max(value)",
         )
-    return fan_out(mart.agg(*named(**figures)), rows)
+    )
+    every_score = listed(mart.sparkSession, zip(SCORES), "score_name string")
+    return every_score.join(described, "score_name", "left").fillna({"value_count": 0})
 
 
 def bin_scores(mart: DataFrame, lending: DataFrame, bins: int = 30) -> DataFrame:

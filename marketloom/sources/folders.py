@@ -20,14 +20,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def paths(self, pattern: str) -> list[str]:
-        """The sorted paths below this folder that match a glob pattern."""
-        found = self._file_system.globStatus((self / pattern)._path) or []
-        return sorted(status.getPath().toString() for status in found)
-
     def names(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
-        return [path.rpartition("/")[2] for path in self.paths(pattern)]
+        found = self._file_system.globStatus((self / pattern)._path) or []
+        return sorted(status.getPath().getName() for status in found)
 
     def size(self) -> int:
         """The length of this file in bytes."""

@@ -50,7 +50,7 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The names of everything stored here."""
-        return sorted({path.split("/")[-3] for path in self.root.paths(f"*/version=*/{COMMIT_FILE}")})
+        return [name for name in self.root.names("*") if name.isidentifier() and self.has(name)]
 
     def has(self, name: str) -> bool:
         return self._newest(name) is not None
@@ -63,6 +63,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self._open(name, self._required(name))
 
+    def register_views(self) -> None:
+        """Make everything stored here available to ``spark.sql`` under its name."""
+        for name in self.tables():
+            self.read(name).createOrReplaceTempView(name)
+
     def export_folder(self, name: str) -> str:
         """The folder that holds the current version of a whole-table write or CSV export."""
         version = self._required(name).folders[-1].split("/")[0]
@@ -71,14 +76,14 @@ class Warehouse:
     def replace(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``frame`` the whole table, and return the table."""
         version, written = self._write(name, frame, partition_by)
-        return self._commit(name, version, Commit(written or [version], frame.schema.jsonValue()))
+        self._commit(name, version, Commit(written or [version], frame.schema.jsonValue()))
+        return self.read(name)
 
-    def append(self, name: str, frame: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add rows to an unpartitioned table, and return the table."""
+    def append(self, name: str, frame: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows to an unpartitioned table."""
         kept = self._folders(name)
         version, written = self._write(name, frame, None)
-        commit = Commit(kept + written, frame.schema.jsonValue(), batch_id=batch_id)
-        return self._commit(name, version, commit)
+        self._commit(name, version, Commit(kept + written, frame.schema.jsonValue(), batch_id=batch_id))
 
     def replace_partitions(
         self, name: str, frame: DataFrame, partition_by: str, batch_id: int | None = None
@@ -90,7 +95,8 @@ class Warehouse:
         version, written = self._write(name, frame, partition_by)
         by_partition = {folder.split("/")[1]: folder for folder in stored + written}
         commit = Commit(sorted(by_partition.values()) or [version], frame.schema.jsonValue(), batch_id=batch_id)
-        return self._commit(name, version, commit)
+        self._commit(name, version, commit)
+        return self.read(name)
 
     def export_csv(
         self,
@@ -112,7 +118,8 @@ class Warehouse:
         commit = Commit([f"{version}/{file_name}"], frame.schema.jsonValue(), "csv")
         if not allow_empty and self._open(name, commit).isEmpty():
             raise EmptyOutputError(f"no row was kept for {name}")
-        return self._commit(name, version, commit)
+        self._commit(name, version, commit)
+        return self.read(name)
 
     def _write(self, name: str, frame: DataFrame, partition_by: str | None) -> tuple[str, list[str]]:
         version = self._new_version(name)
@@ -129,9 +136,8 @@ class Warehouse:
         number = int(taken[-1].removeprefix("version=").split("_")[0]) + 1 if taken else 1
         return f"version={number:08d}_{uuid4().hex[:8]}"
 
-    def _commit(self, name: str, version: str, commit: Commit) -> DataFrame:
+    def _commit(self, name: str, version: str, commit: Commit) -> None:
         (self.root / f"{name}/{version}/{COMMIT_FILE}").write_text(json.dumps(asdict(commit)))
-        return self._open(name, commit)
 
     def _open(self, name: str, commit: Commit) -> DataFrame:
         table = f"{self.root.path}/{name}"

@@ -35,7 +35,8 @@ class LoanIntake:
     def apply_batch(self, lines: DataFrame, batch_id: int) -> None:
         readable, dropped = scan_exports(HeadedFiles.from_lines(lines))
         if not self.warehouse.has_batch(DROPPED_LINES, batch_id):
-            count = self.warehouse.append(DROPPED_LINES, dropped, batch_id).count()
+            self.warehouse.append(DROPPED_LINES, dropped, batch_id)
+            count = self.warehouse.read(DROPPED_LINES).count()
             if count:
                 log.warning("dropped %d loan lines up to batch %d; see table %s", count, batch_id, DROPPED_LINES)
         if not self.warehouse.has_batch(LOANS, batch_id):

@@ -47,7 +47,7 @@ def dimensions(spark: SparkSession) -> Dimensions:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "a warehouse"))
 
 
 @pytest.fixture

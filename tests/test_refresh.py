@@ -73,12 +73,20 @@ def test_the_command_line_lists_and_runs_queries(spark, sample_dir, tmp_path, ca
     assert_same_rows(rows_of(spark.read.parquet(output)), expected_rows("loan_match_quality", sample_dir))
 
 
+def test_the_command_line_runs_sql_on_stored_tables(spark, warehouse, capsys):
+    warehouse.replace("numbers", spark.range(101))
+    assert cli.main(["sql", "SELECT sum(id) FROM numbers", "--warehouse", warehouse.root.path]) == 0
+    assert "5050" in capsys.readouterr().out
+
+
 def test_a_second_refresh_leaves_the_same_rows_and_reports_read_the_stored_mart(spark, sample_dir, warehouse):
     for _ in range(2):
         mart = queries.warehouse_full_refresh(spark, sample_dir, warehouse.root.path)
     assert_same_rows(rows_of(mart), expected_rows("warehouse_full_refresh", sample_dir))
     sizes = warehouse.read(RUN_LOG).groupBy("object_name", "rows_processed").count()
     assert {row["count"] for row in sizes.collect()} == {2}
+    census_times, loan_times = (warehouse.read(name).select("loaded_at") for name in ("qcew_raw", "loans_raw"))
+    assert [time is not None for (time,) in census_times.union(loan_times).distinct().collect()] == [True]
 
     best = top_opportunities(spark, warehouse.root.path)
     assert best.count() > 0 and all("/opportunity_mart/" in file for file in best.inputFiles())

@@ -38,10 +38,9 @@ def test_batches_order_and_a_crash_do_not_matter(
     commit = Warehouse._commit
 
     def commit_and_crash(self, name, *arguments):
-        table = commit(self, name, *arguments)
+        commit(self, name, *arguments)
         if name == fails_after:
             raise ConnectionError("stopped before the checkpoint was written")
-        return table
 
     deliver(slice(0, None, 2))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):

@@ -59,7 +59,8 @@ def test_partitions_of_an_unpartitioned_table_cannot_be_replaced(spark, warehous
 def test_appends_remember_their_batch(spark, warehouse):
     assert not warehouse.has_batch("facts", 0)
     warehouse.append("facts", table(spark, (1, "a", 1)), batch_id=0)
-    assert warehouse.append("facts", table(spark, (1, "a", 1)), batch_id=1).count() == 2
+    warehouse.append("facts", table(spark, (1, "a", 1)), batch_id=1)
+    assert warehouse.tables() == ["facts"] and warehouse.read("facts").count() == 2
     assert [warehouse.has_batch("facts", batch) for batch in (0, 1, 2)] == [True, True, False]
 
 
