@@ -25,10 +25,12 @@ SOME = Expectation("> 0", "'> 0'")
 
 
 def at_least(count: int) -> Expectation:
+    """Expect an observed value of ``count`` or more."""
     return Expectation(f">= {count:d}", f"'>= {count:d}'")
 
 
 def at_most(limit: float) -> Expectation:
+    """Expect an observed value of ``limit`` or less."""
     return Expectation(f"<= {limit:g}", f"'<= {limit:g}'")
 
 

@@ -26,6 +26,7 @@ SORTABLE_VALUES = 1_000_000
 
 
 def percentile_name(percent: int) -> str:
+    """The column that holds a percentile: ``p05``, ``p50``."""
     return f"p{percent:02d}"
 
 

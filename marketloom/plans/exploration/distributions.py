@@ -78,6 +78,7 @@ def yearly_growth_gaps(metrics: DataFrame) -> DataFrame:
 
 
 def bin_gaps(gaps: DataFrame, bins: int = 80) -> DataFrame:
+    """The histogram of ``yearly_growth_gaps``."""
     return histograms(gaps, [Histogram("gap", bins, labels={})])
 
 

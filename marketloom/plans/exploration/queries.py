@@ -11,6 +11,7 @@ from marketloom.operators import profiling
 from marketloom.plans.exploration import crosstabs, distributions, findings, sizes
 from marketloom.plans.models.layers import Layers, in_period
 from marketloom.plans.studies.prototypes import with_prototype_metrics
+from marketloom.sources.tables import has_table, read_table
 from marketloom.sources.warehouse import Warehouse
 
 
@@ -29,7 +30,9 @@ def raw_missingness_profile(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = tuple(findings.CRITICAL_COLUMNS)
 ) -> DataFrame:
     """Nulls and zeros in the raw census columns that the models depend on."""
-    return profiling.missingness(Layers(spark, data_dir).qcew_raw, columns)
+    is_input = has_table(spark, data_dir, "qcew_raw")
+    raw = read_table(spark, data_dir, "qcew_raw", declared=False) if is_input else Layers(spark, data_dir).qcew_raw
+    return profiling.missingness(raw, columns)
 
 
 def missingness_by_period_industry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,11 +45,13 @@ class SliceSelection:
     states: str = "all"
 
     def file_condition(self) -> str:
+        """Whether a ``file_name`` is a selected slice. A ranged sector may be written 44-45 or 44_45."""
         years = "|".join(str(year) for year in self.years)
         sectors = "|".join("[-_]".join(map(re.escape, re.split("[-_]", sector))) for sector in self.sectors)
         return matches("file_name", rf".*qcew_(?:{years})_q[1-4]_industry_(?:{sectors})\.csv")
 
     def state_condition(self) -> str:
+        """Whether a row's ``area_fips`` lies in a selected state."""
         if self.states.strip().lower() in ALL_STATES:
             return "true"
         wanted = (code.strip().zfill(2) for code in self.states.split(",") if code.strip())

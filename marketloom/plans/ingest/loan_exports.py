@@ -55,6 +55,7 @@ class LoanSelection:
     state: str = "all"
 
     def condition(self) -> str:
+        """Whether a placed loan is selected. A state spelt out in full does not match its abbreviation."""
         sectors = literals(sector.replace("-", "_") for sector in self.sectors)
         in_sector = f"array_contains(array({sectors}), qcew_industry_code)"
         if self.state.strip().lower() in ALL_STATES:

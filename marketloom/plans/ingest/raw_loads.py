@@ -40,6 +40,7 @@ class RawLoad:
         return f"{self.folder}/{self.stem}.csv.gz"
 
     def takes_file(self) -> str:
+        """Whether a ``file_name`` belongs to this load, and is no leftover of another version or upload."""
         return matches("file_name", rf"{self.folder}/.*{self.stem}.*\.csv(?:\.gz)?")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from marketloom.functions import codes
 from marketloom.functions.arithmetic import finite
 from marketloom.functions.expressions import aliased, derived, named
-from marketloom.grain import MARKET_PERIOD
+from marketloom.grain import MARKET_PERIOD, MARKET_QUARTER
+from marketloom.operators.upsert import same_partitions
 from marketloom.plans.models.dimensions import Dimensions
 from marketloom.sources.schemas import MONTHLY_EMPLOYMENT
 
@@ -82,11 +83,15 @@ def settle_panel(staged: DataFrame, dimensions: Dimensions) -> DataFrame:
     return dimensions.with_names(settled).selectExpr(*PANEL_COLUMNS, "staged_rows")
 
 
-def superseding(arrivals: DataFrame, panel: DataFrame) -> DataFrame:
-    """The settled ``arrivals`` that are new to ``panel`` or take precedence over its row."""
-    stored = panel.selectExpr(*MARKET_PERIOD, *aliased(stored=PRECEDENCE))
+def superseding(staged_arrivals: DataFrame, panel: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The settled arrivals that are new to ``panel`` or take precedence over its row.
+
+    Of a panel stored by quarter, only the quarters with arrivals are read.
+    """
+    stored = panel.where(same_partitions(staged_arrivals, "period_id"))
     return (
-        arrivals.join(stored, list(MARKET_PERIOD), "left")
+        settle_panel(staged_arrivals, dimensions)
+        .join(stored.selectExpr(*MARKET_QUARTER, f"{PRECEDENCE} AS stored"), list(MARKET_QUARTER), "left")
         .where(f"stored IS NULL OR {PRECEDENCE} > stored")
         .selectExpr(*PANEL_COLUMNS)
     )

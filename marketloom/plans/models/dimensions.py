@@ -34,6 +34,7 @@ class Dimensions:
 
     @classmethod
     def of(cls, ref_state: DataFrame, ref_sector: DataFrame) -> Dimensions:
+        """From the two tables as stored, repeated rows included."""
         # Listing abbreviations and names in one column turns "either matches" into an equi-join.
         spellings = (
             ref_state.selectExpr("explode(array(upper(state_abbr), upper(state_name))) AS spelling", "state_fips")

@@ -31,6 +31,7 @@ class Measure:
         return f"(rint({deviation} * {10 ** (places - self.places)}) / {10**places})"
 
     def trailing_count(self) -> str:
+        """How many of the last four rows have a value."""
         return SERIES.trailing(f"count({self.column})")
 
 

@@ -19,9 +19,12 @@ def store_versions(mart: DataFrame, candidate: Scoring, warehouse: Warehouse) ->
     """Store the mart's scores and the candidate's, one partition per version; other versions stay."""
     if candidate.version == SCORING_V1.version:
         raise ValueError(f"{candidate.version} is the mart's own version; give the candidate another name")
-    stored = warehouse.replace_partitions(VERSIONS_TABLE, mart.selectExpr(*_STORED_COLUMNS), "scoring_version")
-    rescored = with_final_score(stored.where(f"scoring_version = {literal(SCORING_V1.version)}"), candidate)
-    return warehouse.replace_partitions(VERSIONS_TABLE, rescored, "scoring_version")
+
+    def store(version: DataFrame) -> DataFrame:
+        return warehouse.replace_partitions(VERSIONS_TABLE, version, "scoring_version", rebalance=False)
+
+    current = store(mart.selectExpr(*_STORED_COLUMNS)).where(f"scoring_version = {literal(SCORING_V1.version)}")
+    return store(with_final_score(current, candidate))
 
 
 def compare_versions(versions: DataFrame, first: str, second: str) -> DataFrame:

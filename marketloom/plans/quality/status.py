@@ -42,8 +42,10 @@ def record_status(results: DataFrame, warehouse: Warehouse, run_id: str) -> Data
 
 
 def failing(results: DataFrame) -> DataFrame:
+    """The failed checks, whatever their severity."""
     return results.where("status = 'FAIL'")
 
 
 def summarize_status(results: DataFrame) -> DataFrame:
+    """The number of checks per model, severity and status."""
     return results.groupBy("check_group", "severity", "status").agg(*named(checks="count(*)"))

@@ -51,6 +51,7 @@ class Coverage:
     sectors: int = 6
 
     def check(self, name: str, reach: str, scope: str) -> Check:
+        """A warning unless the scope has enough ``states``, ``counties`` or ``sectors``."""
         when = "the latest quarter" if scope == "latest" else "any quarter"
         expected = at_least(getattr(self, reach))
         return Check(name, "WARN", REACH[reach], expected, f"Distinct {reach} in {when}.", scope)

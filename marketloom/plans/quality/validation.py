@@ -14,6 +14,7 @@ from marketloom.plans.models.lending import MONEY
 
 
 def count_by(frame: DataFrame, *columns: str) -> DataFrame:
+    """The ``row_count`` of each combination of values, null being a value."""
     return frame.groupBy(*columns).agg(*named(row_count="count(*)"))
 
 
@@ -23,6 +24,7 @@ def repeated_keys(staged: DataFrame) -> DataFrame:
 
 
 def coverage_by_period(growth: DataFrame) -> DataFrame:
+    """Each quarter's rows, reach and totals."""
     return growth.groupBy("year", "quarter", "period_id", *named(period_label=codes.period_label())).agg(
         *named(
             row_count="count(*)",

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.errors import MarketloomError
 from marketloom.functions.expressions import aliased
-from marketloom.grain import MARKET, MARKET_PERIOD, MARKET_QUARTER, SERIES
+from marketloom.grain import MARKET, MARKET_QUARTER, SERIES
 from marketloom.operators.joins import stacked
 from marketloom.operators.upsert import overlaid, same_partitions, upsert
-from marketloom.plans.models.census import PANEL_COLUMNS, PANEL_MEASURES, settle_panel, stage_census, superseding
+from marketloom.plans.models.census import PANEL_COLUMNS, PANEL_MEASURES, stage_census, superseding
 from marketloom.plans.models.dimensions import Dimensions
 from marketloom.plans.models.growth import FEATURE_LOOKBACK, with_growth
 from marketloom.plans.models.lending import lender_totals, market_lending
@@ -43,7 +43,7 @@ def store_mart(staged_loans: DataFrame, dimensions: Dimensions, warehouse: Wareh
 def merge_revisions(raw_revisions: DataFrame, dimensions: Dimensions, warehouse: Warehouse) -> DataFrame:
     """Upsert raw census rows into the stored panel and return it. Stale and repeated rows change nothing."""
     changes = _effective_changes(raw_revisions, warehouse.read(PANEL), dimensions)
-    return upsert(warehouse, PANEL, changes, MARKET_PERIOD, "period_id")
+    return upsert(warehouse, PANEL, changes, MARKET_QUARTER, "period_id")
 
 
 def refresh_mart(
@@ -59,9 +59,9 @@ def refresh_mart(
     panel = warehouse.read(PANEL)
     changes = _effective_changes(raw_revisions, panel, dimensions)
     touched = stacked(_reached_by(changes, panel), new_loans.where(IS_USABLE).select("period_id"))
-    rescored = _score(overlaid(panel, changes, MARKET_PERIOD), all_loans, dimensions)
+    rescored = _score(overlaid(panel, changes, MARKET_QUARTER), all_loans, dimensions)
     mart = warehouse.replace_partitions(MART, rescored.where(same_partitions(touched, "period_id")), "period_id")
-    upsert(warehouse, PANEL, changes, MARKET_PERIOD, "period_id")
+    upsert(warehouse, PANEL, changes, MARKET_QUARTER, "period_id")
     return mart
 
 
@@ -97,7 +97,7 @@ def _score(panel: DataFrame, staged_loans: DataFrame, dimensions: Dimensions) ->
 
 
 def _effective_changes(raw_revisions: DataFrame, panel: DataFrame, dimensions: Dimensions) -> DataFrame:
-    return materialize(superseding(settle_panel(stage_census(raw_revisions, dimensions), dimensions), panel))
+    return materialize(superseding(stage_census(raw_revisions, dimensions), panel, dimensions))
 
 
 def _reached_by(changes: DataFrame, panel: DataFrame) -> DataFrame:

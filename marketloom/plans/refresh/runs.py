@@ -28,6 +28,7 @@ _RUN_LOG_SCHEMA = (
 
 
 def utc_now() -> datetime:
+    """The time in UTC, as the tables' timestamps without zone hold it."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
@@ -87,6 +88,7 @@ class Run:
         return [outcome for outcome in self.outcomes if outcome.status != "SUCCESS"]
 
     def raise_for_failures(self) -> None:
+        """Raise ``RefreshError``, naming every failed step, if there is one."""
         if self.failures:
             faults = (f"{failure.layer}/{failure.object_name}: {failure.message}" for failure in self.failures)
             raise RefreshError(f"run {self.run_id} failed at " + "; ".join(faults))

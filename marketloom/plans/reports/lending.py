@@ -24,12 +24,14 @@ SKETCH_BITS = 13
 
 
 def activity_by_period(lending: DataFrame) -> DataFrame:
+    """Each quarter's reach and volume. A lender counts once in each of its markets."""
     return lending.groupBy("year", "quarter", "period_id").agg(
         *named(row_count="count(*)", **REACH, **_VOLUME, **_LENDERS)
     )
 
 
 def sector_mix(lending: DataFrame) -> DataFrame:
+    """Each sector's reach, volume and unweighted mean concentration, over all quarters."""
     places = {"states": REACH["states"], "counties": REACH["counties"]}
     return lending.groupBy("qcew_industry_code", "sector_name").agg(
         *named(row_count="count(*)", **places, **_VOLUME, **_LENDERS, **_CONCENTRATION)
@@ -37,6 +39,7 @@ def sector_mix(lending: DataFrame) -> DataFrame:
 
 
 def concentration_tiers(lending: DataFrame) -> DataFrame:
+    """The market-quarters, volume and mean concentration of each concentration tier."""
     return lending.groupBy("lender_concentration_tier").agg(*named(row_count="count(*)", **_VOLUME, **_CONCENTRATION))
 
 

@@ -47,6 +47,7 @@ def split_period(labelled: DataFrame) -> int | None:
 
 
 def with_split(labelled: DataFrame, first_test_period: int | None) -> DataFrame:
+    """Add ``split_name``: ``train`` before the first test quarter, ``test`` from it on."""
     return labelled.withColumn("split_name", F.when(F.col("period_id") < first_test_period, "train").otherwise("test"))
 
 

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and running several actions in it at once."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Ranking and parsing cost much per byte, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows already partitioned by market join their lending without moving again.
@@ -24,7 +26,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods; wide stages are then better off without fusion.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording a Python call site for every column triples the time it takes to build a wide plan.
+    # Recording a Python call site for every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

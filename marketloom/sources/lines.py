@@ -48,6 +48,7 @@ class HeadedFiles:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> HeadedFiles:
+        """From a line table, or a stream's batch of one."""
         return cls(_spread(lines), lines.select("file_name", "header"))
 
     @classmethod

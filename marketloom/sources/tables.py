@@ -10,13 +10,16 @@ from marketloom.sources.schemas import TABLES
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder brings this table."""
     return Location(spark, f"{data_dir}/{name}.parquet").exists()
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
+    """A table in its ``declared`` schema, where a column that its files lack is null, or else as it is."""
     if not has_table(spark, data_dir, name):
         raise MissingInputError(f"{data_dir} has no table {name}")
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.read.schema(TABLES[name]) if declared else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_tables(

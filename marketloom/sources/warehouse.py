@@ -53,6 +53,7 @@ class Warehouse:
         return [name for name in self.root.names("*") if name.isidentifier() and self.has(name)]
 
     def has(self, name: str) -> bool:
+        """Whether a write of this table has ever been completed."""
         return self._newest(name) is not None
 
     def has_batch(self, name: str, batch_id: int) -> bool:
@@ -61,6 +62,7 @@ class Warehouse:
         return commit is not None and commit.batch_id is not None and commit.batch_id >= batch_id
 
     def read(self, name: str) -> DataFrame:
+        """The table as of its newest commit. Later writes do not change the returned frame."""
         return self._open(name, self._required(name))
 
     def register_views(self) -> None:
@@ -68,6 +70,13 @@ class Warehouse:
         for name in self.tables():
             self.read(name).createOrReplaceTempView(name)
 
+    def superseded(self, name: str) -> list[str]:
+        """The version folders that the table no longer needs, for a retention job to expire."""
+        current = self._newest_version(name)
+        needed = {folder.split("/")[0] for folder in self._required(name).folders}
+        versions = (self.root / name).names("version=*")
+        return [f"{self.root.path}/{name}/{old}" for old in versions if old < current and old not in needed]
+
     def export_folder(self, name: str) -> str:
         """The folder that holds the current version of a whole-table write or CSV export."""
         version = self._required(name).folders[-1].split("/")[0]
@@ -86,13 +95,16 @@ class Warehouse:
         self._commit(name, version, Commit(kept + written, frame.schema.jsonValue(), batch_id=batch_id))
 
     def replace_partitions(
-        self, name: str, frame: DataFrame, partition_by: str, batch_id: int | None = None
+        self, name: str, frame: DataFrame, partition_by: str, batch_id: int | None = None, rebalance: bool = True
     ) -> DataFrame:
-        """Replace the partitions that ``frame`` has rows for; the others keep their files."""
+        """Replace the partitions that ``frame`` has rows for; the others keep their files.
+
+        Rows that all belong to one partition need no ``rebalance``: each task writes its own.
+        """
         stored = [folder for folder in self._folders(name) if f"/{partition_by}=" in folder]
         if not stored and self.has(name) and not self.read(name).isEmpty():
             raise ValueError(f"{name} is not partitioned by {partition_by}")
-        version, written = self._write(name, frame, partition_by)
+        version, written = self._write(name, frame, partition_by, rebalance)
         by_partition = {folder.split("/")[1]: folder for folder in stored + written}
         commit = Commit(sorted(by_partition.values()) or [version], frame.schema.jsonValue(), batch_id=batch_id)
         self._commit(name, version, commit)
@@ -121,14 +133,17 @@ class Warehouse:
         self._commit(name, version, commit)
         return self.read(name)
 
-    def _write(self, name: str, frame: DataFrame, partition_by: str | None) -> tuple[str, list[str]]:
+    def _write(
+        self, name: str, frame: DataFrame, partition_by: str | None, rebalance: bool = True
+    ) -> tuple[str, list[str]]:
         version = self._new_version(name)
         folder = self.root / f"{name}/{version}"
         if partition_by is None:
             frame.write.parquet(folder.path)
             return version, [version]
         # Rebalancing gives files of even size: small partitions merge and a hot one is split.
-        frame.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder.path)
+        arranged = frame.hint("rebalance", partition_by) if rebalance else frame
+        arranged.write.partitionBy(partition_by).parquet(folder.path)
         return version, [f"{version}/{partition}" for partition in folder.names(f"{partition_by}=*")]
 
     def _new_version(self, name: str) -> str:
@@ -148,13 +163,14 @@ class Warehouse:
             return self.spark.read.schema(schema).options(**CSV_OPTIONS, nullValue="\0").csv(paths)
         return self.spark.read.schema(schema).option("basePath", table).parquet(*paths).select(*schema.names)
 
-    def _newest(self, name: str) -> Commit | None:
+    def _newest_version(self, name: str) -> str | None:
         table = self.root / name
-        for version in reversed(table.names("version=*")):
-            commit_file = table / f"{version}/{COMMIT_FILE}"
-            if commit_file.exists():
-                return Commit(**json.loads(commit_file.read_text()))
-        return None
+        versions = reversed(table.names("version=*"))
+        return next((version for version in versions if (table / f"{version}/{COMMIT_FILE}").exists()), None)
+
+    def _newest(self, name: str) -> Commit | None:
+        version = self._newest_version(name)
+        return Commit(**json.loads((self.root / f"{name}/{version}/{COMMIT_FILE}").read_text())) if version else None
 
     def _folders(self, name: str) -> list[str]:
         commit = self._newest(name)

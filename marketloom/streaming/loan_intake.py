@@ -33,6 +33,7 @@ class LoanIntake:
         return self.warehouse.read(LOANS)
 
     def apply_batch(self, lines: DataFrame, batch_id: int) -> None:
+        """Append to whichever of the two tables does not hold this batch yet."""
         readable, dropped = scan_exports(HeadedFiles.from_lines(lines))
         if not self.warehouse.has_batch(DROPPED_LINES, batch_id):
             self.warehouse.append(DROPPED_LINES, dropped, batch_id)

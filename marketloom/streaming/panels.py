@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from marketloom.grain import MARKET, MARKET_PERIOD
+from marketloom.grain import MARKET, MARKET_QUARTER
 from marketloom.operators.upsert import overlaid, same_partitions, upsert
 from marketloom.plans.models.census import PANEL_COLUMNS, settle_panel, stage_census, superseding
 from marketloom.plans.models.dimensions import Dimensions
@@ -43,9 +43,9 @@ class LiveLending:
             if self.warehouse.has(LENDER_TOTALS):
                 totals = combine_lender_totals(self.warehouse.read(LENDER_TOTALS).where(quarters).unionByName(arrived))
             self.warehouse.replace_partitions(LENDER_TOTALS, totals, "period_id", batch_id)
-        touched = self.warehouse.read(LENDER_TOTALS).where(quarters).join(arrived, list(MARKET_PERIOD), "left_semi")
+        touched = self.warehouse.read(LENDER_TOTALS).where(quarters).join(arrived, list(MARKET_QUARTER), "left_semi")
         markets = materialize(market_lending(touched, self.dimensions))
-        upsert(self.warehouse, LENDING, markets, MARKET_PERIOD, "period_id")
+        upsert(self.warehouse, LENDING, markets, MARKET_QUARTER, "period_id")
 
 
 @dataclass(frozen=True)
@@ -65,13 +65,14 @@ class LiveGrowth:
         return self.warehouse.read(GROWTH)
 
     def apply_batch(self, raw_census: DataFrame, batch_id: int) -> None:
-        arrived = settle_panel(stage_census(raw_census, self.dimensions), self.dimensions).select(*PANEL_COLUMNS)
+        arrived = stage_census(raw_census, self.dimensions).where("sector_code IS NOT NULL")
         if not self.warehouse.has(GROWTH):
-            self.warehouse.replace_partitions(GROWTH, with_growth(arrived), "period_id", batch_id)
+            panel = settle_panel(arrived, self.dimensions).select(*PANEL_COLUMNS)
+            self.warehouse.replace_partitions(GROWTH, with_growth(panel), "period_id", batch_id)
             return
         stored = self.warehouse.read(GROWTH)
-        changes = materialize(superseding(arrived.where("sector_code IS NOT NULL"), stored))
+        changes = materialize(superseding(arrived, stored, self.dimensions))
         series = stored.join(changes, list(MARKET), "left_semi").select(*stored.columns)
-        regrown = with_growth(overlaid(series.select(*PANEL_COLUMNS), changes, MARKET_PERIOD))
+        regrown = with_growth(overlaid(series.select(*PANEL_COLUMNS), changes, MARKET_QUARTER))
         different = materialize(regrown.select(*stored.columns).subtract(series))
-        upsert(self.warehouse, GROWTH, different, MARKET_PERIOD, "period_id", batch_id)
+        upsert(self.warehouse, GROWTH, different, MARKET_QUARTER, "period_id", batch_id)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from marketloom.functions.expressions import derived
+from marketloom.plans.exploration.queries import raw_missingness_profile
 from marketloom.plans.models.layers import Layers
 from marketloom.plans.quality import freshness, status
 from marketloom.plans.quality.suites import CHECKED_COLUMNS, Coverage, check_growth, check_lending, check_mart
-from tests.samples import SECTORS, STATES, census_row, loan_row, write_tables
+from tests.samples import SECTORS, STATES, arrow, census_row, loan_row, write_tables
 
 COVERAGE = Coverage(states=2, counties=2, sectors=2)
 
@@ -119,3 +121,9 @@ def test_a_source_goes_stale_after_its_usual_lag(layers, warehouse):
     entries = warehouse.read(freshness.FRESHNESS_LOG).orderBy("checked_at").collect()
     assert [entry.freshness_status for entry in entries] == ["CURRENT", "STALE"]
     assert len({entry.check_id for entry in entries}) == 2
+
+
+def test_the_raw_profile_reports_a_column_that_a_delivery_lacks(spark, tmp_path):
+    pq.write_table(arrow("qcew_raw", [census_row()]).drop_columns("avg_wkly_wage"), tmp_path / "qcew_raw.parquet")
+    absent = raw_missingness_profile(spark, str(tmp_path)).where("NOT column_exists")
+    assert absent.collect() == [("avg_wkly_wage", False, None, None, None)]

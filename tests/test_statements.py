@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -32,6 +33,11 @@ def test_query_returns_what_its_statement_does(name, results, awkward_dir):
     assert_same_rows(results[name].result(), expected)
 
 
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in QUERIES if f"- `{name}`: " not in readme] == []
+
+
 def test_only_estimates_and_fitted_models_lack_a_statement():
     assert all(name.startswith(("approx_", "next_quarter_")) for name in set(QUERIES) - set(STATED))
 

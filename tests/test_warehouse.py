@@ -50,6 +50,13 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert set(upsert(warehouse, "facts", table(spark), ["key"], "period").inputFiles()) == set(after.inputFiles())
 
 
+def test_only_versions_without_live_files_are_superseded(spark, warehouse):
+    warehouse.replace("facts", table(spark, (1, "a", 1), (2, "b", 2)), "period")
+    for rows in ([(2, "b", 3)], [(2, "b", 4)], []):
+        warehouse.replace_partitions("facts", table(spark, *rows), "period")
+    assert [Path(folder).name.split("_")[0] for folder in warehouse.superseded("facts")] == ["version=00000002"]
+
+
 def test_partitions_of_an_unpartitioned_table_cannot_be_replaced(spark, warehouse):
     warehouse.replace("facts", table(spark, (1, "a", 1)))
     with pytest.raises(ValueError, match="not partitioned"):
