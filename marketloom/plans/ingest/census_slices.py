@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import DataFrame
 
 from marketloom.functions import codes
-from marketloom.functions.expressions import derived, literals, moment, named
-from marketloom.functions.text import matches, replaced, stripped
+from marketloom.functions.expressions import derived, literal, literals, moment, named
+from marketloom.functions.text import replaced, stripped
 from marketloom.grain import TARGET_SECTORS
 from marketloom.operators.joins import stacked
 from marketloom.operators.layouts import Layout, read_by_header
@@ -36,6 +36,12 @@ _LAYOUT = Layout(
 ALL_STATES = ("all", "us", "usa", "*")
 
 
+def slice_name(file_name: str) -> str:
+    """``2024_q1_industry_44_45`` for a file that ends in ``qcew_2024_q1_industry_44-45.csv``; else empty."""
+    pattern = literal(r"qcew_([0-9]+_q[1-4]_industry_[^/]+)\.csv\z")
+    return f"replace(regexp_extract({file_name}, {pattern}, 1), '-', '_')"
+
+
 @dataclass(frozen=True)
 class SliceSelection:
     """Which part of the census to prepare. ``states`` is ``all`` or comma-separated state codes."""
@@ -44,11 +50,16 @@ class SliceSelection:
     sectors: Sequence[str] = TARGET_SECTORS
     states: str = "all"
 
+    def slices(self) -> list[str]:
+        """The names of the selected slices, as ``slice_name`` gives them."""
+        return [
+            f"{year}_q{quarter}_industry_{sector.replace('-', '_')}"
+            for year, quarter, sector in product(self.years, (1, 2, 3, 4), self.sectors)
+        ]
+
     def file_condition(self) -> str:
-        """Whether a ``file_name`` is a selected slice. A ranged sector may be written 44-45 or 44_45."""
-        years = "|".join(str(year) for year in self.years)
-        sectors = "|".join("[-_]".join(map(re.escape, re.split("[-_]", sector))) for sector in self.sectors)
-        return matches("file_name", rf".*qcew_(?:{years})_q[1-4]_industry_(?:{sectors})\.csv")
+        """Whether a ``file_name`` is a selected slice."""
+        return f"{slice_name('file_name')} IN ({literals(self.slices()) or 'NULL'})"
 
     def state_condition(self) -> str:
         """Whether a row's ``area_fips`` lies in a selected state."""
@@ -103,11 +114,14 @@ def prepare_census(
 ) -> DataFrame:
     """Write the loadable census data set and the per-slice report; returns the rows as written.
 
-    A slice that never landed is simply absent. Keeping no row at all is an error.
+    A slice that never landed is skipped with a warning. Keeping no row at all is an error.
     """
     rows = county_rows(slices, selection, loaded_at)
     written = warehouse.export_csv(CENSUS_LOAD.delivery, rows, CENSUS_LOAD.file_name, allow_empty=False)
     report = warehouse.replace(REPORT_TABLE, slice_report(slices, written, selection))
-    totals = report.selectExpr("sum(kept_rows)", "count(*)").first()
-    log.info("prepared %d census rows from %d slices; see table %s", *totals, REPORT_TABLE)
+    kept, landed = report.selectExpr("sum(kept_rows)", f"collect_set({slice_name('source_file_name')})").first()
+    log.info("prepared %d census rows from %d slices; see table %s", kept, len(landed), REPORT_TABLE)
+    missing = sorted(set(selection.slices()) - set(landed))
+    if missing:
+        log.warning("skipped %d slices that have not landed: %s", len(missing), ", ".join(missing))
     return written

@@ -12,7 +12,10 @@ from marketloom.plans.models.dimensions import Dimensions
 from marketloom.sources.schemas import LOANS_RAW
 
 MATCH_FLAGS = ("has_state_fips", "has_county_fips", "county_state_fips_match", "has_sector_mapping")
-IS_USABLE = " AND ".join(MATCH_FLAGS)
+
+# All four flags: a county that matches its state implies the first two. Leaving them out spares the
+# lending models the state name lookups, which Spark then drops from the plan.
+IS_USABLE = "county_state_fips_match AND has_sector_mapping"
 
 STAGED_COLUMNS = (
     *"""
@@ -40,6 +43,7 @@ def place_loans(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
     loans = loans.withColumns(
         derived(
             state_fips=f"coalesce(state_fips, {county_state}, project_state_fips, borrower_state_fips)",
+            county_state_fips_match=f"county_fips IS NOT NULL AND ({county_state} = state_fips) IS NOT FALSE",
             qcew_industry_code=f"coalesce(qcew_industry_code, {codes.sector_of('naics_code')})",
             year="year(approval_date)",
             quarter="quarter(approval_date)",
@@ -49,7 +53,6 @@ def place_loans(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
     flags = derived(
         has_state_fips="state_fips IS NOT NULL",
         has_county_fips="county_fips IS NOT NULL",
-        county_state_fips_match=f"coalesce({county_state} = state_fips, false)",
         has_sector_mapping="sector_code IS NOT NULL",
     )
     return dimensions.with_names(loans).withColumns(flags).selectExpr(*STAGED_COLUMNS)

@@ -51,7 +51,7 @@ def test_a_missing_landing_folder_says_so(spark, tmp_path):
         queries.county_lookup(spark, str(tmp_path))
 
 
-def test_slices_are_read_by_their_own_headers_and_reported(spark, tmp_path, warehouse):
+def test_slices_are_read_by_their_own_headers_and_reported(spark, tmp_path, warehouse, caplog):
     folder = land(
         tmp_path,
         {
@@ -74,6 +74,7 @@ def test_slices_are_read_by_their_own_headers_and_reported(spark, tmp_path, ware
         ("07002", "44_45", "3", " 4", None),
     ]
     assert [row[1:] for row in sorted(warehouse.read(REPORT_TABLE).collect())] == [(1, 1, 1), (1, 1, 1), (0, 0, 0)]
+    assert "skipped 5 slices that have not landed: 2020_q1_industry_44_45," in caplog.text
     part = next(Path(warehouse.export_folder("qcew_prepared")).glob("qcew/*/part-*.gz"))
     assert gzip.decompress(part.read_bytes()).decode().splitlines()[0] == ",".join(CENSUS_RAW.names)
 

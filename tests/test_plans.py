@@ -46,7 +46,7 @@ def test_the_mart_reads_each_source_once_and_ranks_in_one_shuffle(spark, sample_
     assert plan.count("Exchange hashpartitioning(county_fips, qcew_industry_code") <= 5
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
     assert "EqualTo(own_code,5)" in scan_of(plan, "qcew_raw") and "title" not in scan_of(plan, "qcew_raw")
-    assert "borrower_name" not in scan_of(plan, "loans_raw")
+    assert not re.search("borrower_|project_", scan_of(plan, "loans_raw"))
 
 
 def test_the_latest_quarter_reaches_the_loan_scan(spark, sample_dir, plan_of):
