@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marketloom.errors import DuplicateKeyError
-from marketloom.functions.expressions import aliased
-from marketloom.operators.joins import stacked
 from marketloom.plans.models.dimensions import KEYS
 from marketloom.sources.schemas import TABLES
 from marketloom.sources.warehouse import Warehouse
@@ -26,12 +24,6 @@ def seed_dimension(rows: DataFrame, name: str, warehouse: Warehouse) -> DataFram
 
 def list_dimensions(ref_state: DataFrame, ref_sector: DataFrame) -> DataFrame:
     """Both tables as one list."""
-    states = ref_state.selectExpr(
-        *aliased(reference_table="'state'", ref_key="state_fips", ref_code="state_abbr", ref_name="state_name")
-    )
-    sectors = ref_sector.selectExpr(
-        *aliased(reference_table="'sector'", ref_key="qcew_industry_code", ref_code="sector_code"),
-        *aliased(ref_name="sector_name"),
-        "is_core_target",
-    )
-    return stacked(states, sectors)
+    states = ref_state.selectExpr("'state'", "state_fips", "state_abbr", "state_name", "NULL")
+    sectors = ref_sector.selectExpr("'sector'", "qcew_industry_code", "sector_code", "sector_name", "is_core_target")
+    return states.union(sectors).toDF("reference_table", "ref_key", "ref_code", "ref_name", "is_core_target")

@@ -1,7 +1,8 @@
 -- The data lines that a load takes, each field read in every type.
 WITH lines AS (
     SELECT file_name[1:3] = 'sba' AS is_loan,
-        [if(is_loan, trim(x, ' '), x) FOR x IN regexp_extract_all(line || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)] AS raw,
+        [if(is_loan, trim(x, ' '), x) FOR x IN regexp_extract_all(line || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)]
+            AS raw,
         [if(x LIKE '"%"', replace(x[2:-2], '""', '"'), x) FOR x IN raw] AS fields
     FROM stage_lines
     WHERE line_no > 1 AND line <> '' AND regexp_full_match(file_name,

@@ -11,7 +11,8 @@ WITH texts AS (
             FOR x IN [fiscal_year, jobs_supported]] AS counts
     FROM placed_export_rows
 )
-SELECT file_name AS source_file_name, program, loan_name, COLUMNS('^borrower_'), digits AS naics_code, naics_description,
+SELECT file_name AS source_file_name, program, loan_name, COLUMNS('^borrower_'), digits AS naics_code,
+    naics_description,
     CASE WHEN regexp_full_match(day, '\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}')
         THEN try_strptime(day, ['%Y-%m-%d', '%m/%d/%Y'])::DATE END AS approval_date,
     counts[1] AS fiscal_year, amounts[1] AS gross_approval_amount, amounts[2] AS initial_approval_amount,

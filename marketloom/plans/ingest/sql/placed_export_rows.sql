@@ -3,13 +3,15 @@
 WITH placed AS (
     SELECT * REPLACE (
         nullif(upper(trim(borrower_state, E' \t')), '') AS borrower_state,
-        upper(coalesce(nullif(trim(project_state, E' \t'), ''), nullif(trim(borrower_state, E' \t'), ''))) AS project_state,
+        upper(coalesce(nullif(trim(project_state, E' \t'), ''), nullif(trim(borrower_state, E' \t'), '')))
+            AS project_state,
         if(trim(project_county, E' \t') <> '', project_county, borrower_county) AS project_county)
     FROM loan_export_rows
 ),
 keyed AS (
     SELECT *,
-        nullif(array_to_string(regexp_extract_all(upper(project_county), '[A-Z0-9]+'), ' '), '') AS project_county_clean,
+        nullif(array_to_string(regexp_extract_all(upper(project_county), '[A-Z0-9]+'), ' '), '')
+            AS project_county_clean,
         (SELECT min(state_fips) FROM ref_state
             WHERE array_to_string(regexp_extract_all(project_state, '[A-Z0-9]+'), ' ')
                 IN (upper(state_abbr), upper(state_name))) AS state_fips

@@ -28,14 +28,14 @@ STAGED_COLUMNS = (
     *MATCH_FLAGS,
 )
 
-_TYPED_TEXT = [field.name for field in LOANS_RAW if field.dataType == StringType() and field.name != "source_file_name"]
+_FREE_TEXT = [field.name for field in LOANS_RAW if field.dataType == StringType() and field.name != "source_file_name"]
 _STATES = ("borrower_state", "project_state", "lender_state")
 
 
 def place_loans(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Every raw loan, dated or not, with tidy text, state, sector, quarter and the match flags."""
     loans = raw.withColumns(
-        derived(**{name: tidied(f"upper({name})" if name in _STATES else name) for name in _TYPED_TEXT})
+        derived(**{name: tidied(f"upper({name})" if name in _STATES else name) for name in _FREE_TEXT})
     )
     loans = dimensions.with_state_code(loans, "project_state", "project_state_fips")
     loans = dimensions.with_state_code(loans, "borrower_state", "borrower_state_fips")
@@ -43,6 +43,7 @@ def place_loans(raw: DataFrame, dimensions: Dimensions) -> DataFrame:
     loans = loans.withColumns(
         derived(
             state_fips=f"coalesce(state_fips, {county_state}, project_state_fips, borrower_state_fips)",
+            # Only a state code that came with the load can contradict the county; a missing one is taken from it.
             county_state_fips_match=f"county_fips IS NOT NULL AND ({county_state} = state_fips) IS NOT FALSE",
             qcew_industry_code=f"coalesce(qcew_industry_code, {codes.sector_of('naics_code')})",
             year="year(approval_date)",

@@ -2,7 +2,8 @@
 -- uses: lending_trend, opportunity_mart
 WITH paces AS (
     SELECT *,
-        ifnull((loans_4q - loans_prior_4q) * abs(loans_4q - loans_prior_4q) / nullif(loans_4q + loans_prior_4q, 0), 0) AS l,
+        ifnull((loans_4q - loans_prior_4q) * abs(loans_4q - loans_prior_4q) / nullif(loans_4q + loans_prior_4q, 0), 0)
+            AS l,
         ifnull((100 * (amount_4q - amount_prior_4q))::BIGINT
             / nullif((100 * (abs(amount_4q) + abs(amount_prior_4q)))::BIGINT, 0), 0) AS a
     FROM lending_trend
@@ -16,8 +17,10 @@ ranked AS (
         by_amount AS (PARTITION BY period_id, qcew_industry_code, sign(a))
 ),
 scored AS (
-    SELECT 'opportunity_score_v2_momentum' AS scoring_version, ranked.* EXCLUDE (l, a, l_steps, a_steps, l_lead, a_lead),
-        ROUNDED{50 * l_steps * a_steps + 30 * l_lead * a_steps + 20 * a_lead * l_steps; l_steps * a_steps; 2} AS momentum,
+    SELECT 'opportunity_score_v2_momentum' AS scoring_version,
+        ranked.* EXCLUDE (l, a, l_steps, a_steps, l_lead, a_lead),
+        ROUNDED{50 * l_steps * a_steps + 30 * l_lead * a_steps + 20 * a_lead * l_steps; l_steps * a_steps; 2}
+            AS momentum,
         ROUNDED{3000 * (ongoing_growth_score + expected_growth_score) + 2500 * underserved_score
             + 1000 * lender_fragmentation_score + 500 * momentum; 10000; 2} AS final,
         final_opportunity_score AS baseline_score, opportunity_tier AS baseline_tier

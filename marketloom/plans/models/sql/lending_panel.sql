@@ -15,8 +15,10 @@ lenders AS (
 SELECT 'sba_lending_v1' AS model_version, markets.* EXCLUDE (loans, n, cents),
     n AS sba_loan_count,
     list_sum([l.gross FOR l IN loans])::DECIMAL(28, 2) AS sba_gross_approval_amount,
-    list_sum([ifnull(l.initial_approval_amount, l.gross) FOR l IN loans])::DECIMAL(28, 2) AS sba_initial_approval_amount,
-    list_sum([ifnull(l.current_approval_amount, l.gross) FOR l IN loans])::DECIMAL(28, 2) AS sba_current_approval_amount,
+    list_sum([ifnull(l.initial_approval_amount, l.gross) FOR l IN loans])::DECIMAL(28, 2)
+        AS sba_initial_approval_amount,
+    list_sum([ifnull(l.current_approval_amount, l.gross) FOR l IN loans])::DECIMAL(28, 2)
+        AS sba_current_approval_amount,
     list_sum([ifnull(l.jobs_supported, 0) FOR l IN loans])::BIGINT AS sba_jobs_supported,
     ifnull(lender_count, 0) AS active_lender_count,
     n - list_count([l.lender_name FOR l IN loans]) AS loans_missing_lender_name,

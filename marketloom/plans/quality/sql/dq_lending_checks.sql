@@ -11,8 +11,10 @@ checks(name, severity, expected, observed) AS (
     ('key_fields_not_null', 'ERROR', '0', (SELECT count(*) FROM m WHERE state_fips || state_abbr || state_name
         || county_fips || qcew_industry_code || year || quarter || period_id IS NULL)),
     ('unique_county_industry_quarter_key', 'ERROR', '0',
-        (SELECT count(*) FROM (SELECT 1 FROM m GROUP BY county_fips, qcew_industry_code, period_id HAVING count(*) > 1))),
-    ('amounts_non_negative', 'ERROR', '0', (SELECT count(*) FROM cells WHERE name LIKE '%approval_amount' AND value < 0)),
+        (SELECT count(*) FROM (SELECT 1 FROM m GROUP BY county_fips, qcew_industry_code,
+            period_id HAVING count(*) > 1))),
+    ('amounts_non_negative', 'ERROR', '0', (SELECT count(*) FROM cells
+        WHERE name LIKE '%approval_amount' AND value < 0)),
     ('counts_non_negative', 'ERROR', '0', (SELECT count(*) FROM cells
         WHERE name IN ('sba_loan_count', 'active_lender_count', 'sba_jobs_supported') AND value < 0)),
     ('lender_hhi_between_0_and_1', 'ERROR', '0',

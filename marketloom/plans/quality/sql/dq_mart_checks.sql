@@ -4,16 +4,19 @@ WITH m AS (FROM opportunity_mart),
 checks(name, severity, expected, observed) AS (
     VALUES ('mart_row_count_positive', 'ERROR', '> 0', (SELECT count(*) FROM m)),
     ('mart_preserves_qcew_base_rows', 'ERROR',
-        (SELECT 'equals INT.INT_QCEW_GROWTH_SCORES row count: ' || count(*) FROM growth_scores), (SELECT count(*) FROM m)),
+        (SELECT 'equals INT.INT_QCEW_GROWTH_SCORES row count: ' || count(*) FROM growth_scores),
+        (SELECT count(*) FROM m)),
     ('mart_key_fields_not_null', 'ERROR', '0', (SELECT count(*) FROM m WHERE scoring_version || state_fips || state_abbr
         || state_name || county_fips || qcew_industry_code || year || quarter || period_id IS NULL)),
     ('mart_unique_scored_key', 'ERROR', '0',
-        (SELECT count(*) FROM (SELECT 1 FROM m GROUP BY county_fips, qcew_industry_code, period_id HAVING count(*) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM m GROUP BY county_fips, qcew_industry_code,
+            period_id HAVING count(*) > 1))),
     ('scores_between_0_and_100', 'ERROR', '0',
         (SELECT count(*) FROM m WHERE least(*COLUMNS('_score$')) < 0 OR greatest(*COLUMNS('_score$')) > 100)),
     ('tier_valid_values', 'ERROR', '0',
         (SELECT count(*) FROM m WHERE opportunity_tier NOT IN (SELECT opportunity_tier FROM opportunity_tiers))),
-    ('mart_non_negative_market_values', 'ERROR', '0', (SELECT count(*) FROM (SELECT unnest([qtrly_estabs, sba_loan_count,
+    ('mart_non_negative_market_values', 'ERROR', '0',
+        (SELECT count(*) FROM (SELECT unnest([qtrly_estabs, sba_loan_count,
         sba_gross_approval_amount, sba_loans_per_100_establishments, sba_dollars_per_establishment]) AS x FROM m)
         WHERE x < 0)),
     ('recommendation_present', 'WARN', '0', (SELECT count(*) FROM m WHERE ifnull(trim(recommendation), '') = '')),

@@ -77,9 +77,14 @@ def overview(mart: DataFrame, latest_period_id: int | None) -> DataFrame:
         mart.withColumn("period_scope", F.explode(scopes))
         .groupBy("period_scope")
         .agg(
-            *named(**counts, min_period_id="min(period_id)", max_period_id="max(period_id)", **tiers),
-            *named(avg_final_score=exact_mean("final_opportunity_score")),
-            *named(latest_approval_date="max(latest_approval_date)"),
+            *named(
+                **counts,
+                min_period_id="min(period_id)",
+                max_period_id="max(period_id)",
+                **tiers,
+                avg_final_score=exact_mean("final_opportunity_score"),
+                latest_approval_date="max(latest_approval_date)",
+            )
         )
     )
     both_scopes = listed(mart.sparkSession, [("all",), ("latest",)], "period_scope string")

@@ -8,7 +8,8 @@ WITH scored AS (
 edges AS (
     SELECT DISTINCT (v[last * d // 10 + 1] * (10 - last * d % 10) + v[(last * d + 9) // 10 + 1] * (last * d % 10)) // 10
         AS edge
-    FROM (SELECT *, unnest(range(11)) AS d FROM (SELECT list(units ORDER BY units) AS v, count(*) - 1 AS last FROM scored))
+    FROM (SELECT *, unnest(range(11)) AS d FROM (SELECT list(units ORDER BY units) AS v, count(*) - 1 AS last
+        FROM scored))
 )
 SELECT score_decile, count(*) AS row_count, avg(score) AS avg_score, median(growth) AS median_next_qtr_growth,
     avg(growth) AS mean_next_qtr_growth, avg((growth > 0)::INT) AS positive_growth_rate

@@ -161,7 +161,7 @@ def test_a_malformed_line_aborts_the_load_as_the_audit_foretells(
 ):
     folder = land(tmp_path, {f"{stem}_1.csv": f"header\n{loan_line()}"})
     load(spark, folder, warehouse.root.path)
-    land(tmp_path, {f"{stem}_2.csv": f"header\n{loan_line()}\n{bad_line}"})
+    land(tmp_path, {f"{stem}_2.csv": "\n".join(["header", *[loan_line()] * 5000, bad_line])})
     assert [row.verdict for row in sorted(queries.stage_file_audit(spark, folder).collect())] == ["loads", "aborts"]
     with pytest.raises(LayoutError, match=f"_2.csv has a line with {fault}"):
         load(spark, folder, warehouse.root.path)
