@@ -24,7 +24,7 @@ def csv_record(line: str, width: int, **options: str) -> str:
 
 def null_for(text: str, words: Iterable[str]) -> str:
     """``text``, or null where it is one of the words that a source writes for a missing value."""
-    return f"IF(array_contains(array({literals(words)}), {text}), NULL, {text})"
+    return f"IF(find_in_set({text}, {literal(','.join(words))}) = 0, {text}, NULL)"
 
 
 def without_padding(line: str) -> str:

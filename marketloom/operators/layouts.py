@@ -64,7 +64,7 @@ def read_by_header(files: HeadedFiles, layout: Layout) -> DataFrame:
 
     lines = files.lines.join(broadcast_if_small(positions.drop("example")), "header")
     missing = (*layout.missing_words, _END_MARK)
-    columns = {name: null_for(f"get(fields, positions[{at}])", missing) for at, name in enumerate(layout.columns)}
+    columns = {name: null_for(f"get(fields, get(positions, {at}))", missing) for at, name in enumerate(layout.columns)}
     fits = f"array_position(slice(fields, 1, header_end), {literal(_END_MARK)}) > 0"
     return _with_fields(lines, "line", layout, widest).selectExpr(
         *files.lines.columns, *aliased(fits_header=fits, **columns)

@@ -50,7 +50,7 @@ CENSUS_LOAD = RawLoad(
     folder="qcew",
     stem="qcew_county_industry_qtr_us_v1",
     schema=CENSUS_RAW,
-    null_words=("", "NULL", "null", "NaN", "nan"),
+    null_words=("NULL", "null", "NaN", "nan"),
     strict=False,
 )
 LOAN_LOAD = RawLoad(
@@ -59,7 +59,7 @@ LOAN_LOAD = RawLoad(
     folder="sba",
     stem="sba_7a_loans_us_v1",
     schema=LOANS_RAW,
-    null_words=("", "NULL", "null"),
+    null_words=("NULL", "null"),
     strict=True,
 )
 LOADS = (CENSUS_LOAD, LOAN_LOAD)

@@ -119,6 +119,12 @@ def test_csv_fields(spark):
     assert_maps(spark, delimited.csv_record("x", 3), cases)
 
 
+def test_only_whole_null_words_count(spark):
+    kept = ["N", "NA,NULL", "NA,", " NA", "na", "NULLS"]
+    cases = {**dict(zip(kept, kept, strict=True)), **dict.fromkeys(["NA", "NULL", None])}
+    assert_maps(spark, delimited.null_for("x", ["NA", "NULL"]), cases)
+
+
 def test_width_and_open_quotes(spark):
     cases = {"a,b": (2, False), '"a,b",c': (2, False), 'a,"b,c': (2, True), '"""",é,': (3, False)}
     assert_maps(spark, f"struct({delimited.csv_width('x')}, {delimited.has_open_quote('x')})", cases)

@@ -78,6 +78,15 @@ def test_running_totals_continue_across_ranges(spark):
         assert [(row.total, row.total_overall) for row in found] == [(total, sums[-1]) for total in sums]
 
 
+def test_running_totals_are_the_same_after_shuffle_output_is_lost(spark):
+    totals = with_running_totals(spark.range(5000).selectExpr("hash(id) AS k"), ["k"], {"place": "1"})
+    before = sorted(totals.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(totals.collect()) == before
+    assert [row.place for row in before] == list(range(1, 5001))
+
+
 def test_numbering_and_top_agree(spark):
     frame = listed(spark, [(key, None if key % 9 == 0 else key % 4) for key in range(300)], "k int, v int")
     order = [F.desc_nulls_last("v"), "k"]
