@@ -33,6 +33,10 @@ class Location:
         """The absolute, percent-encoded path, as it appears in ``_metadata.file_path``."""
         return self._file_system.makeQualified(self._path).toUri().getRawPath()
 
+    def uri(self) -> str:
+        """The full, percent-encoded address, with the scheme that Spark would use."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

@@ -31,13 +31,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/marketloom/{purpose}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, **options: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table that lasts as long as the application.
 
     Later steps start from the table: they prune its columns, know its size and never redo its lineage.
+    ``options`` go to the Parquet writer.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "step")
-    frame.write.parquet(folder)
+    frame.write.options(**options).parquet(folder)
     Location(spark, folder).remove_at_exit()
     return spark.read.schema(frame.schema).parquet(folder)
