@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -55,6 +57,17 @@ class Location:
         if not self._file_system.rename(draft, self._path):
             raise OSError(f"could not create {self.path}")
 
+
+class OwnFolder(Location):
+    """A folder with a fresh random name under ``parent``. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid4().hex}")
+
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._path)
+        self._file_system.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
-        """Have this folder removed when the application ends."""
+        """Have this folder, which must exist by now, removed when the application ends."""
         self._file_system.deleteOnExit(self._path)

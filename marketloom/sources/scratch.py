@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.errors import MarketloomError
-from marketloom.sources.folders import Location
+from marketloom.sources.folders import OwnFolder
+
+_step_tables: ContextVar[list[OwnFolder] | None] = ContextVar("step_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session, whose tasks all see one disk, falls back to a temporary folder.
+    Only a session that runs in one process falls back to a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise MarketloomError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="marketloom-"))
-    return context.getCheckpointDir()
+    return _process_folder()
+
+
+@cache
+def _process_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="marketloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file://{Path(folder).resolve()}"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
+def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/marketloom/{purpose}-{uuid4().hex}"
+    return OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/marketloom", purpose)
 
 
 def materialize(frame: DataFrame, **options: str) -> DataFrame:
@@ -39,6 +53,23 @@ def materialize(frame: DataFrame, **options: str) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "step")
-    frame.write.options(**options).parquet(folder)
-    Location(spark, folder).remove_at_exit()
-    return spark.read.schema(frame.schema).parquet(folder)
+    frame.write.options(**options).parquet(folder.path)
+    folder.remove_at_exit()
+    if (tables := _step_tables.get()) is not None:
+        tables.append(folder)
+    return spark.read.schema(frame.schema).parquet(folder.path)
+
+
+@contextmanager
+def keeping_last_table() -> Iterator[None]:
+    """Of the tables that the block materializes, remove all but the last, its result, when the block ends."""
+    tables: list[OwnFolder] = []
+    token = _step_tables.set(tables)
+    try:
+        yield
+    finally:
+        _step_tables.reset(token)
+        for folder in tables[:-1]:
+            folder.remove()
+        if (outer := _step_tables.get()) is not None:
+            outer.extend(tables[-1:])

@@ -46,7 +46,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = Location(spark, root or new_folder(spark, "warehouse"))
+        self.root = Location(spark, root or new_folder(spark, "warehouse").path)
 
     def tables(self) -> list[str]:
         """The names of everything stored here."""
