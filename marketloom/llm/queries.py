@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm import decontamination, line_dedup, packing, quality, token_store
+from marketloom.llm import (
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    packing,
+    quality,
+    substring_dedup,
+    token_store,
+    toxicity,
+)
 from marketloom.llm.tokenizing import tokenizer_definition
-from marketloom.sources.folders import Location
 from marketloom.sources.scratch import new_folder
 from marketloom.sources.tables import read_table
 
@@ -20,20 +30,42 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return read_table(spark, data_dir, name, declared=False)
 
 
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of what remains."""
+    return substring_dedup.remove_repeated_substrings(corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write all documents as a token store, read it back, and give each one's place, length and checksum.
 
     Without ``store_dir`` the store lasts as long as the application.
     """
-    folder = store_dir or new_folder(spark, "tokens")
+    scratch = None if store_dir else new_folder(spark, "tokens")
+    folder = scratch.path if scratch else store_dir
     tokenizer = tokenizer_definition(STORE_TOKENIZER)
     token_store.write_token_store(corpus_table(spark, data_dir), folder, tokenizer, STORE_END_ID)
-    if not store_dir:
-        Location(spark, folder).remove_at_exit()
+    if scratch:
+        scratch.remove_at_exit()
     stored = token_store.read_token_store(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of each document, from a model that never saw the quarter of them that is ``held_out``."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    docs = corpus_table(spark, data_dir)
+    model = language_id.fit_language_model(docs.where(fold != 2))
+    return language_id.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", fold.eqNullSafe(2).alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base counts of each document, and whether the weighted votes of the quality rules keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -41,6 +73,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where documents link if three quarters of their five-word shingles agree."""
+    components = jaccard_join.JaccardJoin(corpus_table(spark, data_dir)).components()
+    return components.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected severity of each document, and whether it is toxic."""
+    docs = corpus_table(spark, data_dir).select("doc_id", "text")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir)).drop("text")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model that the labelled documents of the data folder teach."""
+    return toxicity.fit_toxicity_model(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "labels"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4096 tokens."""
     return packing_layout(corpus_table(spark, data_dir))
@@ -63,3 +112,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     items = corpus_table(spark, data_dir, "benchmark")
     flagged = decontamination.flag_contaminated(corpus_table(spark, data_dir), items)
     return flagged.select("doc_id", "contaminated", "containment", F.size("item_ids").alias("n_items"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    extracted = html_extraction.extract_main_text(corpus_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
