@@ -40,11 +40,23 @@ class Tree:
         sides = (cls.fit(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low))
         return cls(verdict, *split, *sides)
 
+    @classmethod
+    def fit_stratified(cls, features: np.ndarray, labels: np.ndarray, stratum: int) -> Tree:
+        """A tree that first tells apart all values of one feature, so that no stratum is judged by another's rows."""
+        values = np.unique(features[:, stratum])
+        if len(values) < 2:
+            return cls.fit(features, labels)
+        threshold = float(values[:2].mean())
+        is_low = features[:, stratum] <= threshold
+        sides = (cls.fit_stratified(features[side], labels[side], stratum) for side in (is_low, ~is_low))
+        return cls(bool(labels.mean() > 0.5), stratum, threshold, *sides)
+
     def predict(self, features: np.ndarray) -> np.ndarray:
         verdicts = np.full(len(features), self.verdict)
         if self.low and self.high and len(features):
             is_low = features[:, self.feature] <= self.threshold
-            verdicts[is_low], verdicts[~is_low] = self.low.predict(features[is_low]), self.high.predict(features[~is_low])
+            verdicts[is_low] = self.low.predict(features[is_low])
+            verdicts[~is_low] = self.high.predict(features[~is_low])
         return verdicts
 
 

@@ -82,4 +82,5 @@ def fit_block_tree(labelled_pages: DataFrame, max_pages: int = 500) -> Tree:
 
 
 def _fit(pages: Sequence[Sequence[TextBlock]], labels: Iterable[bool]) -> Tree:
-    return Tree.fit(np.concatenate([block_features(page) for page in [[], *pages]]), np.fromiter(labels, bool))
+    features = np.concatenate([block_features(page) for page in [[], *pages]])
+    return Tree.fit_stratified(features, np.fromiter(labels, bool), stratum=FEATURES.index("zone"))

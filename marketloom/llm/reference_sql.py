@@ -1,0 +1,79 @@
+"""What some corpus queries return, restated by exhaustive comparison in SQL for DuckDB."""
+
+QUALITY_BASE_COUNTS = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents
+), placed AS (
+    SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), phrases AS (
+    SELECT row_no, place, word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS phrase
+    FROM placed WINDOW w AS (PARTITION BY row_no ORDER BY place)
+), repeated AS (
+    SELECT row_no, place FROM phrases WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1
+), covered AS (
+    SELECT row_no, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps(step) GROUP BY row_no
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (row_no)
+"""
+
+NEAR_DUPLICATE_COMPONENTS = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER w AS shingle
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), sized AS (
+    SELECT * FROM shingles JOIN sizes USING (doc_id)
+), links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 75 * (a.n_shingles + b.n_shingles - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON links.one = reached.other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, count(*) AS component_size
+FROM reached JOIN sizes USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
+BENCHMARK_CONTAMINATION = r"""
+WITH split AS (
+    SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+), placed AS (
+    SELECT is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), shingles AS (
+    SELECT DISTINCT is_item, id, string_agg(word, ' ') OVER w AS shingle
+    FROM placed WINDOW w AS (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER w = 5
+), items AS (
+    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n_shingles FROM shingles WHERE is_item
+), found AS (
+    SELECT id AS doc_id, item_id, count(*) / n_shingles AS share
+    FROM shingles JOIN items USING (shingle)
+    WHERE NOT is_item
+    GROUP BY id, item_id, n_shingles
+    HAVING 100 * count(*) >= 75 * n_shingles
+)
+SELECT doc_id, count(share) > 0 AS contaminated, coalesce(max(share), 0) AS containment,
+       CAST(count(item_id) AS INTEGER) AS n_items
+FROM documents LEFT JOIN found USING (doc_id)
+GROUP BY doc_id
+"""

@@ -155,9 +155,10 @@ class _Job:
         for some in map(echoes.__getitem__, runs_within(echoes["windows"], _WINDOWS_AT_ONCE)):
             is_repeat[ranges(some["start"], some["windows"])] = is_repeat[ranges(some["source"], some["windows"])]
 
-        starts, ends = true_runs(is_repeat)
-        ends = ends + self.width - 1
-        docs = np.searchsorted(block.offsets, starts, "right") - 1
+        # A gap before each document keeps the runs of neighbouring documents apart.
+        starts, ends = true_runs(np.insert(is_repeat, block.offsets[:-1], False))
+        docs = np.searchsorted(block.offsets + np.arange(len(block.offsets)), starts) - 1
+        starts, ends = starts - docs - 1, ends - docs - 1 + self.width - 1
         opens = run_heads(docs) | (starts > np.roll(ends, 1))
         starts, ends, docs = starts[opens], ends[np.roll(opens, -1)], docs[opens]
 
