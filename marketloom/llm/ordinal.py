@@ -35,15 +35,9 @@ class OrdinalModel:
 
     @classmethod
     def fit(
-        cls,
-        features: SparseRows,
-        n_features: int,
-        grades: np.ndarray,
-        lasso: float = 0.05,
-        ridge: float = 0.02,
-        steps: int = 300,
+        cls, features: SparseRows, n_features: int, grades: np.ndarray, ridge: float = 0.2, steps: int = 300
     ) -> OrdinalModel:
-        """Maximise the penalised likelihood of ``grades`` from 0 up.
+        """Maximise the likelihood of ``grades`` from 0 up, less ``ridge`` times half the squared weights.
 
         Weights stay non-negative: a feature can only raise the grade, so adding harmless text hides nothing.
         The thresholds are fitted as a first value and positive gaps, which keeps them in order.
@@ -62,7 +56,7 @@ class OrdinalModel:
             by_bound = np.bincount(grades, too_low + squeeze, len(bounds))
             by_bound -= np.bincount(grades + 1, too_high + squeeze, len(bounds))
             by_weight = np.bincount(features.columns, features.values * (too_high - too_low)[features.rows], n_features)
-            return np.append(by_weight + lasso + ridge * model.weights, np.cumsum(by_bound[-2:0:-1])[::-1])
+            return np.append(by_weight + ridge * model.weights, np.cumsum(by_bound[-2:0:-1])[::-1])
 
         start = np.append(np.zeros(n_features), np.ones(n_thresholds))
         lower_bounds = np.append(np.zeros(n_features), np.where(np.arange(n_thresholds) > 0, _LEAST_GAP, -np.inf))

@@ -20,7 +20,7 @@ from marketloom.llm.ordinal import OrdinalModel, SparseRows
 from marketloom.llm.words import Words
 from marketloom.sources.scratch import keeping_last_table, materialize
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (3, 4, 5, 6, 7)
 # A term is the upper 48 bits of a hash. The lower 16 hold the number of its text within a slice.
 _TEXT_BITS = 16
 _FILTER_BITS = 18
@@ -52,7 +52,7 @@ def fit_toxicity_model(
 
     Labels that only say 0 or 1 are refined: toxic documents with more marker terms than their median get grade 2.
     Null and negative grades and empty texts are passed over. Equal texts count once, with their highest grade.
-    Without both harmless and toxic examples nothing can be learned, and the model finds every text harmless.
+    If the labels show no marker, as when they are all of one kind, the model finds every text harmless.
     """
     graded = labels.select(F.col("doc_id").cast("long"), F.col(grade).cast("long").alias("grade")).where("grade >= 0")
     with keeping_last_table():
@@ -60,9 +60,9 @@ def fit_toxicity_model(
         sample = id_and_text(docs).where("text <> ''").join(drawn, "doc_id")
         sample = materialize(sample.groupBy("text").agg(F.max("grade").alias("grade")))
         n_docs, n_toxic = sample.selectExpr("count(*)", "count_if(grade > 0)").first()
-        if not 0 < n_toxic < n_docs:
+        markers = _select_markers(sample, n_toxic / n_docs, max_markers, min_evidence) if 0 < n_toxic < n_docs else []
+        if not len(markers):
             return ToxicityModel(np.zeros(0, np.int64), OrdinalModel(np.zeros(0), np.zeros(0)), np.zeros(1))
-        markers = _select_markers(sample, n_toxic / n_docs, max_markers, min_evidence)
         hits = annotate(sample, "text", lambda texts: _marker_lists(texts, markers), "found array<int>, n array<int>")
         examples = materialize(hits.withColumn("text", F.xxhash64("text")))
     # One id may stand for several texts, so the bound is applied once more.
