@@ -3,6 +3,7 @@
 Scores are ranked and cut into tiers after rounding, so a last-bit error at a tie can move a market
 by whole points. These helpers divide whole numbers down to one spare digit and round that digit,
 half away from zero. The result is a double that is the same on every machine and in every row order.
+A value too large for that fails the job; it is never approximated or taken for a missing one.
 """
 
 from __future__ import annotations
@@ -17,42 +18,58 @@ def finite(value: str) -> str:
     return f"nullif(nullif(nanvl({value}, NULL), double('inf')), double('-inf'))"
 
 
+def or_fail(attempt: str, may_be_null: str) -> str:
+    """The result of a ``try_`` function; an error if it is null by overflow, that is, unless ``may_be_null``."""
+    return f"coalesce({attempt}, IF({may_be_null}, NULL, raise_error('a value is too large for exact arithmetic')))"
+
+
 def whole_units(value: str, places: int) -> str:
     """A number with ``places`` decimals as a count of its smallest unit: 12.34 gives 1234."""
-    return f"try_cast(rint({value} * {10**places}) AS BIGINT)" if places else value
+    return or_fail(f"try_cast(rint({value} * {10**places}) AS BIGINT)", f"{value} IS NULL") if places else value
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int, factor: int = 1) -> str:
     """``factor * numerator / denominator`` of exact operands; null for a zero denominator.
 
-    The scaled numerator must fit its type, as counts, ranks and scores do; else the result is null.
+    The scaled numerator must fit its type, as counts, ranks and scores do.
+    """
+    scaled = or_fail(_scaled(numerator, places, factor), f"({numerator}) IS NULL")
+    return _rounded_digits(scaled, denominator, places)
+
+
+def rounded_wide_ratio(numerator: str, denominator: str, places: int, factor: int = 1, wide: str | None = None) -> str:
+    """``rounded_ratio`` for any bigint operands. Only rows that overflow pay for decimal arithmetic.
+
+    If ``numerator`` can itself overflow to null, ``wide`` gives it as a decimal.
     """
-    shift = 10 ** (places + 1)
-    digits = f"try_multiply({numerator}, {factor * shift}L) div nullif({denominator}, 0)"
-    return f"(round({digits}, -1) / {shift}D)"
+    exact = f"try_divide(CAST({wide or numerator} AS DECIMAL(20, 0)) * {factor}, {denominator})"
+    narrow = _rounded_digits(_scaled(numerator, places, factor), denominator, places)
+    return f"coalesce({narrow}, double(round({exact}, {places})))"
+
+
+def _scaled(numerator: str, places: int, factor: int) -> str:
+    return f"try_multiply({numerator}, {factor * 10 ** (places + 1)}L)"
 
 
-def rounded_wide_ratio(numerator: str, denominator: str, places: int, factor: int = 1) -> str:
-    """``rounded_ratio`` for any bigint operands. Only rows that overflow pay for decimal arithmetic."""
-    wide = f"try_divide(CAST({numerator} AS DECIMAL(19, 0)) * {factor}, {denominator})"
-    narrow = rounded_ratio(numerator, denominator, places, factor)
-    return f"coalesce({narrow}, double(round({wide}, {places})))"
+def _rounded_digits(scaled: str, denominator: str, places: int) -> str:
+    return f"(round({scaled} div nullif({denominator}, 0), -1) / {10 ** (places + 1)}D)"
 
 
-def truncated_ratio(numerator: str, denominator: str, places: int, estimate: str) -> str:
-    """A ratio of decimals cut off after ``places`` digits, which keeps comparing and rounding exact.
+def whole_quotient(numerator: str, denominator: str) -> str:
+    """The quotient of two decimals without its fraction, as a double; null for a zero denominator.
 
-    ``estimate`` is the same ratio as a double. It stands in where an operand or the quotient is too
-    large for exact arithmetic.
+    Unlike ``div`` it may exceed a bigint. Decimal division rounds, so the remainder says what to take off.
     """
-    digits = f"try_multiply({numerator}, {10**places}) div nullif({denominator}, 0)"
-    return f"coalesce(IF(abs({estimate}) < 1E{17 - places}, ({digits}) / {10**places}D, NULL), {estimate})"
+    divisor = f"nullif({denominator}, 0)"
+    quotient = or_fail(f"try_divide({numerator}, {divisor})", f"{numerator} IS NULL OR {divisor} IS NULL")
+    return f"(rint(double({quotient}) - double({numerator} % {divisor}) / double({divisor})) + 0D)"
 
 
 def percent_change(value: str, earlier: str, places: int, value_places: int = 0) -> str:
     """``100 * (value - earlier) / earlier`` of numbers with ``value_places`` decimals; null from 0."""
     value, earlier = whole_units(value, value_places), whole_units(earlier, value_places)
-    return rounded_wide_ratio(f"try_subtract({value}, {earlier})", earlier, places, factor=100)
+    wide = f"CAST({value} AS DECIMAL(19, 0)) - {earlier}"
+    return rounded_wide_ratio(f"try_subtract({value}, {earlier})", earlier, places, factor=100, wide=wide)
 
 
 def growth_percent(value: str, earlier: str, places: int, value_places: int = 0) -> str:

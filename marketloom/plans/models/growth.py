@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.arithmetic import difference, percent_change, rounded_wide_ratio, whole_units
+from marketloom.functions.arithmetic import difference, or_fail, percent_change, rounded_wide_ratio, whole_units
 from marketloom.functions.expressions import aliased
 from marketloom.grain import MARKET_QUARTER, SERIES
 from marketloom.plans.models.census import MARKET_COLUMNS, PANEL_MEASURES
@@ -23,7 +23,8 @@ class Measure:
     def trailing_mean(self, places: int) -> str:
         """The mean of the known values in the last four rows."""
         total = SERIES.trailing(f"try_sum({whole_units(self.column, self.places)})")
-        return rounded_wide_ratio(total, f"{self.trailing_count()} * {10**self.places}", places)
+        count = self.trailing_count()
+        return rounded_wide_ratio(or_fail(total, f"{count} = 0"), f"{count} * {10**self.places}", places)
 
     def trailing_deviation(self, places: int) -> str:
         """The sample standard deviation of the known values in the last four rows."""
@@ -69,9 +70,9 @@ FEATURE_LOOKBACK = 4
 _GROWTH_SIGNAL = """
     CASE
         WHEN estabs_prev_qtr IS NULL THEN 'insufficient_history'
-        WHEN sign(estabs_qoq_pct_chg) + sign(oty_qtrly_estabs_pct_chg) = -2 THEN 'negative_growth'
-        WHEN sign(estabs_qoq_pct_chg) + sign(oty_qtrly_estabs_pct_chg) = 2
-            AND (employment_qoq_pct_chg < 0) IS NOT TRUE THEN 'positive_growth'
+        WHEN estabs_qoq_pct_chg > 0 AND oty_qtrly_estabs_pct_chg > 0 AND (employment_qoq_pct_chg < 0) IS NOT TRUE
+            THEN 'positive_growth'
+        WHEN estabs_qoq_pct_chg < 0 AND oty_qtrly_estabs_pct_chg < 0 THEN 'negative_growth'
         ELSE 'mixed_growth'
     END
 """

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions import codes
-from marketloom.functions.arithmetic import rounded_ratio, truncated_ratio
+from marketloom.functions.arithmetic import or_fail, rounded_ratio, whole_quotient
 from marketloom.functions.expressions import aliased, banded, literal, named
 from marketloom.grain import MARKET_PERIOD, MARKET_QUARTER
 from marketloom.operators.ordering import with_running_totals
@@ -74,14 +74,15 @@ def market_lending(totals: DataFrame, dimensions: Dimensions) -> DataFrame:
             active_lender_count="count(lender_name)",
             loans_missing_lender_name=f"sum(IF(lender_name IS NULL, {count}, 0))",
             leader=f"min({_if_named(standing)})",
-            amount_hhi=_hhi(amount, largest_exact="1E28"),
-            count_hhi=_hhi(count, largest_exact="1E18"),
+            amount_squares=_squared_hundredths(amount),
+            count_squares=_squared_hundredths(count),
         ),
     )
+    indexes = aliased(amount_hhi=_hhi("amount_squares", amount), count_hhi=_hhi("count_squares", count))
     leader_amount = "(-leader.minus_amount)"
-    leader_share = truncated_ratio(leader_amount, amount, 5, f"try_divide(double({leader_amount}), {amount})")
+    leader_share = f"{whole_quotient(f'({leader_amount} * 100000)', amount)} / 100000"
     tier = banded("amount_hhi", CONCENTRATION_TIERS, "fragmented")
-    panel = markets.selectExpr(
+    panel = markets.selectExpr("*", *indexes).selectExpr(
         "*",
         *aliased(
             model_version=literal(LENDING_VERSION),
@@ -127,7 +128,7 @@ def lender_shares(totals: DataFrame) -> DataFrame:
 
 def _combined(totals: DataFrame) -> list[Column]:
     def combine(column: str) -> str:
-        if column.endswith("_date"):
+        if column.startswith(("first_", "latest_")):
             return f"{'min' if column.startswith('first') else 'max'}({column})"
         return f"CAST(sum({column}) AS {MONEY})" if column.endswith("_amount") else f"sum({column})"
 
@@ -138,13 +139,14 @@ def _if_named(value: str) -> str:
     return f"IF(lender_name IS NULL, NULL, {value})"
 
 
-def _hhi(size: str, largest_exact: str) -> str:
-    """The sum of the named lenders' squared shares of all ``size``, cut off after five decimals.
+def _squared_hundredths(size: str) -> str:
+    """The sum of the named lenders' squared ``size``, counted in hundredths, which uses all 38 digits."""
+    hundredths = f"try_cast({size} * 100 AS DECIMAL(19, 0))"
+    square = or_fail(f"try_multiply({hundredths}, {hundredths})", "false")
+    return or_fail(f"try_sum({_if_named(square)})", "count(lender_name) = 0")
 
-    ``largest_exact`` is the largest sum of squares that the column's type can hold.
-    """
-    rough_squares = f"sum({_if_named(f'pow({size}, 2)')})"
-    squares = f"IF({rough_squares} < {largest_exact}, try_sum({_if_named(f'try_multiply({size}, {size})')}), NULL)"
-    total = f"try_cast(sum({size}) AS DECIMAL(18, 2))"
-    estimate = f"try_divide({rough_squares}, pow(sum({size}), 2))"
-    return truncated_ratio(f"CAST({squares} AS DECIMAL(33, 4))", f"{total} * {total}", 5, estimate)
+
+def _hhi(squared_hundredths: str, total: str) -> str:
+    """The sum of squared shares of ``total``, cut off after five decimals, which keeps rounding and tiers exact."""
+    whole, tenth = f"try_cast({total} AS DECIMAL(19, 2))", f"try_cast({total} * 0.1 AS DECIMAL(19, 3))"
+    return f"{whole_quotient(squared_hundredths, or_fail(f'try_multiply({whole}, {tenth})', 'false'))} / 100000"

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions.arithmetic import percent_change, weighted_ratio
+from marketloom.functions.arithmetic import or_fail, percent_change, weighted_ratio
 from marketloom.functions.expressions import aliased, derived
 from marketloom.grain import MARKET_PERIOD, PEERS, SERIES
 from marketloom.operators.joins import stacked
 from marketloom.plans.models.lending import MONEY
-from marketloom.plans.models.mart import NEUTRAL_SCORE, SCORING_V2, Scoring, with_final_score
+from marketloom.plans.models.mart import SCORING_V2, Scoring, with_final_score
 
 TRAILING_TOTALS = ("loans_4q", "loans_prior_4q", "amount_4q", "amount_prior_4q")
 TREND_MEASURES = (*TRAILING_TOTALS, "loans_trend_pct", "amount_trend_pct")
@@ -34,7 +34,7 @@ def with_lending_trend(markets: DataFrame, lending: DataFrame) -> DataFrame:
         for span, oldest, newest in (("4q", 3, 0), ("prior_4q", 7, 4)):
             total = SERIES.periods_back(f"sum(new_{measure})", oldest, newest)
             totals[f"{measure}_{span}"] = f"CAST(coalesce({total}, 0) AS {data_type})"
-    cents = [f"try_cast({amount} * 100 AS BIGINT)" for amount in ("amount_4q", "amount_prior_4q")]
+    cents = [or_fail(f"try_cast({amount} * 100 AS BIGINT)", "false") for amount in ("amount_4q", "amount_prior_4q")]
     changes = aliased(
         loans_trend_pct=percent_change("loans_4q", "loans_prior_4q", 2), amount_trend_pct=percent_change(*cents, 2)
     )
@@ -79,7 +79,7 @@ def with_momentum_score(trends: DataFrame) -> DataFrame:
     return (
         trends.selectExpr("*", *aliased(**changes))
         .selectExpr("*", *aliased(**standings))
-        .withColumns(derived(lending_momentum_score=f"coalesce({score}, {NEUTRAL_SCORE})"))
+        .withColumns(derived(lending_momentum_score=score))
         .drop(*changes, *standings)
     )
 

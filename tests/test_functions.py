@@ -8,6 +8,7 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import types as T
 
 from marketloom.functions import arithmetic, codes, delimited, parsing, text
@@ -39,10 +40,17 @@ def test_percent_change_rounds_the_exact_value(spark, places):
 
 
 def test_percent_change_survives_zero_null_and_huge_values(spark):
-    cases = {(5, 0): None, (None, 4): None, (4, None): None, (3 * 10**17, 2 * 10**17): 50.0, (-(2**63), 2**62): None}
+    cases = {(5, 0): None, (None, 4): None, (4, None): None, (3 * 10**17, 2 * 10**17): 50.0, (-(2**63), 2**62): -300}
     assert_maps(spark, arithmetic.percent_change("a", "b", 6), cases, "a long, b long")
 
 
+@pytest.mark.parametrize("expression", [arithmetic.rounded_ratio("a", "3", 2), arithmetic.whole_units("double(a)", 2)])
+def test_an_overflow_is_an_error_and_not_a_null(spark, expression):
+    assert evaluate(spark, expression, [(None,)], "a long") == [None]
+    with pytest.raises(SparkRuntimeException, match="too large for exact arithmetic"):
+        evaluate(spark, expression, [(2**62,)], "a long")
+
+
 def test_a_tiny_fall_rounds_to_an_unsigned_zero(spark):
     (change,) = evaluate(spark, arithmetic.percent_change("a", "b", 2), [(999_999, 1_000_000)], "a long, b long")
     assert str(change) == "0.0"

@@ -6,6 +6,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from marketloom.errors import PublicationError
 from marketloom.operators.reshaping import listed
@@ -119,7 +120,7 @@ def test_concentration_at_the_tier_limits_and_beyond_reason(lending):
         "07003": [1] * 7,
         "07004": [100, -100],
         "07005": ["1000000.01", "-1000000"],
-        "07006": [huge] * 20,
+        "07006": [huge] * 8,
     }
     loans = [
         loan_row(f"Lender {number}", amount, county_fips=county)
@@ -133,7 +134,7 @@ def test_concentration_at_the_tier_limits_and_beyond_reason(lending):
         (0.1429, "fragmented"),
         (None, "unknown"),
         (pytest.approx(2.00000002e16), "high_concentration"),
-        (0.05, "fragmented"),
+        (0.125, "fragmented"),
         (None, "unknown"),
     ]
 
@@ -211,3 +212,9 @@ def test_borrower_columns_are_never_published(spark, warehouse):
     with pytest.raises(PublicationError, match="borrower_name"):
         publish(extract, warehouse)
     assert not warehouse.has(EXTRACT_TABLE)
+
+
+def test_totals_beyond_exact_arithmetic_fail_instead_of_being_approximated(lending):
+    panel = lending(*(loan_row(f"Lender {number}", "9999999999999999.99") for number in range(20)))
+    with pytest.raises(SparkRuntimeException, match="too large for exact arithmetic"):
+        panel.collect()
