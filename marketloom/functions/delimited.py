@@ -9,7 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from marketloom.functions.expressions import literal, literals
-from marketloom.functions.text import replaced
+from marketloom.functions.text import matches, replaced
+
+# A quoted stretch; doubled inner quotes look like two stretches side by side.
+_QUOTED = '(?:"[^"]*+")++'
 
 
 def csv_record(line: str, width: int, **options: str) -> str:
@@ -41,3 +44,29 @@ def csv_width(line: str) -> str:
 def has_open_quote(line: str) -> str:
     """Whether a line holds an odd number of double quotes."""
     return f"((octet_length({line}) - octet_length(replace({line}, '\"', ''))) % 2 = 1)"
+
+
+def is_well_quoted(line: str, padded: bool = False) -> str:
+    """Whether every quote encloses a whole field, or is doubled inside one. ``padded`` allows spaces around it."""
+    spaces = " *+" if padded else ""
+    return _consists_of(line, f'{spaces}{_QUOTED}{spaces}|[^",]*+')
+
+
+def ends_outside_quotes(line: str) -> str:
+    """Whether a line closes the quoted fields that it opens. Only a quote that starts a field opens one."""
+    return _consists_of(line, f'(?:{_QUOTED})?+(?!")[^,]*+')
+
+
+def field_count(record: str) -> str:
+    """The fields of a record in which only a quote that starts a field opens one."""
+    return f"size(split({replaced(record, f'(?<![^,]){_QUOTED}')}, ','))"
+
+
+def is_record_tail(line: str) -> str:
+    """Whether a line's first lone quote closes a field that it never opened, as when a field spans lines."""
+    closing = literal(r'\A(?:[^"]++|"")*+"(?:,|\z)')
+    return f"(NOT {is_well_quoted(line, padded=True)} AND {line} RLIKE {closing})"
+
+
+def _consists_of(line: str, field: str) -> str:
+    return f"(NOT contains({line}, '\"') OR {matches(line, f'(?:{field})(?:,(?:{field}))*+')})"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -16,22 +17,23 @@ from marketloom.sources.scratch import materialize
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 
 
+def is_smaller(frame: DataFrame, limit_bytes: int) -> bool:
+    """Whether ``frame`` reads files, and these hold no more than ``limit_bytes``."""
+    files = frame.inputFiles()
+    sizes = accumulate(Location(frame.sparkSession, unquote(file)).size() for file in files)
+    return bool(files) and all(size <= limit_bytes for size in sizes)
+
+
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a stored table, or a reduction of one, for broadcast if its files are small.
 
     A larger frame comes back unmarked. It then joins by shuffle, where adaptive execution splits
     the partitions of hot keys.
     """
-    files = frame.inputFiles()
-    size = 0
-    for file in files:
-        size += Location(frame.sparkSession, unquote(file)).size()
-        if size > limit_bytes:
-            return frame
-    return F.broadcast(frame) if files else frame
+    return F.broadcast(frame) if is_smaller(frame, limit_bytes) else frame
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate with one row per key, where one key may hold much of ``rows``.
 
     Adaptive execution cannot split a hot partition while the other side is still being aggregated in

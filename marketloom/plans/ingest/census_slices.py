@@ -19,6 +19,7 @@ from marketloom.operators.layouts import Layout, read_by_header
 from marketloom.plans.ingest.raw_loads import CENSUS_LOAD
 from marketloom.sources.lines import HeadedFiles
 from marketloom.sources.schemas import CENSUS_RAW
+from marketloom.sources.scratch import materialize
 from marketloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ _LAYOUT = Layout(
 )
 
 # Ways of asking for the whole country.
-ALL_STATES = ("all", "us", "usa", "*")
+ALL_STATES = ("all", "national", "us", "usa", "*")
 
 
 def slice_name(file_name: str) -> str:
@@ -116,10 +117,11 @@ def prepare_census(
 
     A slice that never landed is skipped with a warning. Keeping no row at all is an error.
     """
-    rows = county_rows(slices, selection, loaded_at)
-    written = warehouse.export_csv(CENSUS_LOAD.delivery, rows, CENSUS_LOAD.file_name, allow_empty=False)
-    report = warehouse.replace(REPORT_TABLE, slice_report(slices, written, selection))
-    kept, landed = report.selectExpr("sum(kept_rows)", f"collect_set({slice_name('source_file_name')})").first()
+    rows = materialize(county_rows(slices, selection, loaded_at))
+    kept = rows.count()
+    written = warehouse.export_csv(CENSUS_LOAD.delivery, rows, CENSUS_LOAD.file_name, allow_empty=False, rows=kept)
+    report = warehouse.replace(REPORT_TABLE, slice_report(slices, rows, selection))
+    landed = report.selectExpr(f"collect_set({slice_name('source_file_name')})").first()[0]
     log.info("prepared %d census rows from %d slices; see table %s", kept, len(landed), REPORT_TABLE)
     missing = sorted(set(selection.slices()) - set(landed))
     if missing:

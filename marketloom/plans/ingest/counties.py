@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions import codes
+from marketloom.functions import codes, parsing
 from marketloom.functions.expressions import aliased, derived, literal, named
 from marketloom.functions.text import clean_name, county_base_key, county_exact_key, stripped, unless_blank
 from marketloom.operators.fuzzy import near_matches
@@ -16,7 +16,7 @@ from marketloom.sources.lines import HeadedFiles
 from marketloom.sources.scratch import materialize
 
 _GAZETTEER = Layout(
-    columns={"geoid": ["GEOID"], "name": ["NAME"]},
+    columns={"geoid": ["GEOID"], "name": ["NAME"], "latitude": ["INTPTLAT"], "longitude": ["INTPTLONG"]},
     header_name=lambda field: f"upper({stripped(field)})",
     required=("geoid", "name"),
     separators="|\t",
@@ -29,7 +29,7 @@ _KEYS = {"exact": county_exact_key, "base": county_base_key}
 
 
 def read_gazetteer(files: HeadedFiles) -> DataFrame:
-    """Every county entry of every edition: ``file_name``, the codes, ``name`` and ``clean_name``."""
+    """Every county entry of every edition: ``file_name``, the codes, ``name``, ``clean_name`` and its point."""
     county_fips = codes.zero_filled("geoid", 5)
     return (
         read_by_header(files, _GAZETTEER)
@@ -39,6 +39,7 @@ def read_gazetteer(files: HeadedFiles) -> DataFrame:
             "file_name",
             "name",
             *aliased(county_fips=county_fips, state_fips=codes.state_of(county_fips), clean_name=clean_name("name")),
+            *aliased(**{degrees: parsing.number(stripped(degrees), "DOUBLE") for degrees in ("latitude", "longitude")}),
         )
     )
 
@@ -58,10 +59,7 @@ def build_lookup(gazetteer: DataFrame) -> DataFrame:
 
 def county_names(gazetteer: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per county with its state and its name in the last edition, by file name, that lists it."""
-    counties = gazetteer.groupBy("county_fips", "state_fips").agg(
-        *named(newest="max(struct(substring_index(file_name, '/', -1), name, clean_name))")
-    )
-    return counties.join(dimensions.states, "state_fips", "left").selectExpr(
+    return _newest_entries(gazetteer).join(dimensions.states, "state_fips", "left").selectExpr(
         "county_fips",
         "state_fips",
         "state_abbr",
@@ -69,6 +67,17 @@ def county_names(gazetteer: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
+def county_points(gazetteer: DataFrame) -> DataFrame:
+    """``latitude`` and ``longitude`` of the counties whose newest entry has a point on the globe."""
+    points = _newest_entries(gazetteer).select("county_fips", "newest.latitude", "newest.longitude")
+    return points.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+
+
+def _newest_entries(gazetteer: DataFrame) -> DataFrame:
+    entry = "struct(substring_index(file_name, '/', -1), name, clean_name, latitude, longitude)"
+    return gazetteer.groupBy("county_fips", "state_fips").agg(*named(newest=f"max({entry})"))
+
+
 def with_project_place(loans: DataFrame) -> DataFrame:
     """Settle where the money is used; the borrower's state and county stand in for blank ones."""
     state = f"nullif({stripped('upper({})')}, '')"

@@ -10,8 +10,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from marketloom.functions import codes, parsing
-from marketloom.functions.delimited import csv_width
-from marketloom.functions.expressions import derived, literal, literals, moment
+from marketloom.functions.delimited import csv_width, is_record_tail
+from marketloom.functions.expressions import aliased, derived, literal, literals, moment
 from marketloom.functions.text import digits_only, replaced, stripped, unless_blank
 from marketloom.grain import TARGET_SECTORS
 from marketloom.operators.layouts import Layout, read_by_header
@@ -19,8 +19,10 @@ from marketloom.plans.ingest.census_slices import ALL_STATES
 from marketloom.plans.ingest.counties import with_county_codes, with_project_place
 from marketloom.plans.ingest.raw_loads import LOAN_LOAD
 from marketloom.plans.models.dimensions import Dimensions
+from marketloom.session import concurrently
 from marketloom.sources.lines import HeadedFiles
 from marketloom.sources.schemas import LOAN_AMOUNTS, LOANS_RAW
+from marketloom.sources.scratch import materialize
 from marketloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,60 +46,77 @@ EXPORT_COLUMNS = {
     "project_county": ["projectcounty"],
     "project_state": ["projectstate"],
 }
-_LAYOUT = Layout(EXPORT_COLUMNS, header_name=lambda field: replaced(f"lower({field})", "[^a-z0-9]+"))
+LAYOUT = Layout(EXPORT_COLUMNS, header_name=lambda field: replaced(f"lower({field})", "[^a-z0-9]+"))
 
 
 @dataclass(frozen=True)
 class LoanSelection:
-    """Which loans to prepare. ``state`` is ``all`` or a project state as the exports abbreviate it."""
+    """Which loans to prepare. ``state`` is ``all``, ``national``, or a project state as the exports abbreviate it."""
 
     sectors: Sequence[str] = TARGET_SECTORS
     state: str = "all"
 
-    def condition(self) -> str:
-        """Whether a placed loan is selected. A state spelt out in full does not match its abbreviation."""
+    def in_sector(self) -> str:
+        """Whether a placed loan is in a selected sector."""
         sectors = literals(sector.replace("-", "_") for sector in self.sectors)
-        in_sector = f"array_contains(array({sectors}), qcew_industry_code)"
+        return f"array_contains(array({sectors}), qcew_industry_code)"
+
+    def in_state(self) -> str:
+        """Whether a placed loan is in the selected state. A state spelt out in full does not match its abbreviation."""
         if self.state.strip().lower() in ALL_STATES:
-            return in_sector
-        return f"{in_sector} AND project_state = {literal(self.state.strip().upper())}"
+            return "true"
+        return f"project_state = {literal(self.state.strip().upper())}"
+
+
+@dataclass(frozen=True)
+class ParsedExports:
+    """Export lines, parsed once into a stored table: the loans to keep and the lines that had to be dropped."""
+
+    table: DataFrame
+    columns: Sequence[str]
+
+    @classmethod
+    def store(cls, scanned: DataFrame, columns: Sequence[str]) -> ParsedExports:
+        """From the rows of ``scan_exports``, keeping these ``columns`` of the readable ones."""
+        surplus = f"{csv_width('line')} - {csv_width('header')}"
+        dropped = f"IF(is_readable, NULL, struct(file_name, line, {surplus} AS surplus_fields))"
+        return cls(materialize(scanned.selectExpr(*columns, "is_readable", *aliased(dropped=dropped))), columns)
+
+    @property
+    def loans(self) -> DataFrame:
+        return self.table.where("is_readable").select(*self.columns)
 
+    @property
+    def dropped(self) -> DataFrame:
+        return self.table.where("NOT is_readable").select("dropped.*")
 
-def scan_exports(exports: HeadedFiles) -> tuple[DataFrame, DataFrame]:
-    """The readable lines, as ``file_name`` and the twenty text columns, and the dropped lines.
+    def report_dropped(self, warehouse: Warehouse) -> None:
+        """Store the dropped lines, and count them in the log."""
+        count = warehouse.replace(DROPPED_LINES_TABLE, self.dropped).count()
+        if count:
+            log.warning("dropped %d loan lines that do not fit their header; see table %s", count, DROPPED_LINES_TABLE)
 
-    A line with more fields than its header, or an open quote, is dropped: there is no telling which field is which.
+
+def scan_exports(exports: HeadedFiles) -> DataFrame:
+    """The non-empty lines, with the twenty text columns and ``is_readable``.
+
+    A line is unreadable if it has more fields than its header, or is the start or end of a record that spans lines:
+    there is no telling which field is which. ``reconciliation`` puts such records together.
     """
-    lines = read_by_header(exports, _LAYOUT).where("line <> ''")
-    surplus = f"{csv_width('line')} - {csv_width('header')}"
-    return (
-        lines.where("fits_header").select("file_name", *EXPORT_COLUMNS),
-        lines.where("NOT fits_header").selectExpr("file_name", "line", f"{surplus} AS surplus_fields"),
-    )
+    lines = read_by_header(exports, LAYOUT).where("line <> ''")
+    return lines.selectExpr("*", *aliased(is_readable=f"fits_header AND NOT {is_record_tail('line')}"))
 
 
-def scan_and_report(exports: HeadedFiles, warehouse: Warehouse) -> DataFrame:
-    """The readable lines of ``scan_exports``; the dropped ones are stored and counted in the log."""
-    readable, dropped = scan_exports(exports)
-    count = warehouse.replace(DROPPED_LINES_TABLE, dropped).count()
-    if count:
-        log.warning("dropped %d loan lines that do not fit their header; see table %s", count, DROPPED_LINES_TABLE)
-    return readable
+def with_place_and_sector(scanned: DataFrame) -> DataFrame:
+    """Settle the columns that a ``LoanSelection`` looks at."""
+    sector = derived(naics_code=digits_only("naics_code"), qcew_industry_code=codes.sector_of("naics_code"))
+    return with_project_place(scanned).withColumns(sector)
 
 
-def standardize_loans(
-    scanned: DataFrame,
-    lookup: DataFrame,
-    dimensions: Dimensions,
-    selection: LoanSelection = LoanSelection(),
-    loaded_at: datetime | None = None,
+def with_raw_columns(
+    placed: DataFrame, lookup: DataFrame, dimensions: Dimensions, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """The selected loans in the columns and types of the raw loan table. Unmatched places stay, without codes."""
-    selected = (
-        with_project_place(scanned)
-        .withColumns(derived(naics_code=digits_only("naics_code"), qcew_industry_code=codes.sector_of("naics_code")))
-        .where(selection.condition())
-    )
+    """Complete the columns of the raw loan table, in its types. Unmatched places stay, without codes."""
     # Only a blank amount falls back to the gross amount. An unreadable one stays unknown.
     typed = derived(
         source_file_name="file_name",
@@ -107,7 +126,20 @@ def standardize_loans(
         jobs_supported=parsing.tally("jobs_supported"),
         **{amount: parsing.money(unless_blank(amount, "gross_approval_amount")) for amount in LOAN_AMOUNTS},
     )
-    return with_county_codes(selected, lookup, dimensions).withColumns(typed).select(*LOANS_RAW.names)
+    return with_county_codes(placed, lookup, dimensions).withColumns(typed)
+
+
+def standardize_loans(
+    exports: HeadedFiles,
+    lookup: DataFrame,
+    dimensions: Dimensions,
+    selection: LoanSelection = LoanSelection(),
+    loaded_at: datetime | None = None,
+) -> ParsedExports:
+    """The selected loans in the columns of the raw loan table, and the dropped lines, from one pass over the text."""
+    wanted = f"NOT is_readable OR {selection.in_sector()} AND {selection.in_state()}"
+    selected = with_place_and_sector(scan_exports(exports)).where(wanted)
+    return ParsedExports.store(with_raw_columns(selected, lookup, dimensions, loaded_at), LOANS_RAW.names)
 
 
 def prepare_loans(
@@ -119,8 +151,11 @@ def prepare_loans(
     loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Write the loadable loan data set; returns the rows as written. Keeping no row is an error."""
-    loans = standardize_loans(scan_and_report(exports, warehouse), lookup, dimensions, selection, loaded_at)
-    written = warehouse.export_csv(LOAN_LOAD.delivery, loans, LOAN_LOAD.file_name, allow_empty=False)
-    totals = written.selectExpr("count(*)", "count_if(county_fips IS NULL)").first()
-    log.info("prepared %d loans, %d of them without a county code", *totals)
-    return written
+    parsed = standardize_loans(exports, lookup, dimensions, selection, loaded_at)
+
+    def export() -> DataFrame:
+        rows, unmatched = parsed.loans.selectExpr("count(*)", "count_if(county_fips IS NULL)").first()
+        log.info("prepared %d loans, %d of them without a county code", rows, unmatched)
+        return warehouse.export_csv(LOAN_LOAD.delivery, parsed.loans, LOAN_LOAD.file_name, allow_empty=False, rows=rows)
+
+    return concurrently(warehouse.spark, [export, lambda: parsed.report_dropped(warehouse)])[0]

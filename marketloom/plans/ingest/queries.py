@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.plans.ingest import census_slices, counties, loan_exports, raw_loads, seeding
+from marketloom.plans.ingest import census_slices, counties, loan_exports, raw_loads, reconciliation, seeding
 from marketloom.plans.ingest.census_slices import SliceSelection
 from marketloom.plans.ingest.loan_exports import LoanSelection
 from marketloom.plans.models.dimensions import read_dimension
@@ -19,7 +19,7 @@ def _gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spellings(spark: SparkSession, data_dir: str, gazetteer: DataFrame) -> DataFrame:
-    loans, _ = loan_exports.scan_exports(open_headed_files(spark, data_dir, "loan_source_lines"))
+    loans = loan_exports.scan_exports(open_headed_files(spark, data_dir, "loan_source_lines")).where("is_readable")
     return counties.match_spellings(loans, counties.build_lookup(gazetteer), Layers(spark, data_dir).dimensions)
 
 
@@ -37,20 +37,22 @@ def qcew_slice_prepare(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, selection: SliceSelection = SliceSelection()
 ) -> DataFrame:
     """Turn downloaded census slices, whatever their headers, into one loadable CSV data set of county rows."""
-    slices = open_headed_files(spark, data_dir, "qcew_slice_lines")
+    slices = open_headed_files(spark, data_dir, "qcew_slice_lines", selection.file_condition())
     return census_slices.prepare_census(slices, Warehouse(spark, warehouse_dir), selection).drop("loaded_at")
 
 
 def qcew_slice_report(spark: SparkSession, data_dir: str, selection: SliceSelection = SliceSelection()) -> DataFrame:
     """The rows, states and counties that each landed slice would contribute, to spot a truncated download."""
-    slices = open_headed_files(spark, data_dir, "qcew_slice_lines")
+    slices = open_headed_files(spark, data_dir, "qcew_slice_lines", selection.file_condition())
     return census_slices.slice_report(slices, census_slices.county_rows(slices, selection), selection)
 
 
 def loan_source_scan(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Loan exports of any release as the same twenty text columns; unreadable lines are set aside."""
-    exports = open_headed_files(spark, data_dir, "loan_source_lines")
-    return loan_exports.scan_and_report(exports, Warehouse(spark, warehouse_dir)).drop("file_name")
+    scanned = loan_exports.scan_exports(open_headed_files(spark, data_dir, "loan_source_lines"))
+    parsed = loan_exports.ParsedExports.store(scanned, list(loan_exports.EXPORT_COLUMNS))
+    parsed.report_dropped(Warehouse(spark, warehouse_dir))
+    return parsed.loans
 
 
 def county_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +90,22 @@ def loan_source_prepare(
     ).drop("loaded_at")
 
 
+def loan_export_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    selection: LoanSelection = LoanSelection(state="national"),
+) -> DataFrame:
+    """What became of every record of the loan exports, multi-line ones included: prepared, filtered or rejected."""
+    return reconciliation.reconcile_exports(
+        open_headed_files(spark, data_dir, "loan_source_lines"),
+        materialize(county_lookup(spark, data_dir)),
+        Layers(spark, data_dir).dimensions,
+        Warehouse(spark, warehouse_dir),
+        selection,
+    )
+
+
 def stage_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a reload: which files of the load folder will load, be ignored or abort it."""
     return raw_loads.audit_files(open_load_folder(spark, data_dir), list_load_folder(spark, data_dir))
@@ -95,17 +113,17 @@ def stage_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qcew_raw_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the raw census table from the load folder, tolerating bad values and ragged lines."""
-    lines = open_load_folder(spark, data_dir)
+    lines = open_load_folder(spark, data_dir, raw_loads.CENSUS_LOAD.takes_file())
     return raw_loads.reload_table(lines, raw_loads.CENSUS_LOAD, Warehouse(spark, warehouse_dir))
 
 
 def loan_raw_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reload the raw loan table from the load folder; one line of the wrong width aborts the load."""
-    lines = open_load_folder(spark, data_dir)
+    lines = open_load_folder(spark, data_dir, raw_loads.LOAN_LOAD.takes_file())
     return raw_loads.reload_table(lines, raw_loads.LOAN_LOAD, Warehouse(spark, warehouse_dir))
 
 
 def qcew_local_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """County rows straight from the prepared files, to explore the census before anything is loaded."""
-    raw = raw_loads.typed_rows(open_load_folder(spark, data_dir), raw_loads.CENSUS_LOAD)
-    return raw_loads.stage_for_exploration(raw)
+    lines = open_load_folder(spark, data_dir, raw_loads.CENSUS_LOAD.takes_file())
+    return raw_loads.stage_for_exploration(raw_loads.typed_rows(lines, raw_loads.CENSUS_LOAD))

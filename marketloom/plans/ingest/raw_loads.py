@@ -10,7 +10,14 @@ from pyspark.sql.types import StructType
 
 from marketloom.errors import LayoutError
 from marketloom.functions import codes, parsing
-from marketloom.functions.delimited import csv_record, csv_width, has_open_quote, null_for, without_padding
+from marketloom.functions.delimited import (
+    csv_record,
+    csv_width,
+    has_open_quote,
+    is_well_quoted,
+    null_for,
+    without_padding,
+)
 from marketloom.functions.expressions import aliased, derived, literal, named
 from marketloom.functions.text import matches, stripped
 from marketloom.operators.joins import stacked
@@ -67,7 +74,8 @@ LOADS = (CENSUS_LOAD, LOAN_LOAD)
 
 def typed_rows(lines: DataFrame, load: RawLoad) -> DataFrame:
     """The load's lines in its schema, by position. A bad value is null; a malformed line fails the job."""
-    faults = f"WHEN {has_open_quote('line')} THEN {_failure('broken quoting')}"
+    # In a well-quoted line the commas outside quotes are exactly those at which the parser splits.
+    faults = f"WHEN NOT {is_well_quoted('line', padded=load.strict)} THEN {_failure('broken quoting')}"
     if load.strict:
         faults += f" WHEN {csv_width('line')} <> {len(load.schema)} THEN {_failure(f'not {len(load.schema)} fields')}"
     line = without_padding("line") if load.strict else "line"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from marketloom.sources import seeds
 from marketloom.sources.schemas import TABLES
 from marketloom.sources.tables import has_table, read_table
 
+log = logging.getLogger(__name__)
+
 KEYS = {"ref_state": "state_fips", "ref_sector": "qcew_industry_code"}
 _SEEDS = {"ref_state": seeds.US_STATES, "ref_sector": seeds.NAICS_SECTORS}
 
@@ -21,6 +24,7 @@ def read_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``ref_state`` or ``ref_sector`` from a data folder, or the built-in list if it has none."""
     if has_table(spark, data_dir, name):
         return read_table(spark, data_dir, name)
+    log.warning("%s has no table %s; using the built-in list", data_dir, name)
     return listed(spark, _SEEDS[name], TABLES[name])
 
 

@@ -34,11 +34,14 @@ def utc_now() -> datetime:
 
 @dataclass(frozen=True)
 class Step:
-    """``build`` stores one object and returns it. Steps of one ``layer`` and ``phase`` run side by side."""
+    """``build`` stores one object and returns it, or its number of rows where counting them would be costly.
+
+    Steps of one ``layer`` and ``phase`` run side by side.
+    """
 
     layer: str
     object_name: str
-    build: Callable[[], DataFrame]
+    build: Callable[[], DataFrame | int]
     phase: int = 0
 
 
@@ -116,7 +119,8 @@ def run_steps(run_id: str, steps: Sequence[Step], warehouse: Warehouse, options:
 def _attempt(step: Step) -> Outcome:
     started_at = utc_now()
     try:
-        rows = step.build().count()
+        built = step.build()
+        rows = built if isinstance(built, int) else built.count()
     except Exception as error:
         log.exception("%s/%s failed", step.layer, step.object_name)
         message = f"{type(error).__name__}: {error}"

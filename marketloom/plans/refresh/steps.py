@@ -26,7 +26,7 @@ from marketloom.plans.models.scores import with_growth_scores
 from marketloom.plans.quality.status import STATUS_TABLE, all_checks, record_status
 from marketloom.plans.quality.suites import Coverage
 from marketloom.plans.refresh.runs import Run, RunOptions, Step, run_steps, utc_now
-from marketloom.sources.lines import HeadedFiles, open_headed_files, read_data_lines
+from marketloom.sources.lines import HeadedFiles, data_lines, open_headed_files, read_lines
 from marketloom.sources.tables import read_table
 from marketloom.sources.warehouse import Warehouse
 
@@ -59,7 +59,7 @@ class Refresh:
                 Step("extract", CENSUS_LOAD.delivery, partial(self._prepare_census, loaded_at)),
                 Step("extract", LOAN_LOAD.delivery, partial(self._prepare_loans, loaded_at)),
                 # Preparation writes straight into the load folder, so handing over is confirming it is all there.
-                *(Step("upload", load.file_name, partial(self.warehouse.read, load.delivery)) for load in LOADS),
+                *(Step("upload", load.file_name, partial(self._delivered_rows, load)) for load in LOADS),
                 *(Step("raw", load.table, partial(self._load_raw, load)) for load in LOADS),
             ]
         return [
@@ -77,23 +77,29 @@ class Refresh:
     def _dimensions(self) -> Dimensions:
         return Dimensions.of(self.warehouse.read("ref_state"), self.warehouse.read("ref_sector"))
 
-    def _landed(self, table: str) -> HeadedFiles:
-        return open_headed_files(self.warehouse.spark, self.data_dir, table)
+    def _landed(self, table: str, files: str = "true") -> HeadedFiles:
+        return open_headed_files(self.warehouse.spark, self.data_dir, table, files)
 
     def _seed(self, name: str) -> DataFrame:
         return seed_dimension(read_dimension(self.warehouse.spark, self.data_dir, name), name, self.warehouse)
 
-    def _prepare_census(self, loaded_at: datetime) -> DataFrame:
-        return prepare_census(self._landed("qcew_slice_lines"), self.warehouse, self.census, loaded_at)
+    def _prepare_census(self, loaded_at: datetime) -> int:
+        slices = self._landed("qcew_slice_lines", self.census.file_condition())
+        prepare_census(slices, self.warehouse, self.census, loaded_at)
+        return self._delivered_rows(CENSUS_LOAD)
 
-    def _prepare_loans(self, loaded_at: datetime) -> DataFrame:
+    def _prepare_loans(self, loaded_at: datetime) -> int:
         lookup = self.warehouse.replace("county_lookup", build_lookup(read_gazetteer(self._landed("gazetteer_lines"))))
         exports = self._landed("loan_source_lines")
-        return prepare_loans(exports, lookup, self._dimensions(), self.warehouse, self.loans, loaded_at)
+        prepare_loans(exports, lookup, self._dimensions(), self.warehouse, self.loans, loaded_at)
+        return self._delivered_rows(LOAN_LOAD)
+
+    def _delivered_rows(self, load: RawLoad) -> int:
+        return self.warehouse.notes(load.delivery)["rows"]
 
     def _load_raw(self, load: RawLoad) -> DataFrame:
-        lines = read_data_lines(self.warehouse.spark, self.warehouse.export_folder(load.delivery))
-        return reload_table(lines, load, self.warehouse)
+        lines = read_lines(self.warehouse.spark, self.warehouse.export_folder(load.delivery))
+        return reload_table(data_lines(lines), load, self.warehouse)
 
     def _copy_raw(self, load: RawLoad) -> DataFrame:
         return self.warehouse.replace(load.table, read_table(self.warehouse.spark, self.data_dir, load.table))

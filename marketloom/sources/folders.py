@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,8 +25,21 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
-        found = self._file_system.globStatus((self / pattern)._path) or []
-        return sorted(status.getPath().getName() for status in found)
+        return sorted(self.names_from_last(pattern))
+
+    def names_from_last(self, pattern: str) -> Iterator[str]:
+        """The same names in descending order. Only those that the caller takes are fetched from the JVM."""
+        return (status.getPath().getName() for status in reversed(self._glob(pattern)))
+
+    def paths_below(self, pattern: str) -> Iterator[str]:
+        """The paths, at any depth, whose last name matches a glob pattern."""
+        level = ""
+        while len(self._glob(f"{level}*")):
+            yield from (status.getPath().toString() for status in self._glob(level + pattern))
+            level += "*/"
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._file_system.globStatus((self / pattern)._path) or []
 
     def size(self) -> int:
         """The length of this file in bytes."""

@@ -6,19 +6,22 @@ per line. Both give the same frames, so every job runs on either.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from fnmatch import fnmatch
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketloom.errors import MissingInputError
-from marketloom.functions.expressions import literal, named
+from marketloom.functions.expressions import aliased, literal, named
 from marketloom.functions.text import replaced
-from marketloom.operators.joins import broadcast_if_small
+from marketloom.operators.joins import is_smaller, join_summary
 from marketloom.sources.folders import Location
 from marketloom.sources.scratch import materialize
 from marketloom.sources.tables import has_table, read_table
 
+log = logging.getLogger(__name__)
+
 # The folder of real files that each line table stands for.
 FOLDERS = {
     "qcew_slice_lines": "qcew_slices",
@@ -27,19 +30,15 @@ FOLDERS = {
     "stage_lines": "stage",
 }
 
-# With no quoting and a separator that text never holds, the CSV reader gives whole lines. Unlike the
-# text reader, it knows which line of a split file is the first, and skips it.
-_WHOLE_LINES = {"header": "true", "quote": "", "sep": "\x1f\x01\x1f", "recursiveFileLookup": "true"}
-
-# A gzip file cannot be split. Beyond this size its one task only unpacks it, and others do the parsing.
-LARGE_ARCHIVE_BYTES = 256 * 2**20
+# What writers leave beside their data.
+MARKERS = ("_SUCCESS", "_commit.json", ".*.crc")
 
 
 @dataclass(frozen=True)
 class HeadedFiles:
     """Files whose first line names their columns.
 
-    ``lines`` has ``file_name``, ``header`` and ``line`` for every other line. ``headers`` has
+    ``lines`` has ``file_name``, ``line_no``, ``header`` and ``line`` for every other line. ``headers`` has
     ``file_name`` and ``header``, perhaps repeated, and is cheap to read.
     """
 
@@ -52,50 +51,69 @@ class HeadedFiles:
         return cls(_spread(lines), lines.select("file_name", "header"))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> HeadedFiles:
-        """All files below ``folder``; a file's ``source_url`` is its full path."""
-        lines = read_data_lines(spark, folder)
-        headers = materialize(
-            spark.read.text(folder, recursiveFileLookup=True)
-            .where("_metadata.file_block_start = 0 AND trim(value) <> ''")
-            .select(*_file_columns(Location(spark, folder)), "value", F.monotonically_increasing_id().alias("row"))
-            .groupBy("file_name", "source_url")
-            .agg(F.min_by("value", "row").alias("header"))
-        )
-        return cls(lines.join(broadcast_if_small(headers.drop("file_name")), "source_url"), headers)
+    def from_folder(cls, spark: SparkSession, folder: str, files: str = "true") -> HeadedFiles:
+        """From the files below ``folder`` whose ``file_name`` meets the condition ``files``."""
+        lines = read_lines(spark, folder, files)
+        return cls(_spread(lines).where("line_no > 1"), lines.where("line_no = 1").select("file_name", "header"))
 
     def where(self, file_condition: Column | str) -> HeadedFiles:
         """The files whose ``file_name`` meets a condition."""
         return HeadedFiles(self.lines.where(file_condition), self.headers.where(file_condition))
 
 
-def read_data_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``source_url`` and ``line`` for all but the first and the blank lines of each file.
+def read_lines(spark: SparkSession, folder: str, files: str = "true") -> DataFrame:
+    """Every line below ``folder``: ``file_name``, ``source_url``, ``line_no`` from 1, ``header`` and ``line``.
+
+    ``file_name`` is the path below ``folder``; files whose name fails the condition ``files`` are not opened.
+    A folder of part files, as Spark writes them, has one ``file_name``, but each part has its own ``source_url``
+    and numbers. Only a line feed ends a line, and one carriage return before it is dropped.
 
-    ``file_name`` is the path below ``folder``. A folder of part files, as Spark writes them, counts
-    as one file. A filter on ``file_name`` skips files without opening them.
+    A scan cannot tell a line's number, so the lines are written down once with their place in the scan. That
+    also unpacks each gzip file just once, into a table that many tasks can parse.
     """
     location = Location(spark, folder)
     if not location.exists():
         raise MissingInputError(f"{folder} does not exist")
-    lines = spark.read.schema("line string").options(**_WHOLE_LINES).csv(folder)
-    lines = lines.select(*_file_columns(location), "line")
-    large_archives = _list_files(location).where(f"endswith(path, '.gz') AND length > {LARGE_ARCHIVE_BYTES}")
-    return _spread(lines) if large_archives.isEmpty() else lines.hint("rebalance")
+    _warn_of_hidden_files(location)
+    line = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    scanned = materialize(
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        .select(*_file_columns(location), *named(start="_metadata.file_block_start", value="make_valid_utf8(value)"))
+        .where(files)
+        .selectExpr("file_name", "source_url", "start", *aliased(line=line, row="monotonically_increasing_id()"))
+    )
+    earlier_splits = "OVER (PARTITION BY source_url ORDER BY start)"
+    splits = (
+        scanned.groupBy("source_url", "start")
+        .agg(*named(last_row="max(row)", lines="count(*)", first_line="min_by(line, row)"))
+        .selectExpr(
+            "source_url",
+            "start",
+            *aliased(shift=f"sum(lines) {earlier_splits} - last_row", header=f"first(first_line) {earlier_splits}"),
+        )
+    )
+    return join_summary(scanned, splits, ["source_url", "start"]).selectExpr(
+        "file_name", "source_url", "row + shift AS line_no", "header", "line"
+    )
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """All but each file's first line and the empty ones. A line of spaces is data."""
+    return _spread(lines).where("line_no <> 1 AND line <> ''")
 
 
-def open_headed_files(spark: SparkSession, data_dir: str, table: str) -> HeadedFiles:
-    """The files of a line table, or of the folder in its place."""
+def open_headed_files(spark: SparkSession, data_dir: str, table: str, files: str = "true") -> HeadedFiles:
+    """The ``files`` of a line table, or of the folder in its place."""
     if has_table(spark, data_dir, table):
-        return HeadedFiles.from_lines(read_table(spark, data_dir, table))
-    return HeadedFiles.from_folder(spark, f"{data_dir}/{FOLDERS[table]}")
+        return HeadedFiles.from_lines(read_table(spark, data_dir, table).where(files))
+    return HeadedFiles.from_folder(spark, f"{data_dir}/{FOLDERS[table]}", files)
 
 
-def open_load_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data lines of the load folder, from ``stage_lines`` or the folder in its place."""
+def open_load_folder(spark: SparkSession, data_dir: str, files: str = "true") -> DataFrame:
+    """The data lines of these ``files`` of the load folder, from ``stage_lines`` or the folder in its place."""
     if has_table(spark, data_dir, "stage_lines"):
-        return _spread(read_table(spark, data_dir, "stage_lines")).where("line_no <> 1 AND line <> ''")
-    return read_data_lines(spark, f"{data_dir}/{FOLDERS['stage_lines']}")
+        return data_lines(read_table(spark, data_dir, "stage_lines").where(files))
+    return data_lines(read_lines(spark, f"{data_dir}/{FOLDERS['stage_lines']}", files))
 
 
 def list_load_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,18 +121,27 @@ def list_load_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     if has_table(spark, data_dir, "stage_lines"):
         return read_table(spark, data_dir, "stage_lines").select("file_name")
     folder = Location(spark, f"{data_dir}/{FOLDERS['stage_lines']}")
-    return _list_files(folder).select(*_file_columns(folder)).select("file_name")
+    # This reader opens no file unless its content is selected.
+    listing = spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
+    return listing.select(*_file_columns(folder)).select("file_name")
 
 
-def _list_files(folder: Location) -> DataFrame:
-    """One row per file; no file is opened unless its ``content`` is selected."""
-    return folder.spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
+def _warn_of_hidden_files(folder: Location) -> None:
+    """No reader of Spark opens a name that starts with an underscore or a dot, so say which ones there are."""
+    hidden = [
+        path
+        for path in folder.paths_below("[._]*")
+        if not any(fnmatch(path.rpartition("/")[2], marker) for marker in MARKERS)
+    ]
+    if hidden:
+        log.warning("skipped %d hidden files or folders; rename them to have them read: %s", len(hidden), hidden)
 
 
 def _spread(lines: DataFrame) -> DataFrame:
-    """Share out a scan that would leave most cores idle: parsing a line costs far more than moving it."""
+    """Share out a few files that would leave most cores idle: parsing a line costs far more than moving it."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() <= cores else lines
+    is_narrow = 2 * len(lines.inputFiles()) <= cores and is_smaller(lines, cores * 64 * 2**20)
+    return lines.repartition(cores) if is_narrow else lines
 
 
 def _file_columns(folder: Location) -> list[Column]:

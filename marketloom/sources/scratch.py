@@ -61,15 +61,23 @@ def materialize(frame: DataFrame, **options: str) -> DataFrame:
 
 
 @contextmanager
-def keeping_last_table() -> Iterator[None]:
-    """Of the tables that the block materializes, remove all but the last, its result, when the block ends."""
+def temporary_tables() -> Iterator[list[OwnFolder]]:
+    """Remove the tables that the block materializes when it ends, except those it takes off the list."""
     tables: list[OwnFolder] = []
     token = _step_tables.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _step_tables.reset(token)
-        for folder in tables[:-1]:
+        for folder in tables:
             folder.remove()
-        if (outer := _step_tables.get()) is not None:
-            outer.extend(tables[-1:])
+
+
+@contextmanager
+def keeping_last_table() -> Iterator[None]:
+    """Of the tables that the block materializes, only the last, its result, outlasts it."""
+    with temporary_tables() as tables:
+        yield
+        result = [tables.pop()] if tables else []
+    if (outer := _step_tables.get()) is not None:
+        outer.extend(result)

@@ -9,7 +9,9 @@ superseded versions are left to the storage's retention rules. Each table has on
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +21,18 @@ from marketloom.errors import EmptyOutputError, MissingInputError
 from marketloom.sources.folders import Location
 from marketloom.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 COMMIT_FILE = "_commit.json"
 
+# This many appends are merged into one folder, this many of those into a larger one, and so on.
+APPENDS_PER_MERGE = 4
+
 # Standard CSV: a header, inner quotes doubled, and text kept exactly as it is.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
@@ -33,12 +41,14 @@ CSV_OPTIONS = {
 
 @dataclass(frozen=True)
 class Commit:
-    """What a table consists of after one write."""
+    """What a table consists of after one write, and the ``notes`` that its writer keeps with it."""
 
     folders: list[str]
     schema: dict
     file_format: str = "parquet"
     batch_id: int | None = None
+    appends: int = 0
+    notes: dict = field(default_factory=dict)
 
 
 class Warehouse:
@@ -47,6 +57,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, root or new_folder(spark, "warehouse").path)
+        if not root:
+            log.warning("no warehouse folder was given; this run's tables go to %s", self.root.path)
 
     def tables(self) -> list[str]:
         """The names of everything stored here."""
@@ -56,15 +68,28 @@ class Warehouse:
         """Whether a write of this table has ever been completed."""
         return self._newest(name) is not None
 
+    def last_batch(self, name: str) -> int:
+        """The newest batch of a stream that has reached the table, or -1."""
+        commit = self._newest(name)
+        return -1 if commit is None or commit.batch_id is None else commit.batch_id
+
     def has_batch(self, name: str, batch_id: int) -> bool:
         """Whether a stream's batch has reached the table already, so that a replay can skip it."""
-        commit = self._newest(name)
-        return commit is not None and commit.batch_id is not None and commit.batch_id >= batch_id
+        return self.last_batch(name) >= batch_id
 
     def read(self, name: str) -> DataFrame:
         """The table as of its newest commit. Later writes do not change the returned frame."""
         return self._open(name, self._required(name))
 
+    def notes(self, name: str) -> dict:
+        """What the last writer noted; it was committed together with the rows."""
+        return self._required(name).notes
+
+    def partition_versions(self, name: str) -> dict[str, str]:
+        """For each value of the partition column, as text, the version that last wrote it."""
+        partitions = (folder.split("/") for folder in self._required(name).folders if "/" in folder)
+        return {partition.partition("=")[2]: version for version, partition in partitions}
+
     def register_views(self) -> None:
         """Make everything stored here available to ``spark.sql`` under its name."""
         for name in self.tables():
@@ -82,59 +107,79 @@ class Warehouse:
         version = self._required(name).folders[-1].split("/")[0]
         return f"{self.root.path}/{name}/{version}"
 
-    def replace(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, frame: DataFrame, partition_by: str | None = None, sort_by: Sequence[str] = (), **notes: object
+    ) -> DataFrame:
         """Make ``frame`` the whole table, and return the table."""
-        version, written = self._write(name, frame, partition_by)
-        self._commit(name, version, Commit(written or [version], frame.schema.jsonValue()))
+        version, written = self._write(name, frame, partition_by, sort_by)
+        self._commit(name, version, Commit(written or [version], frame.schema.jsonValue(), notes=notes))
         return self.read(name)
 
-    def append(self, name: str, frame: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows to an unpartitioned table."""
-        kept = self._folders(name)
+    def append(
+        self,
+        name: str,
+        frame: DataFrame,
+        batch_id: int | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+    ) -> None:
+        """Add rows to an unpartitioned table.
+
+        Folders combine like the digits of a counter, through ``merge``. So the table's folders, and the times that
+        a row is rewritten, grow only with the logarithm of the number of appends.
+        """
+        last = self._newest(name) or Commit([], {})
+        kept, appends, unit = last.folders, last.appends + 1, APPENDS_PER_MERGE
+        while appends % unit == 0:
+            kept, unit = kept[: 1 - APPENDS_PER_MERGE], unit * APPENDS_PER_MERGE
+        if merged := last.folders[len(kept) :]:
+            frame = merge(self._open(name, Commit(merged, last.schema)).unionByName(frame))
         version, written = self._write(name, frame, None)
-        self._commit(name, version, Commit(kept + written, frame.schema.jsonValue(), batch_id=batch_id))
+        self._commit(name, version, Commit(kept + written, frame.schema.jsonValue(), "parquet", batch_id, appends))
 
     def replace_partitions(
-        self, name: str, frame: DataFrame, partition_by: str, batch_id: int | None = None, rebalance: bool = True
+        self,
+        name: str,
+        frame: DataFrame,
+        partition_by: str,
+        batch_id: int | None = None,
+        rebalance: bool = True,
+        sort_by: Sequence[str] = (),
+        **notes: object,
     ) -> DataFrame:
         """Replace the partitions that ``frame`` has rows for; the others keep their files.
 
-        Rows that all belong to one partition need no ``rebalance``: each task writes its own.
+        Rows that all belong to one partition need no ``rebalance``: each task writes its own. Files sorted by
+        ``sort_by`` let a filter on those columns skip most of them.
         """
         stored = [folder for folder in self._folders(name) if f"/{partition_by}=" in folder]
         if not stored and self.has(name) and not self.read(name).isEmpty():
             raise ValueError(f"{name} is not partitioned by {partition_by}")
-        version, written = self._write(name, frame, partition_by, rebalance)
-        by_partition = {folder.split("/")[1]: folder for folder in stored + written}
-        commit = Commit(sorted(by_partition.values()) or [version], frame.schema.jsonValue(), batch_id=batch_id)
-        self._commit(name, version, commit)
+        version, written = self._write(name, frame, partition_by, sort_by, rebalance)
+        folders = sorted({folder.split("/")[1]: folder for folder in stored + written}.values()) or [version]
+        self._commit(name, version, Commit(folders, frame.schema.jsonValue(), batch_id=batch_id, notes=notes))
         return self.read(name)
 
     def export_csv(
-        self,
-        name: str,
-        frame: DataFrame,
-        file_name: str | None = None,
-        allow_empty: bool = True,
+        self, name: str, frame: DataFrame, file_name: str | None = None, allow_empty: bool = True, **notes: object
     ) -> DataFrame:
         """Make ``frame`` the current CSV export, and return the rows as read back.
 
-        ``file_name`` becomes a folder of part files, each with the header; ``.gz`` compresses them.
+        ``file_name`` becomes a folder of part files, each with the header; ``.gz`` compresses them. Unless
+        ``allow_empty``, ``frame`` is looked at before it is written, so it should be a stored table.
         """
+        if not allow_empty and frame.isEmpty():
+            raise EmptyOutputError(f"no row was kept for {name}")
         file_name = file_name or f"{name}.csv"
         version = self._new_version(name)
         frame.write.options(**CSV_OPTIONS).csv(
             f"{self.root.path}/{name}/{version}/{file_name}",
             compression="gzip" if file_name.endswith(".gz") else "none",
         )
-        commit = Commit([f"{version}/{file_name}"], frame.schema.jsonValue(), "csv")
-        if not allow_empty and self._open(name, commit).isEmpty():
-            raise EmptyOutputError(f"no row was kept for {name}")
-        self._commit(name, version, commit)
+        self._commit(name, version, Commit([f"{version}/{file_name}"], frame.schema.jsonValue(), "csv", notes=notes))
         return self.read(name)
 
     def _write(
-        self, name: str, frame: DataFrame, partition_by: str | None, rebalance: bool = True
+        self, name: str, frame: DataFrame, partition_by: str | None, sort_by: Sequence[str] = (), rebalance: bool = True
     ) -> tuple[str, list[str]]:
         version = self._new_version(name)
         folder = self.root / f"{name}/{version}"
@@ -143,13 +188,12 @@ class Warehouse:
             return version, [version]
         # Rebalancing gives files of even size: small partitions merge and a hot one is split.
         arranged = frame.hint("rebalance", partition_by) if rebalance else frame
-        arranged.write.partitionBy(partition_by).parquet(folder.path)
+        arranged.sortWithinPartitions(partition_by, *sort_by).write.partitionBy(partition_by).parquet(folder.path)
         return version, [f"{version}/{partition}" for partition in folder.names(f"{partition_by}=*")]
 
     def _new_version(self, name: str) -> str:
-        taken = (self.root / name).names("version=*")
-        number = int(taken[-1].removeprefix("version=").split("_")[0]) + 1 if taken else 1
-        return f"version={number:08d}_{uuid4().hex[:8]}"
+        last = next((self.root / name).names_from_last("version=*"), "version=0")
+        return f"version={int(last.removeprefix('version=').split('_')[0]) + 1:08d}_{uuid4().hex[:8]}"
 
     def _commit(self, name: str, version: str, commit: Commit) -> None:
         (self.root / f"{name}/{version}/{COMMIT_FILE}").write_text(json.dumps(asdict(commit)))
@@ -165,7 +209,7 @@ class Warehouse:
 
     def _newest_version(self, name: str) -> str | None:
         table = self.root / name
-        versions = reversed(table.names("version=*"))
+        versions = table.names_from_last("version=*")
         return next((version for version in versions if (table / f"{version}/{COMMIT_FILE}").exists()), None)
 
     def _newest(self, name: str) -> Commit | None:

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from marketloom.plans.ingest.loan_exports import LoanSelection, scan_exports, standardize_loans
+from marketloom.plans.ingest.loan_exports import LoanSelection, standardize_loans
 from marketloom.plans.models.dimensions import Dimensions
 from marketloom.sources.lines import HeadedFiles
+from marketloom.sources.scratch import temporary_tables
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.runner import catch_up
 
@@ -32,14 +33,12 @@ class LoanIntake:
         catch_up(lines, self.apply_batch, self.warehouse, LOANS)
         return self.warehouse.read(LOANS)
 
+    @temporary_tables()
     def apply_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Append to whichever of the two tables does not hold this batch yet."""
-        readable, dropped = scan_exports(HeadedFiles.from_lines(lines))
-        if not self.warehouse.has_batch(DROPPED_LINES, batch_id):
-            self.warehouse.append(DROPPED_LINES, dropped, batch_id)
-            count = self.warehouse.read(DROPPED_LINES).count()
-            if count:
-                log.warning("dropped %d loan lines up to batch %d; see table %s", count, batch_id, DROPPED_LINES)
-        if not self.warehouse.has_batch(LOANS, batch_id):
-            loans = standardize_loans(readable, self.lookup, self.dimensions, self.selection)
-            self.warehouse.append(LOANS, loans, batch_id)
+        """Append to whichever of the two tables does not hold this batch yet. Earlier batches are not read."""
+        parsed = standardize_loans(HeadedFiles.from_lines(lines), self.lookup, self.dimensions, self.selection)
+        for table, rows in ((DROPPED_LINES, parsed.dropped), (LOANS, parsed.loans)):
+            if not self.warehouse.has_batch(table, batch_id):
+                self.warehouse.append(table, rows, batch_id)
+        if count := parsed.dropped.count():
+            log.warning("dropped %d loan lines of batch %d; see table %s", count, batch_id, DROPPED_LINES)

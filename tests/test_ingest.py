@@ -168,6 +168,47 @@ def test_a_malformed_line_aborts_the_load_as_the_audit_foretells(
     assert warehouse.read(table).count() == 1
 
 
+@pytest.mark.parametrize(
+    ("stem", "lines", "outcome"),
+    [
+        (CENSUS_FILE, ["header", "a", "   ", "", "header"], ["   ", "a", "header"]),
+        (CENSUS_FILE, ["", "first", '"b\rc",d'], ["b\rc", "first"]),
+        (CENSUS_FILE, ["header", '"a"x'], "broken quoting"),
+        (LOAN_FILE, ["header", loan_line(source_file_name=' "a ""b"", c" ')], ['a "b", c']),
+        (LOAN_FILE, ["header", loan_line(), "   "], "not 26 fields"),
+        (LOAN_FILE, ["header", loan_line(loan_name='5" x,7" y')], "broken quoting"),
+    ],
+)
+def test_a_folder_and_a_line_table_give_the_same_rows_or_error(spark, tmp_path, stem, lines, outcome):
+    load = queries.qcew_raw_load if stem == CENSUS_FILE else queries.loan_raw_load
+    file_name = f"{stem}.csv".removeprefix("stage/")
+    archived = [{"file_name": file_name, "line_no": number, "line": line} for number, line in enumerate(lines, 1)]
+    for folder in (
+        write_tables(tmp_path / "table", stage_lines=archived),
+        land(tmp_path / "lf", {f"{stem}.csv": "\n".join(lines)}),
+        land(tmp_path / "crlf", {f"{stem}.csv.gz": "\r\n".join([*lines, ""])}),
+    ):
+        if isinstance(outcome, list):
+            assert sorted(row.source_file_name for row in load(spark, folder).collect()) == outcome
+        else:
+            with pytest.raises(LayoutError, match=outcome):
+                load(spark, folder)
+
+
+def test_files_that_spark_hides_are_named_as_skipped(spark, tmp_path, caplog):
+    names = ("a.csv", "_b.csv", "deep/er/.c.csv", "_old/d.csv", "_SUCCESS")
+    folder = land(tmp_path, {f"loan_exports/{name}": "Program\n7A" for name in names})
+    assert queries.loan_source_scan(spark, folder).count() == 1
+    (warning,) = (message for message in caplog.messages if "hidden" in message)
+    assert "skipped 3" in warning and all(name in warning for name in ("/_b.csv", "/.c.csv", "/_old"))
+
+
+def test_a_missing_reference_table_is_reported(spark, tmp_path, caplog):
+    queries.reference_tables_seed(spark, write_tables(tmp_path, ref_state=STATES))
+    assert "no table ref_sector" in caplog.text and "no table ref_state" not in caplog.text
+    assert "this run's tables go to" in caplog.text
+
+
 def test_seeding_twice_leaves_the_built_in_lists_unique(spark, tmp_path, warehouse):
     for _ in range(2):
         seeded = queries.reference_tables_seed(spark, str(tmp_path), warehouse.root.path)

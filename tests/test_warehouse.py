@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from marketloom.errors import EmptyOutputError, MarketloomError, MissingInputError
 from marketloom.operators.reshaping import listed
 from marketloom.operators.upsert import upsert
-from marketloom.sources.scratch import materialize, shared_folder
+from marketloom.sources.scratch import keeping_last_table, materialize, shared_folder, temporary_tables
 
 
 def table(spark, *rows):
@@ -71,8 +71,30 @@ def test_appends_remember_their_batch(spark, warehouse):
     assert [warehouse.has_batch("facts", batch) for batch in (0, 1, 2)] == [True, True, False]
 
 
+def test_appended_folders_merge_like_the_digits_of_a_counter(spark, warehouse):
+    folders = []
+    for batch in range(17):
+        warehouse.append("facts", table(spark, (1, "a", batch)), batch)
+        folders.append(len({Path(file).parent for file in warehouse.read("facts").inputFiles()}))
+    assert folders == [1, 2, 3, 1, 2, 3, 4, 2, 3, 4, 5, 3, 4, 5, 6, 1, 2]
+    assert sorted(row.value for row in warehouse.read("facts").collect()) == list(range(17))
+
+
+def test_working_tables_go_when_their_block_ends(spark):
+    def exists(frame) -> bool:
+        return Path(frame.inputFiles()[0].removeprefix("file://")).exists()
+
+    outside = materialize(spark.range(3))
+    with temporary_tables():
+        with keeping_last_table():
+            step = materialize(outside)
+            result = materialize(step)
+        assert exists(result) and not exists(step)
+    assert exists(outside) and not exists(result)
+
+
 def test_csv_exports_read_back_exactly(spark, warehouse):
-    rows = [(1, text, None) for text in (' say "hi", twice ', "", None, "back\\slash", "#茶屋", "NULL")]
+    rows = [(1, text, None) for text in (' say "hi", twice ', "", None, "back\\slash", "#茶屋", "NULL", "a\rb\r")]
     assert set(warehouse.export_csv("list", table(spark, *rows), "list.csv.gz").collect()) == set(rows)
     with pytest.raises(EmptyOutputError):
         warehouse.export_csv("list", table(spark), allow_empty=False)
