@@ -6,6 +6,9 @@ from marketloom.operators.series import Series
 MARKET = ("county_fips", "qcew_industry_code")
 MARKET_QUARTER = (*MARKET, "year", "quarter")
 
+# The order of rows within a stored quarter. Deliveries come by industry, so that leads.
+MARKET_ORDER = ("qcew_industry_code", "county_fips")
+
 # period_id follows from year and quarter. Grouping and joining on all three lets a filter on
 # either form travel down to the scans.
 MARKET_PERIOD = (*MARKET_QUARTER, "period_id")

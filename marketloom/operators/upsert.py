@@ -10,16 +10,35 @@ from pyspark.sql import functions as F
 from marketloom.sources.warehouse import Warehouse
 
 
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The values of a column that has few by nature, such as the quarter or a fixed-width code."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
+
+
 def same_partitions(rows: DataFrame, partition_by: str) -> Column:
     """A filter of constants for the partitions that ``rows`` fall in, so that a scan skips the others.
 
     It holds one value per partition folder.
     """
-    values = [row[0] for row in rows.select(partition_by).distinct().collect()]
+    values = distinct_values(rows, partition_by)
     known = F.col(partition_by).isin([value for value in values if value is not None])
     return known | F.col(partition_by).isNull() if None in values else known
 
 
+def with_keys_of(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose ``keys`` occur in ``wanted``, which is read twice.
+
+    The values of the first key, which must be few, and the ranges of the others reach the scan as constants. In
+    files that are sorted by the keys, it then skips most pages.
+    """
+    first, *others = keys
+    values, *ranges = wanted.agg(F.collect_set(first), *(F.array(F.min(key), F.max(key)) for key in others)).first()
+    nearby = stored.where(F.col(first).isin(values))
+    for key, (least, greatest) in zip(others, ranges, strict=True):
+        nearby = nearby.where(F.col(key).between(least, greatest))
+    return nearby.join(wanted, list(keys), "left_semi").select(*stored.columns)
+
+
 def overlaid(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``changes``, and the stored rows whose key they do not have."""
     return stored.join(changes.select(*keys), list(keys), "left_anti").select(*stored.columns).unionByName(changes)
@@ -32,6 +51,7 @@ def upsert(
     keys: Sequence[str],
     partition_by: str,
     batch_id: int | None = None,
+    sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """Insert or replace rows by key, rewriting only their partitions; returns the table.
 
@@ -40,4 +60,4 @@ def upsert(
     if warehouse.has(name):
         touched = warehouse.read(name).where(same_partitions(changes, partition_by))
         changes = overlaid(touched, changes, keys)
-    return warehouse.replace_partitions(name, changes, partition_by, batch_id)
+    return warehouse.replace_partitions(name, changes, partition_by, batch_id, sort_by=sort_by)

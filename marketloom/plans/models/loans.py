@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
@@ -74,5 +76,16 @@ def fold_ranged_sectors(staged: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def approved_between(loans: DataFrame, first_period_id: int, last_period_id: int) -> DataFrame:
     """The loans of a span of quarters. Unlike ``period_id``, the approval date lets Parquet skip row groups."""
+    return loans.where(_is_approved_between(first_period_id, last_period_id))
+
+
+def approved_in(loans: DataFrame, period_ids: Collection[int]) -> DataFrame:
+    """The loans of any quarters, as one span of days for each run of them."""
+    firsts = sorted(period for period in period_ids if period - 1 not in period_ids)
+    lasts = sorted(period for period in period_ids if period + 1 not in period_ids)
+    return loans.where(" OR ".join(map(_is_approved_between, firsts, lasts)) or "false")
+
+
+def _is_approved_between(first_period_id: int, last_period_id: int) -> str:
     start, end = codes.period_start(first_period_id), codes.period_start(last_period_id + 1)
-    return loans.where(f"approval_date >= {start} AND approval_date < {end}")
+    return f"approval_date >= {start} AND approval_date < {end}"

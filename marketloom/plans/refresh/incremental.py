@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.errors import MarketloomError
-from marketloom.functions.expressions import aliased
-from marketloom.grain import MARKET, MARKET_QUARTER, SERIES
-from marketloom.operators.joins import stacked
-from marketloom.operators.upsert import overlaid, same_partitions, upsert
+from marketloom.functions.expressions import aliased, literal
+from marketloom.grain import MARKET, MARKET_ORDER, MARKET_QUARTER, SERIES
+from marketloom.operators.upsert import distinct_values, upsert, with_keys_of
 from marketloom.plans.models.census import PANEL_COLUMNS, PANEL_MEASURES, stage_census, superseding
 from marketloom.plans.models.dimensions import Dimensions
 from marketloom.plans.models.growth import FEATURE_LOOKBACK, with_growth
 from marketloom.plans.models.lending import lender_totals, market_lending
-from marketloom.plans.models.loans import IS_USABLE
+from marketloom.plans.models.loans import IS_USABLE, approved_in
 from marketloom.plans.models.mart import build_mart
 from marketloom.plans.refresh.runs import RUN_LOG
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import materialize, temporary_tables
 from marketloom.sources.warehouse import Warehouse
 
 PANEL, MART = "merged_market_panel", "opportunity_mart"
@@ -32,37 +34,70 @@ def open_warehouse(spark: SparkSession, root: str | None) -> Warehouse:
 
 def store_panel(panel: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the market panel by quarter, so that a merge rewrites only the quarters it touches."""
-    return warehouse.replace(PANEL, panel.select(*PANEL_COLUMNS), partition_by="period_id")
+    return warehouse.replace(PANEL, panel.select(*PANEL_COLUMNS), "period_id", MARKET_ORDER)
 
 
 def store_mart(staged_loans: DataFrame, dimensions: Dimensions, warehouse: Warehouse) -> DataFrame:
     """Score the stored panel against these loans, and store the whole mart by quarter."""
-    return warehouse.replace(MART, _score(warehouse.read(PANEL), staged_loans, dimensions), partition_by="period_id")
+    mart = _score(warehouse.read(PANEL), staged_loans, dimensions)
+    inputs = {"panel": warehouse.partition_versions(PANEL), "loans": _load_mark(staged_loans)}
+    return warehouse.replace(MART, mart, "period_id", **inputs)
 
 
+@temporary_tables()
 def merge_revisions(raw_revisions: DataFrame, dimensions: Dimensions, warehouse: Warehouse) -> DataFrame:
     """Upsert raw census rows into the stored panel and return it. Stale and repeated rows change nothing."""
-    changes = _effective_changes(raw_revisions, warehouse.read(PANEL), dimensions)
-    return upsert(warehouse, PANEL, changes, MARKET_QUARTER, "period_id")
+    changes = materialize(superseding(stage_census(raw_revisions, dimensions), warehouse.read(PANEL), dimensions))
+    return upsert(warehouse, PANEL, changes, MARKET_QUARTER, "period_id", sort_by=MARKET_ORDER)
+
 
+@temporary_tables()
+def refresh_mart(staged_loans: DataFrame, dimensions: Dimensions, warehouse: Warehouse) -> DataFrame:
+    """Rescore the quarters that changes to the stored panel or newly loaded loans reach; returns the stored mart.
 
-def refresh_mart(
-    raw_revisions: DataFrame, all_loans: DataFrame, new_loans: DataFrame, dimensions: Dimensions, warehouse: Warehouse
+    The mart's commit notes what it was scored from: the version of each panel quarter, and the number and latest
+    load time of the loans. So it does not matter who merged into the panel, or where an earlier run stopped. If
+    load times do not explain the number of loans, or the mart has no notes, every quarter is rescored.
+    """
+    scored_from = warehouse.notes(MART)
+    if not scored_from:
+        return store_mart(staged_loans, dimensions, warehouse)
+    earlier = scored_from["loans"]
+    is_new = f"loaded_at > TIMESTAMP_NTZ {literal(earlier['latest'])}" if earlier["latest"] else "loaded_at IS NOT NULL"
+    new_loans = staged_loans.where(is_new)
+    arrived, rows = _load_mark(new_loans), staged_loans.count()
+    if earlier["rows"] + arrived["rows"] != rows:
+        return store_mart(staged_loans, dimensions, warehouse)
+
+    panel, versions = warehouse.read(PANEL).where("sector_code IS NOT NULL"), warehouse.partition_versions(PANEL)
+    rewritten = [period for period, version in versions.items() if scored_from["panel"].get(period) != version]
+    periods = {
+        *_reached_by_revisions(panel, warehouse.read(MART), rewritten),
+        *distinct_values(new_loans.where(IS_USABLE), "period_id"),
+    }
+    rescored = score_quarters(panel, staged_loans, dimensions, periods)
+    loans = {"rows": rows, "latest": arrived["latest"] or earlier["latest"]}
+    return warehouse.replace_partitions(MART, rescored, "period_id", panel=versions, loans=loans)
+
+
+def score_quarters(
+    panel: DataFrame, staged_loans: DataFrame, dimensions: Dimensions, periods: Collection[int]
 ) -> DataFrame:
-    """Rescore the quarters that revisions or ``new_loans`` reach, and return the stored mart.
+    """The mart rows of some quarters, from only their loans and the panel rows that their features look back on.
 
-    Scores are ranks among peers, so a touched quarter is rescored whole. Its lending is summed again
-    from ``all_loans``, the staged loans old and new: loans have no id, and adding them twice could
-    not be detected. The panel is written after the mart, so a run that stops between the two finds
-    the same changes again.
+    Scores are ranks among peers, so a quarter is scored whole. Its lending is summed afresh: loans have no id,
+    and adding them twice could not be detected. Features look back by rows, so a series that lacks one of the
+    quarters before also brings its older rows.
     """
-    panel = warehouse.read(PANEL)
-    changes = _effective_changes(raw_revisions, panel, dimensions)
-    touched = stacked(_reached_by(changes, panel), new_loans.where(IS_USABLE).select("period_id"))
-    rescored = _score(overlaid(panel, changes, MARKET_QUARTER), all_loans, dimensions)
-    mart = warehouse.replace_partitions(MART, rescored.where(same_partitions(touched, "period_id")), "period_id")
-    upsert(warehouse, PANEL, changes, MARKET_QUARTER, "period_id")
-    return mart
+    is_scored = F.col("period_id").isin(sorted(periods))
+    looked_at = {period - back for period in periods for back in range(FEATURE_LOOKBACK + 1)}
+    is_near = F.col("period_id").isin(sorted(looked_at))
+    near = panel.where(is_near)
+    rows_before = F.expr(SERIES.periods_back("count(*)", FEATURE_LOOKBACK, 1))
+    short = near.withColumn("is_short", rows_before < FEATURE_LOOKBACK).where(F.col("is_short") & is_scored)
+    older = panel.where(~is_near & (F.col("period_id") < max(periods, default=None)))
+    history = near.union(with_keys_of(older, materialize(short.select(*MARKET)), MARKET_ORDER))
+    return _score(history, approved_in(staged_loans, periods), dimensions).where(is_scored)
 
 
 def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -96,17 +131,17 @@ def _score(panel: DataFrame, staged_loans: DataFrame, dimensions: Dimensions) ->
     return build_mart(with_growth(panel), market_lending(lender_totals(staged_loans), dimensions))
 
 
-def _effective_changes(raw_revisions: DataFrame, panel: DataFrame, dimensions: Dimensions) -> DataFrame:
-    return materialize(superseding(stage_census(raw_revisions, dimensions), panel, dimensions))
+def _load_mark(loans: DataFrame) -> dict:
+    return loans.selectExpr("count(*) AS rows", "string(max(loaded_at)) AS latest").first().asDict()
 
 
-def _reached_by(changes: DataFrame, panel: DataFrame) -> DataFrame:
-    """The ``period_id`` of each changed scored row, and of the later rows whose features look back on it."""
-    changed = changes.where("sector_code IS NOT NULL").selectExpr(*MARKET, "period_id", "true AS changed")
-    series = panel.join(changed, list(MARKET), "left_semi").selectExpr(*MARKET, "period_id", "false AS changed")
-    return (
-        overlaid(series, changed, [*MARKET, "period_id"])
-        .selectExpr("period_id", *aliased(reached=SERIES.trailing("bool_or(changed)", FEATURE_LOOKBACK + 1)))
-        .where("reached")
-        .select("period_id")
-    )
+def _reached_by_revisions(panel: DataFrame, mart: DataFrame, rewritten: list[str]) -> list[int]:
+    """The quarters of the panel rows that differ from the mart's, and of the later rows that look back on them."""
+    keys = [*MARKET, "period_id"]
+    is_rewritten = F.col("period_id").cast("string").isin(rewritten)
+    current, scored = (table.where(is_rewritten).select(*keys, *PANEL_MEASURES) for table in (panel, mart))
+    changed = materialize(current.subtract(scored).select(*keys, F.lit(True).alias("changed")))
+    later = panel.where(F.col("period_id") >= changed.agg(F.min("period_id")).first()[0])
+    series = with_keys_of(later.select(*keys), changed, MARKET_ORDER).join(changed, keys, "left")
+    reach = series.selectExpr("period_id", *aliased(reached=SERIES.trailing("bool_or(changed)", FEATURE_LOOKBACK + 1)))
+    return distinct_values(reach.where("reached"), "period_id")

@@ -80,18 +80,17 @@ def panel_revision_merge(spark: SparkSession, data_dir: str, warehouse_dir: str
 def mart_incremental_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, loans_since: date = date(2026, 1, 1)
 ) -> DataFrame:
-    """Bring the stored mart up to date with ``qcew_revisions`` and the loans loaded from ``loans_since`` on.
+    """Bring the stored mart up to date with ``qcew_revisions`` and the loans loaded since it was last scored.
 
-    Without a stored mart, one is first built as it stood before those arrivals.
+    Without a stored mart, one is first built from the stored panel and the loans loaded before ``loans_since``.
     """
     layers, warehouse = Layers(spark, data_dir), incremental.open_warehouse(spark, warehouse_dir)
     loans, dimensions = layers.loans_staged, layers.dimensions
-    is_new = f"loaded_at >= TIMESTAMP_NTZ '{loans_since.isoformat()}'"
     if not warehouse.has(incremental.PANEL):
         incremental.store_panel(layers.market_panel, warehouse)
     if not warehouse.has(incremental.MART):
-        incremental.store_mart(loans.where(f"({is_new}) IS NOT TRUE"), dimensions, warehouse)
+        earlier = loans.where(f"loaded_at IS NULL OR loaded_at < TIMESTAMP_NTZ '{loans_since.isoformat()}'")
+        incremental.store_mart(earlier, dimensions, warehouse)
     before = warehouse.read(incremental.MART)
-    revisions = read_table(spark, data_dir, "qcew_revisions")
-    after = incremental.refresh_mart(revisions, loans, loans.where(is_new), dimensions, warehouse)
-    return incremental.mart_changes(before, after)
+    incremental.merge_revisions(read_table(spark, data_dir, "qcew_revisions"), dimensions, warehouse)
+    return incremental.mart_changes(before, incremental.refresh_mart(loans, dimensions, warehouse))

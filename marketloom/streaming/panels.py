@@ -5,15 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marketloom.grain import MARKET, MARKET_QUARTER
-from marketloom.operators.upsert import overlaid, same_partitions, upsert
-from marketloom.plans.models.census import PANEL_COLUMNS, settle_panel, stage_census, superseding
+from marketloom.grain import MARKET_ORDER, MARKET_QUARTER
+from marketloom.operators.upsert import overlaid, same_partitions, upsert, with_keys_of
+from marketloom.plans.models.census import PANEL_COLUMNS, settle_panel, stage_census
 from marketloom.plans.models.dimensions import Dimensions
 from marketloom.plans.models.growth import with_growth
 from marketloom.plans.models.lending import combine_lender_totals, lender_totals, market_lending
 from marketloom.plans.models.loans import stage_loans
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import materialize, temporary_tables
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.runner import catch_up
 
@@ -22,9 +23,10 @@ LENDER_TOTALS, LENDING, GROWTH = "live_lender_totals", "live_lending_panel", "li
 
 @dataclass(frozen=True)
 class LiveLending:
-    """Adds each batch to stored totals per lender, and recomputes the market-quarters it touched from them.
+    """Appends each batch's totals per lender, and then recomputes the market-quarters that they touched.
 
-    The totals record the last batch they hold, so a replayed batch is not added twice.
+    A batch writes only its own totals. Late loans touch many quarters, so the panel is brought up to date once
+    for all the batches of a run. Both tables record the last batch they hold, so nothing is added twice or lost.
     """
 
     warehouse: Warehouse
@@ -33,19 +35,27 @@ class LiveLending:
     def follow(self, raw_loans: DataFrame) -> DataFrame:
         """Take in a stream of raw loans, and return the lending panel."""
         catch_up(raw_loans, self.apply_batch, self.warehouse, LENDING)
+        self.update_panel()
         return self.warehouse.read(LENDING)
 
     def apply_batch(self, raw_loans: DataFrame, batch_id: int) -> None:
-        arrived = materialize(lender_totals(stage_loans(raw_loans, self.dimensions)))
-        quarters = same_partitions(arrived, "period_id")
         if not self.warehouse.has_batch(LENDER_TOTALS, batch_id):
-            totals = arrived
-            if self.warehouse.has(LENDER_TOTALS):
-                totals = combine_lender_totals(self.warehouse.read(LENDER_TOTALS).where(quarters).unionByName(arrived))
-            self.warehouse.replace_partitions(LENDER_TOTALS, totals, "period_id", batch_id)
-        touched = self.warehouse.read(LENDER_TOTALS).where(quarters).join(arrived, list(MARKET_QUARTER), "left_semi")
-        markets = materialize(market_lending(touched, self.dimensions))
-        upsert(self.warehouse, LENDING, markets, MARKET_QUARTER, "period_id")
+            totals = lender_totals(stage_loans(raw_loans, self.dimensions))
+            arrived = _by_quarter(totals.withColumn("latest_batch", F.lit(batch_id).cast("long")))
+            self.warehouse.append(LENDER_TOTALS, arrived, batch_id, merge=_compacted)
+
+    @temporary_tables()
+    def update_panel(self) -> None:
+        """Upsert the market-quarters that got loans since the panel was last written."""
+        written, newest = map(self.warehouse.last_batch, (LENDING, LENDER_TOTALS))
+        if written == newest:
+            return
+        touched = totals = self.warehouse.read(LENDER_TOTALS)
+        if self.warehouse.has(LENDING):
+            arrived = totals.where(F.col("latest_batch") > written)
+            touched = totals.where(same_partitions(arrived, "period_id")).join(arrived, [*MARKET_QUARTER], "left_semi")
+        markets = materialize(market_lending(combine_lender_totals(touched.drop("latest_batch")), self.dimensions))
+        upsert(self.warehouse, LENDING, markets, MARKET_QUARTER, "period_id", newest)
 
 
 @dataclass(frozen=True)
@@ -64,15 +74,25 @@ class LiveGrowth:
         catch_up(raw_census, self.apply_batch, self.warehouse, GROWTH)
         return self.warehouse.read(GROWTH)
 
+    @temporary_tables()
     def apply_batch(self, raw_census: DataFrame, batch_id: int) -> None:
         arrived = stage_census(raw_census, self.dimensions).where("sector_code IS NOT NULL")
         if not self.warehouse.has(GROWTH):
             panel = settle_panel(arrived, self.dimensions).select(*PANEL_COLUMNS)
-            self.warehouse.replace_partitions(GROWTH, with_growth(panel), "period_id", batch_id)
+            self.warehouse.replace_partitions(GROWTH, with_growth(panel), "period_id", batch_id, sort_by=MARKET_ORDER)
             return
-        stored = self.warehouse.read(GROWTH)
-        changes = materialize(superseding(arrived, stored, self.dimensions))
-        series = stored.join(changes, list(MARKET), "left_semi").select(*stored.columns)
-        regrown = with_growth(overlaid(series.select(*PANEL_COLUMNS), changes, MARKET_QUARTER))
-        different = materialize(regrown.select(*stored.columns).subtract(series))
-        upsert(self.warehouse, GROWTH, different, MARKET_QUARTER, "period_id", batch_id)
+        arrived = materialize(arrived.select(*PANEL_COLUMNS))
+        series = materialize(with_keys_of(self.warehouse.read(GROWTH), arrived, MARKET_ORDER))
+        # Stored rows compete with the arrivals by the same rule as arrivals do with each other.
+        settled = settle_panel(series.select(*PANEL_COLUMNS).union(arrived), self.dimensions)
+        different = materialize(with_growth(settled).select(*series.columns).subtract(series))
+        upsert(self.warehouse, GROWTH, different, MARKET_QUARTER, "period_id", batch_id, MARKET_ORDER)
+
+
+def _by_quarter(totals: DataFrame) -> DataFrame:
+    """Sorted within each file, so that a filter on the quarter skips most of it."""
+    return totals.sortWithinPartitions("period_id", *MARKET_ORDER)
+
+
+def _compacted(totals: DataFrame) -> DataFrame:
+    return _by_quarter(combine_lender_totals(totals))

@@ -11,7 +11,7 @@ from marketloom.plans.models.growth import GROWTH_MEASURES
 from marketloom.plans.models.layers import Layers
 from marketloom.plans.models.lending import LENDING_MEASURES
 from marketloom.sources.scratch import materialize
-from marketloom.sources.tables import stream_tables
+from marketloom.sources.tables import read_table, stream_tables
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming import load_monitor, loan_intake, panels
 
@@ -38,7 +38,11 @@ def stream_lending_panel(
 def stream_growth_panel(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep growth figures and signals current as census quarters and revisions arrive in any order."""
+    """Keep growth figures and signals current as census quarters and revisions arrive in any order.
+
+    By default a batch has as many files as ``qcew_raw``, so a first run builds the panel and then merges into it.
+    """
+    files_per_batch = files_per_batch or len(read_table(spark, data_dir, "qcew_raw").inputFiles())
     live = panels.LiveGrowth(Warehouse(spark, warehouse_dir), Layers(spark, data_dir).dimensions)
     census = stream_tables(spark, data_dir, "qcew_raw", "qcew_revisions", files_per_batch=files_per_batch)
     return live.follow(census).select(*MARKET_PERIOD, *PANEL_MEASURES, *GROWTH_MEASURES)

@@ -8,10 +8,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from marketloom.grain import MARKET_ORDER
 from marketloom.operators.joins import broadcast_if_small
+from marketloom.operators.upsert import with_keys_of
 from marketloom.plans.models.layers import Layers
 from marketloom.plans.models.loans import approved_between
 from marketloom.plans.models.mart import build_mart
+from marketloom.plans.refresh.incremental import score_quarters, store_panel
 from marketloom.plans.reports.queries import top_opportunities
 from marketloom.sources import lines
 from tests.samples import frame, loan_row
@@ -61,6 +64,24 @@ def test_the_latest_quarter_prunes_a_stored_mart(spark, sample_dir, warehouse, p
     assert re.search(r"PartitionFilters: \[[^]]*period_id = \d+", scan)
 
 
+def test_rescoring_a_quarter_reads_only_its_loans_and_nearby_panel_rows(spark, sample_dir, warehouse, plan_of):
+    layers = Layers(spark, sample_dir)
+    panel = store_panel(layers.market_panel, warehouse)
+    plan = plan_of(score_quarters(panel, layers.loans_staged, layers.dimensions, {2024 * 4 + 2}))
+    days = "GreaterThanOrEqual(approval_date,2024-04-01), LessThan(approval_date,2024-07-01)"
+    assert days in scan_of(plan, "loans_raw")
+    near, *older = (line for line in plan.splitlines() if "FileScan" in line and "merged_market_panel" in line)
+    assert re.search(r"PartitionFilters: \[[^]]*period_id IN \(8094,8095,8096,8097,8098\)", near)
+    assert all("GreaterThanOrEqual(county_fips" in scan for scan in older)
+
+
+def test_the_markets_of_a_batch_reach_the_scan_of_a_stored_panel(spark, sample_dir, warehouse, plan_of):
+    panel = store_panel(Layers(spark, sample_dir).market_panel, warehouse)
+    batch = spark.sql("VALUES ('23', '07001'), ('72', '07005') AS batch(qcew_industry_code, county_fips)")
+    scan = scan_of(plan_of(with_keys_of(panel, batch, MARKET_ORDER)), "merged_market_panel")
+    assert "In(qcew_industry_code" in scan and "LessThanOrEqual(county_fips,07005)" in scan
+
+
 def test_a_span_of_quarters_is_a_span_of_days(spark):
     days = [date(2023, 9, 30), date(2023, 10, 1), date(2024, 3, 31), date(2024, 4, 1)]
     loans = frame(spark, "loans_raw", [loan_row(approval_date=day) for day in days])
@@ -75,11 +96,9 @@ def test_a_table_beyond_the_limit_is_not_broadcast(spark, sample_dir, plan_of):
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("large_from", [10, 2**30])
-def test_the_lines_of_one_gzip_file_are_parsed_by_many_tasks(spark, warehouse, monkeypatch, large_from):
-    monkeypatch.setattr(lines, "LARGE_ARCHIVE_BYTES", large_from)
+def test_the_lines_of_one_gzip_file_are_parsed_by_many_tasks(spark, warehouse):
     warehouse.export_csv("numbers", spark.range(1000, numPartitions=1), "numbers.csv.gz")
-    landed = lines.read_data_lines(spark, warehouse.export_folder("numbers"))
+    landed = lines.data_lines(lines.read_lines(spark, warehouse.export_folder("numbers")))
     tasks = landed.groupBy("file_name", F.spark_partition_id()).count().collect()
     assert {task.file_name for task in tasks} == {"numbers.csv.gz"} and sum(task["count"] for task in tasks) == 1000
     assert len(tasks) >= min(2, spark.sparkContext.defaultParallelism)

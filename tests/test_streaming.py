@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -48,3 +49,20 @@ def test_batches_order_and_a_crash_do_not_matter(
         deliver(slice(1, None, 2))
     result = deliver(slice(0, 0))
     assert_same_rows(rows_of(result), expected_rows(stream.__name__, awkward_dir))
+
+
+def test_twenty_batches_leave_few_folders_and_write_the_panel_once(spark, awkward_dir, tmp_path, warehouse):
+    loans = read_rows(awkward_dir, "loans_raw")
+    folder = write_tables(tmp_path, **{table: read_rows(awkward_dir, table) for table in ("ref_state", "ref_sector")})
+    for batch in range(20):
+        write_tables(tmp_path, loans_raw=loans[batch::20])
+    result = queries.stream_lending_panel(spark, folder, warehouse.root.path, files_per_batch=1)
+    assert_same_rows(rows_of(result), expected_rows("stream_lending_panel", awkward_dir))
+    assert warehouse.last_batch(panels.LENDER_TOTALS) == 19
+    assert len({Path(file).parent for file in warehouse.read(panels.LENDER_TOTALS).inputFiles()}) == 2
+    assert len((warehouse.root / panels.LENDING).names("version=*")) == 1
+
+
+def test_by_default_the_revisions_are_merged_as_a_second_batch(spark, sample_dir, warehouse):
+    queries.stream_growth_panel(spark, sample_dir, warehouse.root.path)
+    assert warehouse.last_batch(panels.GROWTH) == 1
