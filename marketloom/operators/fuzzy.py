@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from marketloom.functions.expressions import aliased
+from marketloom.operators.joins import join_summary
 from marketloom.operators.reshaping import fan_out
+from marketloom.sources.scratch import materialize
+
+_BLOCK_LENGTH = 64
 
 
 def fingerprint(text: str) -> str:
@@ -22,18 +26,32 @@ def one_edit_links(frame: DataFrame, column: str) -> DataFrame:
     such a pattern exactly if one edit turns one into the other. Those sharing a pattern are linked to
     the least of them, and there are no more of them than the alphabet has letters, plus one.
     The texts must not contain ``?``.
+
+    A pattern is cut into blocks, and all but the wildcard's block are hashed once, as its *context*. Only
+    contexts that two texts share are expanded, so a long text without a near twin makes few rows.
     """
-    spots = (
-        frame.selectExpr(f"{column} AS text")
-        .distinct()
-        .selectExpr("text", f"{fingerprint('text')} AS node")
-        .selectExpr("*", "explode(sequence(0, 2 * length(text))) AS spot")
+    texts = frame.selectExpr(f"{column} AS text").distinct().selectExpr("text", f"{fingerprint('text')} AS node")
+    # With the wildcard in a gap, the pattern is one longer and its block holds one character less of the text.
+    context = "concat(size, ' ', start, ' ', left(text, start), substring(text, start + width - in_gap + 1))"
+    blocks = materialize(
+        texts.selectExpr("*", "explode(array(0, 1)) AS in_gap")
+        .selectExpr("*", "length(text) + in_gap AS size")
+        .where("size > 0")
+        .selectExpr("*", f"least(int(ceil(size / 2)), {_BLOCK_LENGTH}) AS step")
+        .selectExpr("*", "explode(sequence(0, size - 1, step)) AS start")
+        .selectExpr("*", "least(step, size - start) AS width")
+        .selectExpr(
+            "node",
+            "in_gap",
+            *aliased(context=fingerprint(context), block="substring(text, start + 1, width - in_gap)"),
+        )
     )
-    # Even spots are gaps and odd spots are characters.
-    pattern = "concat(left(text, int(spot div 2)), '?', substring(text, int((spot + 3) div 2)))"
+    shared = blocks.groupBy("context").count().where("count > 1")
     return (
-        spots.selectExpr("node", *aliased(pattern=fingerprint(pattern)))
-        .selectExpr("node", *aliased(partner="min(node) OVER (PARTITION BY pattern)"))
+        join_summary(blocks, shared, "context", "left_semi")
+        .selectExpr("*", "explode(sequence(0, length(block) + in_gap - 1)) AS spot")
+        .selectExpr("node", "context", "concat(left(block, spot), '?', substring(block, spot + 2 - in_gap)) AS pattern")
+        .selectExpr("node", *aliased(partner="min(node) OVER (PARTITION BY context, pattern)"))
         .where("node <> partner")
     )
 

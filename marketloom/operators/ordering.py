@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.expressions import aliased, derived, named
+from marketloom.functions.expressions import aliased, named
 from marketloom.operators.joins import broadcast_if_small, join_null_safe
 from marketloom.sources.scratch import materialize
 
@@ -39,24 +39,38 @@ def with_running_totals(
         .withColumn("range_no", F.spark_partition_id())
     )
     range_keys = [*groups, "range_no"]
+    whole = Window.partitionBy(*range_keys)
+    so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {}
+    for name in totals:
+        sums[name] = F.sum(name).over(so_far) + F.coalesce(f"{name}_before", F.lit(0))
+        sums[f"{name}_overall"] = F.coalesce(f"{name}_overall", F.sum(name).over(whole))
+    offsets = F.broadcast(_edge_offsets(ranged, list(totals), groups))
+    return (
+        join_null_safe(ranged, offsets, range_keys, "left")
+        .withColumns(sums)
+        .drop("range_no", *(f"{name}_before" for name in totals))
+    )
 
-    # At most one row per group and range, however many rows the group has.
-    sums = ranged.groupBy(*range_keys).agg(*named(**{name: f"sum({name})" for name in totals}))
+
+def _edge_offsets(ranged: DataFrame, totals: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """The sums before each range and overall, for its first and last group: no other reaches beyond the range.
+
+    That makes two rows per range at most, however many groups there are.
+    """
+    range_keys = [*groups, "range_no"]
+    if groups:
+        key = f"struct({', '.join(groups)})"
+        edges = ranged.groupBy("range_no").agg(*named(edges=f"array_distinct(array(min({key}), max({key})))"))
+        ranged = join_null_safe(ranged, F.broadcast(edges.selectExpr("range_no", "inline(edges)")), range_keys)
     group = Window.partitionBy(*groups)
-    offsets = sums.select(
+    sums = ranged.groupBy(*range_keys).agg(*named(**{name: f"sum({name})" for name in totals}))
+    return sums.select(
         *range_keys,
         *((F.sum(name).over(group.orderBy("range_no")) - F.col(name)).alias(f"{name}_before") for name in totals),
         *(F.sum(name).over(group).alias(f"{name}_overall") for name in totals),
     )
 
-    within = Window.partitionBy(*range_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumns({name: F.sum(name).over(within) for name in totals})
-    return (
-        join_null_safe(local, offsets, range_keys)
-        .withColumns(derived(**{name: f"{name} + {name}_before" for name in totals}))
-        .drop("range_no", *(f"{name}_before" for name in totals))
-    )
-
 
 def numbered(frame: DataFrame, order: Order, name: str = "list_position") -> DataFrame:
     """All rows, led by their position from 1."""

@@ -125,6 +125,14 @@ class Layers:
         lending = market_lending(lender_totals(approved_between(self.loans_staged, period, period)), self.dimensions)
         return in_period(build_mart(self.growth_panel, lending, whole=False), period)
 
+    def sharing(self, *names: str) -> Layers:
+        """Compute these models now, once, so that all that are built on them share the work. Returns ``self``."""
+        for name in names:
+            if name not in self.stored:
+                setattr(self, name, materialize(getattr(self, name)))
+                self.stored.add(name)
+        return self
+
     def scannable(self, name: str, columns: Sequence[str]) -> DataFrame:
         """Some columns of a model as a table, for callers that read them several times."""
         model = getattr(self, name).selectExpr(*columns)

@@ -115,7 +115,7 @@ def lending_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lending_momentum_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A real 0 to 100 lending momentum in place of the neutral 50, and the final score that follows."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir).sharing("lending_panel")
     return momentum.rescore_with_momentum(layers.opportunity_mart, layers.lending_panel)
 
 

@@ -114,9 +114,8 @@ def ranked_list(quarter_scores: DataFrame) -> DataFrame:
 
 def growth_extremes(metrics: DataFrame, count: int = 50) -> DataFrame:
     """The highest and the lowest yearly establishment growth, beside the base it grew from."""
-    shown = with_size_features(metrics).select(
-        *MARKET_QUARTER, "qtrly_estabs", "estabs_prev_year", *YEARLY_GROWTH, "small_market_flag"
-    )
+    columns = (*MARKET_QUARTER, "qtrly_estabs", "estabs_prev_year", *YEARLY_GROWTH, "small_market_flag")
+    shown = materialize(with_size_features(metrics).select(*columns))
     lists = (
         top(shown, [direction("estabs_yoy_pct_chg"), *MARKET_QUARTER], count).selectExpr(f"'{name}' AS list_name", "*")
         for name, direction in (("top", F.desc_nulls_last), ("bottom", F.asc_nulls_last))
