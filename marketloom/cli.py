@@ -15,6 +15,7 @@ from marketloom.errors import MarketloomError
 from marketloom.grain import TARGET_SECTORS
 from marketloom.plans.ingest.census_slices import SliceSelection
 from marketloom.plans.ingest.loan_exports import LoanSelection
+from marketloom.plans.quality.status import STATUS_TABLE, register_suites
 from marketloom.plans.refresh.runs import LAYERS, RunOptions
 from marketloom.plans.refresh.steps import Refresh
 from marketloom.session import build_session
@@ -56,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(command=_query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="folder with the input tables, or a refreshed warehouse")
-    query.add_argument("--warehouse", help="where a query that stores tables keeps them")
+    query.add_argument("--warehouse", help="required for a query that stores tables")
 
     sql = commands.add_parser("sql", help="run a Spark SQL statement on a warehouse's tables")
     sql.set_defaults(command=_sql)
@@ -88,13 +89,18 @@ def _refresh(arguments: argparse.Namespace) -> None:
 def _query(arguments: argparse.Namespace) -> None:
     query = QUERIES[arguments.name]
     stores_tables = "warehouse_dir" in inspect.signature(query).parameters
+    if stores_tables and not arguments.warehouse:
+        raise MarketloomError(f"{arguments.name} stores tables; say where with --warehouse")
     options = {"warehouse_dir": arguments.warehouse} if stores_tables else {}
     _deliver(query(build_session(), arguments.data, **options), arguments.output)
 
 
 def _sql(arguments: argparse.Namespace) -> None:
     spark = build_session()
-    Warehouse(spark, arguments.warehouse).register_views()
+    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse.register_views()
+    if warehouse.has(STATUS_TABLE):
+        register_suites(warehouse.read(STATUS_TABLE))
     _deliver(spark.sql(arguments.statement), arguments.output)
 
 

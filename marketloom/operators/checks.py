@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marketloom.functions.expressions import literal, named
-from marketloom.operators.joins import side_by_side
+from marketloom.operators.joins import side_by_side, stacked
 from marketloom.operators.reshaping import fan_out
 
 
@@ -36,7 +36,10 @@ def at_most(limit: float) -> Expectation:
 
 @dataclass(frozen=True)
 class Check:
-    """``observed`` is an aggregate over the frame that ``scope`` names."""
+    """``observed`` is an aggregate over the frame that ``scope`` names.
+
+    A check that counts faulty rows says which in ``broken_by``; the others judge a whole model.
+    """
 
     name: str
     severity: str
@@ -44,40 +47,63 @@ class Check:
     expectation: Expectation
     details: str
     scope: str = "rows"
+    broken_by: str | None = None
 
 
-def rows_where_any(condition: str, columns: Sequence[str]) -> str:
-    """How many rows meet ``condition``, such as ``IS NULL``, in at least one of the columns."""
-    return f"count_if({' OR '.join(f'{column} {condition}' for column in columns)})"
+def no_rows(name: str, severity: str, faults: Sequence[str], details: str, scope: str = "rows") -> Check:
+    """Counts the rows that meet any of the conditions, and expects none."""
+    broken_by = " OR ".join(faults)
+    return Check(name, severity, f"count_if({broken_by})", NONE, details, scope, broken_by)
 
 
-def values_where(condition: str, columns: Sequence[str]) -> str:
-    """How many single values of the columns meet ``condition``."""
-    return " + ".join(f"count_if({column} {condition})" for column in columns)
+def no_values(name: str, severity: str, faults: Sequence[str], details: str) -> Check:
+    """As ``no_rows``, but a row counts once for each condition that it meets."""
+    observed = " + ".join(f"count_if({fault})" for fault in faults)
+    return Check(name, severity, observed, NONE, details, broken_by=" OR ".join(faults))
 
 
-def run_checks(
-    group: str, object_name: str, checks: Sequence[Check], scopes: Mapping[str, DataFrame], *context: DataFrame
-) -> DataFrame:
-    """One row per check. A failure is a row like any other, and a null observation fails.
+def each(columns: Sequence[str], condition: str) -> list[str]:
+    """A condition such as ``IS NULL`` on each of the columns."""
+    return [f"{column} {condition}" for column in columns]
 
-    ``context`` are one-row frames whose columns the expectations may use.
-    """
-    observations = (
-        frame.agg(*named(**{check.name: check.observed for check in checks if check.scope == scope}))
-        for scope, frame in scopes.items()
-    )
-    results = [
-        {
-            "check_group": literal(group),
-            "check_name": literal(check.name),
-            "severity": literal(check.severity),
-            "object_name": literal(object_name),
-            "status": f"IF({check.name} {check.expectation.comparison}, 'PASS', 'FAIL')",
-            "observed_value": f"string({check.name})",
-            "expected_value": check.expectation.wording,
-            "details": literal(check.details),
-        }
-        for check in checks
-    ]
-    return fan_out(side_by_side(*observations, *context), results)
+
+@dataclass(frozen=True)
+class Suite:
+    """The checks on one model. ``context`` are one-row frames whose columns the expectations may use."""
+
+    group: str
+    object_name: str
+    checks: Sequence[Check]
+    scopes: Mapping[str, DataFrame]
+    context: Sequence[DataFrame] = ()
+
+    def results(self) -> DataFrame:
+        """One row per check. A failure is a row like any other, and a null observation fails."""
+        observations = (
+            frame.agg(*named(**{check.name: check.observed for check in self.checks if check.scope == scope}))
+            for scope, frame in self.scopes.items()
+        )
+        results = [
+            {
+                "check_group": literal(self.group),
+                "check_name": literal(check.name),
+                "severity": literal(check.severity),
+                "object_name": literal(self.object_name),
+                "status": f"IF({check.name} {check.expectation.comparison}, 'PASS', 'FAIL')",
+                "observed_value": f"string({check.name})",
+                "expected_value": check.expectation.wording,
+                "details": literal(check.details),
+            }
+            for check in self.checks
+        ]
+        return fan_out(side_by_side(*observations, *self.context), results)
+
+    def broken_rows(self, keys: Sequence[str], severity: str) -> DataFrame:
+        """``keys`` and ``check_name`` for each row and each check of this severity that it breaks."""
+        found = []
+        for scope, frame in self.scopes.items():
+            checks = [c for c in self.checks if c.broken_by and (c.scope, c.severity) == (scope, severity)]
+            if checks:
+                names = ", ".join(f"IF({check.broken_by}, {literal(check.name)}, NULL)" for check in checks)
+                found.append(frame.selectExpr(*keys, f"explode(array({names})) AS check_name"))
+        return stacked(*found).where("check_name IS NOT NULL")

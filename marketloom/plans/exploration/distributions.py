@@ -46,10 +46,16 @@ def sketched_percentiles(staged: DataFrame, rank_error: float = 0.001) -> DataFr
     """Percentiles per industry and overall from mergeable sketches: one scan, and no value is shuffled."""
     groups = staged.where("qcew_industry_code IS NOT NULL").rollup("qcew_industry_code")
     sketch = f"percentile_approx(double({{metric}}), {{fractions}}, {round(1 / rank_error)})"
-    return _percentile_rows(groups, ["qcew_industry_code"], PANEL_MEASURES, sketch).selectExpr(
+    found = _percentile_rows(groups, ["qcew_industry_code"], PANEL_MEASURES, sketch)
+    # Without rows a rollup has no total either.
+    every_metric = listed(staged.sparkSession, zip(PANEL_MEASURES), "metric string")
+    return every_metric.join(found, "metric", "left").selectExpr(
         "metric",
-        *aliased(is_total="qcew_industry_code IS NULL", qcew_industry_code="coalesce(qcew_industry_code, 'all')"),
-        "value_count",
+        *aliased(
+            is_total="qcew_industry_code IS NULL",
+            qcew_industry_code="coalesce(qcew_industry_code, 'all')",
+            value_count="coalesce(value_count, 0)",
+        ),
         *map(percentile_name, PERCENTS),
     )
 

@@ -12,7 +12,7 @@ from marketloom.plans.exploration.findings import headline_figures
 from marketloom.plans.models.layers import Layers
 from marketloom.plans.models.loans import MATCH_FLAGS
 from marketloom.plans.models.mart import with_lending, with_opportunity
-from marketloom.plans.quality import freshness, status, suites, validation
+from marketloom.plans.quality import freshness, release, status, suites, validation
 from marketloom.plans.quality.suites import Coverage
 from marketloom.session import concurrently
 from marketloom.sources.scratch import materialize
@@ -42,18 +42,18 @@ def dq_staging_checks(spark: SparkSession, data_dir: str, coverage: Coverage = C
 
 def dq_growth_checks(spark: SparkSession, data_dir: str, coverage: Coverage = Coverage()) -> DataFrame:
     """Ten checks on the scored census panel: grain, nulls, signs, score range and coverage."""
-    return suites.check_growth(_checked(Layers(spark, data_dir), "growth_scores"), coverage)
+    return suites.growth_suite(_checked(Layers(spark, data_dir), "growth_scores"), coverage).results()
 
 
 def dq_lending_checks(spark: SparkSession, data_dir: str, coverage: Coverage = Coverage()) -> DataFrame:
     """Eleven checks on the lending panel: grain, totals, signs, share ranges and coverage."""
-    return suites.check_lending(_checked(Layers(spark, data_dir), "lending_panel"), coverage)
+    return suites.lending_suite(_checked(Layers(spark, data_dir), "lending_panel"), coverage).results()
 
 
 def dq_mart_checks(spark: SparkSession, data_dir: str, coverage: Coverage = Coverage()) -> DataFrame:
     """Eleven checks on the mart: no market lost or doubled, ranges, labels and coverage."""
     layers = Layers(spark, data_dir)
-    return suites.check_mart(_checked(layers, "opportunity_mart"), layers.growth_scores, coverage)
+    return suites.mart_suite(_checked(layers, "opportunity_mart"), layers.growth_scores, coverage).results()
 
 
 def dq_current_status(
@@ -62,6 +62,7 @@ def dq_current_status(
     """All 32 checks, failures first. The results are also added to a stored history."""
     current = status.record_status(_all_checks(spark, data_dir, coverage), Warehouse(spark, warehouse_dir), uuid4().hex)
     current.createOrReplaceTempView(status.STATUS_TABLE)
+    status.register_suites(current)
     return current
 
 
@@ -75,6 +76,15 @@ def dq_failing_checks(spark: SparkSession, data_dir: str, coverage: Coverage = C
     return status.failing(_all_checks(spark, data_dir, coverage))
 
 
+def mart_gated_release(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, coverage: Coverage = Coverage()
+) -> DataFrame:
+    """Check, then publish: quarantine the market-quarters that break a critical check, and release the rest."""
+    layers = Layers(spark, data_dir).sharing("growth_scores", "lending_panel", "opportunity_mart")
+    models = (layers.growth_scores, layers.lending_panel, layers.opportunity_mart)
+    return release.release(*models, Warehouse(spark, warehouse_dir), uuid4().hex, coverage)
+
+
 def source_freshness(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Latest quarter and load, rows per layer, reach and match rates of each source; also added to a log."""
     layers = Layers(spark, data_dir)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.expressions import aliased, literal, literals, named
+from marketloom.operators.checks import Suite
 from marketloom.operators.joins import stacked
-from marketloom.plans.quality.suites import Coverage, check_growth, check_lending, check_mart
+from marketloom.plans.quality.suites import Coverage, growth_suite, lending_suite, mart_suite
 from marketloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -17,13 +19,18 @@ log = logging.getLogger(__name__)
 STATUS_TABLE = "dq_current_status"
 HISTORY_TABLE = "dq_results_log"
 SEVERITIES = ("ERROR", "WARN", "INFO")
+SUITE_VIEWS = {"QCEW": "dq_growth_checks", "SBA": "dq_lending_checks", "MART": "dq_mart_checks"}
 
 
 def all_checks(scores: DataFrame, lending: DataFrame, mart: DataFrame, coverage: Coverage = Coverage()) -> DataFrame:
-    """The 32 results with their ``review_order``: failures first, the most severe on top."""
-    results = stacked(
-        check_growth(scores, coverage), check_lending(lending, coverage), check_mart(mart, scores, coverage)
-    )
+    """The 32 results on the three models."""
+    suites = (growth_suite(scores, coverage), lending_suite(lending, coverage), mart_suite(mart, scores, coverage))
+    return in_review_order(suites)
+
+
+def in_review_order(suites: Sequence[Suite]) -> DataFrame:
+    """The suites' results with their ``review_order``: failures first, the most severe on top."""
+    results = stacked(*(suite.results() for suite in suites))
     order = f"status = 'PASS', array_position(array({literals(SEVERITIES)}), severity), check_group, check_name"
     return results.selectExpr(*aliased(review_order=f"row_number() OVER (ORDER BY {order})"), "*")
 
@@ -41,6 +48,12 @@ def record_status(results: DataFrame, warehouse: Warehouse, run_id: str) -> Data
     return current
 
 
+def register_suites(results: DataFrame) -> None:
+    """Make each suite's results available to ``spark.sql`` under its own name."""
+    for group, view in SUITE_VIEWS.items():
+        results.where(F.col("check_group") == group).drop("review_order").createOrReplaceTempView(view)
+
+
 def failing(results: DataFrame) -> DataFrame:
     """The failed checks, whatever their severity."""
     return results.where("status = 'FAIL'")

@@ -13,11 +13,12 @@ from marketloom.operators.checks import (
     SOME,
     Check,
     Expectation,
+    Suite,
     at_least,
     at_most,
-    rows_where_any,
-    run_checks,
-    values_where,
+    each,
+    no_rows,
+    no_values,
 )
 from marketloom.plans.models.growth import MEASURES
 from marketloom.plans.models.layers import in_period, latest_period
@@ -62,25 +63,24 @@ def _has_rows(name: str) -> Check:
 
 
 def _is_identified(name: str, *further_columns: str) -> Check:
-    missing = rows_where_any("IS NULL", (*_IDENTITY, *further_columns))
-    return Check(name, "ERROR", missing, NONE, "Rows that lack part of their key or their state's name.")
+    missing = each((*_IDENTITY, *further_columns), "IS NULL")
+    return no_rows(name, "ERROR", missing, "Rows that lack part of their key or their state's name.")
 
 
 def _is_unique(name: str) -> Check:
-    return Check(name, "ERROR", "count_if(count > 1)", NONE, "Keys that have more than one row.", "keys")
+    return no_rows(name, "ERROR", ["count > 1"], "Keys that have more than one row.", "keys")
 
 
 def _is_not_negative(name: str, severity: str, *columns: str) -> Check:
-    return Check(name, severity, values_where("< 0", columns), NONE, f"Negative values in {', '.join(columns)}.")
+    return no_values(name, severity, each(columns, "< 0"), f"Negative values in {', '.join(columns)}.")
 
 
 def _are_shares(name: str, *columns: str) -> Check:
-    details = f"Values beyond 0 to 1 in {', '.join(columns)}."
-    return Check(name, "ERROR", values_where(_NO_SHARE, columns), NONE, details)
+    return no_values(name, "ERROR", each(columns, _NO_SHARE), f"Values beyond 0 to 1 in {', '.join(columns)}.")
 
 
 def _are_scores(name: str, *columns: str) -> Check:
-    return Check(name, "ERROR", rows_where_any(_OFF_SCALE, columns), NONE, "Rows with a score beyond 0 to 100.")
+    return no_rows(name, "ERROR", each(columns, _OFF_SCALE), "Rows with a score beyond 0 to 100.")
 
 
 def check_staging(figures: DataFrame, coverage: Coverage = Coverage(), max_extreme_share: float = 0.01) -> DataFrame:
@@ -115,19 +115,18 @@ def check_staging(figures: DataFrame, coverage: Coverage = Coverage(), max_extre
             "Share of rows whose establishments changed by more than 100% in a year.",
         ),
     ]
-    return run_checks("STAGING", "qcew_staged", checks, {"rows": figures})
+    return Suite("STAGING", "qcew_staged", checks, {"rows": figures}).results()
 
 
-def check_growth(scores: DataFrame, coverage: Coverage = Coverage()) -> DataFrame:
+def growth_suite(scores: DataFrame, coverage: Coverage = Coverage()) -> Suite:
     """Ten checks on the scored census panel, which should be a stored table."""
     checks = [
         _has_rows("qcew_growth_scores_row_count_positive"),
         _is_identified("qcew_key_fields_not_null"),
-        Check(
+        no_rows(
             "qcew_unique_county_industry_quarter_key",
             "ERROR",
-            "count_if(staged_rows > 1)",
-            NONE,
+            ["staged_rows > 1"],
             "Market-quarters that were loaded more than once; the models use the latest load.",
         ),
         _is_not_negative("qcew_establishments_non_negative", "ERROR", "qtrly_estabs"),
@@ -139,10 +138,10 @@ def check_growth(scores: DataFrame, coverage: Coverage = Coverage()) -> DataFram
         coverage.check("qcew_latest_period_target_sector_coverage", "sectors", "latest"),
     ]
     scopes = {"rows": scores, "latest": in_period(scores, latest_period(scores))}
-    return run_checks("QCEW", "growth_scores", checks, scopes)
+    return Suite("QCEW", "growth_scores", checks, scopes)
 
 
-def check_lending(lending: DataFrame, coverage: Coverage = Coverage()) -> DataFrame:
+def lending_suite(lending: DataFrame, coverage: Coverage = Coverage()) -> Suite:
     """Eleven checks on the lending panel, which should be a stored table."""
     checks = [
         _has_rows("sba_lending_intermediate_row_count_positive"),
@@ -158,15 +157,15 @@ def check_lending(lending: DataFrame, coverage: Coverage = Coverage()) -> DataFr
         coverage.check("sba_target_sector_coverage", "sectors", "rows"),
     ]
     scopes = {"rows": lending, "keys": lending.groupBy(*MARKET_QUARTER).count()}
-    return run_checks("SBA", "lending_panel", checks, scopes)
+    return Suite("SBA", "lending_panel", checks, scopes)
 
 
-def check_mart(mart: DataFrame, scores: DataFrame, coverage: Coverage = Coverage()) -> DataFrame:
+def mart_suite(mart: DataFrame, scores: DataFrame, coverage: Coverage = Coverage()) -> Suite:
     """Eleven checks on the mart, which should be a stored table; ``scores`` is what it was built from."""
     # Monitoring pages match on this wording.
     same_rows = Expectation("= score_rows", "concat('equals INT.INT_QCEW_GROWTH_SCORES row count: ', score_rows)")
-    unknown_tiers = f"count_if(opportunity_tier NOT IN ({literals(RECOMMENDATIONS)}))"
-    blank_advice = "count_if(recommendation IS NULL OR trim(recommendation) = '')"
+    unknown_tiers = [f"opportunity_tier NOT IN ({literals(RECOMMENDATIONS)})"]
+    blank_advice = ["recommendation IS NULL", "trim(recommendation) = ''"]
     checks = [
         _has_rows("opportunity_mart_row_count_positive"),
         Check(
@@ -179,8 +178,8 @@ def check_mart(mart: DataFrame, scores: DataFrame, coverage: Coverage = Coverage
         _is_identified("opportunity_mart_key_fields_not_null", "scoring_version"),
         _is_unique("opportunity_mart_unique_scored_key"),
         _are_scores("opportunity_scores_between_0_and_100", *SCORES),
-        Check("opportunity_tier_valid_values", "ERROR", unknown_tiers, NONE, "Rows with an unknown tier."),
-        Check("opportunity_recommendation_present", "WARN", blank_advice, NONE, "Rows without a recommendation."),
+        no_rows("opportunity_tier_valid_values", "ERROR", unknown_tiers, "Rows with an unknown tier."),
+        no_rows("opportunity_recommendation_present", "WARN", blank_advice, "Rows without a recommendation."),
         _is_not_negative("opportunity_mart_non_negative_market_values", "ERROR", *_MARKET_VALUES),
         coverage.check("opportunity_mart_latest_period_state_coverage", "states", "latest"),
         coverage.check("opportunity_mart_latest_period_county_coverage", "counties", "latest"),
@@ -197,4 +196,4 @@ def check_mart(mart: DataFrame, scores: DataFrame, coverage: Coverage = Coverage
         "keys": mart.groupBy("scoring_version", *MARKET_QUARTER).count(),
         "latest": in_period(mart, latest_period(mart)),
     }
-    return run_checks("MART", "opportunity_mart", checks, scopes, scores.agg(*named(score_rows="count(*)")))
+    return Suite("MART", "opportunity_mart", checks, scopes, [scores.agg(*named(score_rows="count(*)"))])

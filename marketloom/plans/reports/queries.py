@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators.correlation import pearson
+from marketloom.plans.ingest.counties import county_points, read_gazetteer
 from marketloom.plans.models.layers import Layers, in_period
+from marketloom.plans.models.lender_names import cluster_lender_names
 from marketloom.plans.models.mart import SCORES
-from marketloom.plans.reports import dashboard, lending, rankings, score_review
+from marketloom.plans.reports import dashboard, lending, neighbors, rankings, score_review, shortlist
+from marketloom.sources.lines import open_headed_files
 from marketloom.sources.warehouse import Warehouse
 
 
@@ -73,11 +76,25 @@ def ranked_market_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unserved_markets(spark: SparkSession, data_dir: str, min_estabs: int = 25) -> DataFrame:
     """Sizeable markets without a loan in the latest quarter, and how long that has lasted."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir).sharing("lending_panel")
     earlier_lending = layers.lending_panel.where(F.col("period_id") < layers.latest_scored_period)
     return rankings.unserved(layers.latest_mart, earlier_lending, min_estabs)
 
 
+def neighbor_market_comparison(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Each market's score and lending beside those of the same industry in its nearest counties."""
+    points = county_points(read_gazetteer(open_headed_files(spark, data_dir, "gazetteer_lines")))
+    mart = Layers(spark, data_dir).scannable("opportunity_mart", neighbors.COMPARED_COLUMNS)
+    return neighbors.compare_with_neighbors(mart, points, count)
+
+
+def target_lender_shortlist(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """The lenders to approach for each top-tier market, by their past year's loans in and around it."""
+    layers = Layers(spark, data_dir)
+    best = layers.opportunity_mart.where("opportunity_tier = 'Very High'")
+    return shortlist.shortlist_lenders(best, layers.lender_totals, cluster_lender_names(layers.loans_staged), count)
+
+
 def score_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of each of the mart's eight scores."""
     return score_review.describe_scores(Layers(spark, data_dir).opportunity_mart)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.grain import MARKET_PERIOD, MARKET_QUARTER
 from marketloom.operators.correlation import spearman
+from marketloom.plans.models.growth import MEASURES
 from marketloom.plans.models.layers import Layers, in_period, latest_period
-from marketloom.plans.studies import learning, prototypes, targets
+from marketloom.plans.studies import backtest, learning, prototypes, targets
 from marketloom.sources.scratch import materialize
 from marketloom.sources.warehouse import Warehouse
 
@@ -82,6 +83,15 @@ def score_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.decile_lift(_labelled(Layers(spark, data_dir)))
 
 
+def opportunity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter scored on only the data loaded at the time, and the growth and lending that followed each tier."""
+    layers = Layers(spark, data_dir).sharing("lending_panel")
+    measures = (measure.column for measure in MEASURES)
+    mart = layers.scannable("opportunity_mart", (*MARKET_PERIOD, *measures, "opportunity_tier"))
+    vintages = backtest.score_vintages(layers.qcew_staged, layers.loans_staged, layers.dimensions)
+    return backtest.tier_outcomes(vintages, mart, layers.lending_panel)
+
+
 def next_quarter_growth_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a linear model of current features predicts next quarter's growth, tested on later quarters."""
     labelled = materialize(_labelled(Layers(spark, data_dir)).select("period_id", *_LEARNING_COLUMNS))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketloom.sources.schemas import TABLES
+from marketloom.sources.warehouse import Warehouse
 
 # Each table repeats a row, as a rerun insert leaves it.
 STATES = [
@@ -55,6 +56,40 @@ def loan_row(lender: str | None = "Alder Bank", amount: str | int | None = 100,
     }
 
 
+def mart_row(score: float, county: str = "07001", period: int = 2024 * 4 + 1, industry: str = "23", **others) -> dict:
+    """The columns of the mart that reports commonly read."""
+    tiers = {"Very High": 85, "High": 70, "Moderate": 55, "Watchlist": 40, "Low": 0}
+    return {
+        "state_fips": county[:2],
+        "state_abbr": f"S{county[:2]}",
+        "state_name": f"State {county[:2]}",
+        "county_fips": county,
+        "qcew_industry_code": industry,
+        "sector_code": industry,
+        "sector_name": f"Sector {industry}",
+        "year": (period - 1) // 4,
+        "quarter": (period - 1) % 4 + 1,
+        "period_id": period,
+        "qtrly_estabs": 10,
+        "sba_loan_count": 0,
+        "sba_gross_approval_amount": 0,
+        "top_lender_name": "Alder Bank" if others.get("sba_loan_count") else None,
+        "underserved_score": 50.0,
+        "final_opportunity_score": float(score),
+        "opportunity_tier": next(tier for tier, floor in tiers.items() if score >= floor),
+        **others,
+    }
+
+
+def store_rows(warehouse: Warehouse, **models: Sequence[dict]) -> str:
+    """Store hand-made rows as models, leaving out columns without any value. Returns the warehouse's folder."""
+    for name, rows in models.items():
+        table = pa.Table.from_pylist(rows)
+        known = table.select([field.name for field in table.schema if field.type != pa.null()])
+        warehouse.replace(name, warehouse.spark.createDataFrame(known))
+    return warehouse.root.path
+
+
 def line_rows(file_name: str, header: str, *lines: str) -> list[dict]:
     url = f"https://census.example/{file_name}"
     return [

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
 import random
 from collections import Counter
 from datetime import date
@@ -25,8 +24,8 @@ from tests.samples import frame, loan_row
 
 
 @pytest.fixture(scope="module")
-def larger_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def larger_dir(sample_dir) -> str:
+    return str(Path(sample_dir).with_name("sf0.01"))
 
 
 @pytest.fixture(scope="module")

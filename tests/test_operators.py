@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, product
+from math import asin, cos, dist, radians, sin
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from marketloom.operators.components import connected_components
 from marketloom.operators.correlation import pearson, spearman
 from marketloom.operators.fuzzy import fingerprint, near_matches, one_edit_links
 from marketloom.operators.histograms import Histogram, histograms
+from marketloom.operators.nearest import EARTH_RADIUS_M, nearest_neighbors
 from marketloom.operators.ordering import numbered, top, with_running_totals
 from marketloom.operators.quantiles import exact_percentiles, percentile_name
 from marketloom.operators.reshaping import listed
@@ -176,3 +178,31 @@ def test_missingness_tells_numeric_text_and_absent_columns(spark):
         ("number", True, 2, 2 / 6, 1),
         ("absent", False, None, None, None),
     ]
+
+
+def test_an_edit_anywhere_in_a_long_text_is_found(spark):
+    text = "".join(random.Random(8).choices("ABCDEFGH", k=200))
+    edited = [text[:at] + new + text[at + cut :] for at in (0, 63, 64, 128, 199) for new, cut in (("Z", 1), ("Z", 0))]
+    edited += [text + "Y", text[1:], text[:64] + text[65:], text[:-1]]
+    frame = listed(spark, zip([text, *edited, "XX" + text[2:]]), "word string")
+    assert connected_components(one_edit_links(frame, "word")).groupBy("root").count().first()[1] == len(edited)
+
+
+def test_nearest_neighbors_match_all_pairs_in_cities_deserts_and_at_the_poles(spark):
+    chance = random.Random(9)
+    spots = [(chance.uniform(-90, 90), chance.uniform(-180, 180)) for _ in range(60)]
+    spots += [(chance.gauss(40, spread), chance.gauss(7, spread)) for spread in (1, 1e-2, 1e-5) for _ in range(30)]
+    spots += [(0.0, 179.99), (0.0, -179.99), (0.0, 180.0), (90.0, 0.0), (90.0, 99.0), (-0.0, 0.0), *[(5.0, 5.0)] * 40]
+
+    def metres(a: tuple, b: tuple) -> int:
+        ends = [(cos(p) * cos(q), cos(p) * sin(q), sin(p)) for p, q in (map(radians, a), map(radians, b))]
+        return round(2 * EARTH_RADIUS_M * asin(min(dist(*ends) / 2, 1)))
+
+    for points in (dict(enumerate(chance.sample(spots, len(spots)))), dict(enumerate(spots[:3]))):
+        expected = [
+            (own, other, distance)
+            for own, spot in points.items()
+            for distance, other in sorted((metres(spot, points[other]), other) for other in points if other != own)[:5]
+        ]
+        frame = listed(spark, [(own, *spot) for own, spot in points.items()], "id int, latitude double, longitude double")
+        assert sorted(nearest_neighbors(frame, 5).collect()) == sorted(expected)

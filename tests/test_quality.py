@@ -11,7 +11,7 @@ from marketloom.functions.expressions import derived
 from marketloom.plans.exploration.queries import raw_missingness_profile
 from marketloom.plans.models.layers import Layers
 from marketloom.plans.quality import freshness, status
-from marketloom.plans.quality.suites import CHECKED_COLUMNS, Coverage, check_growth, check_lending, check_mart
+from marketloom.plans.quality.suites import CHECKED_COLUMNS, Coverage, growth_suite, lending_suite, mart_suite
 from tests.samples import SECTORS, STATES, arrow, census_row, loan_row, write_tables
 
 COVERAGE = Coverage(states=2, counties=2, sectors=2)
@@ -86,14 +86,14 @@ def failed(results) -> set[str]:
 def test_damage_fails_its_check_and_no_other(models, model, damage, check):
     damaged = models[model].withColumns(derived(**damage))
     if model == "opportunity_mart":
-        results = check_mart(damaged, models["growth_scores"], COVERAGE)
+        results = mart_suite(damaged, models["growth_scores"], COVERAGE).results()
     else:
-        results = (check_growth if model == "growth_scores" else check_lending)(damaged, COVERAGE)
+        results = (growth_suite if model == "growth_scores" else lending_suite)(damaged, COVERAGE).results()
     assert failed(results) == {check}
 
 
 def test_a_lost_market_is_noticed(models):
-    results = check_mart(models["opportunity_mart"].where("quarter = 2"), models["growth_scores"], COVERAGE)
+    results = mart_suite(models["opportunity_mart"].where("quarter = 2"), models["growth_scores"], COVERAGE).results()
     assert failed(results) == {"opportunity_mart_preserves_qcew_base_rows"}
 
 

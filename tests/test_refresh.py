@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 
 from marketloom import cli
+from marketloom.catalog import QUERIES
 from marketloom.errors import MarketloomError, RefreshError
 from marketloom.plans.models.layers import Layers
 from marketloom.plans.refresh import incremental, queries
 from marketloom.plans.refresh.runs import LAYERS, RUN_LOG, RunOptions, Step, run_steps
 from marketloom.plans.reports.queries import top_opportunities
 from tests.comparing import assert_same_rows, expected_rows, rows_of
-from tests.samples import SECTORS, STATES, census_row, loan_row, write_tables
+from tests.samples import SECTORS, STATES, census_row, line_rows, loan_row, write_tables
 
 
 @pytest.fixture
@@ -136,7 +137,7 @@ def test_an_interrupted_mart_refresh_is_completed_by_the_next(spark, revised_dir
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(incremental, "upsert", lost_connection)
+        patch.setattr(incremental, "score_quarters", lost_connection)
         queries.mart_incremental_refresh(spark, revised_dir, warehouse.root.path)
     queries.mart_incremental_refresh(spark, revised_dir, warehouse.root.path)
 
@@ -147,3 +148,50 @@ def test_an_interrupted_mart_refresh_is_completed_by_the_next(spark, revised_dir
     # The revision reaches its own row and the next four, which pass over the county's missing quarter.
     out_of_reach = [(2023, 1), (2023, 4), (2024, 4), (2025, 1), (2025, 2), (2025, 3)]
     assert untouched == {f"period_id={4 * year + qtr}" for year, qtr in out_of_reach}
+
+
+@pytest.mark.parametrize("merge_first", [True, False])
+def test_merging_and_refreshing_in_either_order_equal_a_full_build(spark, revised_dir, warehouse, merge_first):
+    queries.mart_incremental_refresh(spark, revised_dir, warehouse.root.path)
+    revision = census_row("07001", 2024, 3, 500, loaded_at=datetime(2026, 3, 1))
+    late_loan = loan_row(county_fips="07003", approval_date=date(2023, 1, 5), loaded_at=datetime(2026, 3, 1))
+    write_tables(Path(revised_dir), qcew_revisions=[revision], loans_raw=[late_loan])
+    jobs = [queries.panel_revision_merge, queries.mart_incremental_refresh]
+    for job in jobs if merge_first else reversed(jobs):
+        job(spark, revised_dir, warehouse.root.path)
+    mart = warehouse.read(incremental.MART)
+    assert_same_rows(rows_of(mart.drop("scored_at")), expected_rows("revised_mart", revised_dir))
+
+    queries.mart_incremental_refresh(spark, revised_dir, warehouse.root.path)
+    assert sorted(warehouse.read(incremental.MART).inputFiles()) == sorted(mart.inputFiles())
+
+
+def test_a_loan_that_arrives_with_an_old_load_time_is_not_missed(spark, revised_dir, warehouse):
+    queries.mart_incremental_refresh(spark, revised_dir, warehouse.root.path)
+    write_tables(Path(revised_dir), loans_raw=[loan_row(county_fips="07002", loaded_at=datetime(2020, 1, 1))])
+    mart = queries.mart_incremental_refresh(spark, revised_dir, warehouse.root.path)
+    assert mart.where("sba_loan_count = 1").count() == 3
+
+
+def test_a_carriage_return_in_a_name_passes_through_preparation_and_both_refreshes(spark, tmp_path, warehouse):
+    name = "Alder\rBank"
+    slice_header = "area_fips,own_code,industry_code,size_code,year,qtr,area_title"
+    loan_header = "BankName,NAICS,ProjectState,ProjectCounty,ApprovalDate"
+    folder = write_tables(
+        tmp_path,
+        ref_state=STATES,
+        ref_sector=SECTORS,
+        gazetteer_lines=line_rows("g.txt", "GEOID|NAME", "07001|Elm County"),
+        qcew_slice_lines=line_rows("qcew_2024_q1_industry_23.csv", slice_header, f'07001,5,23,0,2024,1,"{name}"'),
+        loan_source_lines=line_rows("a.csv", loan_header, *(f"{q}{name}{q},236,BA,Elm,2/3/2024" for q in ("", '"'))),
+    )
+    assert [row.area_title for row in QUERIES["qcew_slice_prepare"](spark, folder).collect()] == [name]
+    assert [row.lender_name for row in QUERIES["loan_source_prepare"](spark, folder).collect()] == [name] * 2
+    for refresh in (queries.warehouse_full_refresh, queries.warehouse_state_refresh):
+        mart = refresh(spark, folder, warehouse.root.path)
+        assert mart.select("top_lender_name", "sba_loan_count").collect() == [(name, 2)]
+
+
+def test_the_command_line_needs_a_warehouse_for_a_query_that_stores(sample_dir, capsys):
+    assert cli.main(["query", "mart_publish", "--data", sample_dir]) == 1
+    assert "--warehouse" in capsys.readouterr().err

@@ -38,14 +38,20 @@ def test_the_readme_describes_every_query():
     assert [name for name in QUERIES if f"- `{name}`: " not in readme] == []
 
 
-def test_only_estimates_and_fitted_models_lack_a_statement():
-    assert all(name.startswith(("approx_", "next_quarter_")) for name in set(QUERIES) - set(STATED))
+def test_only_estimates_fitted_models_and_replays_lack_a_statement():
+    brute_forced = {"loan_export_reconciliation", "opportunity_backtest"}
+    assert all(name.startswith(("approx_", "next_quarter_")) for name in set(QUERIES) - {*STATED, *brute_forced})
 
 
 @pytest.mark.parametrize(
     ("query", "rows"),
     [
         ("metric_percentiles", 16),
+        ("approx_metric_percentiles", 6),
+        ("score_correlation_matrix", 64),
+        ("opportunity_backtest", 0),
+        ("target_lender_shortlist", 0),
+        ("mart_gated_release", 0),
         ("yoy_reconciliation", 1),
         ("size_threshold_sensitivity", 4),
         ("prototype_score_rank_correlation", 9),
