@@ -65,7 +65,8 @@ def _cube(axis: str) -> str:
 def _metres(latitude: str, longitude: str, to_latitude: str, to_longitude: str) -> str:
     haversine = f"""
         pow(sin(radians({to_latitude} - {latitude}) / 2), 2)
-        + cos(radians({latitude})) * cos(radians({to_latitude})) * pow(sin(radians({to_longitude} - {longitude}) / 2), 2)
+        + cos(radians({latitude})) * cos(radians({to_latitude}))
+            * pow(sin(radians({to_longitude} - {longitude}) / 2), 2)
     """
     return f"bigint(round({2 * EARTH_RADIUS_M} * asin(sqrt(least({haversine}, 1)))))"
 

@@ -21,7 +21,9 @@ _KEY = [*MARKET, "period_id"]
 _TIER = ["period_id", "opportunity_tier"]
 
 
-def score_vintages(staged_census: DataFrame, staged_loans: DataFrame, dimensions: Dimensions, lag: int = 3) -> DataFrame:
+def score_vintages(
+    staged_census: DataFrame, staged_loans: DataFrame, dimensions: Dimensions, lag: int = 3
+) -> DataFrame:
     """Every quarter's final scores and tiers as they stood when the quarter ``lag`` later began.
 
     A row without a load time counts as always known. All vintages come from one pass: each gets a copy of the few

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import datetime
 from statistics import mean, median
 
 from marketloom.plans.studies.queries import opportunity_backtest
@@ -30,7 +30,7 @@ def late_and_revised_rows() -> dict[str, list[dict]]:
                 size = chance.choice([None, 0, *range(8, 30)])
                 census.append(census_row(county, day.year, day.month // 3 + 1, size, loaded_at=loaded_at))
             for loaded_at in chance.choices(load_times, k=chance.randrange(3)):
-                loans.append(loan_row(county_fips=county, approval_date=date(day.year, day.month, 9), loaded_at=loaded_at))
+                loans.append(loan_row(county_fips=county, approval_date=day.date(), loaded_at=loaded_at))
     return {"qcew_raw": census, "loans_raw": loans}
 
 
@@ -68,7 +68,7 @@ def test_each_vintage_is_the_mart_of_what_had_been_loaded(spark, tmp_path):
                 "mean_growth_pct": mean(rates) if rates else None,
                 "median_growth_pct": median(rates) if rates else None,
                 "positive_growth_rate": mean(float(rate > 0) for rate in rates) if rates else None,
-                "loans_next_4q": sum(loans.get((county, period + step), 0) for county in scores for step in range(1, 5)),
+                "loans_next_4q": sum(loans.get((county, period + n), 0) for county in scores for n in range(1, 5)),
             }
         )
     assert sum(row["retiered_markets"] for row in expected) > 5

@@ -204,5 +204,6 @@ def test_nearest_neighbors_match_all_pairs_in_cities_deserts_and_at_the_poles(sp
             for own, spot in points.items()
             for distance, other in sorted((metres(spot, points[other]), other) for other in points if other != own)[:5]
         ]
-        frame = listed(spark, [(own, *spot) for own, spot in points.items()], "id int, latitude double, longitude double")
+        rows = [(own, *spot) for own, spot in points.items()]
+        frame = listed(spark, rows, "id int, latitude double, longitude double")
         assert sorted(nearest_neighbors(frame, 5).collect()) == sorted(expected)

@@ -144,7 +144,8 @@ def test_a_gap_breaks_a_tier_move(report):
 
 
 def test_a_gap_ends_a_streak(report):
-    assert [row[2:] for row in sorted(report("market_score_stability", opportunity_mart=SERIES_WITH_GAP).collect())] == [
+    found = report("market_score_stability", opportunity_mart=SERIES_WITH_GAP)
+    assert [row[2:] for row in sorted(found.collect())] == [
         (6, 5, 3, 70, approx(sqrt((400 + 0 + 4 + 324 + 25 + 2025) / 5))),
         (2, 2, 2, 81, approx(sqrt(50))),
         (1, 0, 0, 10, None),
@@ -225,7 +226,7 @@ def test_contributions_pass_the_underserved_weight_on_and_add_up(report):
 
 def test_the_competition_list_orders_served_markets_by_score_then_dollars(report):
     shares = ("top_lender_share_by_count", "top_lender_share_by_amount", "lender_hhi_by_amount", "lender_hhi_by_count")
-    lenders = {**dict.fromkeys(shares, 1.0), "active_lender_count": 1, "lender_concentration_tier": "high_concentration"}
+    lenders = {**dict.fromkeys(shares, 1.0), "active_lender_count": 1, "lender_concentration_tier": "unknown"}
     markets = [("07001", 60, 1, 5), ("07002", 60, 1, 9), ("07003", 99, 0, 0), ("07004", 61, 2, 0), ("07005", 60, 1, 9)]
     mart = [
         mart_row(score, county, sba_loan_count=loans, sba_gross_approval_amount=dollars, **lenders)
