@@ -45,6 +45,7 @@ _ENDS_SIBLING = {
 }
 # Names such as "has-sidebar" or "tag-social" describe an element without saying what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -72,11 +73,12 @@ def text_blocks(html: str) -> list[TextBlock]:
     Where a page marks its article, or else its content, all unmarked text lies ``OUTSIDE``.
     """
     parser = _Flattener()
-    parser.feed(html)
+    parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     parser.end_block()
     best = max((block.zone for block in parser.blocks if block.link_density < 0.5), default=Zone.UNMARKED)
-    return [block._replace(zone=Zone.OUTSIDE) if Zone.UNMARKED <= block.zone < best else block for block in parser.blocks]
+    outranked = range(Zone.UNMARKED, best)
+    return [block._replace(zone=Zone.OUTSIDE) if block.zone in outranked else block for block in parser.blocks]
 
 
 class _Element(NamedTuple):
@@ -166,15 +168,18 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
         is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
 
     zone, in_frame = parent.zone, parent.in_frame
-    if tag in BLOCK_TAGS:
-        if zone == Zone.FURNITURE or tag in FURNITURE_TAGS or (tag != "main" and words & FURNITURE_WORDS):
+    if tag == "main":
+        # A page has one, whatever its wrappers are called.
+        zone, in_frame = max(zone, Zone.CONTENT), False
+    elif tag in BLOCK_TAGS:
+        if zone == Zone.FURNITURE or tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
             zone = Zone.FURNITURE
         elif tag == "article":
             zone, in_frame = Zone.ARTICLE, False
         elif tag in FRAME_TAGS or words & FRAME_WORDS:
             in_frame = True
-        elif tag == "main" or words & CONTENT_WORDS:
-            zone, in_frame = max(zone, Zone.CONTENT), in_frame and tag != "main" and parent.tag != "form"
+        elif words & CONTENT_WORDS:
+            zone, in_frame = max(zone, Zone.CONTENT), in_frame and parent.tag != "form"
     is_silent = parent.is_silent or is_hidden or tag in SILENT_TAGS
     is_heading = tag in HEADING_TAGS or (parent.is_heading and tag not in BLOCK_TAGS)
     return _Element(tag, zone, in_frame, is_silent, is_heading)

@@ -91,7 +91,7 @@ class JaccardJoin:
         return grouped.union(rows.where("set_key IS NULL").selectExpr(*own, "doc_id", "1L", "true"))
 
     def pairs(self) -> DataFrame:
-        """Every link between different sets: ``left_id`` and ``right_id``, the least id of each set, and ``jaccard``."""
+        """Every link between different sets: their least ids ``left_id`` and ``right_id``, and ``jaccard``."""
         links = self._links(self._hub_pairs().union(self._open_pairs(roots=None)))
         for end in "ab":
             ids = self._nodes.selectExpr(f"node AS {end}", f"doc_id AS {end}_id")

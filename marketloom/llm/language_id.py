@@ -43,15 +43,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def fit_language_model(docs: DataFrame, docs_per_language: int = 250, excerpt_chars: int = 500) -> LanguageModel:
     """Learn from ``text`` and ``lang``, using one excerpt each of at most ``docs_per_language`` rows per language.
 
-    Rows without a language or a letter are passed over. More than ``MAX_LANGUAGES`` languages are an error.
+    Rows without a language or a letter are passed over, and copies of a text count once. More than
+    ``MAX_LANGUAGES`` languages are an error.
     """
-    labelled = docs.selectExpr("string(lang) AS lang", "string(text) AS text")
+    labelled = docs.selectExpr("string(lang) AS lang", "string(text) AS text", "xxhash64(string(text)) AS draw")
     labelled = labelled.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-    excerpts = labelled.select("lang", F.xxhash64("text").alias("draw"), excerpt(excerpt_chars).alias("text"))
     # Spark applies a limit on the row number in each task before the shuffle, so a common language is no hot key.
-    drawn = excerpts.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    sample = drawn.where(F.col("place") <= docs_per_language).orderBy("place", "lang")
-    rows = sample.limit(MAX_LANGUAGES * docs_per_language + 1).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = (
+        labelled.select("lang", "draw")
+        .distinct()
+        .withColumn("place", place)
+        .where(F.col("place") <= docs_per_language)
+        .orderBy("place")
+        .limit(MAX_LANGUAGES * docs_per_language + 1)
+    )
+    sample = labelled.join(F.broadcast(drawn), ["lang", "draw"]).withColumn("text", excerpt(excerpt_chars))
+    rows = sorted(sample.distinct().collect())
     if len({row.lang for row in rows}) > MAX_LANGUAGES:
         raise MarketloomError(f"lang has more than {MAX_LANGUAGES} values")
     return LanguageModel.fit([row.text for row in rows], [row.lang for row in rows])

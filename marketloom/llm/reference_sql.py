@@ -56,7 +56,9 @@ GROUP BY doc_id, n_shingles
 BENCHMARK_CONTAMINATION = r"""
 WITH split AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ), placed AS (
     SELECT is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), shingles AS (

@@ -36,8 +36,8 @@ class Shingler:
 
     def hashed(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct 64-bit shingle hashes of each document, end to end, and their offsets."""
-        texts = map(block.text, range(len(block.doc_ids)))
-        per_doc = [np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)) for words in map(self.words, texts)]
+        texts = (self.words(block.text(doc)) for doc in range(len(block.doc_ids)))
+        per_doc = [np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)) for words in texts]
         n_words = np.array([len(hashes) for hashes in per_doc])
         words = np.concatenate([*per_doc, np.zeros(self.width, np.uint64)])
         rolled = np.zeros(len(words) - self.width, np.uint64)

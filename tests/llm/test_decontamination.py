@@ -36,7 +36,7 @@ def test_matches_brute_force_for_items_of_all_sizes(spark, monkeypatch, threshol
         monkeypatch.setattr(decontamination, "broadcast_if_small", lambda frame: frame)
     choose = random.Random(9)
     items = [(size, prose(("item", size), size)) for size in (1, 4, 5, 6, 8, 12, 20, 21, 37, 70, 300)]
-    items += [items[5], (None, prose("nameless", 9)), (1000, None), (1001, ""), (1002, "ab " * 9), (8, prose("other", 7))]
+    items += [items[5], (8, prose("same id", 7)), (None, prose("no id", 9)), (900, None), (901, ""), (902, "ab " * 9)]
     rows = odd_rows()
     for doc_id in range(150):
         quotes = [(text or "").split() for _, text in choose.sample(items, 2)]

@@ -48,6 +48,7 @@ def test_only_the_article_is_kept(layout):
 def test_blocks_decode_references_collapse_space_and_measure_links():
     first, second = text_blocks("<![if x]><p> a&amp;b\n\t&lt;c&gt;<br>d<b>e</b>&nbsp;&#233; </i><div>ab <a>c d</a>")
     assert first.text == "a&b <c> de é"
+    assert text_blocks(f"&#{'9' * 5000};&#xD800;")[0].text == "\N{REPLACEMENT CHARACTER}" * 2
     assert (second.text, second.n_words, second.link_density) == ("ab c d", 3, 0.5)
 
 

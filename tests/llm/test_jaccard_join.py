@@ -75,7 +75,7 @@ def test_the_threshold_is_inclusive(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose("kept", 60)
-    rows = [(5, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (7, "own"), (7, text), (8, None), (9, "")]
+    rows = [(5, text), *[(2, f"{text} more")] * 2, (None, text), (7, "own"), (7, text), (8, None), (9, "")]
     kept = drop_near_duplicates(documents(spark, rows, "count", "is_first"))
     assert bag(kept) == bag((*row, "extra", "extra") for row in [rows[1], rows[4], *rows[6:]])
 

@@ -69,6 +69,15 @@ def test_a_prediction_does_not_depend_on_the_texts_beside_it(model):
     assert list(model.predict(texts)[1]) == pytest.approx([model.predict([text])[1][0] for text in texts], abs=1e-8)
 
 
+def test_copies_of_a_text_do_not_crowd_out_the_sample(spark):
+    rows = [(lang, prose(seed, 30, SYLLABLES[lang])) for lang in SYLLABLES for seed in range(6)]
+    once, often = (
+        fit_language_model(spark.createDataFrame(rows * copies, "lang string, text string"), docs_per_language=4)
+        for copies in (1, 20)
+    )
+    assert np.array_equal(once.weights, often.weights)
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
     untrained = fit_language_model(documents(spark, [], "lang"))

@@ -52,8 +52,9 @@ def test_accuracies_are_recovered_from_votes_alone(spark):
 def test_one_noisy_rule_does_not_reject_but_agreeing_rules_do(spark):
     clean = ["\n".join(lines(seed, 10)) for seed in range(120)]
     unpunctuated = [text.replace(".", "") for text in clean[:20]]
-    junk = [text.replace(" ", "### ") for text in clean[:10]] + [text.upper().replace(" ", "!! ") for text in clean[:10]]
-    judged = judge_quality(documents(spark, list(enumerate([*clean, *unpunctuated, *junk])))).orderBy("doc_id").collect()
+    junk = [text.replace(" ", "### ") for text in clean[:10]]
+    junk += [text.upper().replace(" ", "!! ") for text in clean[:10]]
+    judged = sorted(judge_quality(documents(spark, list(enumerate([*clean, *unpunctuated, *junk])))).collect())
     assert all(-1 in row.votes for row in judged[120:140])
     assert [row.kept for row in judged] == [True] * 140 + [False] * 20
 
@@ -68,5 +69,5 @@ def test_the_sample_corpus_matches_its_statement_and_its_labels(spark, sample_di
     verdicts = queries.quality_verdicts(spark, sample_dir)
     assert bag(verdicts.select(BASE)) == duckdb_rows(reference_sql.QUALITY_BASE_COUNTS, sample_dir)
     kept = {row.doc_id: row.kept for row in verdicts.where("NOT base_failed").collect()}
-    labels = [(doc_id, good) for doc_id, good in table_rows(sample_dir, "labels", "doc_id", "quality") if doc_id in kept]
-    assert np.mean([kept[doc_id] == good for doc_id, good in labels]) >= 0.98
+    labels = table_rows(sample_dir, "labels", "doc_id", "quality")
+    assert np.mean([kept[doc_id] == good for doc_id, good in labels if doc_id in kept]) >= 0.98

@@ -38,7 +38,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
     encoder = encoder_for(definition(name))
     ids, offsets = encoder.encode(pa.array(texts, pa.string()), 7)
     assert encoder.cuts_words
-    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [library_ids(t, name, 7).tolist() for t in texts]
+    found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
+    assert found == [library_ids(text, name, 7).tolist() for text in texts]
 
 
 def test_a_tokenizer_that_minds_cuts_gets_whole_texts():
