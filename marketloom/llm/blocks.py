@@ -16,16 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.batches import (
-    Batches,
-    binary_array,
-    flat_bytes,
-    map_batches,
-    offsets_of,
-    positions_in,
-    run_heads,
-    sliced,
-)
+from marketloom.llm.batches import Batches, binary_array, flat_bytes, map_batches, positions_in, run_heads, sliced
 from marketloom.sources.scratch import materialize
 
 BLOCK_BYTES = 2 * 2**20

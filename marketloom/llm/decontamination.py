@@ -19,9 +19,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.expressions import named
 from marketloom.llm.documents import ROW_KEY, keyed, let, restored
 from marketloom.operators.joins import broadcast_if_small
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import keeping_last_table, materialize
 
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
 _SPARE_HASHES = 2
@@ -35,13 +36,12 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.75
     documents with fewer than ``width`` words, have no shingles and match nothing. Repeated items count once,
     and each document row is judged by its own text, whatever its id.
     """
-    found = (
-        contained_items(docs, items, threshold, width)
-        .groupBy(*ROW_KEY)
-        .agg(F.max("containment").alias("containment"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
+    with keeping_last_table():
+        matches = contained_items(docs, items, threshold, width).groupBy(*ROW_KEY)
+        summary = named(containment="max(containment)", item_ids="sort_array(collect_set(item_id))")
+        found = materialize(matches.agg(*summary))
     return restored(
-        keyed(docs).join(broadcast_if_small(materialize(found)), ROW_KEY, "left"),
+        keyed(docs).join(broadcast_if_small(found), ROW_KEY, "left"),
         contaminated="containment IS NOT NULL",
         containment="coalesce(containment, 0D)",
         item_ids="coalesce(item_ids, array())",

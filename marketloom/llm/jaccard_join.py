@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.expressions import named
+from marketloom.functions.expressions import aliased, named
 from marketloom.llm.batches import Batches, byte_strings, map_batches
 from marketloom.llm.blocks import BLOCK_BYTES, BlockedCorpus
 from marketloom.llm.documents import LAST_ID, ROW_KEY, keyed, restored
@@ -26,6 +26,8 @@ from marketloom.operators.components import connected_components
 from marketloom.operators.joins import broadcast_if_small, join_summary
 from marketloom.sources.scratch import keeping_last_table, materialize
 
+_TILE_GROWTH = 16
+
 
 class JaccardJoin:
     """The prefix index of ``docs``, built when the join is created, and the results that follow from it.
@@ -42,7 +44,7 @@ class JaccardJoin:
         threshold: float = 0.75,
         width: int = 5,
         n_orders: int = 3,
-        tile_size: int = 512,
+        tile_size: int = 128,
         block_bytes: int = BLOCK_BYTES,
     ):
         if not 0 < threshold <= 1:
@@ -64,17 +66,10 @@ class JaccardJoin:
 
         ``component_id`` is the least id that links lead to, the document's own included; it is null only if all of
         them are. ``is_first`` marks the row with that id, and of several the one with the least text hash.
-
-        A group of near copies would make all its pairs candidates. So the members of each posting list are first
-        compared with its hub alone, and then only such pairs as lie in different components after that.
         """
-        roots = connected_components(self._links(self._hub_pairs()).select("a", "b"))
-        more = materialize(self._links(self._open_pairs(roots)).select("a", "b"))
-        if not more.isEmpty():
-            roots = connected_components(more.union(roots))
-
-        rooted = self._nodes.join(broadcast_if_small(roots), "node", "left")
-        rooted = materialize(rooted.selectExpr("set_key", "coalesce(root, node) AS root"))
+        with keeping_last_table():
+            rooted = self._nodes.join(broadcast_if_small(self._roots()), "node", "left")
+            rooted = materialize(rooted.selectExpr("set_key", "coalesce(root, node) AS root"))
         rows = self._profiles.selectExpr(
             "doc_id", f"coalesce(doc_id, {LAST_ID}) AS doc_key", "text_key", "n_shingles", "set_key"
         )
@@ -92,7 +87,8 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: their least ids ``left_id`` and ``right_id``, and ``jaccard``."""
-        links = self._links(self._hub_pairs().union(self._open_pairs(roots=None)))
+        unconnected = self._tiled_members().selectExpr("*", "node AS node_root", "hub AS hub_root")
+        links = self._links(self._hub_pairs().union(self._open_pairs(unconnected, 0, LAST_ID)))
         for end in "ab":
             ids = self._nodes.selectExpr(f"node AS {end}", f"doc_id AS {end}_id")
             links = links.join(broadcast_if_small(ids), end)
@@ -140,26 +136,48 @@ class JaccardJoin:
         possible = self._may_link("least(rest, hub_size)", "size", "hub_size")
         return self._lists.where(f"node <> hub AND {possible}").select("hub", "node")
 
-    def _open_pairs(self, roots: DataFrame | None) -> DataFrame:
-        """The pairs of list members, hubs aside, that ``roots`` do not connect yet and whose positions allow a link.
+    def _roots(self) -> DataFrame:
+        """The ``root`` of every linked ``node``, found without comparing all pairs of a group of near copies.
 
-        One end of such a pair lies outside the hub's component. Only those strays probe the list, tile by tile.
+        The members of each list are first compared with its hub. The *strays* that this leaves outside the hub's
+        component then meet the other members, a growing number of tiles at a time, and stop once they are connected.
         """
-        members = self._lists.where("node <> hub")
-        for name in ("node", "hub"):
-            root = F.col(name)
-            if roots is not None:
+        roots = connected_components(self._links(self._hub_pairs()).select("a", "b"))
+        first_tile, stop_tile = 0, 1
+        while True:
+            members = self._tiled_members().where(f"tiles > {first_tile}")
+            for name in ("node", "hub"):
                 members = members.join(broadcast_if_small(roots.toDF(name, f"{name}_root")), name, "left")
-                root = F.coalesce(f"{name}_root", name)
-            members = members.withColumn(f"{name}_root", root)
-        members = members.withColumn("tiles", F.ceil(F.col("n_members") / self._tile_size))
+                members = members.withColumn(f"{name}_root", F.coalesce(f"{name}_root", name))
+            members = materialize(members)
+            if members.where("node_root <> hub_root").isEmpty():
+                return roots
+            links = materialize(self._links(self._open_pairs(members, first_tile, stop_tile)).select("a", "b"))
+            if not links.isEmpty():
+                roots = connected_components(links.union(roots))
+            first_tile, stop_tile = stop_tile, _TILE_GROWTH * stop_tile
+
+    def _tiled_members(self) -> DataFrame:
+        """The lists without their hubs, each dealt into ``tiles`` of bounded size."""
+        tiles = f"ceil(n_members / {self._tile_size})"
+        placement = aliased(tiles=tiles, tile=f"pmod(xxhash64(node), {tiles})")
+        return self._lists.where("node <> hub").selectExpr("*", *placement)
+
+    def _open_pairs(self, members: DataFrame, first_tile: int, stop_tile: int) -> DataFrame:
+        """Each stray with those members of these tiles that are in another component and whose place allows a link.
+
+        Two strays meet in the earlier of their tiles.
+        """
         strays = members.where("node_root <> hub_root").selectExpr(
-            "list_id", "hub", "explode(sequence(0, tiles - 1)) AS tile", "struct(node, node_root, size, rest) AS stray"
+            "list_id",
+            "hub",
+            "struct(tile, node, node_root, size, rest) AS stray",
+            f"explode(sequence({first_tile}, least(tiles, {stop_tile}) - 1)) AS probed",
         )
+        is_earlier = "tile < stray.tile OR tile = stray.tile AND node < stray.node"
         return (
-            members.withColumn("tile", F.expr("pmod(xxhash64(node), tiles)"))
-            .join(strays, ["list_id", "hub", "tile"])
-            .where("node_root = hub_root OR node_root < stray.node_root")
+            members.join(strays.withColumnRenamed("probed", "tile"), ["list_id", "hub", "tile"])
+            .where(f"node_root <> stray.node_root AND (node_root = hub_root OR {is_earlier})")
             .where(self._may_link("least(rest, stray.rest)", "size", "stray.size"))
             .select("node", F.col("stray.node").alias("stray"))
         )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.documents import ROW_KEY, keyed, let, restored
-from marketloom.operators.joins import broadcast_if_small
+from marketloom.operators.joins import broadcast_if_small, join_summary
 from marketloom.sources.scratch import materialize
 
 _PLACE = [*ROW_KEY, "first_line"]
@@ -25,18 +25,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     with fewer than two non-blank lines always stays, so null, empty and one-line texts are unchanged. A later
     copy of a whole document becomes empty. Rows equal in id and text are one document and get the same result.
     """
-    chunks = line_chunks(docs, window).where(r"chunk RLIKE r'\S[^\S\n]*+\n\s*+\S'")
-
-    # Hashes find the suspects, so that only their bytes move. Both groupings combine before the shuffle.
-    repeated = materialize(chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash"))
-    suspects = materialize(chunks.join(broadcast_if_small(repeated), "chunk_hash", "left_semi"))
-    firsts = suspects.groupBy("chunk_hash", "chunk").agg(F.min(F.struct(*_PLACE)).alias("place")).select("place.*")
-    removals = materialize(
-        suspects.join(firsts, _PLACE, "left_anti")
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("first_line", "n_lines")).alias("removed"))
-    )
-
+    with keeping_last_table():
+        removals = materialize(_later_copies(line_chunks(docs, window)))
     kept_text = let(
         r"concat_ws('\n', transform(array_except(sequence(0, size(lines) - 1), gone), i -> lines[i]))",
         lines=_LINES,
@@ -50,6 +40,22 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     )
 
 
+def _later_copies(chunks: DataFrame) -> DataFrame:
+    """Per document, its multi-line chunks whose bytes came before, as ``removed``.
+
+    Hashes find the suspects, so that only their bytes move. All groupings combine before the shuffle.
+    """
+    chunks = chunks.where(r"chunk RLIKE r'\S[^\S\n]*+\n\s*+\S'")
+    repeated = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
+    suspects = materialize(join_summary(chunks, repeated, "chunk_hash", "left_semi"))
+    firsts = suspects.groupBy("chunk_hash", "chunk").agg(F.min(F.struct(*_PLACE)).alias("place")).select("place.*")
+    return (
+        suspects.join(firsts, _PLACE, "left_anti")
+        .groupBy(*ROW_KEY)
+        .agg(F.collect_set(F.struct("first_line", "n_lines")).alias("removed"))
+    )
+
+
 def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     """Per chunk: its row's key, ``first_line`` (from 0), ``n_lines``, its text ``chunk`` and ``chunk_hash``.
 

@@ -5,7 +5,7 @@ import random
 import pytest
 import regex
 
-from marketloom.llm import decontamination, queries, reference_sql
+from marketloom.llm import decontamination, queries, statements
 from marketloom.llm.decontamination import flag_contaminated
 from tests.llm.corpora import Rows, bag, documents, duckdb_rows, odd_rows, prose
 
@@ -61,5 +61,5 @@ def test_empty_tables(spark):
 
 def test_the_sample_corpus_matches_its_statement(spark, sample_dir):
     found = bag(queries.benchmark_contamination(spark, sample_dir))
-    assert found == duckdb_rows(reference_sql.BENCHMARK_CONTAMINATION, sample_dir)
+    assert found == duckdb_rows(statements.BENCHMARK_CONTAMINATION, sample_dir)
     assert any(contaminated for _, contaminated, *_ in found)

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from marketloom.llm import queries, reference_sql
+from marketloom.llm import queries, statements
 from marketloom.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tests.llm.corpora import Rows, bag, documents, duckdb_rows, odd_rows, prose
 
@@ -54,7 +54,7 @@ def components(join: JaccardJoin):
 def test_components_and_pairs_match_brute_force(spark, threshold, width, n_orders):
     rows = mutated_corpus(width)
     frame = documents(spark, rows, "node", "size", "text_key")
-    join = JaccardJoin(frame, threshold, width, n_orders, tile_size=4, block_bytes=9000)
+    join = JaccardJoin(frame, threshold, width, n_orders, tile_size=2, block_bytes=9000)
     assert components(join) == bag(brute_force(rows, threshold, width))
 
     firsts = {}
@@ -66,6 +66,23 @@ def test_components_and_pairs_match_brute_force(spark, threshold, width, n_order
     assert bag(join.copies()) == bag(copy for copy in copies if copy[0] != copy[1])
 
 
+def test_a_loose_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    choose, original = random.Random(1), prose("original", 120).split()
+    rows = []
+    for doc_id in range(600):
+        edited = set(choose.sample(range(120), 2))
+        rows.append((doc_id, " ".join(f"{doc_id}x{at}" if at in edited else word for at, word in enumerate(original))))
+    compared, links = [], JaccardJoin._links
+
+    def counting(join, pairs):
+        compared.append(pairs.distinct().count())
+        return links(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_links", counting)
+    assert components(JaccardJoin(documents(spark, rows), tile_size=16)) == bag(brute_force(rows))
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_the_threshold_is_inclusive(spark):
     words, others = prose("a", 104).split(), prose("b", 104).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[:79])), (3, " ".join(others)), (4, " ".join(others[:78]))]
@@ -85,5 +102,5 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_corpus_matches_its_statement(spark, sample_dir):
-    expected = duckdb_rows(reference_sql.NEAR_DUPLICATE_COMPONENTS, sample_dir)
+    expected = duckdb_rows(statements.NEAR_DUPLICATE_COMPONENTS, sample_dir)
     assert bag(queries.near_duplicate_components(spark, sample_dir)) == expected

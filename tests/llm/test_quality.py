@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketloom.llm import queries, reference_sql
+from marketloom.llm import queries, statements
 from marketloom.llm.quality import RULES, fit_label_model, judge_quality
 from tests.llm.corpora import bag, documents, duckdb_rows, lines, odd_rows, prose, table_rows
 
@@ -67,7 +67,7 @@ def test_a_corpus_without_junk_is_kept_whole(spark, n_docs):
 
 def test_the_sample_corpus_matches_its_statement_and_its_labels(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir)
-    assert bag(verdicts.select(BASE)) == duckdb_rows(reference_sql.QUALITY_BASE_COUNTS, sample_dir)
+    assert bag(verdicts.select(BASE)) == duckdb_rows(statements.QUALITY_BASE_COUNTS, sample_dir)
     kept = {row.doc_id: row.kept for row in verdicts.where("NOT base_failed").collect()}
     labels = table_rows(sample_dir, "labels", "doc_id", "quality")
     assert np.mean([kept[doc_id] == good for doc_id, good in labels if doc_id in kept]) >= 0.98
