@@ -17,20 +17,15 @@ from marketloom.sources.scratch import materialize
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 
 
-def is_smaller(frame: DataFrame, limit_bytes: int) -> bool:
-    """Whether ``frame`` reads files, and these hold no more than ``limit_bytes``."""
-    files = frame.inputFiles()
-    sizes = accumulate(Location(frame.sparkSession, unquote(file)).size() for file in files)
-    return bool(files) and all(size <= limit_bytes for size in sizes)
-
-
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a stored table, or a reduction of one, for broadcast if its files are small.
 
     A larger frame comes back unmarked. It then joins by shuffle, where adaptive execution splits
     the partitions of hot keys.
     """
-    return F.broadcast(frame) if is_smaller(frame, limit_bytes) else frame
+    files = frame.inputFiles()
+    sizes = accumulate(Location(frame.sparkSession, unquote(file)).size() for file in files)
+    return F.broadcast(frame) if files and all(size <= limit_bytes for size in sizes) else frame
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:

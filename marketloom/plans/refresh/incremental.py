@@ -15,7 +15,7 @@ from marketloom.plans.models.census import PANEL_COLUMNS, PANEL_MEASURES, stage_
 from marketloom.plans.models.dimensions import Dimensions
 from marketloom.plans.models.growth import FEATURE_LOOKBACK, with_growth
 from marketloom.plans.models.lending import lender_totals, market_lending
-from marketloom.plans.models.loans import IS_USABLE, approved_in
+from marketloom.plans.models.loans import IS_USABLE, approved_in, stage_loans
 from marketloom.plans.models.mart import build_mart
 from marketloom.plans.refresh.runs import RUN_LOG
 from marketloom.sources.scratch import materialize, temporary_tables
@@ -37,10 +37,10 @@ def store_panel(panel: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(PANEL, panel.select(*PANEL_COLUMNS), "period_id", MARKET_ORDER)
 
 
-def store_mart(staged_loans: DataFrame, dimensions: Dimensions, warehouse: Warehouse) -> DataFrame:
+def store_mart(raw_loans: DataFrame, dimensions: Dimensions, warehouse: Warehouse) -> DataFrame:
     """Score the stored panel against these loans, and store the whole mart by quarter."""
-    mart = _score(warehouse.read(PANEL), staged_loans, dimensions)
-    inputs = {"panel": warehouse.partition_versions(PANEL), "loans": _load_mark(staged_loans)}
+    mart = _score(warehouse.read(PANEL), stage_loans(raw_loans, dimensions), dimensions)
+    inputs = {"panel": warehouse.partition_versions(PANEL), "loans": _load_mark(raw_loans)}
     return warehouse.replace(MART, mart, "period_id", **inputs)
 
 
@@ -52,7 +52,7 @@ def merge_revisions(raw_revisions: DataFrame, dimensions: Dimensions, warehouse:
 
 
 @temporary_tables()
-def refresh_mart(staged_loans: DataFrame, dimensions: Dimensions, warehouse: Warehouse) -> DataFrame:
+def refresh_mart(raw_loans: DataFrame, dimensions: Dimensions, warehouse: Warehouse) -> DataFrame:
     """Rescore the quarters that changes to the stored panel or newly loaded loans reach; returns the stored mart.
 
     The mart's commit notes what it was scored from: the version of each panel quarter, and the number and latest
@@ -61,21 +61,21 @@ def refresh_mart(staged_loans: DataFrame, dimensions: Dimensions, warehouse: War
     """
     scored_from = warehouse.notes(MART)
     if not scored_from:
-        return store_mart(staged_loans, dimensions, warehouse)
+        return store_mart(raw_loans, dimensions, warehouse)
     earlier = scored_from["loans"]
     is_new = f"loaded_at > TIMESTAMP_NTZ {literal(earlier['latest'])}" if earlier["latest"] else "loaded_at IS NOT NULL"
-    new_loans = staged_loans.where(is_new)
-    arrived, rows = _load_mark(new_loans), staged_loans.count()
+    new_loans = raw_loans.where(is_new)
+    arrived, rows = _load_mark(new_loans), raw_loans.count()
     if earlier["rows"] + arrived["rows"] != rows:
-        return store_mart(staged_loans, dimensions, warehouse)
+        return store_mart(raw_loans, dimensions, warehouse)
 
     panel, versions = warehouse.read(PANEL).where("sector_code IS NOT NULL"), warehouse.partition_versions(PANEL)
     rewritten = [period for period, version in versions.items() if scored_from["panel"].get(period) != version]
     periods = {
         *_reached_by_revisions(panel, warehouse.read(MART), rewritten),
-        *distinct_values(new_loans.where(IS_USABLE), "period_id"),
+        *distinct_values(stage_loans(new_loans, dimensions).where(IS_USABLE), "period_id"),
     }
-    rescored = score_quarters(panel, staged_loans, dimensions, periods)
+    rescored = score_quarters(panel, stage_loans(raw_loans, dimensions), dimensions, periods)
     loans = {"rows": rows, "latest": arrived["latest"] or earlier["latest"]}
     return warehouse.replace_partitions(MART, rescored, "period_id", panel=versions, loans=loans)
 

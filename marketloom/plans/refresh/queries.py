@@ -85,7 +85,7 @@ def mart_incremental_refresh(
     Without a stored mart, one is first built from the stored panel and the loans loaded before ``loans_since``.
     """
     layers, warehouse = Layers(spark, data_dir), incremental.open_warehouse(spark, warehouse_dir)
-    loans, dimensions = layers.loans_staged, layers.dimensions
+    loans, dimensions = layers.loans_raw, layers.dimensions
     if not warehouse.has(incremental.PANEL):
         incremental.store_panel(layers.market_panel, warehouse)
     if not warehouse.has(incremental.MART):

@@ -90,7 +90,7 @@ def neighbor_market_comparison(spark: SparkSession, data_dir: str, count: int =
 
 def target_lender_shortlist(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The lenders to approach for each top-tier market, by their past year's loans in and around it."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir).sharing("lender_totals")
     best = layers.opportunity_mart.where("opportunity_tier = 'Very High'")
     return shortlist.shortlist_lenders(best, layers.lender_totals, cluster_lender_names(layers.loans_staged), count)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from marketloom.errors import MissingInputError
 from marketloom.functions.expressions import aliased, literal, named
 from marketloom.functions.text import replaced
-from marketloom.operators.joins import is_smaller, join_summary
+from marketloom.operators.joins import join_summary
 from marketloom.sources.folders import Location
 from marketloom.sources.scratch import materialize
 from marketloom.sources.tables import has_table, read_table
@@ -54,7 +54,7 @@ class HeadedFiles:
     def from_folder(cls, spark: SparkSession, folder: str, files: str = "true") -> HeadedFiles:
         """From the files below ``folder`` whose ``file_name`` meets the condition ``files``."""
         lines = read_lines(spark, folder, files)
-        return cls(_spread(lines).where("line_no > 1"), lines.where("line_no = 1").select("file_name", "header"))
+        return cls(lines.where("line_no > 1"), lines.where("line_no = 1").select("file_name", "header"))
 
     def where(self, file_condition: Column | str) -> HeadedFiles:
         """The files whose ``file_name`` meets a condition."""
@@ -92,14 +92,14 @@ def read_lines(spark: SparkSession, folder: str, files: str = "true") -> DataFra
             *aliased(shift=f"sum(lines) {earlier_splits} - last_row", header=f"first(first_line) {earlier_splits}"),
         )
     )
-    return join_summary(scanned, splits, ["source_url", "start"]).selectExpr(
+    return join_summary(_spread(scanned), splits, ["source_url", "start"]).selectExpr(
         "file_name", "source_url", "row + shift AS line_no", "header", "line"
     )
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """All but each file's first line and the empty ones. A line of spaces is data."""
-    return _spread(lines).where("line_no <> 1 AND line <> ''")
+    return lines.where("line_no <> 1 AND line <> ''")
 
 
 def open_headed_files(spark: SparkSession, data_dir: str, table: str, files: str = "true") -> HeadedFiles:
@@ -112,7 +112,7 @@ def open_headed_files(spark: SparkSession, data_dir: str, table: str, files: str
 def open_load_folder(spark: SparkSession, data_dir: str, files: str = "true") -> DataFrame:
     """The data lines of these ``files`` of the load folder, from ``stage_lines`` or the folder in its place."""
     if has_table(spark, data_dir, "stage_lines"):
-        return data_lines(read_table(spark, data_dir, "stage_lines").where(files))
+        return data_lines(_spread(read_table(spark, data_dir, "stage_lines").where(files)))
     return data_lines(read_lines(spark, f"{data_dir}/{FOLDERS['stage_lines']}", files))
 
 
@@ -138,10 +138,9 @@ def _warn_of_hidden_files(folder: Location) -> None:
 
 
 def _spread(lines: DataFrame) -> DataFrame:
-    """Share out a few files that would leave most cores idle: parsing a line costs far more than moving it."""
+    """Share out a scan that would leave most cores idle: parsing a line costs far more than moving it."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    is_narrow = 2 * len(lines.inputFiles()) <= cores and is_smaller(lines, cores * 64 * 2**20)
-    return lines.repartition(cores) if is_narrow else lines
+    return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() <= cores else lines
 
 
 def _file_columns(folder: Location) -> list[Column]:

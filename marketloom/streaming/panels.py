@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.grain import MARKET_ORDER, MARKET_QUARTER
-from marketloom.operators.upsert import overlaid, same_partitions, upsert, with_keys_of
+from marketloom.operators.upsert import same_partitions, upsert, with_keys_of
 from marketloom.plans.models.census import PANEL_COLUMNS, settle_panel, stage_census
 from marketloom.plans.models.dimensions import Dimensions
 from marketloom.plans.models.growth import with_growth
