@@ -12,11 +12,11 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from marketloom.errors import MissingInputError
-from marketloom.llm.batches import binary_array, byte_strings, flat_bytes
+from marketloom.llm.batches import binary_array, byte_strings, flat_bytes, offsets_of
 
 CACHED_WORDS = 400_000
 _LONGEST_CACHED_WORD = 40
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 100
 _PROBE = "It's a probe,  with 12 words.\n\n Größe... naïve?! end\n".encode()
 
 
@@ -51,8 +51,9 @@ class Encoder:
         self.tokenizer.no_padding()
         self._cache: dict[bytes, bytes] = {}
         cuts = [0, *_word_ends(np.frombuffer(_PROBE, np.uint8)), len(_PROBE)]
-        whole, *words = self._ids_of([_PROBE, *(_PROBE[start:end] for start, end in zip(cuts, cuts[1:]))])
-        self.cuts_words = whole == b"".join(words)
+        words = [_PROBE[start:end] for start, end in zip(cuts, cuts[1:])]
+        whole, *apart = self._encode_apart([_PROBE, *words])
+        self.cuts_words = whole == b"".join(apart) and apart == self._encode_together(words)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of the texts in them."""
@@ -72,15 +73,35 @@ class Encoder:
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self._cache.get, words))
         missing = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            indices = missing[first : first + _WORDS_PER_CALL]
-            texts = [words[index].decode(errors="replace") for index in indices]
-            for index, encoding in zip(indices, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[index] = array("I", encoding.ids).tobytes()
-            if len(self._cache) < CACHED_WORDS:
-                self._cache.update((words[i], found[i]) for i in indices if len(words[i]) <= _LONGEST_CACHED_WORD)
+        encode = self._encode_together if self.cuts_words else self._encode_apart
+        has_room = len(self._cache) < CACHED_WORDS
+        for index, ids in zip(missing, encode([words[index] for index in missing]), strict=True):
+            found[index] = ids
+            if has_room and len(words[index]) <= _LONGEST_CACHED_WORD:
+                self._cache[words[index]] = ids
         return found
 
+    def _encode_apart(self, words: list[bytes]) -> list[bytes]:
+        texts = (word.decode(errors="replace") for word in words)
+        return [array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+
+    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+        """The same with fewer calls: words are joined wherever they could be cut, and told apart by token offsets."""
+        data, seams = flat_bytes(pa.array(words, pa.large_binary()))
+        may_join = np.isin(seams[:-1], _word_ends(data)) & (np.arange(len(words)) % _WORDS_PER_CALL > 0)
+        firsts = [*np.flatnonzero(~may_join).tolist(), len(words)]
+        texts = [word.decode(errors="replace") for word in words]
+        word_starts = offsets_of(list(map(len, texts)))
+        ids, starts, counts = array("I"), array("q"), []
+        for first, stop in zip(firsts, firsts[1:]):
+            encoding = self.tokenizer.encode("".join(texts[first:stop]), add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            starts.fromlist([start for start, _ in encoding.offsets])
+            counts.append(len(encoding))
+        token_starts = np.asarray(starts) + np.repeat(word_starts[firsts[:-1]], counts)
+        bounds, encoded = (4 * np.searchsorted(token_starts, word_starts)).tolist(), ids.tobytes()
+        return [encoded[start:end] for start, end in zip(bounds, bounds[1:])]
+
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Where UTF-8 text may be cut: at a space or line feed that follows no white space, and at a comma or
