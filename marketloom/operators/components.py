@@ -43,7 +43,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node, and all its other parents, to its least parent."""
     return (
-        links.join(_least_parents(links), "node")
+        join_summary(links, _least_parents(links), "node")
         .selectExpr(*aliased(node="IF(parent = least_parent, node, parent)", parent="least_parent"))
         .distinct()
     )
