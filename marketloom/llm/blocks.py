@@ -73,6 +73,7 @@ class BlockedCorpus:
 
     blocks: DataFrame
     n_buckets: int
+    n_tasks: int
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES, bucket_bytes: int = BUCKET_BYTES) -> BlockedCorpus:
@@ -93,8 +94,13 @@ class BlockedCorpus:
         blocks = materialize(packed, compression="none")
         n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        to_keep_all_busy = min(2 * partitions, 64 * n_bytes // bucket_bytes)
-        return cls(blocks, max(n_bytes // bucket_bytes + 1, to_keep_all_busy))
+        n_tasks = min(partitions, 32 * n_bytes // bucket_bytes + 1)
+        return cls(blocks, n_tasks * (n_bytes // (n_tasks * bucket_bytes) + 1), n_tasks)
+
+    def per_bucket(self, rows: DataFrame, key: str, apply: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``apply`` on the rows of each bucket. Buckets are dealt out in turn, so all tasks get as many."""
+        numbered = rows.withColumn("bucket_no", F.col(key).cast("int")).repartitionById(self.n_tasks, "bucket_no")
+        return numbered.groupBy("bucket_no").applyInArrow(lambda bucket: apply(bucket), schema)
 
     def deliver(self, mail: DataFrame, read: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``read`` once for every block, with the rows of ``mail`` that bear its ``block_id``."""
@@ -116,7 +122,7 @@ class BlockedCorpus:
                     yield _local_counts(block.block_id, _cells(keys_of(block), n_buckets))
 
         local = map_batches(self.blocks, announce, _COUNTS_SCHEMA)
-        answers = local.groupBy("bucket").applyInArrow(_repeated_totals, _COUNTS_SCHEMA)
+        answers = self.per_bucket(local, "bucket", _repeated_totals, _COUNTS_SCHEMA)
         return self.deliver(answers, lambda block, rows: use(block, KeyCounts(rows, n_buckets)), schema)
 
 

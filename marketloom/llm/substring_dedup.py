@@ -71,7 +71,7 @@ def remove_repeated_substrings(
     parcels = corpus.with_key_counts(
         job.anchors, job.send_pieces, "shard long, block_id long, text binary, pieces binary, marks binary"
     )
-    marks = parcels.groupBy("shard").applyInArrow(lambda shard: job.mark_repeats(shard), "block_id long, marks binary")
+    marks = corpus.per_bucket(parcels, "shard", job.mark_repeats, "block_id long, marks binary")
     return corpus.deliver(
         marks, job.cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     )
