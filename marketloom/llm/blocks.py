@@ -87,7 +87,7 @@ class BlockedCorpus:
                 data, offsets = flat_bytes(part["text"])
                 lists = {"doc_ids": part["doc_id"], "text_keys": part["text_key"], "offsets": pa.array(offsets)}
                 columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-                yield pa.record_batch({**columns, "n_bytes": [len(data)], "data": [zstandard.compress(data, 1)]})
+                yield pa.record_batch({**columns, "n_bytes": [len(data)], "data": [zstandard.compress(data)]})
 
         schema = "doc_ids array<long>, text_keys array<long>, offsets array<long>, n_bytes long, data binary"
         packed = map_batches(texts, pack, schema).withColumn("block_id", F.monotonically_increasing_id())

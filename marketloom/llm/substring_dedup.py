@@ -215,7 +215,7 @@ class _Job:
         courier = int(scramble(np.array([block_id], np.uint64))[0]) % self.n_shards
         yield {"shard": courier, "block_id": block_id, "text": b"", "pieces": b"", "marks": marks}
 
-        codec = zstandard.ZstdCompressor(level=1)
+        codec = zstandard.ZstdCompressor()
         bounds = [*np.flatnonzero(run_heads(shards[sent])).tolist(), len(sent)]
         for start, end in zip(bounds, bounds[1:]):
             yield {
