@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.expressions import named
-from marketloom.sources.folders import Location
 from marketloom.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 8 * 2**20
@@ -23,9 +20,14 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     A larger frame comes back unmarked. It then joins by shuffle, where adaptive execution splits
     the partitions of hot keys.
     """
-    files = frame.inputFiles()
-    sizes = accumulate(Location(frame.sparkSession, unquote(file)).size() for file in files)
-    return F.broadcast(frame) if files and all(size <= limit_bytes for size in sizes) else frame
+    return F.broadcast(frame) if 0 < stored_bytes(frame) <= limit_bytes else frame
+
+
+def stored_bytes(frame: DataFrame) -> int:
+    """The size of the files that a frame reads. Spark has listed them already, so no file is asked again."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return sum(table.relation().sizeInBytes() for table in tables)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:

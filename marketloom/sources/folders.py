@@ -41,10 +41,6 @@ class Location:
     def _glob(self, pattern: str) -> Sequence:
         return self._file_system.globStatus((self / pattern)._path) or []
 
-    def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._file_system.getFileStatus(self._path).getLen()
-
     def uri_path(self) -> str:
         """The absolute, percent-encoded path, as it appears in ``_metadata.file_path``."""
         return self._file_system.makeQualified(self._path).toUri().getRawPath()

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from marketloom.operators import joins
 from marketloom.plans.models.dimensions import Dimensions
 from marketloom.session import build_session
 from marketloom.sources.warehouse import Warehouse
@@ -20,7 +21,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -58,3 +59,12 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def no_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Join tiny tables by shuffle, as large ones are."""
+    monkeypatch.setattr(joins, "stored_bytes", lambda frame: 2**60)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
