@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -69,20 +69,26 @@ def each(columns: Sequence[str], condition: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Suite:
-    """The checks on one model. ``context`` are one-row frames whose columns the expectations may use."""
+    """The checks on one model. ``context`` are one-row frames whose columns the expectations may use.
+
+    ``observed`` holds the result of ``observe`` for those scopes that have been read already.
+    """
 
     group: str
     object_name: str
     checks: Sequence[Check]
     scopes: Mapping[str, DataFrame]
     context: Sequence[DataFrame] = ()
+    observed: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def observe(self, scope: str, **further: str) -> DataFrame:
+        """One row with the observed value of each check of this scope, and with any ``further`` aggregates."""
+        values = {check.name: check.observed for check in self.checks if check.scope == scope}
+        return self.scopes[scope].agg(*named(**values, **further))
 
     def results(self) -> DataFrame:
         """One row per check. A failure is a row like any other, and a null observation fails."""
-        observations = (
-            frame.agg(*named(**{check.name: check.observed for check in self.checks if check.scope == scope}))
-            for scope, frame in self.scopes.items()
-        )
+        unread = (self.observe(scope) for scope in self.scopes if scope not in self.observed)
         results = [
             {
                 "check_group": literal(self.group),
@@ -96,7 +102,7 @@ class Suite:
             }
             for check in self.checks
         ]
-        return fan_out(side_by_side(*observations, *self.context), results)
+        return fan_out(side_by_side(*self.observed.values(), *unread, *self.context), results)
 
     def broken_rows(self, keys: Sequence[str], severity: str) -> DataFrame:
         """``keys`` and ``check_name`` for each row and each check of this severity that it breaks."""

@@ -12,7 +12,7 @@ from marketloom.grain import MARKET_QUARTER
 from marketloom.operators.joins import join_summary, stacked
 from marketloom.plans.models.layers import latest_period
 from marketloom.plans.quality import status
-from marketloom.plans.quality.suites import Coverage, growth_suite, lending_suite, mart_suite
+from marketloom.plans.quality.suites import Coverage, model_suites
 from marketloom.plans.reports.dashboard import dashboard_extract, publish
 from marketloom.sources.warehouse import Warehouse
 
@@ -35,7 +35,7 @@ def release(
     A row that breaks an ``ERROR`` check is ``quarantined``. If a whole model fails one, the other rows are ``held``.
     Warnings withhold nothing. When no row can be published, the last extract stays as it is.
     """
-    suites = (growth_suite(scores, coverage), lending_suite(lending, coverage), mart_suite(mart, scores, coverage))
+    suites = model_suites(scores, lending, mart, coverage)
     results = status.record_status(status.in_review_order(suites), warehouse, run_id)
     status.register_suites(results)
     critical = [check for suite in suites for check in suite.checks if check.severity == "ERROR"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.expressions import aliased, literal, literals, named
 from marketloom.operators.checks import Suite
 from marketloom.operators.joins import stacked
-from marketloom.plans.quality.suites import Coverage, growth_suite, lending_suite, mart_suite
+from marketloom.plans.quality.suites import Coverage, model_suites
 from marketloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,8 +24,7 @@ SUITE_VIEWS = {"QCEW": "dq_growth_checks", "SBA": "dq_lending_checks", "MART": "
 
 def all_checks(scores: DataFrame, lending: DataFrame, mart: DataFrame, coverage: Coverage = Coverage()) -> DataFrame:
     """The 32 results on the three models."""
-    suites = (growth_suite(scores, coverage), lending_suite(lending, coverage), mart_suite(mart, scores, coverage))
-    return in_review_order(suites)
+    return in_review_order(model_suites(scores, lending, mart, coverage))
 
 
 def in_review_order(suites: Sequence[Suite]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,9 +21,11 @@ from marketloom.operators.checks import (
     no_rows,
     no_values,
 )
+from marketloom.operators.reshaping import listed
 from marketloom.plans.models.growth import MEASURES
-from marketloom.plans.models.layers import in_period, latest_period
+from marketloom.plans.models.layers import in_period
 from marketloom.plans.models.mart import PENETRATION_WEIGHTS, RECOMMENDATIONS, SCORES
+from marketloom.session import concurrently
 
 _IDENTITY = ("state_fips", "state_abbr", "state_name", *MARKET_PERIOD)
 _OFF_SCALE = "NOT BETWEEN 0 AND 100"
@@ -83,6 +86,20 @@ def _are_scores(name: str, *columns: str) -> Check:
     return no_rows(name, "ERROR", each(columns, _OFF_SCALE), "Rows with a score beyond 0 to 100.")
 
 
+def _with_latest_quarter(suite: Suite) -> Suite:
+    """Add the scope ``latest``. The pass over the model that finds this quarter also serves all checks on its rows."""
+    totals = suite.observe("rows", latest_period="max(period_id)")
+    found = totals.first()
+    scopes = {**suite.scopes, "latest": in_period(suite.scopes["rows"], found.latest_period)}
+    return replace(suite, scopes=scopes, observed={"rows": listed(totals.sparkSession, [found], totals.schema)})
+
+
+def model_suites(scores: DataFrame, lending: DataFrame, mart: DataFrame, coverage: Coverage) -> list[Suite]:
+    """The suites of all three models."""
+    suites = (partial(growth_suite, scores), partial(lending_suite, lending), partial(mart_suite, mart, scores))
+    return concurrently(scores.sparkSession, [partial(suite, coverage) for suite in suites])
+
+
 def check_staging(figures: DataFrame, coverage: Coverage = Coverage(), max_extreme_share: float = 0.01) -> DataFrame:
     """Four checks on the headline figures of a census load, for use before anything is scored."""
     checks = [
@@ -137,8 +154,7 @@ def growth_suite(scores: DataFrame, coverage: Coverage = Coverage()) -> Suite:
         coverage.check("qcew_latest_period_county_coverage", "counties", "latest"),
         coverage.check("qcew_latest_period_target_sector_coverage", "sectors", "latest"),
     ]
-    scopes = {"rows": scores, "latest": in_period(scores, latest_period(scores))}
-    return Suite("QCEW", "growth_scores", checks, scopes)
+    return _with_latest_quarter(Suite("QCEW", "growth_scores", checks, {"rows": scores}))
 
 
 def lending_suite(lending: DataFrame, coverage: Coverage = Coverage()) -> Suite:
@@ -191,9 +207,6 @@ def mart_suite(mart: DataFrame, scores: DataFrame, coverage: Coverage = Coverage
             "Market-quarters without loans; finding them is the point of the mart.",
         ),
     ]
-    scopes = {
-        "rows": mart,
-        "keys": mart.groupBy("scoring_version", *MARKET_QUARTER).count(),
-        "latest": in_period(mart, latest_period(mart)),
-    }
-    return Suite("MART", "opportunity_mart", checks, scopes, [scores.agg(*named(score_rows="count(*)"))])
+    scopes = {"rows": mart, "keys": mart.groupBy("scoring_version", *MARKET_QUARTER).count()}
+    context = [scores.agg(*named(score_rows="count(*)"))]
+    return _with_latest_quarter(Suite("MART", "opportunity_mart", checks, scopes, context))

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.grain import MARKET_ORDER
-from marketloom.operators.joins import broadcast_if_small
+from marketloom.operators.joins import broadcast_if_small, stored_bytes
 from marketloom.operators.upsert import with_keys_of
 from marketloom.plans.models.layers import Layers
 from marketloom.plans.models.loans import approved_between
 from marketloom.plans.models.mart import build_mart
+from marketloom.plans.models.queries import resolved_lender_concentration
+from marketloom.plans.quality.suites import growth_suite
 from marketloom.plans.refresh.incremental import score_quarters, store_panel
 from marketloom.plans.reports.queries import top_opportunities
 from marketloom.sources import lines
@@ -95,6 +97,25 @@ def test_a_table_beyond_the_limit_is_not_broadcast(spark, sample_dir, plan_of):
         assert join in plan_of(layers.loans_raw.join(broadcast_if_small(layers.ref_state, limit), "state_fips"))
 
 
+def test_stored_bytes_are_those_of_all_files_read(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in ("a table", "b")]
+    for folder in folders:
+        spark.range(100, numPartitions=3).write.parquet(folder)
+    first, second = map(spark.read.parquet, folders)
+    assert stored_bytes(first.union(second).distinct()) == sum(file.stat().st_size for file in tmp_path.rglob("part-*"))
+    assert stored_bytes(spark.range(100)) == 0
+
+
+def test_resolving_lenders_reads_their_totals_and_no_loans_again(spark, sample_dir, plan_of):
+    assert "loans_raw" not in plan_of(resolved_lender_concentration(spark, sample_dir))
+
+
+def test_after_one_pass_over_the_scores_only_their_latest_quarter_is_read(spark, sample_dir, warehouse, plan_of):
+    scores = warehouse.replace("growth_scores", Layers(spark, sample_dir).growth_scores, partition_by="period_id")
+    scan = scan_of(plan_of(growth_suite(scores).results()), "growth_scores")
+    assert re.search(r"PartitionFilters: \[[^]]*period_id = \d+", scan)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_the_lines_of_one_gzip_file_are_parsed_by_many_tasks(spark, warehouse):
     warehouse.export_csv("numbers", spark.range(1000, numPartitions=1), "numbers.csv.gz")
