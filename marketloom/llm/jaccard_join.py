@@ -27,6 +27,7 @@ from marketloom.operators.joins import broadcast_if_small, join_summary
 from marketloom.sources.scratch import keeping_last_table, materialize
 
 _TILE_GROWTH = 16
+_SALTS_PER_PARTITION = 4
 
 
 class JaccardJoin:
@@ -134,7 +135,7 @@ class JaccardJoin:
 
     def _hub_pairs(self) -> DataFrame:
         possible = self._may_link("least(rest, hub_size)", "size", "hub_size")
-        return self._lists.where(f"node <> hub AND {possible}").select("hub", "node")
+        return self._tiled_members().where(possible).select("hub", "node", "tiles", "tile")
 
     def _roots(self) -> DataFrame:
         """The ``root`` of every linked ``node``, found without comparing all pairs of a group of near copies.
@@ -179,14 +180,22 @@ class JaccardJoin:
             members.join(strays.withColumnRenamed("probed", "tile"), ["list_id", "hub", "tile"])
             .where(f"node_root <> stray.node_root AND (node_root = hub_root OR {is_earlier})")
             .where(self._may_link("least(rest, stray.rest)", "size", "stray.size"))
-            .select("node", F.col("stray.node").alias("stray"))
+            .selectExpr("node", "stray.node AS stray", "tiles", "tile + stray.tile AS tile")
         )
 
     def _links(self, pairs: DataFrame) -> DataFrame:
-        """Those pairs, as ``a``, ``b`` and ``jaccard``, whose prefixes meet under all other orders and that link."""
-        pairs = materialize(pairs.toDF("x", "y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct())
+        """Those pairs, as ``a``, ``b`` and ``jaccard``, whose prefixes meet under all other orders and that link.
+
+        A pair is salted with the tile in which it met, so the partners of one node spread over many tasks.
+        """
+        n_salts = _SALTS_PER_PARTITION * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pairs = materialize(
+            pairs.toDF("x", "y", "tiles", "tile")
+            .groupBy(*named(a="least(x, y)", b="greatest(x, y)"))
+            .agg(*named(salt=f"max_by(tile, tiles) % {n_salts}"))
+        )
         meet = "forall(zip_with(a_other_prefixes, b_other_prefixes, (x, y) -> arrays_overlap(x, y)), found -> found)"
-        candidates = materialize(self._with_both(pairs, "other_prefixes").where(meet).select("a", "b"))
+        candidates = materialize(self._with_both(pairs, "other_prefixes").where(meet).select(*pairs.columns))
         shingler = self._shingler
 
         def verify(batches: Batches) -> Batches:
@@ -204,12 +213,16 @@ class JaccardJoin:
         )
 
     def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
-        """Stored pairs with a profile column of both ends. Only the profiles that they name are moved."""
-        joined = pairs
+        """Stored pairs with a profile column of both ends. A profile moves once for each salt that it is named with.
+
+        Node and salt form one join key, so that Spark cannot settle for a partitioning by the node alone.
+        """
+        wanted = pairs.selectExpr("explode(array(a, b)) AS node", "salt").distinct()
+        values = self._profiles.where(f"{column} IS NOT NULL").join(broadcast_if_small(wanted), "node")
         for end in "ab":
-            values = self._profiles.selectExpr(f"node AS {end}", f"{column} AS {end}_{column}")
-            joined = joined.join(values.join(broadcast_if_small(pairs.select(end)), end, "left_semi"), end)
-        return joined
+            slots = values.selectExpr("struct(node, salt) AS slot", f"{column} AS {end}_{column}")
+            pairs = pairs.withColumn("slot", F.expr(f"struct({end} AS node, salt)")).join(slots, "slot").drop("slot")
+        return pairs
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:

@@ -4,8 +4,10 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketloom.llm import queries, statements
+from marketloom.llm import jaccard_join, queries, statements
+from marketloom.llm.batches import map_batches
 from marketloom.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tests.llm.corpora import Rows, bag, documents, duckdb_rows, odd_rows, prose
 
@@ -75,7 +77,7 @@ def test_a_loose_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     compared, links = [], JaccardJoin._links
 
     def counting(join, pairs):
-        compared.append(pairs.distinct().count())
+        compared.append(pairs.select(pairs.columns[:2]).distinct().count())
         return links(join, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_links", counting)
@@ -83,6 +85,20 @@ def test_a_loose_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 10 * len(rows)
 
 
+@pytest.mark.usefixtures("many_partitions", "no_broadcasts")
+def test_the_partners_of_a_hub_are_verified_by_many_tasks(spark, monkeypatch):
+    rows = [(doc_id, f"{prose('original', 60)} {doc_id}") for doc_id in range(400)]
+    loads = []
+
+    def measuring(pairs, *verification):
+        loads.extend(task["count"] for task in pairs.groupBy(F.spark_partition_id()).count().collect())
+        return map_batches(pairs, *verification)
+
+    monkeypatch.setattr(jaccard_join, "map_batches", measuring)
+    assert components(JaccardJoin(documents(spark, rows), tile_size=8)) == bag(brute_force(rows))
+    assert sum(loads) == len(rows) - 1 and max(loads) < len(rows) / 2
+
+
 def test_the_threshold_is_inclusive(spark):
     words, others = prose("a", 104).split(), prose("b", 104).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[:79])), (3, " ".join(others)), (4, " ".join(others[:78]))]
