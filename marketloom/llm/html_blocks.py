@@ -22,11 +22,11 @@ SILENT_TAGS = frozenset(
 )
 # Elements, and words in class names, ids and roles, that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright disclaimer foot footer menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe
-    widget""".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+    disclaimer foot footer menu modal nav navbar navigation newsletter notice pagination popup related replies reply
+    share sidebar signup social subscribe widget""".split()
 )
 # The same for frames, which are furniture unless they turn out to wrap the article or its title.
 FRAME_TAGS = frozenset({"form", "header"})
@@ -70,15 +70,26 @@ class TextBlock(NamedTuple):
 def text_blocks(html: str) -> list[TextBlock]:
     """The visible text in page order, with character references decoded and white space collapsed.
 
-    Where a page marks its article, or else its content, all unmarked text lies ``OUTSIDE``.
+    Where a page marks its article, or else its content, all unmarked text lies ``OUTSIDE``. A page that seems to be
+    all furniture is read again, for an article with a top heading in a wrapper such as "layout sidebar-right".
     """
-    parser = _Flattener()
+    blocks = _flatten(html, trusts_headline=False)
+    if _best_zone(blocks) == Zone.FURNITURE:
+        blocks = _flatten(html, trusts_headline=True)
+    outranked = range(Zone.UNMARKED, _best_zone(blocks))
+    return [block._replace(zone=Zone.OUTSIDE) if block.zone in outranked else block for block in blocks]
+
+
+def _flatten(html: str, trusts_headline: bool) -> list[TextBlock]:
+    parser = _Flattener(trusts_headline)
     parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
     parser.end_block()
-    best = max((block.zone for block in parser.blocks if block.link_density < 0.5), default=Zone.UNMARKED)
-    outranked = range(Zone.UNMARKED, best)
-    return [block._replace(zone=Zone.OUTSIDE) if block.zone in outranked else block for block in parser.blocks]
+    return parser.blocks
+
+
+def _best_zone(blocks: list[TextBlock]) -> Zone:
+    return max((block.zone for block in blocks if block.link_density < 0.5), default=Zone.UNMARKED)
 
 
 class _Element(NamedTuple):
@@ -92,9 +103,10 @@ class _Element(NamedTuple):
 class _Flattener(HTMLParser):
     """Keeps a stack of open elements and forgives missing and stray end tags."""
 
-    def __init__(self) -> None:
+    def __init__(self, trusts_headline: bool):
         super().__init__(convert_charrefs=True)
         self.blocks: list[TextBlock] = []
+        self._trusts_headline = trusts_headline
         self._stack = [_Element()]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -107,6 +119,8 @@ class _Flattener(HTMLParser):
                 self.end_block()
                 self._close("p")
             self._close_sibling(tag)
+            if tag == "h1" and self._trusts_headline:
+                self._reclaim_article()
         elif tag == "a":
             self._close("a")
         elif tag == "br":
@@ -151,6 +165,13 @@ class _Flattener(HTMLParser):
         while self._open[tag] > remaining >= 0:
             self._open[self._stack.pop().tag] -= 1
 
+    def _reclaim_article(self) -> None:
+        """Take the open article, if only names make it furniture, as the page's own. A page has one at most."""
+        if self._open["article"] and not any(self._open[tag] for tag in FURNITURE_TAGS):
+            start = max(depth for depth, element in enumerate(self._stack) if element.tag == "article")
+            self._stack[start:] = [element._replace(zone=Zone.ARTICLE) for element in self._stack[start:]]
+            self._trusts_headline = False
+
     def _close_sibling(self, tag: str) -> None:
         siblings, containers = _ENDS_SIBLING.get(tag, ((), ()))
         if any(self._open[sibling] for sibling in siblings):
@@ -180,6 +201,7 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
             in_frame = True
         elif words & CONTENT_WORDS:
             zone, in_frame = max(zone, Zone.CONTENT), in_frame and parent.tag != "form"
-    is_silent = parent.is_silent or is_hidden or tag in SILENT_TAGS
+    is_inline_advert = tag not in BLOCK_TAGS and bool(words & ADVERT_WORDS)
+    is_silent = parent.is_silent or is_hidden or is_inline_advert or tag in SILENT_TAGS
     is_heading = tag in HEADING_TAGS or (parent.is_heading and tag not in BLOCK_TAGS)
     return _Element(tag, zone, in_frame, is_silent, is_heading)

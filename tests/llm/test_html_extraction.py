@@ -28,6 +28,11 @@ LAYOUTS = {
     "class names": f"""<body class="sidebar-left"><div class="page has-sidebar"><div class="cookieBanner">{NOISE}</div>
         <div id="header"><div class="content">{NOISE}</div></div><div class="post"><h2>{TITLE}</h2>{BODY}
         <p class="notice">{NOISE}<p hidden>{NOISE}</div><div class="comment-list"><p>{NOISE}</div><div>{NOISE}</div>""",
+    "misleading wrapper": f"""{MENU}<div class="layout sidebar-right"><aside><article><h1>Teaser</h1>{NOISE}</article>
+        </aside><article><header><h1>{TITLE}</h1></header>{BODY}<div class="ad">{NOISE}</div></article>
+        <div class="comments"><article><h1>Reply</h1>{NOISE}</article></div></div>""",
+    "inline adverts": f"""<article><h1>{TITLE}</h1><ins class="ad-slot">{NOISE}</ins><p>{FIRST}
+        <span class="sponsored">Buy now</span><p><span class="comment">{SHORT}</span><p>{LAST}</article>""",
     "one big form": f"<form>{MENU}<main><h1>{TITLE}</h1>{BODY}</main><select><option>{NOISE}</select></form>",
     "no markers": f"""<table><tr><td>{MENU}<td><h1>{TITLE}</h1>{BODY}<tr><td><a href=/c>{prose(3, 30)}</a>
         <tr><td>&copy; Some site</table>""",
