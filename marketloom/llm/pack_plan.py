@@ -1,8 +1,8 @@
 """How often to use which combination of lengths, decided from a length histogram alone.
 
-See Krell et al., "Efficient Sequence Packing without Cross-contamination" (2021). Lengths are in cells:
-``histogram[n]`` pieces take ``n`` cells each, and a sequence has ``len(histogram) - 1`` cells. The work here
-depends on the number of cells, not on the number of pieces.
+See Krell et al., "Efficient Sequence Packing without Cross-contamination" (2021). ``histogram[n]`` pieces have
+``n`` tokens each, and a sequence holds ``len(histogram) - 1``. The work here depends on the length of a sequence,
+not on the number of pieces.
 """
 
 from __future__ import annotations
@@ -22,23 +22,30 @@ class Pattern:
     from_solver: bool
 
 
-def plan_patterns(histogram: np.ndarray, depth: int = 8) -> list[Pattern]:
+def plan_patterns(histogram: np.ndarray, depth: int = 8, max_cells: int = 512) -> list[Pattern]:
     """Patterns that hold exactly the pieces of the histogram.
 
     Non-negative least squares fits repeat counts of the combinations that fill a sequence. The counts are
     rounded, and lowered where the pieces run out; what is left is packed greedily.
+
+    The solver measures lengths in whole cells, of which a sequence has at most ``max_cells``, so its sequences lack
+    fewer than ``depth`` cells. The rest is packed by exact lengths, so short pieces lose nothing to rounding.
     """
-    left = histogram.astype(np.int64)
-    combinations = filling_combinations(left > 0, depth)
-    counts = nonnegative_least_squares(combinations, left.astype(float))
+    left, window = histogram.astype(np.int64), len(histogram) - 1
+    cells_of = -(-np.arange(window + 1) * min(window, max_cells) // window)
+    by_cells = np.bincount(cells_of, left)
+    combinations = filling_combinations(by_cells > 0, depth)
+    counts = nonnegative_least_squares(combinations, by_cells)
     patterns = []
     for column in np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]:
-        lengths = tuple(int(length) for length in combinations[column] if length)
-        patterns.append(Pattern(lengths, _take(left, lengths, round(counts[column])), from_solver=True))
+        sizes, wanted = np.trim_zeros(combinations[column]).tolist(), round(counts[column])
+        while wanted and (lengths := _longest_of_sizes(left, sizes, cells_of)):
+            patterns.append(Pattern(lengths, _take(left, lengths, wanted), from_solver=True))
+            wanted -= patterns[-1].repeats
     while left.any():
         lengths = _longest_first(left)
         patterns.append(Pattern(lengths, _take(left, lengths, int(left.max())), from_solver=False))
-    return [pattern for pattern in patterns if pattern.repeats]
+    return patterns
 
 
 def filling_combinations(present: np.ndarray, depth: int) -> np.ndarray:
@@ -111,10 +118,20 @@ def _take(left: np.ndarray, lengths: tuple[int, ...], wanted: int) -> int:
     return repeats
 
 
+def _longest_of_sizes(left: np.ndarray, sizes: list[int], cells_of: np.ndarray) -> tuple[int, ...]:
+    """One sequence of the longest remaining pieces that take these numbers of cells; empty if too few remain."""
+    lengths = []
+    for size, count in Counter(sizes).items():
+        choices = np.flatnonzero(cells_of == size)[::-1]
+        lengths += np.repeat(choices, np.minimum(left[choices], count))[:count].tolist()
+    return tuple(lengths) if len(lengths) == len(sizes) else ()
+
+
 def _longest_first(left: np.ndarray) -> tuple[int, ...]:
     """One sequence, filled each time with the longest remaining piece that fits."""
-    room, lengths = len(left) - 1, []
-    for length in np.flatnonzero(left)[::-1].tolist():
+    choices, room, lengths = np.flatnonzero(left), len(left) - 1, []
+    while n_fitting := np.searchsorted(choices, room, "right"):
+        length, choices = int(choices[n_fitting - 1]), choices[: n_fitting - 1]
         count = min(room // length, int(left[length]))
         lengths += [length] * count
         room -= length * count

@@ -21,7 +21,7 @@ from marketloom.llm.tokenizing import encoder_for
 from marketloom.operators.ordering import with_running_totals
 from marketloom.sources.scratch import materialize
 
-_SLOT_COLUMNS = ("slot_cells", "first_rank", "last_rank", "first_sequence", "per_sequence")
+_SLOT_COLUMNS = ("slot_length", "first_rank", "last_rank", "first_sequence", "per_sequence")
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4096) -> DataFrame:
@@ -57,25 +57,22 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 40
 def pack_pieces(pieces: DataFrame, window: int = 4096, max_cells: int = 512, depth: int = 8) -> DataFrame:
     """Add ``sequence_id`` (gapless from 0) and ``offset`` (gapless from 0 within the sequence) to each piece.
 
-    Lengths are planned in equal cells, of which a window has at most ``max_cells``, so a piece wastes less
-    than one cell. Pieces of one size are dealt out in the order of ``doc_id``, ``start`` and ``piece_id``.
-    No pieces give no rows; a piece that is empty or longer than the window is an error.
+    ``max_cells`` and ``depth`` bound the solver's work; see ``plan_patterns``. Pieces of one length are dealt out
+    in the order of ``doc_id``, ``start`` and ``piece_id``. No pieces give no rows; a piece that is empty or longer
+    than the window is an error.
     """
-    cells = min(window, max_cells)
-    sized = pieces.selectExpr(
-        "piece_id", "doc_id", "start", "length", f"(bigint(length) * {cells} + {window - 1}) div {window} AS cells"
-    )
-    histogram = np.zeros(cells + 1, np.int64)
-    for size, count in sized.groupBy(F.least("cells", F.lit(cells + 1))).count().collect():
-        if not 0 < size <= cells:
+    sized = pieces.select("piece_id", "doc_id", "start", "length")
+    histogram = np.zeros(window + 1, np.int64)
+    for length, count in sized.groupBy(F.least("length", F.lit(window + 1))).count().collect():
+        if not 0 < length <= window:
             raise ValueError(f"every piece must hold 1 to {window} tokens")
-        histogram[size] = count
+        histogram[length] = count
 
-    slots = _slots(pieces.sparkSession, plan_patterns(histogram, depth))
-    ranked = with_running_totals(sized, ["doc_id", "start", "piece_id"], {"rank": "1"}, groups=["cells"])
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("cells"), "rank")
+    slots = _slots(pieces.sparkSession, plan_patterns(histogram, depth, max_cells))
+    ranked = with_running_totals(sized, ["doc_id", "start", "piece_id"], {"rank": "1"}, groups=["length"])
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank")
     places = (
-        ranked.join(F.broadcast(slots), F.expr("cells = slot_cells AND rank BETWEEN first_rank AND last_rank"))
+        ranked.join(F.broadcast(slots), F.expr("length = slot_length AND rank BETWEEN first_rank AND last_rank"))
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
         .select("piece_id", "sequence_id", (F.sum("length").over(in_sequence) - F.col("length")).alias("offset"))
     )
@@ -103,13 +100,13 @@ def assemble_sequences(placed: DataFrame, window: int = 4096, pad_id: int = 0) -
 
 
 def _slots(spark: SparkSession, patterns: Sequence[Pattern]) -> DataFrame:
-    """Per pattern and length, the ranks of the pieces that it takes. The size depends on the cells alone."""
+    """Per pattern and length, the ranks of the pieces that it takes. The window bounds the size of this table."""
     rows, taken, first_sequence = [], Counter(), 0
     for pattern in patterns:
-        for cells, per_sequence in Counter(pattern.lengths).items():
-            first_rank = taken[cells] + 1
-            taken[cells] += per_sequence * pattern.repeats
-            rows.append((cells, first_rank, taken[cells], first_sequence, per_sequence))
+        for length, per_sequence in Counter(pattern.lengths).items():
+            first_rank = taken[length] + 1
+            taken[length] += per_sequence * pattern.repeats
+            rows.append((length, first_rank, taken[length], first_sequence, per_sequence))
         first_sequence += pattern.repeats
     columns = np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
     return spark.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, columns))))

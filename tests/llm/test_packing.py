@@ -46,11 +46,11 @@ def test_the_solver_reaches_the_optimum(histogram):
 
 
 @settings(max_examples=100, deadline=None, database=None)
-@given(histograms)
-def test_a_plan_holds_exactly_the_histogram(histogram):
+@given(histograms, st.just(512) | st.integers(1, 24))
+def test_a_plan_holds_exactly_the_histogram(histogram, max_cells):
     placed = np.zeros_like(histogram)
-    for pattern in plan_patterns(histogram):
-        assert 0 < sum(pattern.lengths) < len(histogram)
+    for pattern in plan_patterns(histogram, max_cells=max_cells):
+        assert pattern.repeats > 0 and 0 < sum(pattern.lengths) < len(histogram)
         np.add.at(placed, list(pattern.lengths), pattern.repeats)
     assert placed.tolist() == histogram.tolist()
 
@@ -60,6 +60,13 @@ def test_the_solver_finds_the_fit_that_longest_first_misses():
     assert [(p.lengths, p.repeats, p.from_solver) for p in plan_patterns(histogram)] == [((4, 3, 3), 10**9, True)]
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(1, 1), (1, 39), (9, 9), (30, 300), (900, 1800)])
+def test_padding_is_small_whatever_the_lengths(shortest, longest):
+    lengths = np.random.default_rng(7).integers(shortest, longest + 1, 10**6)
+    n_sequences = sum(pattern.repeats for pattern in plan_patterns(np.bincount(lengths, minlength=4097)))
+    assert 0.995 < lengths.sum() / (4096 * n_sequences) <= 1
+
+
 @pytest.mark.parametrize(("window", "max_cells"), [(64, 512), (100, 16)])
 def test_every_id_lies_in_one_piece_and_sequences_hold_their_pieces(spark, many_partitions, window, max_cells):
     rows = [*((doc_id, prose(doc_id, doc_id % 50)) for doc_id in range(150)), *odd_rows()]
@@ -78,6 +85,11 @@ def test_every_id_lies_in_one_piece_and_sequences_hold_their_pieces(spark, many_
         assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [9] * n_padding
 
 
+def test_empty_texts_fill_whole_sequences(spark):
+    pieces = queries.packing_layout(documents(spark, [(doc_id, None) for doc_id in range(5000)]))
+    assert sequence_lengths(pieces.collect()) == [4096, 904]
+
+
 def test_no_documents_give_no_pieces(spark):
     assert queries.packing_layout(documents(spark, [])).collect() == []
 
