@@ -8,6 +8,8 @@ index is partitioned by set size, and each partition gets MinHash parameters tha
   item of the partition may miss, so a document that reaches the threshold always holds part of the signature.
 - The partition's ceiling is the greatest hash in its signatures. A document's own sketch is its hashes up to
   the ceiling of the partitions that it is long enough to contain, so the sketch grows with the document.
+- Shingles that many items share, such as those of a question template, rank after all others and enter a
+  signature only where it cannot do without them. So a document with the template does not meet every item.
 
 Pairs whose sketches agree often enough are verified on the shingles themselves. No match is lost or invented.
 """
@@ -16,16 +18,17 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.expressions import named
 from marketloom.llm.documents import ROW_KEY, keyed, let, restored
-from marketloom.operators.joins import broadcast_if_small
+from marketloom.operators.joins import broadcast_if_small, join_summary
 from marketloom.sources.scratch import keeping_last_table, materialize
 
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}\p{N}]+', 0)"
 _SPARE_HASHES = 2
+_MANY_ITEMS = 16
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -52,18 +55,10 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.75,
     """One row per match: the document's key, ``item_id`` and the exact ``containment``."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    index = materialize(_index(items, Fraction(threshold).limit_denominator(10_000), width))
+    sets = materialize(_item_sets(items, Fraction(threshold).limit_denominator(10_000), width))
     texts = keyed(docs).drop("row")
-    candidates = materialize(_candidates(texts, index, width))
-    return (
-        texts.join(broadcast_if_small(candidates), ROW_KEY)
-        .selectExpr(*ROW_KEY, "item_keys", f"{_shingles(width)} AS doc_shingles")
-        .select(*ROW_KEY, "doc_shingles", F.explode("item_keys").alias("item_key"))
-        .join(broadcast_if_small(index.select("item_key", "item_id", "shingles", "needed")), "item_key")
-        .withColumn("shared", F.size(F.array_intersect("doc_shingles", "shingles")))
-        .where("shared >= needed")
-        .selectExpr(*ROW_KEY, "item_id", "shared / size(shingles) AS containment")
-    )
+    candidates = materialize(_candidates(texts, materialize(_signatures(sets, width)), width))
+    return _verified(texts, candidates, sets, width)
 
 
 def _per_window(function: str, width: int) -> str:
@@ -76,49 +71,82 @@ def _shingles(width: int) -> str:
     return let(_per_window("concat_ws(' ', ", width), words=_WORDS)
 
 
-def _index(items: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Per item: its shingles, how many of them are ``needed``, its size partition and its signature."""
+def _item_sets(items: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """Per item: its shingles, how many of them are ``needed``, its size partition and that one's signature length."""
 
     def needed(size: str) -> str:
         return f"(bigint({size}) * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}"
 
-    shingle_hash = let(f"{_per_window('xxhash64(', width)}[0]", words="split(shingle, ' ')")
-    hashes = f"transform(shingles, shingle -> {shingle_hash})"
-    signature_length = f"int(size_limit - {needed('size_limit')}) + {_SPARE_HASHES}"
     return (
         items.selectExpr("item_id", "string(text) AS text")
         .distinct()
         .selectExpr("item_id", f"array_distinct({_shingles(width)}) AS shingles")
-        .where("size(shingles) > 0")
-        .withColumn("size_limit", F.expr("shiftleft(1L, int(ceil(log2(size(shingles)))))"))
+        .withColumn("n_shingles", F.size("shingles"))
+        .where("n_shingles > 0")
+        .withColumn("size_limit", F.expr("shiftleft(1L, int(ceil(log2(n_shingles))))"))
         .selectExpr(
             "monotonically_increasing_id() AS item_key",
             "*",
-            f"{needed('size(shingles)')} AS needed",
-            f"slice(sort_array({hashes}), 1, {signature_length}) AS signature",
+            f"{needed('n_shingles')} AS needed",
+            f"size_limit - {needed('size_limit')} + {_SPARE_HASHES} AS signature_length",
         )
     )
 
 
-def _candidates(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
-    """Per document, the ``item_keys`` of whose signature it misses no more hashes than the item may miss shingles."""
-    partitions = index.groupBy("size_limit").agg(F.max(F.array_max("signature")), F.min("needed")).collect()
+def _signatures(sets: DataFrame, width: int) -> DataFrame:
+    """A row for every ``min_hash`` in an item's signature, of which a match has at least ``needed_hits``."""
+    shingle_hash = let(f"{_per_window('xxhash64(', width)}[0]", words="split(shingle, ' ')")
+    hashes = sets.withColumn("min_hash", F.explode(F.expr(f"transform(shingles, shingle -> {shingle_hash})")))
+    common = hashes.groupBy("min_hash").agg(*named(n_items="count(*)")).where(f"n_items > {_MANY_ITEMS}")
+    item = Window.partitionBy("item_key")
+    may_miss = F.col("n_shingles") - F.col("needed")
+    return (
+        join_summary(hashes, common, "min_hash", "left")
+        .withColumn("place", F.row_number().over(item.orderBy(F.asc_nulls_first("n_items"), "min_hash")))
+        .where(F.col("place") <= F.when(F.isnull("n_items"), F.col("signature_length")).otherwise(may_miss + 1))
+        .withColumn("needed_hits", F.count("*").over(item) - may_miss)
+        .select("min_hash", "item_key", "needed_hits", "size_limit", "needed")
+    )
+
+
+def _candidates(texts: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
+    """Pairs of a document and an item of whose signature it misses no more hashes than a match may miss shingles."""
+    partitions = signatures.groupBy("size_limit").agg(F.max("min_hash"), F.min("needed")).collect()
     ceilings = [f"IF(size(words) >= {needed + width - 1}, {ceiling}L, NULL)" for _, ceiling, needed in partitions]
     sketch = let(
         f"filter({_per_window('xxhash64(', width)}, value -> value <= ceiling)",
         words=_WORDS,
         ceiling=f"array_max(array({', '.join(['bigint(NULL)', *ceilings])}))",
     )
-    postings = index.selectExpr(
-        "item_key", "size(signature) - (size(shingles) - needed) AS needed_hits", "explode(signature) AS min_hash"
-    )
     # A passage that a document repeats is counted again, which can only add candidates.
     return (
         texts.selectExpr(*ROW_KEY, f"explode({sketch}) AS min_hash")
-        .join(broadcast_if_small(materialize(postings)), "min_hash")
+        .join(broadcast_if_small(signatures), "min_hash")
         .groupBy(*ROW_KEY, "item_key", "needed_hits")
         .count()
         .where("count >= needed_hits")
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_list("item_key").alias("item_keys"))
+        .select(*ROW_KEY, "item_key")
+    )
+
+
+def _verified(texts: DataFrame, candidates: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """The candidates that reach the threshold on the shingles themselves.
+
+    A document is searched once for the shingles of all its candidates, so a page that lists a whole benchmark
+    costs its length plus the benchmark's, not their product.
+    """
+    pair = [*ROW_KEY, "item_key", "item_id", "n_shingles", "needed"]
+    asked = candidates.join(broadcast_if_small(sets), "item_key").repartition(*ROW_KEY)
+    asked = asked.select(*pair, F.explode("shingles").alias("shingle"))
+    held = (
+        texts.join(broadcast_if_small(candidates), ROW_KEY, "left_semi")
+        .join(asked.groupBy(*ROW_KEY).agg(F.collect_set("shingle").alias("wanted")).hint("merge"), ROW_KEY)
+        .selectExpr(*ROW_KEY, f"explode(array_intersect({_shingles(width)}, wanted)) AS shingle")
+    )
+    return (
+        asked.join(held.hint("merge"), [*ROW_KEY, "shingle"], "left_semi")
+        .groupBy(*pair)
+        .agg(*named(shared="count(*)"))
+        .where("shared >= needed")
+        .selectExpr(*ROW_KEY, "item_id", "shared / n_shingles AS containment")
     )

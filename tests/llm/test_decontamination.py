@@ -47,6 +47,25 @@ def test_matches_brute_force_for_items_of_all_sizes(spark, monkeypatch, threshol
     assert sum(threshold <= row[2] < 1 for row in expected) > 10
 
 
+def test_a_template_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    template, long_template = prose("template", 24), prose("long template", 44)
+    items = [(number, f"{template} {prose(number, 8)}") for number in range(200)]
+    items += [(number, f"{long_template} {prose(number, number - 200)}") for number in range(200, 220)]
+    rows = [(doc_id, f"{prose(('own', doc_id), 20)} {template}") for doc_id in range(200)]
+    rows += [(200, long_template), (201, items[7][1]), (202, "\n".join(text for _, text in items))]
+    proposed, verified = [], decontamination._verified
+
+    def counting(texts, candidates, *others):
+        proposed.append(candidates.count())
+        return verified(texts, candidates, *others)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    found = sorted(flags(spark, rows, items))
+    assert found == list(brute_force(rows, items, 0.75, 5))
+    assert [len(item_ids) for *_, item_ids in found[199:]] == [0, 14, 1, 220]
+    assert sum(proposed) < 300
+
+
 def test_the_threshold_is_inclusive(spark):
     words = prose("item", 12).split()
     rows = [(1, " ".join(words[:10])), (2, " ".join(words[:9] * 3))]
