@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -18,15 +19,16 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not running text.
 SILENT_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea
+    title video""".split()
 )
 # Elements, and words in class names, ids and roles, that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
 FURNITURE_WORDS = ADVERT_WORDS | frozenset(
-    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
-    disclaimer foot footer menu modal nav navbar navigation newsletter notice pagination popup related replies reply
-    share sidebar signup social subscribe widget""".split()
+    """alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright dialog disclaimer foot footer menu modal nav navbar navigation newsletter notice pagination popup related
+    replies reply share sidebar signup social subscribe widget""".split()
 )
 # The same for frames, which are furniture unless they turn out to wrap the article or its title.
 FRAME_TAGS = frozenset({"form", "header"})
@@ -43,8 +45,10 @@ _ENDS_SIBLING = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
 }
-# Names such as "has-sidebar" or "tag-social" describe an element without saying what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# Names such as "has-sidebar", "tag-social" or "comments-open" describe an element without saying what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|\S*[-_](?:open|closed|enabled)(?!\S))")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -70,22 +74,20 @@ class TextBlock(NamedTuple):
 def text_blocks(html: str) -> list[TextBlock]:
     """The visible text in page order, with character references decoded and white space collapsed.
 
-    Where a page marks its article, or else its content, all unmarked text lies ``OUTSIDE``. A page that seems to be
-    all furniture is read again, for an article with a top heading in a wrapper such as "layout sidebar-right".
+    Where a page marks its article, or else its content, all other text lies ``OUTSIDE``. Size settles two doubts.
+    An article with a top heading counts even in a wrapper such as "layout sidebar-right", if the page marks nothing
+    else and has less unmarked text. And articles are mere teasers beside longer content that has the only top heading.
     """
-    blocks = _flatten(html, trusts_headline=False)
-    if _best_zone(blocks) == Zone.FURNITURE:
-        blocks = _flatten(html, trusts_headline=True)
-    outranked = range(Zone.UNMARKED, _best_zone(blocks))
-    return [block._replace(zone=Zone.OUTSIDE) if block.zone in outranked else block for block in blocks]
-
-
-def _flatten(html: str, trusts_headline: bool) -> list[TextBlock]:
-    parser = _Flattener(trusts_headline)
-    parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+    page = _Flattener(trusts_headline=False).read(html)
+    if _best_zone(page.blocks) <= Zone.UNMARKED and Zone.FURNITURE in page.headline_zones:
+        reread = _Flattener(trusts_headline=True).read(html)
+        if reread.n_words(Zone.ARTICLE) > page.n_words(Zone.UNMARKED):
+            page = reread
+    best = _best_zone(page.blocks)
+    if max(page.headline_zones, default=None) == Zone.CONTENT < best:
+        best = max(Zone.ARTICLE, Zone.CONTENT, key=page.n_words)
+    outranked = {Zone.UNMARKED, Zone.CONTENT, Zone.ARTICLE} - {best} if best > Zone.UNMARKED else set()
+    return [block._replace(zone=Zone.OUTSIDE) if block.zone in outranked else block for block in page.blocks]
 
 
 def _best_zone(blocks: list[TextBlock]) -> Zone:
@@ -106,13 +108,26 @@ class _Flattener(HTMLParser):
     def __init__(self, trusts_headline: bool):
         super().__init__(convert_charrefs=True)
         self.blocks: list[TextBlock] = []
+        self.headline_zones: set[Zone] = set()
         self._trusts_headline = trusts_headline
         self._stack = [_Element()]
-        self._open: Counter[str] = Counter()
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._link_parts: list[str] = []
         self._owner: _Element | None = None
 
+    def read(self, html: str) -> _Flattener:
+        """Take in a whole page. As in a browser, a tag or comment that never ends is not text."""
+        self.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
+        self.end_block()
+        return self
+
+    def n_words(self, zone: Zone) -> float:
+        """How many words outside links lie in a zone."""
+        return sum(block.n_words * (1 - block.link_density) for block in self.blocks if block.zone == zone)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             if not self._stack[-1].is_silent or self._stack[-1].tag == "p":
@@ -126,8 +141,10 @@ class _Flattener(HTMLParser):
         elif tag == "br":
             self._parts.append(" ")
         if tag not in VOID_TAGS:
+            self._depths[tag].append(len(self._stack))
             self._stack.append(_child(self._stack[-1], tag, dict(attrs)))
-            self._open[tag] += 1
+        if tag == "h1":
+            self.headline_zones.add(self._stack[-1].zone)
 
     def handle_endtag(self, tag: str) -> None:
         self._close(tag)
@@ -139,7 +156,7 @@ class _Flattener(HTMLParser):
         if element.is_silent:
             return
         self._parts.append(data)
-        if self._open["a"]:
+        if self._depths["a"]:
             self._link_parts.append(data)
         if self._owner is None and data.strip():
             self._owner = element
@@ -161,23 +178,25 @@ class _Flattener(HTMLParser):
 
     def _close(self, tag: str) -> None:
         """End the innermost open element with this tag, if there is one, and all that it holds."""
-        remaining = self._open[tag] - 1
-        while self._open[tag] > remaining >= 0:
-            self._open[self._stack.pop().tag] -= 1
+        if depths := self._depths[tag]:
+            for _ in range(len(self._stack) - depths[-1]):
+                self._depths[self._stack.pop().tag].pop()
 
     def _reclaim_article(self) -> None:
         """Take the open article, if only names make it furniture, as the page's own. A page has one at most."""
-        if self._open["article"] and not any(self._open[tag] for tag in FURNITURE_TAGS):
-            start = max(depth for depth, element in enumerate(self._stack) if element.tag == "article")
+        if self._depths["article"] and not self._innermost(FURNITURE_TAGS):
+            start = self._depths["article"][-1]
             self._stack[start:] = [element._replace(zone=Zone.ARTICLE) for element in self._stack[start:]]
             self._trusts_headline = False
 
     def _close_sibling(self, tag: str) -> None:
         siblings, containers = _ENDS_SIBLING.get(tag, ((), ()))
-        if any(self._open[sibling] for sibling in siblings):
-            nearest = next(e.tag for e in reversed(self._stack) if e.tag in siblings or e.tag in containers)
-            if nearest in siblings:
-                self._close(nearest)
+        if siblings and (depth := self._innermost(siblings)) > self._innermost(containers):
+            self._close(self._stack[depth].tag)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of these tags, or 0."""
+        return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
@@ -186,14 +205,15 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
-        is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
     zone, in_frame = parent.zone, parent.in_frame
-    if tag == "main":
+    if tag == "main" or attributes.get("role") == "main":
         # A page has one, whatever its wrappers are called.
         zone, in_frame = max(zone, Zone.CONTENT), False
     elif tag in BLOCK_TAGS:
-        if zone == Zone.FURNITURE or tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
+        is_inner_form = tag == "form" and zone == Zone.ARTICLE
+        if zone == Zone.FURNITURE or tag in FURNITURE_TAGS or words & FURNITURE_WORDS or is_inner_form:
             zone = Zone.FURNITURE
         elif tag == "article":
             zone, in_frame = Zone.ARTICLE, False

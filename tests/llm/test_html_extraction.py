@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 from itertools import product
 
 import numpy as np
@@ -31,6 +32,15 @@ LAYOUTS = {
     "misleading wrapper": f"""{MENU}<div class="layout sidebar-right"><aside><article><h1>Teaser</h1>{NOISE}</article>
         </aside><article><header><h1>{TITLE}</h1></header>{BODY}<div class="ad">{NOISE}</div></article>
         <div class="comments"><article><h1>Reply</h1>{NOISE}</article></div></div>""",
+    "wrapper and stray text": f"""Hello<div class="sidebar-right"><article><h1>{TITLE}</h1>{BODY}</article></div>""",
+    "titled comment": f"""<h1>{TITLE}</h1>{BODY}<div id="comments"><article><h1>Reply</h1>{NOISE}</article></div>""",
+    "state names": f"""<article class="post comments-open"><h2>{TITLE}</h2>{BODY}</article><p>{NOISE} {NOISE}""",
+    "roles": f"""<div class="sidebar-layout"><div role="main"><h1>{TITLE}</h1>{BODY}<div role="dialog">{NOISE}</div>
+        </div>{NOISE}</div>""",
+    "teasers": f"<main><h1>{TITLE}</h1>{BODY}</main><article><h3><a href=/d>Read on</a></h3><p>{NOISE}</article>",
+    "inner form": f"""<article><h1>{TITLE}</h1>{BODY}<p style="DISPLAY: none">{NOISE}</p><noframes>{NOISE}</noframes>
+        <form><h3>Write to us</h3><div class="form-content">{NOISE}</div></form></article>""",
+    "cut off in a tag": f'<article><h1>{TITLE}</h1>{BODY}<a href="/next',
     "inline adverts": f"""<article><h1>{TITLE}</h1><ins class="ad-slot">{NOISE}</ins><p>{FIRST}
         <span class="sponsored">Buy now</span><p><span class="comment">{SHORT}</span><p>{LAST}</article>""",
     "one big form": f"<form>{MENU}<main><h1>{TITLE}</h1>{BODY}</main><select><option>{NOISE}</select></form>",
@@ -57,6 +67,14 @@ def test_blocks_decode_references_collapse_space_and_measure_links():
     assert (second.text, second.n_words, second.link_density) == ("ab c d", 3, 0.5)
 
 
+@pytest.mark.parametrize("unit", ["<a ", "<!--", "<li></li>"])
+def test_broken_markup_takes_linear_time(unit):
+    # Markup that is corrupted on purpose; read in quadratic time, it takes minutes.
+    started = time.process_time()
+    blocks = text_blocks(f"<p>{FIRST}<li><ul>" + "<b>" * 30_000 + unit * 30_000)
+    assert [block.text for block in blocks] == [FIRST] and time.process_time() - started < 20
+
+
 def test_neighbours_decide_on_short_blocks_of_unmarked_pages_only():
     grid = np.array(list(product([0], [1, 4, 30, 5000], [0, 1], [0, 1], [0, 2, 90], [0, 1], [0, 2, 90])), float)
     verdicts = {zone: default_tree().predict(np.insert(grid, 0, zone, axis=1)) for zone in Zone}
