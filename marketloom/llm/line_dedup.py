@@ -1,8 +1,11 @@
 """Remove runs of lines that repeat anywhere in the corpus, with built-in Spark functions only.
 
-Texts are cut into chunks where a rolling hash over their line hashes has a local minimum. A cut depends only
-on the lines around it, so a shared passage is cut alike wherever it stands in a document. Minima are never
-neighbours: a chunk has at least two lines, and three on average.
+Two kinds of content-defined chunks are compared. Passage chunks overlap, are bounded by words and depend on no
+line outside themselves, so they cover every repeated run of over ``PASSAGE_WORDS`` words from edge to edge.
+
+Line chunks also find shorter repeats. Texts are cut where a rolling hash over their line hashes has a local minimum.
+A cut depends only on the lines around it. Minima are never neighbours: a chunk has at least two lines, and three on
+average.
 """
 
 from __future__ import annotations
@@ -14,46 +17,110 @@ from marketloom.llm.documents import ROW_KEY, keyed, let, restored
 from marketloom.operators.joins import broadcast_if_small, join_summary
 from marketloom.sources.scratch import keeping_last_table, materialize
 
-_PLACE = [*ROW_KEY, "first_line"]
+PASSAGE_WORDS = 50
+
+_PLACE = [*ROW_KEY, "first_line", "n_lines"]
 _LINES = r"split(text, '\n')"
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     """Every row, with repeated chunks taken out of ``text``, and ``n_chunks_removed`` and ``n_lines_removed``.
 
-    Of chunks with equal bytes the first stays, by ``doc_id`` and then by position; null ids come last. A chunk
-    with fewer than two non-blank lines always stays, so null, empty and one-line texts are unchanged. A later
-    copy of a whole document becomes empty. Rows equal in id and text are one document and get the same result.
+    Of chunks with equal bytes the first stays, by ``doc_id`` and then by position; null ids come last. So every run
+    of one or more lines and over ``PASSAGE_WORDS`` words that came before goes whole, though blank lines at its edges
+    may stay. A shorter run goes if it is a line chunk with at least two non-blank lines in both places. Removed chunks
+    that touch or overlap count as one. Null and empty texts are unchanged. Rows equal in id and text are one document
+    and get the same result.
     """
+    multi_line = line_chunks(docs, window).where(r"chunk RLIKE r'\S[^\S\n]*+\n\s*+\S'").drop("chunk")
     with keeping_last_table():
-        removals = materialize(_later_copies(line_chunks(docs, window)))
+        suspects = _suspects(multi_line.unionByName(passage_chunks(docs)))
+        removals = materialize(_later_copies(docs, suspects))
     kept_text = let(
-        r"concat_ws('\n', transform(array_except(sequence(0, size(lines) - 1), gone), i -> lines[i]))",
-        lines=_LINES,
-        gone="flatten(transform(removed, run -> sequence(run.first_line, run.first_line + run.n_lines - 1)))",
+        r"concat_ws('\n', transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]))", lines=_LINES
     )
     return restored(
         keyed(docs).join(broadcast_if_small(removals), ROW_KEY, "left"),
         text=f"IF(removed IS NULL, text, {kept_text})",
-        n_chunks_removed="bigint(coalesce(array_size(removed), 0))",
-        n_lines_removed="coalesce(aggregate(removed, 0L, (total, run) -> total + run.n_lines), 0)",
+        n_chunks_removed="bigint(coalesce(array_size(array_except(removed, transform(removed, i -> i + 1))), 0))",
+        n_lines_removed="bigint(coalesce(array_size(removed), 0))",
     )
 
 
-def _later_copies(chunks: DataFrame) -> DataFrame:
-    """Per document, its multi-line chunks whose bytes came before, as ``removed``.
+def _suspects(chunks: DataFrame) -> DataFrame:
+    """Per document, the ``places`` of its chunks whose hash occurs more than once, as a stored table."""
+    with keeping_last_table():
+        chunks = materialize(chunks)
+        repeated = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
+        return materialize(
+            join_summary(chunks, repeated, "chunk_hash", "left_semi")
+            .groupBy(*ROW_KEY)
+            .agg(F.collect_set(F.struct("first_line", "n_lines")).alias("places"))
+        )
+
+
+def _later_copies(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Per document, the numbers of the lines in suspects whose bytes came before, as ``removed``.
 
-    Hashes find the suspects, so that only their bytes move. All groupings combine before the shuffle.
+    Only the suspects' bytes are compared. All groupings combine before the shuffle.
     """
-    chunks = chunks.where(r"chunk RLIKE r'\S[^\S\n]*+\n\s*+\S'")
-    repeated = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
-    suspects = materialize(join_summary(chunks, repeated, "chunk_hash", "left_semi"))
-    firsts = suspects.groupBy("chunk_hash", "chunk").agg(F.min(F.struct(*_PLACE)).alias("place")).select("place.*")
+    chunks = let(
+        r"""transform(places, place -> named_struct(
+            'first_line', place.first_line,
+            'n_lines', place.n_lines,
+            'chunk', concat_ws('\n', transform(sequence(0, place.n_lines - 1), i -> lines[place.first_line + i]))))""",
+        lines=_LINES,
+    )
+    firsts = (
+        keyed(docs)
+        .join(broadcast_if_small(suspects), ROW_KEY)
+        .selectExpr(*ROW_KEY, f"inline({chunks})")
+        .groupBy("chunk")
+        .agg(F.min(F.struct(*_PLACE)).alias("place"))
+        .select("place.*")
+    )
     return (
-        suspects.join(firsts, _PLACE, "left_anti")
+        suspects.selectExpr(*ROW_KEY, "inline(places)")
+        .join(firsts, _PLACE, "left_anti")
+        .selectExpr(*ROW_KEY, "explode(sequence(first_line, first_line + n_lines - 1)) AS line")
         .groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("first_line", "n_lines")).alias("removed"))
+        .agg(F.collect_set("line").alias("removed"))
+    )
+
+
+def passage_chunks(docs: DataFrame) -> DataFrame:
+    """Per chunk: its row's key, ``first_line`` (from 0), ``n_lines`` and ``chunk_hash``.
+
+    Each non-blank line gives the shortest run of over ``PASSAGE_WORDS`` words that starts there, and the shortest that
+    ends there. In any longer run, the first kind covers the head and the second each line after it. Two lines that are
+    chunks by themselves also form one with the blank lines between them. ASCII white space separates words.
+    """
+    # Positions count the non-blank lines. The shortest run from each stops at ``ends``; past the last if there is none.
+    ends = f"""transform(filled, (line, head) -> aggregate(
+        sequence(head, least(head + {PASSAGE_WORDS}, size(filled) - 1)),
+        named_struct('tail', head, 'n_words', 0),
+        (run, i) -> IF(
+            run.n_words > {PASSAGE_WORDS}, run, named_struct('tail', i, 'n_words', run.n_words + words[filled[i]])),
+        run -> IF(run.n_words > {PASSAGE_WORDS}, run.tail, size(filled))))"""
+    # A head is the nearest for every tail that comes before the next head's end.
+    tails = """sequence(ends[head], greatest(
+        ends[head],
+        coalesce(get(ends, head + 1), size(filled)) - 1,
+        IF(get(filled, head + 1) > line + 1, head + 1, head)))"""
+    chunks = let(
+        f"""flatten(transform(
+            filter(filled, (line, head) -> ends[head] < size(filled)),
+            (line, head) -> transform({tails}, tail -> named_struct(
+                'first_line', line,
+                'n_lines', filled[tail] - line + 1,
+                'chunk_hash', xxhash64(transform(sequence(line, filled[tail]), i -> hashes[i]))))))""",
+        lines=_LINES,
+        hashes="transform(lines, line -> xxhash64(line))",
+        words=r"transform(lines, line -> regexp_count(line, r'\S+'))",
+        filled="filter(sequence(0, size(lines) - 1), i -> words[i] > 0)",
+        ends=ends,
     )
+    return keyed(docs).where("text IS NOT NULL").selectExpr(*ROW_KEY, f"inline({chunks})")
 
 
 def line_chunks(docs: DataFrame, window: int = 2) -> DataFrame:

@@ -2,23 +2,53 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from itertools import pairwise, product
 
 from pyspark.sql import functions as F
 
 from marketloom.llm import line_dedup, queries
 from marketloom.llm.documents import LAST_ID
 from marketloom.llm.line_dedup import line_chunks, remove_repeated_chunks
-from tests.llm.corpora import bag, documents, lines, odd_rows, table_rows
+from tests.llm.corpora import bag, documents, lines, odd_rows, prose, table_rows
+
+
+def repeated_passages(texts: dict[tuple, list[str]]) -> set[tuple]:
+    """The key and number of each line in a run of over 50 words that also starts earlier, by trying all places."""
+    earlier, gone = defaultdict(list), set()
+    for key, own in sorted(texts.items()):
+        for start in (number for number, line in enumerate(own) if line.split()):
+            for other, at in earlier[own[start]]:
+                n_words = 0
+                for end, (line, twin) in enumerate(zip(own[start:], other[at:]), start):
+                    if line != twin:
+                        break
+                    n_words += len(line.split())
+                    if n_words > 50 and line.split():
+                        gone |= {(key, number) for number in range(start, end + 1)}
+            earlier[own[start]].append((own, start))
+    return gone
 
 
 def one_pass(frame) -> set[tuple]:
-    """Walk through all chunks in order and keep those not seen before."""
-    seen, kept = set(), defaultdict(list)
-    for row in sorted(line_chunks(frame).collect()):
+    """Walk through all chunks in order and keep those not seen before, less the lines of repeated passages."""
+    seen, gone, texts = set(), set(), defaultdict(list)
+    for row in sorted(set(line_chunks(frame).collect())):
+        key = row.doc_key, row.text_key
+        texts[key] += row.chunk.split("\n")
         is_multi_line = sum(bool(line.strip(" \t\r\x0b\x0c")) for line in row.chunk.split("\n")) > 1
-        kept[row.doc_key, row.text_key] += [] if is_multi_line and row.chunk in seen else [row.chunk]
+        if is_multi_line and row.chunk in seen:
+            gone |= {(key, row.first_line + number) for number in range(row.n_lines)}
         seen.add(row.chunk)
-    return {(None if key == LAST_ID else key, "\n".join(chunks)) for (key, _), chunks in kept.items()}
+    gone |= repeated_passages(texts)
+    kept = {key: [line for number, line in enumerate(own) if (key, number) not in gone] for key, own in texts.items()}
+    return {(None if key == LAST_ID else key, "\n".join(own)) for (key, _), own in kept.items()}
+
+
+def uneven_lines(seed: object, n_lines: int, n_words: int) -> list[str]:
+    """So many words in all, broken into lines at random."""
+    words = prose(seed, n_words).split()
+    cuts = [0, *sorted(random.Random(str(seed)).sample(range(1, n_words), n_lines - 1)), n_words]
+    return [" ".join(words[start:end]) for start, end in pairwise(cuts)]
 
 
 def test_chunks_tile_the_text_and_resist_shifts(spark):
@@ -41,17 +71,47 @@ def test_later_copies_go_and_single_repeated_lines_stay(spark):
     assert bag(result) == bag([(2, "", 9), *((doc_id, text, 0) for doc_id, text in rows[1:])])
 
 
+def test_passages_of_over_fifty_words_go_whole_wherever_they_stand(spark):
+    rows, expected = [], []
+    for seed in product(range(1, 9), (51, 60, 200, 600), range(3)):
+        passage = uneven_lines(seed, *seed[:2])
+        for copy, (n_before, n_after) in enumerate([(2, 2), (0, 3), (3, 0), (1, 4), (0, 0)]):
+            doc_id = len(rows)
+            before, after = lines(("before", doc_id), n_before), lines(("after", doc_id), n_after, 70)
+            rows.append((doc_id, "\n".join([*before, *passage, *after])))
+            expected.append((doc_id, "\n".join([*before, *after]), 1, len(passage)) if copy else (*rows[-1], 0, 0))
+    assert bag(remove_repeated_chunks(documents(spark, rows))) == bag(expected)
+
+
+def test_the_word_bound_blank_lines_and_repeats_within_a_text(spark):
+    fifty, long, other, inner = prose("fifty", 50), prose("one", 51), prose("other", 51), prose("inner", 51)
+    rows = [
+        (1, f" {fifty}  "),
+        (2, f" {fifty}  "),
+        (3, f"a\nTitle\n{long}\n\n \n{other}\nEnd\nb"),
+        (4, f"c\nTitle\n{long}\n\n \n{other}\nEnd\nd"),
+        (5, f"{inner}\ne\n{inner}\nf\n{inner}"),
+        (6, "g" + "\n" * 50_000 + long),
+    ]
+    expected = [(4, "c\nd", 1, 6), (5, f"{inner}\ne\nf", 2, 2), (6, "g" + "\n" * 49_999, 1, 1)]
+    assert bag(remove_repeated_chunks(documents(spark, rows))) == bag([*((*row, 0, 0) for row in rows[:3]), *expected])
+
+
 def test_matches_one_ordered_pass_even_if_all_hashes_collide(spark, monkeypatch):
     choose = random.Random(8)
     passages = [lines(seed, 3 + 2 * seed) for seed in range(8)] + [["same"] * 9, ["", " ", ""]]
     rows = odd_rows()
     for doc_id in range(60):
         rows.append((doc_id, "\n".join(sum(choose.choices([*passages, lines(("own", doc_id), 4)], k=4), []))))
+    pool = [prose(n_words, n_words) for n_words in (0, 1, 10, 25, 26, 50, 51, 90)]
+    rows += [(doc_id, "\n".join(choose.choices(pool, k=choose.randint(1, 12)))) for doc_id in range(100, 160)]
     frame = documents(spark, rows, "chunk", "removed", "lines", "row")
     expected = one_pass(frame) | {row for row in rows if row[1] is None}
     assert set(bag(remove_repeated_chunks(frame).select("doc_id", "text"))) == expected
 
     monkeypatch.setattr(line_dedup, "line_chunks", lambda *args: line_chunks(*args).withColumn("chunk_hash", F.lit(1)))
+    hashed = line_dedup.passage_chunks
+    monkeypatch.setattr(line_dedup, "passage_chunks", lambda docs: hashed(docs).withColumn("chunk_hash", F.lit(1)))
     result = remove_repeated_chunks(frame).collect()
     assert {(row.doc_id, row.text) for row in result} == expected
     assert len(result) == len(rows) and {(row.chunk, row.removed, row.row) for row in result} == {("extra",) * 3}
