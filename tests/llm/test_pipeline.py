@@ -53,6 +53,18 @@ def test_cutting_lines_updates_the_length(spark, folder):
     assert first.n_chars == len(first.text) > 2 * len(second.text) == 2 * second.n_chars
 
 
+def test_only_the_first_occurrence_of_a_shared_passage_survives(spark, folder):
+    passages = [lines(("shared", n_lines), n_lines, 60 // n_lines) for n_lines in range(1, 6)]
+    rows, expected = [], []
+    for doc_id, passage in enumerate(passages * 30):
+        before, after = lines(("before", doc_id), 1 + doc_id % 3), lines(("after", doc_id), 1 + doc_id % 4)
+        rows.append((doc_id, "\n".join([*before, *passage, *after])))
+        kept = rows[-1][1] if doc_id < len(passages) else "\n".join([*before, *after])
+        expected.append((doc_id, kept, len(kept)))
+    docs = documents(spark, rows).selectExpr("*", "length(text) AS n_chars")
+    assert bag(dict(corpus_pipeline.STAGES)["line_dedup"](spark, docs, folder)) == bag(expected)
+
+
 def test_a_run_packs_the_survivors_and_leaves_one_table_per_stage(spark, folder):
     scratch = Path(shared_folder(spark).removeprefix("file://"), "marketloom")
     before = set(scratch.glob("*"))
