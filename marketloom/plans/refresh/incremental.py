@@ -117,7 +117,8 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         CASE WHEN previous_tier IS NULL THEN 'inserted'
         WHEN previous_final_score = final_opportunity_score THEN 'same_score' ELSE 'rescored' END
     """
-    return after.join(earlier, list(MARKET_QUARTER), "left").selectExpr(
+    # Spark underrates a few columns of a wide, compressed table, and would broadcast millions of these rows.
+    return after.join(earlier.hint("merge"), list(MARKET_QUARTER), "left").selectExpr(
         *MARKET_QUARTER,
         *"""
         qtrly_estabs sba_loan_count sba_gross_approval_amount ongoing_growth_score expected_growth_score

@@ -93,7 +93,7 @@ def with_prototype_scores(metrics: DataFrame) -> DataFrame:
     ranks = {rank: f"try_divide(50 * {metric}_position, {metric}_count)" for rank, metric in RANKS.items()}
     scores = {score: _exact_blend(weights) for score, weights in CANDIDATE_SCORES.items()}
     return (
-        PEERS.winsorize(metrics, list(RANKS.values()), tail_percent=1)
+        PEERS.winsorize(PEERS.spread(metrics), list(RANKS.values()), tail_percent=1)
         .selectExpr("*", *aliased(**positions))
         .selectExpr(*metrics.columns, *aliased(**ranks, **scores))
     )

@@ -16,10 +16,10 @@ from marketloom.plans.models.loans import approved_between
 from marketloom.plans.models.mart import build_mart
 from marketloom.plans.models.queries import resolved_lender_concentration
 from marketloom.plans.quality.suites import growth_suite
-from marketloom.plans.refresh.incremental import score_quarters, store_panel
+from marketloom.plans.refresh.incremental import mart_changes, score_quarters, store_panel
 from marketloom.plans.reports.queries import top_opportunities
 from marketloom.sources import lines
-from tests.samples import frame, loan_row
+from tests.samples import frame, loan_row, mart_row, store_rows
 
 
 @pytest.fixture
@@ -97,6 +97,13 @@ def test_a_table_beyond_the_limit_is_not_broadcast(spark, sample_dir, plan_of):
         assert join in plan_of(layers.loans_raw.join(broadcast_if_small(layers.ref_state, limit), "state_fips"))
 
 
+def test_the_earlier_mart_is_not_broadcast_however_small_its_files(warehouse, capsys):
+    store_rows(warehouse, mart=[mart_row(60, ongoing_growth_score=50.0, expected_growth_score=50.0)])
+    mart_changes(warehouse.read("mart"), warehouse.read("mart")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_stored_bytes_are_those_of_all_files_read(spark, tmp_path):
     folders = [str(tmp_path / name) for name in ("a table", "b")]
     for folder in folders:
