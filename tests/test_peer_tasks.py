@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import date
 from itertools import product
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from marketloom.grain import PEERS
 from marketloom.operators import peers
 from marketloom.plans.models.layers import Layers
+from marketloom.plans.models.mart import build_mart
 from marketloom.plans.refresh.incremental import score_quarters, store_panel
 from marketloom.plans.studies.queries import prototype_scores
 from tests.comparing import assert_same_rows, expected_rows, rows_of
@@ -61,3 +63,13 @@ def test_quarters_are_rescored_in_small_tasks(spark, large_dir, warehouse):
 def test_candidate_scores_are_ranked_in_small_tasks(spark, large_dir):
     scores = prototype_scores(spark, large_dir)
     assert_same_rows(ranked_in_small_tasks(scores), expected_rows("prototype_scores", large_dir))
+
+
+@pytest.mark.parametrize("whole", [True, False])
+def test_the_mart_is_ranked_in_small_tasks_after_one_shuffle(spark, large_dir, capsys, whole):
+    layers = Layers(spark, large_dir)
+    mart = build_mart(layers.growth_panel, layers.lending_panel, whole)
+    assert_same_rows(ranked_in_small_tasks(mart), expected_rows("opportunity_mart", large_dir))
+    mart.explain()
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert plan.count("Exchange hashpartitioning(qcew_industry_code, period_id,") == 1
