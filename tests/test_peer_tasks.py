@@ -15,6 +15,7 @@ from marketloom.grain import PEERS
 from marketloom.operators import peers
 from marketloom.plans.models.layers import Layers
 from marketloom.plans.models.mart import build_mart
+from marketloom.plans.models.scores import SCORE_COLUMNS
 from marketloom.plans.refresh.incremental import score_quarters, store_panel
 from marketloom.plans.studies.queries import prototype_scores
 from tests.comparing import assert_same_rows, expected_rows, rows_of
@@ -73,3 +74,11 @@ def test_the_mart_is_ranked_in_small_tasks_after_one_shuffle(spark, large_dir, c
     mart.explain()
     plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
     assert plan.count("Exchange hashpartitioning(qcew_industry_code, period_id,") == 1
+
+
+def test_the_models_of_a_release_are_ranked_in_small_tasks(spark, large_dir):
+    layers = Layers(spark, large_dir)
+    scores = layers.growth_scores.select(*SCORE_COLUMNS)
+    assert_same_rows(ranked_in_small_tasks(scores), expected_rows("growth_scores", large_dir))
+    mart = layers.sharing("growth_scores", "lending_panel").opportunity_mart
+    assert_same_rows(ranked_in_small_tasks(mart), expected_rows("opportunity_mart", large_dir))
