@@ -17,6 +17,7 @@ from marketloom.plans.models.layers import Layers
 from marketloom.plans.models.mart import build_mart
 from marketloom.plans.models.scores import SCORE_COLUMNS
 from marketloom.plans.refresh.incremental import score_quarters, store_panel
+from marketloom.plans.refresh.queries import warehouse_refresh_resume
 from marketloom.plans.studies.queries import prototype_scores
 from tests.comparing import assert_same_rows, expected_rows, rows_of
 from tests.samples import SECTORS, STATES, census_row, loan_row, write_tables
@@ -82,3 +83,11 @@ def test_the_models_of_a_release_are_ranked_in_small_tasks(spark, large_dir):
     assert_same_rows(ranked_in_small_tasks(scores), expected_rows("growth_scores", large_dir))
     mart = layers.sharing("growth_scores", "lending_panel").opportunity_mart
     assert_same_rows(ranked_in_small_tasks(mart), expected_rows("opportunity_mart", large_dir))
+
+
+def test_a_resumed_refresh_ranks_in_small_tasks(spark, large_dir, warehouse):
+    warehouse_refresh_resume(spark, large_dir, warehouse.root.path)
+    files = warehouse.read("growth_scores").groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] <= FEW_GROUPS * len(COUNTIES)
+    mart = warehouse.read("opportunity_mart").drop("scored_at")
+    assert_same_rows(rows_of(mart), expected_rows("opportunity_mart", large_dir))
