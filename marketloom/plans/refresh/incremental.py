@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.errors import MarketloomError
@@ -97,7 +97,7 @@ def score_quarters(
     short = near.withColumn("is_short", rows_before < FEATURE_LOOKBACK).where(F.col("is_short") & is_scored)
     older = panel.where(~is_near & (F.col("period_id") < max(periods, default=None)))
     history = near.union(with_keys_of(older, materialize(short.select(*MARKET)), MARKET_ORDER))
-    return _score(history, approved_in(staged_loans, periods), dimensions).where(is_scored)
+    return _score(history, approved_in(staged_loans, periods), dimensions, is_scored)
 
 
 def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -128,8 +128,10 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _score(panel: DataFrame, staged_loans: DataFrame, dimensions: Dimensions) -> DataFrame:
-    return build_mart(with_growth(panel), market_lending(lender_totals(staged_loans), dimensions))
+def _score(
+    panel: DataFrame, staged_loans: DataFrame, dimensions: Dimensions, quarters: Column | str = "true"
+) -> DataFrame:
+    return build_mart(with_growth(panel), market_lending(lender_totals(staged_loans), dimensions), quarters=quarters)
 
 
 def _load_mark(loans: DataFrame) -> dict:

@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.grain import PEERS
-from marketloom.operators import peers
+from marketloom.operators import peers, reshaping
+from marketloom.plans.models.growth import FEATURES
 from marketloom.plans.models.layers import Layers
 from marketloom.plans.models.mart import build_mart
+from marketloom.plans.models.queries import opportunity_mart
 from marketloom.plans.models.scores import SCORE_COLUMNS
 from marketloom.plans.refresh.incremental import score_quarters, store_panel
 from marketloom.plans.refresh.queries import warehouse_refresh_resume
 from marketloom.plans.studies.queries import prototype_scores
+from marketloom.sources.folders import Location
+from marketloom.sources.scratch import shared_folder
 from tests.comparing import assert_same_rows, expected_rows, rows_of
 from tests.samples import SECTORS, STATES, census_row, loan_row, write_tables
 
@@ -40,6 +44,20 @@ def large_dir(tmp_path, monkeypatch) -> str:
     return write_tables(tmp_path / "tables", qcew_raw=census, loans_raw=loans, ref_state=STATES, ref_sector=SECTORS)
 
 
+@pytest.fixture
+def too_large_to_carry(monkeypatch) -> None:
+    """Set the passing columns of tiny tables aside, as those of large ones are."""
+    monkeypatch.setattr(reshaping, "CARRY_LIMIT_BYTES", 0, raising=False)
+
+
+def ranking_input(ranked: DataFrame, capsys) -> set[str]:
+    """The columns of the one shuffle by peer group. Whole numbers of 64 bits end in ``L``."""
+    ranked.explain("formatted")
+    plan = re.sub(r"#\d+", "", capsys.readouterr().out)
+    (columns,) = re.findall(r": \[(.*)\]\nArguments: hashpartitioning\(qcew_industry_code, period_id,", plan)
+    return set(columns.split(", "))
+
+
 def ranked_in_small_tasks(ranked: DataFrame) -> list[dict]:
     """The rows, once it is clear that no task made more than a few groups of them."""
     rows = rows_of(ranked.drop("scored_at").withColumn("task", F.spark_partition_id()))
@@ -91,3 +109,35 @@ def test_a_resumed_refresh_ranks_in_small_tasks(spark, large_dir, warehouse):
     assert files.agg(F.max("count")).first()[0] <= FEW_GROUPS * len(COUNTIES)
     mart = warehouse.read("opportunity_mart").drop("scored_at")
     assert_same_rows(rows_of(mart), expected_rows("opportunity_mart", large_dir))
+
+
+@pytest.mark.usefixtures("too_large_to_carry")
+def test_a_large_mart_sorts_only_what_its_ranks_read(spark, large_dir, capsys):
+    layers = Layers(spark, large_dir)
+    mart = build_mart(layers.growth_panel, layers.lending_panel)
+    lending = {"qtrly_estabsL", "sba_loan_countL", "sba_gross_approval_amount", "lender_hhi_by_amount"}
+    assert ranking_input(mart, capsys) == {*PEERS.keys, *FEATURES, *lending, "carriedL"}
+
+
+@pytest.mark.usefixtures("too_large_to_carry")
+def test_a_large_mart_has_the_same_rows_and_leaves_no_scratch_table(spark, large_dir, warehouse):
+    scratch = Location(spark, f"{shared_folder(spark)}/marketloom")
+    before = scratch.names("step*")
+    mart = opportunity_mart(spark, large_dir, warehouse.root.path)
+    assert scratch.names("step*") == before
+    assert_same_rows(rows_of(mart), expected_rows("opportunity_mart", large_dir))
+
+
+@pytest.mark.usefixtures("too_large_to_carry")
+def test_columns_set_aside_return_to_their_rows_despite_repeats_and_nulls(spark, warehouse, capsys):
+    rows = spark.sql("VALUES ('a', 2), ('a', 2), (NULL, 1), ('b', NULL), (NULL, NULL) AS rows(name, size)")
+    ranked = reshaping.carrying(
+        warehouse.replace("rows", rows),
+        ["size"],
+        lambda narrow: narrow.selectExpr("*", "rank() OVER (ORDER BY size) AS place"),
+    )
+    assert ranked.columns == ["name", "size", "place"]
+    assert Counter(ranked.collect()) == {("a", 2, 4): 2, (None, 1, 3): 1, ("b", None, 1): 1, (None, None, 1): 1}
+    ranked.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
