@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from marketloom.grain import PEERS
+from marketloom.grain import MARKET_QUARTER, PEERS
 from marketloom.operators.reshaping import carrying
 from marketloom.plans.ingest.census_slices import SliceSelection, prepare_census
 from marketloom.plans.ingest.counties import build_lookup, read_gazetteer
@@ -116,7 +116,8 @@ class Refresh:
 
     def _growth_scores(self) -> DataFrame:
         featured = with_features(self.warehouse.read("growth_panel"))
-        return self.warehouse.replace("growth_scores", carrying(featured, (*PEERS.keys, *FEATURES), with_growth_scores))
+        scores = carrying(featured, (*PEERS.keys, *FEATURES), with_growth_scores, key=MARKET_QUARTER)
+        return self.warehouse.replace("growth_scores", scores)
 
     def _lending_panel(self) -> DataFrame:
         totals = lender_totals(self.warehouse.read("loans_staged"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.grain import PEERS
+from marketloom.grain import MARKET_PERIOD, PEERS
 from marketloom.operators import peers, reshaping
 from marketloom.plans.models.growth import FEATURES
 from marketloom.plans.models.layers import Layers
@@ -23,6 +23,7 @@ from marketloom.plans.refresh.queries import warehouse_refresh_resume
 from marketloom.plans.studies.queries import prototype_scores
 from marketloom.sources.folders import Location
 from marketloom.sources.scratch import shared_folder
+from marketloom.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, expected_rows, rows_of
 from tests.samples import SECTORS, STATES, census_row, loan_row, write_tables
 
@@ -141,3 +142,19 @@ def test_columns_set_aside_return_to_their_rows_despite_repeats_and_nulls(spark,
     ranked.explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.usefixtures("too_large_to_carry")
+def test_a_large_refresh_sorts_only_features_and_copies_no_panel(spark, large_dir, warehouse, monkeypatch, capsys):
+    written, replace = {}, Warehouse.replace
+
+    def recording(self, name, frame, *args, **options):
+        written[name] = frame
+        return replace(self, name, frame, *args, **options)
+
+    monkeypatch.setattr(Warehouse, "replace", recording)
+    warehouse_refresh_resume(spark, large_dir, warehouse.root.path)
+    assert ranking_input(written["growth_scores"], capsys) == {*MARKET_PERIOD, *FEATURES}
+    assert set(written["growth_scores"].inputFiles()) == set(warehouse.read("growth_panel").inputFiles())
+    mart = warehouse.read("opportunity_mart").drop("scored_at")
+    assert_same_rows(rows_of(mart), expected_rows("opportunity_mart", large_dir))
